@@ -1,0 +1,48 @@
+"""Linear models that MLlib fits and that are then applied as plain column arithmetic."""
+
+from collections.abc import Sequence
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A slight ridge penalty makes the optimum unique, also when features repeat each other or separate the labels.
+PENALTY = 1e-3
+
+
+def feature_vector(features: Sequence[str]) -> Column:
+    return array_to_vector(F.array(*[F.col(name).cast("double") for name in features]))
+
+
+def fit_probability(training: DataFrame, label: str, features: Sequence[str]) -> Column:
+    """The probability that ``label`` is 1, by logistic regression. With nothing to learn from, it is one half."""
+    if training.isEmpty():
+        return F.lit(0.5)
+    model = LogisticRegression(family="binomial", regParam=PENALTY).fit(_examples(training, label, features))
+    return 1 / (1 + F.exp(-_weighted_sum(model.intercept, model.coefficients.toArray(), features)))
+
+
+def fit_class_odds(training: DataFrame, label: str, features: Sequence[str]) -> list[Column]:
+    """Per class, numbered from 0, a weight in proportion to its probability. ``training`` must not be empty."""
+    learner = LogisticRegression(family="multinomial", regParam=PENALTY, tol=1e-4)
+    model = learner.fit(_examples(training, label, features))
+    rows = zip(model.interceptVector.toArray(), model.coefficientMatrix.toArray(), strict=True)
+    # A class that is the only one seen has an infinite intercept.
+    return [F.exp(F.least(_weighted_sum(intercept, row, features), F.lit(700.0))) for intercept, row in rows]
+
+
+def fit_estimate(training: DataFrame, label: str, features: Sequence[str]) -> Column:
+    """The least-squares estimate of ``label``, fitted in one pass. ``training`` must not be empty."""
+    model = LinearRegression(solver="normal", regParam=PENALTY).fit(_examples(training, label, features))
+    return _weighted_sum(model.intercept, model.coefficients.toArray(), features)
+
+
+def _examples(training: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
+    return training.select(F.col(label).cast("double").alias("label"), feature_vector(features).alias("features"))
+
+
+def _weighted_sum(intercept: float, weights: Sequence[float], features: Sequence[str]) -> Column:
+    terms = (F.col(name).cast("double") * float(weight) for name, weight in zip(features, weights, strict=True))
+    return sum(terms, F.lit(float(intercept)))
