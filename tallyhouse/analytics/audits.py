@@ -1,19 +1,16 @@
-"""Audits of the inputs: what the position doubles or leaves out, and which exports and stated rates are off."""
+"""Audits of the inputs: which keys are repeated, and which exports and stated rates are off."""
 
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.accuracy import analysis_accuracy, or_zero
-from tallyhouse.operators import position
-from tallyhouse.operators.position import POSITION_KEY
-from tallyhouse.operators.snapshots import SNAPSHOT
+from tallyhouse.functions.accuracy import analysis_accuracy
+from tallyhouse.operators.snapshots import SNAPSHOT, calendar_order
 from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.unions import stack
 from tallyhouse.plans.wide_rows import compute_once
-from tallyhouse.settings import DEFAULT_RULES, SiteRules
-from tallyhouse.sources.tables import SourceTables
 
 # The columns that ought to identify a row of each lookup table.
 INTENDED_KEYS = {
@@ -24,15 +21,13 @@ INTENDED_KEYS = {
     "location_type": ("loc_barcode", "site_cd"),
     "robot_stock": ("prod_cd", "feed_cd"),
 }
-COUNTED = "counted"
-_LOCATION = ["site_cd", "loc_barcode"]
 
 
 def repeated_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The keys held by several rows, and in how many different versions; a single version means plain copies."""
     key = ["table_name", "key_1", "key_2"]
     return (
-        position.stack(*[_keyed_rows(name, rows) for name, rows in tables.items()])
+        stack(*[_keyed_rows(name, rows) for name, rows in tables.items()])
         .groupBy(*key, "version")
         .count()
         .groupBy(*key)
@@ -41,71 +36,6 @@ def repeated_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def exclusion_reasons(sources: SourceTables, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
-    """Every ledger, location and waiting row, once, with the first ``reason`` to leave it out or else ``counted``."""
-    links = position.warehouse_links(sources.branch_warehouse, rules)
-    warehouses = links.groupBy("whouse_cd").agg(F.bool_or("is_sound").alias("is_sound"))
-    ledger = sources.ledger_stock.withColumnRenamed("stock_qty", "qty").join(warehouses, "whouse_cd", "left")
-    ledger_reason = (
-        F.when(F.col("is_sound").isNull(), "unknown_warehouse")
-        .when(~F.col("is_sound"), "trouble_warehouse")
-        .when(~F.col("trbl_yn").eqNullSafe(0), "flagged")
-    )
-    locations = materialize(_known(position.counted_locations(sources.location_type, rules), *_LOCATION), "locations")
-    located = sources.location_detail.join(locations, _LOCATION, "left")
-    is_unknown = F.col("is_known").isNull()
-    located_reason = F.when(position.in_adjustment_zone(rules), "adjustment_zone").when(is_unknown, "unknown_location")
-    branches = _known(links, "branch_cd")
-    waiting = sources.waiting_moves.withColumnRenamed("io_qty", "qty").join(branches, "branch_cd", "left")
-
-    rows = position.stack(
-        _judged(ledger, "ledger_stock", ledger_reason),
-        _judged(located, "location_detail", located_reason),
-        _judged(waiting, "waiting_moves", F.when(is_unknown, "unknown_branch")),
-    )
-    products = materialize(_known(position.listed_products(sources, rules), "prod_cd"), "products")
-    reason = F.when(is_unknown, "unlisted_product").otherwise(F.col("reason"))
-    return rows.join(products, "prod_cd", "left").withColumn("reason", reason).drop("is_known")
-
-
-def exclusion_totals(reasons: DataFrame) -> DataFrame:
-    """Rows, products and quantity per table and reason."""
-    return reasons.groupBy("table_name", "reason").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("prod_cd").alias("product_count"),
-        or_zero(F.sum("qty")).alias("qty"),
-    )
-
-
-def explain_gaps(sources: SourceTables, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
-    """Whether stock parked in the adjustment zone explains a shortage, or stock booked as trouble a surplus."""
-    parked = (
-        sources.location_detail.where(position.in_adjustment_zone(rules))
-        .groupBy("prod_cd")
-        .agg(F.sum("qty").alias("parked_qty"))
-    )
-    trouble = (
-        sources.ledger_stock.join(position.warehouse_links(sources.branch_warehouse, rules), "whouse_cd")
-        .where("NOT (is_sound AND trbl_yn <=> 0)")
-        .groupBy(*POSITION_KEY)
-        .agg(F.sum("stock_qty").alias("trouble_qty"))
-    )
-    at_head_office = (F.col("comp_cd") == rules.home_company) & (F.col("branch_cd") == rules.head_office_branch)
-    size = F.abs("gap_qty")
-    offset = F.when(F.col("gap_qty") < 0, F.col("parked_qty")).otherwise(F.col("trouble_qty"))
-    verdict = F.when(offset > size, "exceeded").when(offset == size, "explained").when(offset > 0, "partly")
-    return (
-        position.stock_position(sources, rules)
-        .selectExpr(*POSITION_KEY, "wms_total_qty + waiting_qty - cms_total_qty AS gap_qty")
-        .where("gap_qty != 0")
-        .join(parked, "prod_cd", "left")
-        .withColumn("parked_qty", F.when(at_head_office, F.col("parked_qty")))
-        .join(trouble, POSITION_KEY, "left")
-        .fillna(0, ["parked_qty", "trouble_qty"])
-        .withColumn("verdict", verdict.otherwise("unexplained"))
-    )
-
-
 def export_health(history: DataFrame, report_delay: timedelta = timedelta(minutes=30)) -> DataFrame:
     """Per branch and day: the exports taken, the rows that missed the report, and the snapshot in force."""
     is_late = F.col("arrived_at") > F.col("snapshot_ts") + F.lit(report_delay)
@@ -115,7 +45,7 @@ def export_health(history: DataFrame, report_delay: timedelta = timedelta(minute
         .withColumn("day", F.col("snapshot_ts").cast("date")),
         "calendar",
     )
-    in_time, same_day = Window.partitionBy("branch_cd").orderBy("snapshot_ts"), Window.partitionBy("branch_cd", "day")
+    in_time, same_day = calendar_order(), Window.partitionBy("branch_cd", "day")
     in_force = snapshots.withColumns(
         {
             "is_short": (F.col("row_count") * 2 < F.lag("row_count").over(in_time)).eqNullSafe(True),
@@ -160,12 +90,3 @@ def _keyed_rows(table: str, rows: DataFrame) -> DataFrame:
     return rows.dropna(subset=list(key)).select(
         F.lit(table).alias("table_name"), first.alias("key_1"), second.alias("key_2"), F.to_json(rest).alias("version")
     )
-
-
-def _known(lookup: DataFrame, *key: str) -> DataFrame:
-    return lookup.select(*key).distinct().withColumn("is_known", F.lit(True))
-
-
-def _judged(rows: DataFrame, table: str, reason: Column) -> DataFrame:
-    labelled = rows.withColumns({"table_name": F.lit(table), "reason": reason.otherwise(COUNTED)})
-    return labelled.drop("is_known", "is_sound")

@@ -1,11 +1,11 @@
-"""Patterns in the comparison of all consecutive snapshots, as ``operators.drift.compare_history`` gives it."""
+"""Patterns in the comparison of all consecutive snapshots, as ``operators.comparison.compare`` gives it."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.accuracy import FULL_MATCH
 from tallyhouse.functions.times import month_key
-from tallyhouse.operators.series import PRODUCT, product_timeline
+from tallyhouse.operators.series import PRODUCT, add_sort_key, product_order
 from tallyhouse.operators.snapshots import PAIR, SNAPSHOT
 from tallyhouse.plans.copies import copies_of, expand_copies
 
@@ -74,7 +74,7 @@ def follow_up_falls(comparison: DataFrame) -> DataFrame:
     A product that fell is listed and mismatched. The next pair therefore has a row for it, even if it has been removed
     since, and rows that match on both sides can be dropped up front.
     """
-    timeline = product_timeline()
+    in_time = product_order()
     before, reported, after = F.col("accuracy_before"), F.col("accuracy_reported"), F.col("accuracy_next")
     outcome = (
         F.when(F.col("next_ts").isNull(), "pending")
@@ -93,11 +93,12 @@ def follow_up_falls(comparison: DataFrame) -> DataFrame:
             F.min("accuracy_yesterday").alias("accuracy_before"),
             F.min("accuracy_today").alias("accuracy_reported"),
         )
+        .transform(add_sort_key)
         .withColumns(
             {
-                "next_ts": F.lead("snapshot_ts").over(timeline),
-                "accuracy_next": F.lead(reported).over(timeline),
-                "listed_next": F.lead("listed").over(timeline),
+                "next_ts": F.lead("snapshot_ts").over(in_time),
+                "accuracy_next": F.lead(reported).over(in_time),
+                "listed_next": F.lead("listed").over(in_time),
             }
         )
         .where("fell")

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.accuracy import gap
@@ -10,22 +10,25 @@ from tallyhouse.functions.times import elapsed
 from tallyhouse.operators.series import (
     PRODUCT,
     add_run_start,
+    by_product,
     in_next_snapshot,
     in_previous_snapshot,
     product_series,
     product_totals,
+    whole_product,
 )
-from tallyhouse.operators.snapshots import SNAPSHOT, newest_rows, stored_calendar
+from tallyhouse.operators.snapshots import SNAPSHOT, newest_rows
+from tallyhouse.operators.timeline import Timeline
 
 
 def mismatch_episodes(history: DataFrame) -> DataFrame:
     """Every unbroken run of snapshots in which a product had a gap, and whether it was matched, removed or is open."""
-    has_gap = F.col("gap_qty") != 0
     outcome = F.when(F.col("closed_ts").isNull(), "open").when(F.col("stayed_listed"), "matched").otherwise("removed")
     return (
-        add_run_start(product_series(history, gap_qty=F.sum(gap())), has_gap)
-        .withColumn("stays_listed", in_next_snapshot("gap_qty").isNotNull())
-        .where(has_gap)
+        product_series(Timeline.whole(history), gap_qty=F.sum(gap()))
+        .withColumn("stays_listed", in_next_snapshot("snapshot_ts").isNotNull())
+        .where("gap_qty != 0")
+        .transform(add_run_start)
         .groupBy(*PRODUCT, F.col("run_start").alias("start_ts"))
         .agg(
             F.max("snapshot_ts").alias("last_ts"),
@@ -39,15 +42,13 @@ def mismatch_episodes(history: DataFrame) -> DataFrame:
     )
 
 
-def gap_series(history: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The non-zero gaps per snapshot and product. Matching rows add nothing to a gap and are never shuffled."""
-    return product_series(history.where(gap() != 0), calendar, gap_qty=F.sum(gap())).where("gap_qty != 0")
+def open_mismatches(spells: DataFrame) -> DataFrame:
+    """Chain spells of mismatch, and keep the chains that reach the newest snapshot.
 
-
-def open_mismatches(gaps: DataFrame) -> DataFrame:
-    """The runs in a ``gap_series`` that reach the newest snapshot. Each row counts as ``snapshot_count`` snapshots."""
+    A spell lasts ``snapshot_count`` snapshots, from ``snapshot_ts`` up to ``next_ts``, and ends with ``gap_qty``.
+    """
     return (
-        add_run_start(gaps, F.lit(True))
+        add_run_start(by_product(spells))
         .groupBy(*PRODUCT, F.col("run_start").alias("since_ts"))
         .agg(
             F.max_by("gap_qty", "snapshot_ts").alias("gap_qty"),
@@ -61,9 +62,7 @@ def open_mismatches(gaps: DataFrame) -> DataFrame:
 
 def stuck_waiting_stock(history: DataFrame, min_days: int = 7) -> DataFrame:
     """Waiting stock that has stood at the same amount for at least ``min_days`` up to the newest snapshot."""
-    waiting = product_series(
-        history.where("waiting_qty != 0"), stored_calendar(history), waiting_qty=F.sum("waiting_qty")
-    )
+    waiting = product_series(Timeline.whole(history).where(F.col("waiting_qty") != 0), waiting_qty=F.sum("waiting_qty"))
     return (
         add_run_start(waiting.where("waiting_qty != 0"), F.col("waiting_qty"))
         .groupBy(*PRODUCT, "waiting_qty", F.col("run_start").alias("since_ts"))
@@ -105,7 +104,7 @@ def swapped_products(history: DataFrame) -> DataFrame:
     """
     gap_qty = F.col("gap_qty")
     fresh = (
-        product_series(history, gap_qty=F.sum(gap()), brand_nm=F.min("brand_nm"))
+        product_series(Timeline.whole(history), gap_qty=F.sum(gap()), brand_nm=F.min("brand_nm"))
         .withColumn("gap_before", in_previous_snapshot(gap_qty))
         .where("gap_before = 0 AND gap_qty != 0 AND brand_nm IS NOT NULL")
     )
@@ -123,18 +122,19 @@ def swapped_products(history: DataFrame) -> DataFrame:
 
 def gap_outliers(history: DataFrame, min_snapshots: int = 8, min_score: float = 10.0) -> DataFrame:
     """Gaps more than ``min_score`` median deviations, each counted as at least 1, from the product's median gap."""
-    product, gap_qty = Window.partitionBy(*PRODUCT), F.col("gap_qty")
+    product, gap_qty = whole_product(), F.col("gap_qty")
     distance = gap_qty - F.col("median_gap")
     # Gaps that span no more than min_score cannot hold an outlier, so their medians are never needed.
     span = F.max(gap_qty).over(product) - F.min(gap_qty).over(product)
     return (
-        product_totals(history, gap_qty=F.sum(gap()))
+        product_series(Timeline.whole(history), gap_qty=F.sum(gap()))
         .withColumn("is_candidate", (F.count("*").over(product) >= min_snapshots) & (span > min_score))
         .where("is_candidate")
-        .select(*PRODUCT, "snapshot_ts", gap_qty, F.median(gap_qty).over(product).alias("median_gap"))
+        .withColumn("median_gap", F.median(gap_qty).over(product))
         .withColumn("median_deviation", F.median(F.abs(distance)).over(product))
         .withColumn("outlier_score", distance / F.greatest("median_deviation", F.lit(1.0)))
         .where(F.abs("outlier_score") > min_score)
+        .select(*PRODUCT, "snapshot_ts", gap_qty, "median_gap", "median_deviation", "outlier_score")
     )
 
 

@@ -5,14 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.accuracy import FULL_MATCH, export_accuracy, mean_score, or_zero, tenths
 from tallyhouse.functions.times import month_key
-from tallyhouse.operators.series import (
-    PRODUCT,
-    in_next_snapshot,
-    in_previous_snapshot,
-    product_series,
-    product_timeline,
-)
-from tallyhouse.operators.snapshots import SNAPSHOT, stored_calendar
+from tallyhouse.operators.series import PRODUCT, in_next_snapshot, in_previous_snapshot, product_order, product_series
+from tallyhouse.operators.snapshots import SNAPSHOT
+from tallyhouse.operators.timeline import Timeline
 from tallyhouse.plans.ranking import add_preceding_totals
 from tallyhouse.plans.scratch import materialize
 
@@ -24,13 +19,13 @@ def assortment_churn(history: DataFrame) -> DataFrame:
     """Per pair of snapshots, the products that were kept, are new, have returned or were removed."""
     arrival = (
         F.when(in_previous_snapshot("mismatched").isNotNull(), "kept")
-        .when(F.lag("snapshot_ts").over(product_timeline()).isNotNull(), "returned")
+        .when(F.lag("snapshot_ts").over(product_order()).isNotNull(), "returned")
         .when(F.col("previous_ts").isNotNull(), "new")
     )
     departure = F.when(F.col("next_ts").isNotNull() & in_next_snapshot("mismatched").isNull(), "removed")
     events, event = F.stack(F.lit(2), "snapshot_ts", "arrival", "next_ts", "departure"), F.col("event")
     return (
-        product_series(history, mismatched=F.bool_or(export_accuracy() < FULL_MATCH))
+        product_series(Timeline.whole(history), mismatched=F.bool_or(export_accuracy() < FULL_MATCH))
         .withColumns({"arrival": arrival, "departure": departure})
         .select("branch_cd", "mismatched", events.alias("snapshot_ts", "event"))
         .where(event.isNotNull())
@@ -57,7 +52,7 @@ def monthly_statement(history: DataFrame) -> DataFrame:
     )
     months = {"month": F.trunc(F.to_date("snapshot_ts"), "month"), "next_month": F.trunc(F.to_date("next_ts"), "month")}
     return (
-        product_series(history, stored_calendar(history).withColumns(months), book_qty=F.sum("cms_qty"))
+        product_series(Timeline.whole(history).annotate(**months), book_qty=F.sum("cms_qty"))
         .withColumns({"book_before": in_previous_snapshot(book), "book_after": in_next_snapshot(book)})
         .select(*PRODUCT, F.inline(postings))
         .where(month.isNotNull())
@@ -78,8 +73,9 @@ def abc_classes(history: DataFrame) -> DataFrame:
     book, outflow = F.col("book_qty"), F.col("outflow_qty")
     fall_after = F.when(F.col("next_ts").isNotNull(), book - or_zero(in_next_snapshot(book)))
     fall_on_entry = F.when(F.col("previous_ts").isNotNull() & in_previous_snapshot(book).isNull(), -book)
+    scores = {"rows": F.count("*"), "tenths": F.sum(tenths(export_accuracy()))}
     products = (
-        product_series(history, book_qty=F.sum("cms_qty"), rows=F.count("*"), tenths=F.sum(tenths(export_accuracy())))
+        product_series(Timeline.whole(history), book_qty=F.sum("cms_qty"), **scores)
         .withColumn("fall", F.greatest(fall_after, F.lit(0)) + F.greatest(fall_on_entry, F.lit(0)))
         .groupBy(*PRODUCT)
         .agg(F.sum("fall").alias("outflow_qty"), mean_score(F.sum("tenths"), F.sum("rows")).alias("mean_accuracy"))

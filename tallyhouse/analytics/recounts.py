@@ -1,10 +1,9 @@
 """Planning physical counts: where to walk, what to freeze together, and which products to draw."""
 
 from collections.abc import Mapping
-from functools import reduce
 from types import MappingProxyType
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.accuracy import FULL_MATCH, gap, or_zero
@@ -42,7 +41,8 @@ def lots_to_recount(sources: SourceTables, rules: SiteRules = DEFAULT_RULES) ->
 
 def worklist(lots: DataFrame) -> DataFrame:
     """The lots with the ``stop_no`` of their location on the branch's walk."""
-    stops = add_preceding_totals(lots.select(*LOCATION).distinct(), ["branch_cd"], WALKING_ORDER, {"passed": F.lit(1)})
+    locations = materialize(lots.select(*LOCATION).distinct(), "locations")
+    stops = add_preceding_totals(locations, ["branch_cd"], WALKING_ORDER, {"passed": F.lit(1)})
     return lots.join(stops, LOCATION).select(
         *LOCATION, "prod_cd", (F.col("passed") + 1).alias("stop_no"), "expected_qty", "accuracy"
     )
@@ -70,28 +70,6 @@ def recount_zones(lots: DataFrame) -> DataFrame:
     )
 
 
-def spot_check_locations(lots: DataFrame, picks: int = 10) -> DataFrame:
-    """Pick, one after another, each branch's location that shows the most products not yet seen.
-
-    This is the greedy rule for maximum coverage. All branches take their next pick in the same pass.
-    """
-    best_first = Window.partitionBy("branch_cd").orderBy(F.desc("new_products"), *WALKING_ORDER)
-    unseen, chosen = lots, []
-    for pick_no in range(1, picks + 1):
-        best = (
-            unseen.groupBy(*LOCATION)
-            .agg(F.count("*").alias("new_products"))
-            .withColumn("place", F.row_number().over(best_first))
-            .where("place = 1")
-            .select("branch_cd", F.lit(pick_no).alias("pick_no"), *WALKING_ORDER, "new_products")
-        )
-        chosen.append(materialize(best, "picks"))
-        seen = lots.join(reduce(DataFrame.union, chosen), LOCATION, "left_semi").select(*PRODUCT)
-        unseen = lots.join(seen, PRODUCT, "left_anti")
-    covered = F.sum("new_products").over(Window.partitionBy("branch_cd").orderBy("pick_no"))
-    return reduce(DataFrame.union, chosen).withColumn("covered_products", covered)
-
-
 def cycle_count_sample(history: DataFrame, seed: int, steps: Mapping[str, int] = SAMPLING_STEPS) -> DataFrame:
     """Mark a stratified sample of exact size in each branch's newest snapshot.
 

@@ -9,6 +9,7 @@ from tallyhouse.functions.accuracy import FULL_MATCH, export_accuracy, gap, mean
 from tallyhouse.functions.times import elapsed, local_time, month_key, week_start
 from tallyhouse.operators.series import in_next_snapshot, in_previous_snapshot, product_series
 from tallyhouse.operators.snapshots import SNAPSHOT, score_rows
+from tallyhouse.operators.timeline import Timeline
 
 NEAR_MATCH = 95.0
 # 2^14 registers keep a distinct count within about 0.8% (one standard error) in at most 16 KiB per sketch.
@@ -95,7 +96,7 @@ def band_transitions(history: DataFrame) -> DataFrame:
     arrival = F.when(F.col("previous_ts").isNotNull(), move(before, score))
     departure = F.when(F.col("next_ts").isNotNull() & after.isNull(), move(score, after))
     return (
-        product_series(history, score=F.min(export_accuracy()))
+        product_series(Timeline.whole(history), score=F.min(export_accuracy()))
         .withColumns({"before": in_previous_snapshot(score), "after": in_next_snapshot(score)})
         .select("branch_cd", F.inline(F.array(arrival, departure)))
         .where("from_band IS NOT NULL")
@@ -139,8 +140,10 @@ def trailing_product_counts(history: DataFrame, days: int = 28) -> DataFrame:
             "branch_cd",
             "calendar_day",
             F.sum("rows").over(period).alias("row_count"),
-            *[or_zero(F.hll_sketch_estimate(F.hll_union_agg(name).over(period))).alias(name) for name in codes],
+            *[F.hll_union_agg(name).over(period).alias(name) for name in codes],
         )
+        # An unmerged sketch is estimated from the order in which it saw its codes; a merged one from the codes alone.
+        .withColumns({name: or_zero(F.hll_sketch_estimate(F.hll_union(name, name))) for name in codes})
     )
 
 

@@ -27,7 +27,8 @@ class SiteConfig:
         """Read a TOML file. An unknown section or key is an error. The password comes from the environment."""
         sections = tomllib.loads(path.read_text(encoding="utf-8"))
         if "database" in sections:
-            sections["database"] = Database(**sections["database"], password=os.environ.get(PASSWORD_VARIABLE, ""))
+            connect = Database if "url" in sections["database"] else Database.at
+            sections["database"] = connect(**sections["database"], password=os.environ.get(PASSWORD_VARIABLE, ""))
         sections["rules"] = SiteRules(**sections.get("rules", {}))
         sections["channels"] = Channels(**sections.get("channels", {}))
         return cls(**sections)

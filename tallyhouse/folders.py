@@ -3,15 +3,25 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+# Hadoop's names for the file systems that Arrow knows under another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file, given its percent-encoded address as ``DataFrame.inputFiles`` states it."""
+    file = Folder(spark, unquote(uri))
+    return file._files.getFileStatus(file._path).getLen()
+
 
 class Folder:
     """A folder addressed the way Spark addresses it, so a path without a scheme means the default file system."""
 
     def __init__(self, spark: SparkSession, location: str):
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(str(location))
+        path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")(str(location))
         self._files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(path)
 
@@ -20,9 +30,10 @@ class Folder:
         return self._path.toString()
 
     @property
-    def uri(self) -> str:
-        """The percent-encoded address, for libraries other than Spark."""
-        return self._path.toUri().toASCIIString()
+    def arrow_uri(self) -> str:
+        """The address under which tasks reach the folder through ``pyarrow.fs``."""
+        scheme, _, rest = self._path.toUri().toASCIIString().partition(":")
+        return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
 
     @property
     def absolute_path(self) -> str:

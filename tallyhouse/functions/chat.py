@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.markdown import heading_text, pipe_pieces, unify_line_ends
+from tallyhouse.functions.markdown import enclosed_cells, heading_text, unify_line_ends
 from tallyhouse.functions.text import fill, strip, swap, without_prefix
 
 # The wording of chat messages: the last report section to keep, the rule, and the line that leads to the page.
@@ -30,8 +30,8 @@ def _through_section(text: Column, marker: str) -> Column:
 def _chat_line(line: Column) -> Column:
     """One line in chat markup, or null for a table separator, which ``array_join`` then skips."""
     stripped = strip(line)
-    cells = F.slice(pipe_pieces(line), 2, F.regexp_count(line, F.lit(r"\|")) - 1)
-    table_row = F.when(~stripped.rlike(r"\A\| ?---"), fill("  {cells}", cells=F.array_join(cells, " | ")))
+    cells = F.array_join(enclosed_cells(line), " | ")
+    table_row = F.when(~stripped.rlike(r"\A\| ?---"), fill("  {cells}", cells=cells))
     return (
         F.when(stripped == "", "")
         .when(stripped == "---", "\n" + RULE)

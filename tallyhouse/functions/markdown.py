@@ -6,7 +6,7 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import BLANKS, LINE_ENDS, strip, without_prefix
+from tallyhouse.functions.text import BLANKS, LINE_ENDS, SPACES, strip, swap, without_prefix
 
 HEADING_TYPES = ("heading_1", "heading_2", "heading_3")
 PROSE_TYPES = ("bulleted_list_item", "numbered_list_item", "paragraph")
@@ -16,6 +16,9 @@ _SEPARATOR_LINE = r"(?=[^\n]*\|---)[^\n]++"
 _TABLE = rf"{_PIPE_LINE}\n{_SEPARATOR_LINE}(?:\n{_PIPE_LINE})*+"
 _FILLED_LINE = rf"[{BLANKS}]*+[^\n]++"
 _BLOCK = rf"(?md)^(?:{_TABLE}|{_FILLED_LINE})"
+# The stripped text between two pipes. The first pattern passes over empty cells; the second keeps them.
+_FILLED_CELL = rf"(?U)[^|{SPACES}](?:[^|]*[^|{SPACES}])?"
+_ENCLOSED_CELL = rf"(?U)\|[{SPACES}]*+((?:[^|]*[^|{SPACES}])?+)[{SPACES}]*+(?=\|)"
 
 _LINK = r"\[([^\]]++)\]\(([^)]++)\)"
 _STARRED = rf"\*\*(?:{_LINK}|[^*]++)\*\*"
@@ -25,7 +28,7 @@ _PLAIN = rf"(?:[^*\[]++|(?!{_MARKUP})[*\[])++"
 
 def unify_line_ends(text: Column) -> Column:
     """Write every kind of line end as LF."""
-    return F.regexp_replace(text, f"\r\n|[{LINE_ENDS}&&[^\n]]", "\n")
+    return F.regexp_replace(swap(text, "\r\n", "\n"), f"[{LINE_ENDS.removeprefix('\n')}]", "\n")
 
 
 def split_blocks(markdown: Column) -> Column:
@@ -71,15 +74,15 @@ def table_rows(source: Column) -> Column:
 
     Empty cells are dropped, so later ones shift left. The separator and body lines without cells give no row.
     """
-    lines = F.transform(F.split(source, "\n"), lambda line: F.array_remove(pipe_pieces(line), ""))
+    lines = F.transform(F.split(source, "\n"), lambda line: F.regexp_extract_all(line, F.lit(_FILLED_CELL), 0))
     ragged = F.filter(lines, lambda cells, index: (index == 0) | ((index > 1) & (F.size(cells) > 0)))
     # The one-element array gives the ragged rows a name, so that they are not cut up again for every row.
     return F.flatten(F.transform(F.array(ragged), _fit_to_header))
 
 
-def pipe_pieces(line: Column) -> Column:
-    """The stripped stretches before, between and after the pipes of a line."""
-    return F.transform(F.split(line, r"\|"), strip)
+def enclosed_cells(line: Column) -> Column:
+    """The stripped stretches between neighbouring pipes, empty ones included."""
+    return F.regexp_extract_all(line, F.lit(_ENCLOSED_CELL), 1)
 
 
 def _fit_to_header(rows: Column) -> Column:

@@ -1,5 +1,6 @@
 """Stripping, reading numbers from text, and filling templates."""
 
+import math
 from string import Formatter
 
 from pyspark.sql import Column
@@ -9,6 +10,10 @@ from pyspark.sql import functions as F
 LINE_ENDS = "\n\x0b\x0c\r\x1c\x1d\x1e\x85\u2028\u2029"
 BLANKS = "\t\x1f \xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u202f\u205f\u3000"
 
+# All of the above, for use inside a character class of a pattern that has the flag ``(?U)``.
+SPACES = r"\s\x1c-\x1f"
+
+_USUAL_NUMBER = r"\A-?+[0-9]{1,99}+\.?+[0-9]*+\z"
 _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 
 
@@ -32,8 +37,9 @@ def swap(text: Column, old: str, new: str) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A finite ASCII decimal as a double, else null. A plain cast would also accept ``5f``, ``nan`` and ``1e999``."""
-    number = F.regexp_extract(strip(text), _DECIMAL, 0).try_cast("double")
-    return F.get(F.array_remove(F.array_remove(F.array(number), float("inf")), float("-inf")), 0)
+    number = strip(text).try_cast("double")
+    is_finite_decimal = strip(text).rlike(_DECIMAL) & (F.abs(number) < math.inf)
+    return F.when(text.rlike(_USUAL_NUMBER), text.try_cast("double")).when(is_finite_decimal, number)
 
 
 def fixed_point(number: Column, pattern: str) -> Column:

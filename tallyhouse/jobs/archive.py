@@ -1,5 +1,6 @@
 """Jobs on the depots' CSV archives: validating, cleaning, loading one day, and filling the history table."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -9,8 +10,10 @@ from tallyhouse.functions.csv_text import BYTE_ORDER_MARK
 from tallyhouse.operators.csv_files import drop_empty_records, parse_csv
 from tallyhouse.operators.file_catalog import all_depots, catalog_files, depot, is_snapshot_name
 from tallyhouse.operators.snapshot_files import DATED_FILES, file_verdicts, inspect_snapshots, load_records
+from tallyhouse.plans.parallel import side_by_side
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.sinks import stored_tables
+from tallyhouse.sinks.keyed_table import KeyedTable
 from tallyhouse.sinks.named_files import publish_text
 
 DATED_NAME = "Stock_{date}.csv"
@@ -41,9 +44,12 @@ def clean_raw_files(files: DataFrame, output_dir: str, quarantine_dir: str) -> D
     parsed = parse_csv(files.where(F.col("file_path").endswith(".csv")), retry_cp949=False)
     output_path = F.regexp_replace("file_path", r"[^/]++\z", f"{PROCESSED_PREFIX}$0")
     cleaned = materialize(drop_empty_records(parsed).withColumn("output_path", output_path), "cleaned")
-    quarantine_rejects(cleaned, quarantine_dir)
     copies = cleaned.where("status = 'ok'")
-    publish_text(copies.withColumnRenamed("output_path", "file_name"), output_dir, header=BYTE_ORDER_MARK)
+    side_by_side(
+        files.sparkSession,
+        lambda: quarantine_rejects(cleaned, quarantine_dir),
+        lambda: publish_text(copies.withColumnRenamed("output_path", "file_name"), output_dir, header=BYTE_ORDER_MARK),
+    )
     return copies.select("file_path", "output_path", "rows_in", "rows_out", "filled_cells")
 
 
@@ -58,11 +64,11 @@ def load_dated_snapshots(files: DataFrame, day: date, skipped_dir: str, template
     return load_records(inspected, "depot")
 
 
-def admit_files(files: DataFrame, quarantine_dir: str) -> DataFrame:
-    """Inspect and catalog the snapshot files among ``files`` once, quarantining the bad ones."""
+def admit_files(files: DataFrame, quarantine_dir: str, load: Callable[[DataFrame], None]) -> None:
+    """Inspect and catalog the snapshot files among ``files`` once, quarantine the bad ones, and call ``load``."""
     inspected = materialize(catalog_files(inspect_snapshots(files.where(is_snapshot_name()))), "files")
-    quarantine_rejects(file_verdicts(inspected), quarantine_dir)
-    return inspected
+    verdicts = file_verdicts(inspected)
+    side_by_side(files.sparkSession, lambda: quarantine_rejects(verdicts, quarantine_dir), lambda: load(inspected))
 
 
 def backfill_history(files: DataFrame, history_dir: str, quarantine_dir: str) -> DataFrame:
@@ -72,7 +78,11 @@ def backfill_history(files: DataFrame, history_dir: str, quarantine_dir: str) ->
     an earlier one. So the archive may be loaded in any portions and any order, or twice.
     """
     history = stored_tables.depot_snapshots(files.sparkSession, history_dir)
-    inspected = admit_files(files, quarantine_dir)
+    admit_files(files, quarantine_dir, lambda inspected: _load_winners(inspected, history))
+    return history.read().drop("snapshot_month")
+
+
+def _load_winners(inspected: DataFrame, history: KeyedTable) -> None:
     holders = history.entries()
     claims = file_verdicts(inspected).where("status = 'ok'").select(*holders.columns)
     best_first = Window.partitionBy(*history.key).orderBy(F.desc("modified_at"), "file_path", "is_new")
@@ -86,4 +96,3 @@ def backfill_history(files: DataFrame, history_dir: str, quarantine_dir: str) ->
     if not winners.isEmpty():
         winning_files = inspected.join(winners, "file_path", "left_semi")
         history.replace(load_records(winning_files, *history.key, "snapshot_month", "file_path"), entries=winners)
-    return history.read().drop("snapshot_month")

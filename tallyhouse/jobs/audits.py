@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.analytics.audits import COUNTED, exclusion_reasons, exclusion_totals
+from tallyhouse.analytics.exclusions import exclusion_totals, judge_places, judge_products, left_out_rows
+from tallyhouse.operators.position import listed_products
+from tallyhouse.plans.scratch import materialize
 from tallyhouse.settings import DEFAULT_RULES, SiteRules
 from tallyhouse.sinks import stored_tables
 from tallyhouse.sources.tables import SourceTables
@@ -10,8 +12,7 @@ from tallyhouse.sources.tables import SourceTables
 
 def audit_excluded_stock(sources: SourceTables, table_dir: str, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
     """Store the source rows that no position counts, with their reasons, and return the totals per reason."""
-    reasons = exclusion_reasons(sources, rules)
-    spark = reasons.sparkSession
-    audited = spark.sql("VALUES ('ledger_stock'), ('location_detail'), ('waiting_moves') AS audited(table_name)")
-    stored_tables.excluded_stock(spark, table_dir).replace(reasons.where(reasons.reason != COUNTED), entries=audited)
-    return exclusion_totals(reasons)
+    placed = judge_places(sources, rules)
+    per_product = materialize(judge_products(placed, listed_products(sources, rules)), "products")
+    stored_tables.excluded_stock(placed.sparkSession, table_dir).replace(left_out_rows(placed, per_product))
+    return exclusion_totals(per_product)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import local_time
 from tallyhouse.jobs.exports import export_all_branches
 from tallyhouse.jobs.reporting import DriftReports
-from tallyhouse.operators.drift import SUMMARY_MEASURES, compare_chosen
-from tallyhouse.operators.snapshots import PAIR, QUANTITIES, SNAPSHOT, consecutive_pairs
-from tallyhouse.plans.scratch import materialize
+from tallyhouse.operators.comparison import compare
+from tallyhouse.operators.drift import SUMMARY_MEASURES
+from tallyhouse.operators.snapshots import PAIR, QUANTITIES, SNAPSHOT, full_calendar, pairs_touching
+from tallyhouse.operators.timeline import Timeline
 from tallyhouse.settings import DEFAULT_RULES, NO_CHANNELS, Channels, ReportSettings, SiteRules
 from tallyhouse.sinks import stored_tables
 from tallyhouse.sinks.keyed_table import KeyedTable
@@ -54,7 +55,9 @@ def run_daily(
     if mode is Mode.EXPORT:
         return None
 
-    drift_reports = _report(history, earlier_history, run_time, settings or ReportSettings(run_time))
+    timeline = _timeline(history, earlier_history, run_time)
+    settings = settings or ReportSettings(run_time)
+    drift_reports = DriftReports.build(compare(timeline), timeline.pairs, "branch_cd", settings)
     drift_reports.deliver(work_dir, channels)
     return drift_reports.summary.select(*PAIR, *SUMMARY_MEASURES)
 
@@ -63,15 +66,14 @@ def _is_exported(history: KeyedTable, run_time: datetime) -> bool:
     return history.exists() and not history.entries().where(F.col("snapshot_ts") == local_time(run_time)).isEmpty()
 
 
-def _report(
-    history: KeyedTable, earlier: DataFrame | None, run_time: datetime, settings: ReportSettings
-) -> DriftReports:
+def _timeline(history: KeyedTable, earlier: DataFrame | None, run_time: datetime) -> Timeline:
+    """The complete snapshots of the run, and the one before each."""
+    now, taken = local_time(run_time), F.col("snapshot_ts")
     columns = [*SNAPSHOT, "prod_cd", "prod_nm", *QUANTITIES]
-    rows, snapshots = history.read().select(*columns), history.entries().select(*SNAPSHOT)
+    rows, snapshots = history.read().select(*columns), history.entries().select(*SNAPSHOT).where(taken <= now)
     if earlier is not None:
-        earlier = earlier.where(F.col("snapshot_ts") < local_time(run_time))
+        earlier = earlier.where(taken < now)
         # A snapshot that both tables hold is taken from the stored one alone.
         rows = rows.unionByName(earlier.join(snapshots, SNAPSHOT, "left_anti").select(*columns))
         snapshots = snapshots.unionByName(earlier.select(*SNAPSHOT))
-    pairs = materialize(consecutive_pairs(snapshots).where(F.col("snapshot_ts") == local_time(run_time)), "pairs")
-    return DriftReports.build(compare_chosen(rows, pairs), pairs, "branch_cd", settings)
+    return Timeline.chosen(rows, pairs_touching(full_calendar(snapshots).withColumn("is_new", taken == now), "is_new"))

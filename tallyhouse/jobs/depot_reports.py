@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from tallyhouse.jobs.archive import record_skipped_depots
 from tallyhouse.jobs.reporting import DriftReports
-from tallyhouse.operators.drift import changed_rows, compare_sides
+from tallyhouse.operators.comparison import compare_scored
+from tallyhouse.operators.drift import changed_rows
 from tallyhouse.operators.file_catalog import all_depots, is_searched_on, latest_files
 from tallyhouse.operators.snapshot_files import file_verdicts, inspect_snapshots, load_records
-from tallyhouse.plans.copies import collapse_copies
+from tallyhouse.operators.timeline import Timeline, crowded_products
+from tallyhouse.plans.parallel import side_by_side
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.settings import NO_CHANNELS, Channels, ReportSettings
 from tallyhouse.sinks.csv_files import CHANGE_REPORT_HEADERS
 
+# The recency of the two files of a pair.
 TODAY, YESTERDAY = 1, 2
-DEPOT_PAIR = ["depot", "snapshot_ts"]
 
 
 def run_depot_reports(
@@ -31,13 +33,15 @@ def run_depot_reports(
     latest = materialize(latest_files(files, run_date), "latest-files")
     inspected = materialize(inspect_snapshots(files.where(is_searched_on(run_date)).join(latest, "file_path")), "files")
     depots = materialize(_judge_depots(all_depots(files), file_verdicts(inspected)), "depots")
-    record_skipped_depots(depots, run_date, f"{output_dir}/skipped_depots")
-
     pairs = depots.where("reason IS NULL").drop("reason")
-    comparison = compare_sides(_side(inspected, pairs, TODAY), _side(inspected, pairs, YESTERDAY), DEPOT_PAIR)
-    drift_reports = DriftReports.build(comparison, pairs, "depot", settings)
+    timeline, _ = side_by_side(
+        files.sparkSession,
+        lambda: _timeline(inspected, pairs),
+        lambda: record_skipped_depots(depots, run_date, f"{output_dir}/skipped_depots"),
+    )
+    drift_reports = DriftReports.build(compare_scored(timeline), pairs, "depot", settings)
     drift_reports.deliver(output_dir, channels)
-    return changed_rows(drift_reports.comparison).select(
+    return changed_rows(drift_reports.changes).select(
         "depot", F.col("snapshot_ts").cast("date").alias("report_date"), *CHANGE_REPORT_HEADERS
     )
 
@@ -63,6 +67,12 @@ def _judge_depots(depots: DataFrame, verdicts: DataFrame) -> DataFrame:
     return depots.join(found, "depot", "left").withColumn("reason", reason).drop("today", "yesterday")
 
 
-def _side(inspected: DataFrame, pairs: DataFrame, recency: int) -> DataFrame:
-    files = inspected.where(F.col("recency") == recency).drop("snapshot_ts").join(pairs.select(*DEPOT_PAIR), "depot")
-    return collapse_copies(load_records(files, *DEPOT_PAIR).drop("record_no"))
+def _timeline(inspected: DataFrame, pairs: DataFrame) -> Timeline:
+    """Two files may state the same time, so their recency tells them apart."""
+    today = pairs.selectExpr("depot", f"{TODAY} AS recency", "snapshot_ts", "previous_ts")
+    yesterday = pairs.selectExpr(
+        "depot", f"{YESTERDAY} AS recency", "snapshot_ts AS next_ts", "previous_ts AS snapshot_ts"
+    )
+    calendar = today.unionByName(yesterday, allowMissingColumns=True).withColumn("snapshot_no", -F.col("recency"))
+    rows = load_records(inspected, "depot", "recency")
+    return Timeline(rows, calendar, crowded_products(rows, "depot", "recency"), "depot", "recency")

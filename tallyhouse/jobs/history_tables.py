@@ -4,25 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import month_key
-from tallyhouse.operators.drift import changed_rows, compare_history
+from tallyhouse.operators.comparison import compare
+from tallyhouse.operators.drift import changed_rows
 from tallyhouse.operators.series import PRODUCT
-from tallyhouse.operators.snapshots import QUANTITIES, SNAPSHOT, consecutive_pairs, rows_of, stored_calendar
+from tallyhouse.operators.snapshots import QUANTITIES, SNAPSHOT, full_calendar, rows_of
 from tallyhouse.operators.stock_states import merge_actions, product_states, validity_periods
+from tallyhouse.operators.timeline import Timeline
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.sinks import stored_tables
 from tallyhouse.sinks.keyed_table import KeyedTable
 
 
-def store_drift(history: DataFrame, pairs: DataFrame, table: KeyedTable) -> None:
-    """Replace the stored drift of ``pairs``, which clears those that no longer have any."""
-    changes = changed_rows(compare_history(history, pairs))
-    table.replace(changes.withColumn("snapshot_month", month_key(F.col("snapshot_ts"))), entries=pairs)
+def store_drift(timeline: Timeline, table: KeyedTable) -> None:
+    """Replace the stored drift of the timeline's pairs, which clears those that no longer have any."""
+    changes = changed_rows(compare(timeline)).withColumn("snapshot_month", month_key(F.col("snapshot_ts")))
+    table.replace(changes, entries=timeline.pairs)
 
 
 def replay_drift(history: DataFrame, table_dir: str) -> DataFrame:
     """Store the changed products of every consecutive pair of snapshots, and return the table."""
     table = stored_tables.drift(history.sparkSession, table_dir)
-    store_drift(history, materialize(consecutive_pairs(history), "pairs"), table)
+    store_drift(Timeline.whole(history), table)
     return table.read()
 
 
@@ -49,26 +51,24 @@ def extend_stock_versions(snapshots: DataFrame, table_dir: str) -> DataFrame:
     """Add snapshots to the table of validity periods, and return the table.
 
     For each of its branches, ``snapshots`` must hold every snapshot from some time on: the new ones, or after a late
-    arrival all since that one. Periods that had ended by then are neither read again nor rewritten.
+    arrival all since that one. Periods that had ended by then are not rewritten.
     """
     table = stored_tables.stock_versions(snapshots.sparkSession, table_dir)
-    calendar = stored_calendar(snapshots)
-    series = product_states(snapshots).join(calendar.drop("previous_ts"), SNAPSHOT)
+    calendar = materialize(full_calendar(snapshots), "calendar")
+    states = product_states(snapshots).join(calendar.select(*SNAPSHOT, "next_ts"), SNAPSHOT)
     if table.exists():
         starts = calendar.where("previous_ts IS NULL").select("branch_cd", F.col("snapshot_ts").alias("start_ts"))
         _require_unbroken(table, calendar, starts)
-        series = series.unionByName(_periods_in_force(table, starts))
+        states = states.unionByName(_periods_in_force(table, starts))
     ends = calendar.select("branch_cd", F.explode(F.array("snapshot_ts", "next_ts")).alias("valid_to")).distinct()
-    table.replace(validity_periods(series), entries=ends)
+    table.replace(validity_periods(states), entries=ends)
     return table.read()
 
 
 def _periods_in_force(table: KeyedTable, starts: DataFrame) -> DataFrame:
     """The stored periods that reach up to each branch's ``start_ts``, each posing as one long snapshot."""
-    earliest = starts.select(F.min("start_ts")).scalar()
     return (
         table.read()
-        .where(F.col("valid_to").isNull() | (F.col("valid_to") >= earliest))
         .join(starts, "branch_cd")
         .where("valid_from < start_ts AND (valid_to IS NULL OR valid_to >= start_ts)")
         .select(*PRODUCT, F.col("valid_from").alias("snapshot_ts"), F.col("start_ts").alias("next_ts"), *QUANTITIES)

@@ -6,6 +6,7 @@ Below the output folder lie ``reports/<branch or depot>/report_<time>.md`` and `
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,16 +15,12 @@ from tallyhouse.functions.text import fill, or_empty
 from tallyhouse.functions.times import day_key, exact_stamp, minute_stamp
 from tallyhouse.jobs.publishing import queue_chat_alerts
 from tallyhouse.operators import reports
-from tallyhouse.operators.drift import (
-    SUMMARY_MEASURES,
-    changed_rows,
-    compare_chosen,
-    compare_history,
-    condense,
-    summarize,
-)
+from tallyhouse.operators.comparison import compare
+from tallyhouse.operators.drift import SUMMARY_MEASURES, changed_rows, store_changes, store_changes_with_summary
 from tallyhouse.operators.notices import page_requests
-from tallyhouse.operators.snapshots import consecutive_pairs, latest_pairs
+from tallyhouse.operators.snapshots import SNAPSHOT, latest_calendar
+from tallyhouse.operators.timeline import Timeline
+from tallyhouse.plans.parallel import side_by_side
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.settings import Channels, ReportSettings
 from tallyhouse.sinks import stored_tables
@@ -33,53 +30,65 @@ from tallyhouse.sinks.named_files import publish_text
 
 @dataclass(frozen=True)
 class DriftReports:
-    """The reports of many snapshot pairs. ``owner`` is the column that names the branch or depot."""
+    """The reports of many snapshot pairs, stored so that every output can be made without comparing again.
+
+    Attributes:
+        owner: The column that names the branch or depot.
+        settings: How the reports are worded.
+        changes: The drifted rows of all pairs.
+        summary: One row per pair with its measures and its ``overview``.
+        sheets: The text of the reports; see ``operators.reports``.
+    """
 
     owner: str
     settings: ReportSettings
-    comparison: DataFrame
+    changes: DataFrame
     summary: DataFrame
-    fragments: DataFrame
+    sheets: DataFrame
 
     @classmethod
     def build(cls, comparison: DataFrame, pairs: DataFrame, owner: str, settings: ReportSettings) -> "DriftReports":
         """Run the comparison once and word a report for every row of ``pairs``, even one with no products."""
         by = [owner, "snapshot_ts"]
-        condensed = condense(comparison, by)
-        measures = pairs.join(summarize(condensed, by), by, "left").fillna(0, SUMMARY_MEASURES)
-        summary = materialize(reports.report_overviews(measures, settings), "summary")
-        fragments = reports.report_fragments(summary, reports.report_lines(condensed, by, settings), by)
-        return cls(owner, settings, condensed, summary, fragments)
+        changes, measures = store_changes_with_summary(comparison, by)
+
+        def store_summary() -> DataFrame:
+            measured = pairs.join(measures, by, "left").fillna(0, SUMMARY_MEASURES)
+            return materialize(reports.report_overviews(measured, settings), "summary")
+
+        def store_lines() -> DataFrame:
+            return materialize(reports.bundle_lines(reports.report_lines(changes, by, settings), by, settings), "lines")
 
-    @property
-    def by(self) -> list[str]:
-        return [self.owner, "snapshot_ts"]
+        summary, bundles = side_by_side(comparison.sparkSession, store_summary, store_lines)
+        return cls(owner, settings, changes, summary, reports.report_sheets(summary, bundles, by))
 
     def deliver(self, output_dir: str, channels: Channels) -> None:
-        """Save both kinds of report and queue the notices. If queueing pages fails, the alerts still go out."""
-        self.save_markdown(f"{output_dir}/reports")
-        save_change_reports(self.comparison, self.summary, self.owner, f"{output_dir}/reports")
-        try:
-            if channels.pages:
-                self.queue_pages(channels.parent_page_id, f"{output_dir}/page_outbox")
-        finally:
-            if channels.chat:
-                self.queue_alerts(channels.receiver, f"{output_dir}/chat_outbox")
+        """Save both kinds of report and queue the notices. If one of the four fails, the others are still made."""
+        report_dir = f"{output_dir}/reports"
+        steps = [
+            partial(self.save_markdown, report_dir),
+            partial(save_change_reports, self.changes, self.summary, self.owner, report_dir),
+        ]
+        if channels.pages:
+            steps.append(partial(self.queue_pages, channels.parent_page_id, f"{output_dir}/page_outbox"))
+        if channels.chat:
+            steps.append(partial(self.queue_alerts, channels.receiver, f"{output_dir}/chat_outbox"))
+        side_by_side(self.summary.sparkSession, *steps)
 
     def save_markdown(self, report_dir: str) -> None:
-        named = self.fragments.withColumn("file_name", F.concat(self._name(), F.lit(".md")))
-        publish_text(named, report_dir, order=reports.FRAGMENT_ORDER)
+        """Save every report, with or without changes."""
+        files = {"file_name": fill("{name}.md", name=self._name()), "text": F.concat("body", "closing")}
+        publish_text(self.sheets.withColumns(files), report_dir, order=["line_no"])
 
-    def queue_pages(self, parent_page_id: str, outbox_dir: str, sheet_lines: int = reports.LINES_PER_SHEET) -> None:
+    def queue_pages(self, parent_page_id: str, outbox_dir: str) -> None:
         """Queue a page for each report with changes. A very long report continues in further requests."""
-        with_changes = self.summary.where("changed > 0")
-        fragments = self.fragments.join(with_changes, self.by, "left_semi")
         title = fill(reports.PAGE_TITLE, prefix=self.settings.title_prefix, day=day_key(F.col("snapshot_ts")))
-        sheets = reports.report_sheets(fragments, with_changes, self.by, sheet_lines).select(
-            self._name().alias("doc_id"), title.alias("doc_title"), F.col("sheet_no").alias("first_batch"), "markdown"
+        parts = reports.page_parts(self.sheets.where("line_count > 0"), [self.owner, "snapshot_ts"], self.settings)
+        docs = parts.withColumns({"doc_id": self._name(), "doc_title": title})
+        stored_tables.page_outbox(docs.sparkSession, outbox_dir, "string").replace(
+            page_requests(docs, parent_page_id, first_batch=F.col("part_no")),
+            entries=self.summary.withColumn("doc_id", self._name()),
         )
-        outbox = stored_tables.page_outbox(sheets.sparkSession, outbox_dir, "string")
-        outbox.replace(page_requests(sheets, parent_page_id), entries=self.summary.select(self._name().alias("doc_id")))
 
     def queue_alerts(self, receiver: str, outbox_dir: str) -> None:
         """Queue an alert for each report with changes. The digest ends with the overview, so it needs no more."""
@@ -104,25 +113,27 @@ def stamped_name(prefix: str, moment: datetime) -> str:
 
 
 def save_change_reports(
-    comparison: DataFrame, pairs: DataFrame, owner: str, report_dir: str, name: str | None = None
+    changes: DataFrame, pairs: DataFrame, owner: str, report_dir: str, name: str | None = None
 ) -> DataFrame:
-    """Save each pair's changed products as CSV, largest move first, and return every pair's ``file_name``.
+    """Save each pair's stored changes as CSV, largest move first, and return every pair's ``file_name``.
 
     A pair without changes gets no file, and loses the one that an earlier run may have given it.
     """
     stem = name.removesuffix(".csv") if name else fill("report_{stamp}", stamp=minute_stamp(F.col("snapshot_ts")))
     file_name = fill("{owner}/{stem}.csv", owner=F.col(owner), stem=stem).alias("file_name")
     names = pairs.select(owner, file_name)
-    rows = changed_rows(comparison).select("*", file_name)
+    rows = changed_rows(changes).select("*", file_name)
     publish_csv(rows, report_dir, CHANGE_REPORT_HEADERS, order=[F.desc("change_abs"), "prod_cd"], owned=names)
     return names
 
 
 def export_change_reports(history: DataFrame, report_dir: str, name: str | None = None) -> DataFrame:
-    """Save the changes between each branch's two newest snapshots as CSV, and return them as read back."""
-    pairs = materialize(latest_pairs(history), "pairs")
-    changes = materialize(compare_chosen(history, pairs).where("is_changed"), "changes")
-    names = save_change_reports(changes, pairs, "branch_cd", report_dir, name)
+    """Save the changes between each branch's two newest snapshots as CSV, and return them as read back.
+
+    The files are named after the snapshot's time unless a ``name`` is given, such as a ``stamped_name``.
+    """
+    latest = Timeline.chosen(history, latest_calendar(history))
+    names = save_change_reports(store_changes(compare(latest), SNAPSHOT), latest.pairs, "branch_cd", report_dir, name)
     return (
         read_published_csv(history.sparkSession, report_dir, CHANGE_REPORT_HEADERS)
         .join(names, "file_name")
@@ -133,8 +144,8 @@ def export_change_reports(history: DataFrame, report_dir: str, name: str | None
 
 def save_history_reports(history: DataFrame, report_dir: str, settings: ReportSettings) -> DriftReports:
     """Save the Markdown report of every consecutive pair of snapshots."""
-    pairs = materialize(consecutive_pairs(history), "pairs")
-    comparison = compare_history(history, pairs).drop("prod_nm", "prod_nm_yesterday")
-    drift_reports = DriftReports.build(comparison, pairs, "branch_cd", settings)
+    # The Markdown shows no product names, so they are not read.
+    timeline = Timeline.whole(history.withColumn("prod_nm", F.lit(None).cast("string")))
+    drift_reports = DriftReports.build(compare(timeline), timeline.pairs, "branch_cd", settings)
     drift_reports.save_markdown(report_dir)
     return drift_reports

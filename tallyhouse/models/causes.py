@@ -1,27 +1,26 @@
 """The likely cause of each drifted product.
 
 Nobody records true causes, but they show in hindsight: a faulty figure snaps back, a late posting is caught up by the
-other side, a counted difference stays. Rules label past drift by what followed it, and a classifier learns to tell
-those labels from what was known on the day, so that today's drift gets a cause today. Its confidence is agreement
-with the rules, not with a verified record.
+other side, a counted difference stays. Rules label past drift by what followed it. The model then counts, for each
+pattern of signs that were known on the day, how often each label followed, so that today's drift gets a cause today.
+Its confidence is agreement with the rules, not with a verified record.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.accuracy import FULL_MATCH
-from tallyhouse.models.linear import fit_class_odds
-from tallyhouse.operators.series import product_timeline
+from tallyhouse.operators.series import add_sort_key, product_order
 from tallyhouse.operators.snapshots import PAIR, SNAPSHOT
 from tallyhouse.plans.scratch import materialize
 
 CAUSES = ("unposted_movement", "stock_count", "sync_error", "return_or_cancellation")
-UNPOSTED, COUNT, SYNC, RETURN = range(len(CAUSES))
+UNPOSTED, COUNT, SYNC, RETURN = CAUSES
 
 
 def likely_causes(comparison: DataFrame) -> DataFrame:
     """One row per snapshot and drifted product with its ``gap_move``, likely ``cause`` and ``confidence``."""
-    evidence = _evidence()
+    pattern = sum(sign.eqNullSafe(True).cast("int") * 2**bit for bit, sign in enumerate(_signs().values()))
     cases = materialize(
         _steps(comparison)
         .where("step.is_changed")
@@ -29,21 +28,26 @@ def likely_causes(comparison: DataFrame) -> DataFrame:
             *SNAPSHOT,
             "prod_cd",
             F.col("step.gap_move"),
+            pattern.alias("pattern"),
             _cause_in_hindsight().alias("label"),
             (F.col("after").isNotNull() | ~_widens(F.col("step"))).alias("is_settled"),
-            *[sign.eqNullSafe(True).alias(name) for name, sign in evidence.items()],
         ),
         "cases",
     )
-    settled = cases.where("is_settled")
-    if settled.isEmpty():
-        cause_no, confidence = F.col("label"), F.lit(1 / len(CAUSES))
-    else:
-        cases = cases.withColumn("odds", F.array(*fit_class_odds(settled, "label", list(evidence))))
-        cause_no = F.array_position("odds", F.array_max("odds")) - 1
-        confidence = F.array_max("odds") / F.aggregate("odds", F.lit(0.0), lambda total, odds: total + odds)
-    cause = F.lit(list(CAUSES))[cause_no.cast("int")]
-    return cases.select(*SNAPSHOT, "prod_cd", "gap_move", cause.alias("cause"), confidence.alias("confidence"))
+    verdicts = materialize(_cause_per_pattern(cases), "verdicts")
+    return cases.join(verdicts, "pattern").select(*SNAPSHOT, "prod_cd", "gap_move", "cause", "confidence")
+
+
+def _cause_per_pattern(cases: DataFrame) -> DataFrame:
+    """The commonest label among a pattern's settled cases. Those that still await their sequel only break ties."""
+    counts = cases.groupBy("pattern", "label").agg(
+        F.count_if("is_settled").alias("settled"), F.count("*").alias("seen")
+    )
+    # One imagined case per cause keeps a rare pattern from looking certain.
+    return counts.groupBy("pattern").agg(
+        F.max_by("label", F.struct("settled", "seen", "label")).alias("cause"),
+        ((F.max("settled") + 1) / (F.sum("settled") + len(CAUSES))).alias("confidence"),
+    )
 
 
 def _steps(comparison: DataFrame) -> DataFrame:
@@ -59,13 +63,14 @@ def _steps(comparison: DataFrame) -> DataFrame:
         "listed_today",
         (F.col("wms_qty_today") == 0).alias("has_no_warehouse"),
     )
-    timeline = product_timeline()
-    before = F.when(F.lag("snapshot_ts").over(timeline) == F.col("previous_ts"), F.lag("step").over(timeline))
-    after = F.when(F.lead("previous_ts").over(timeline) == F.col("snapshot_ts"), F.lead("step").over(timeline))
+    in_time = product_order()
+    before = F.when(F.lag("snapshot_ts").over(in_time) == F.col("previous_ts"), F.lag("step").over(in_time))
+    after = F.when(F.lead("previous_ts").over(in_time) == F.col("snapshot_ts"), F.lead("step").over(in_time))
     return (
         comparison.where(F.least("accuracy_yesterday", "accuracy_today") < FULL_MATCH)
         .groupBy("prod_cd", *PAIR)
         .agg(F.max(step).alias("step"))
+        .transform(add_sort_key)
         .withColumns({"before": before, "after": after})
     )
 
@@ -89,7 +94,7 @@ def _cause_of_widening(step: Column, sequel: Column) -> Column:
     )
 
 
-def _evidence() -> dict[str, Column]:
+def _signs() -> dict[str, Column]:
     """What is known on the day about the step that opened the gap: this one, or the one that it undoes."""
     before, step = F.col("before"), F.col("step")
     is_undoing = ~_widens(step) & _undoes(before, step)

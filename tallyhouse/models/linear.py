@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 # A slight ridge penalty makes the optimum unique, also when features repeat each other or separate the labels.
 PENALTY = 1e-3
+# Each step is a pass over the examples, and steps beyond this tolerance no longer change the predictions much.
+TOLERANCE = 1e-3
 
 
 def feature_vector(features: Sequence[str]) -> Column:
@@ -20,17 +22,9 @@ def fit_probability(training: DataFrame, label: str, features: Sequence[str]) ->
     """The probability that ``label`` is 1, by logistic regression. With nothing to learn from, it is one half."""
     if training.isEmpty():
         return F.lit(0.5)
-    model = LogisticRegression(family="binomial", regParam=PENALTY).fit(_examples(training, label, features))
-    return 1 / (1 + F.exp(-_weighted_sum(model.intercept, model.coefficients.toArray(), features)))
-
-
-def fit_class_odds(training: DataFrame, label: str, features: Sequence[str]) -> list[Column]:
-    """Per class, numbered from 0, a weight in proportion to its probability. ``training`` must not be empty."""
-    learner = LogisticRegression(family="multinomial", regParam=PENALTY, tol=1e-4)
+    learner = LogisticRegression(family="binomial", regParam=PENALTY, tol=TOLERANCE)
     model = learner.fit(_examples(training, label, features))
-    rows = zip(model.interceptVector.toArray(), model.coefficientMatrix.toArray(), strict=True)
-    # A class that is the only one seen has an infinite intercept.
-    return [F.exp(F.least(_weighted_sum(intercept, row, features), F.lit(700.0))) for intercept, row in rows]
+    return 1 / (1 + F.exp(-_weighted_sum(model.intercept, model.coefficients.toArray(), features)))
 
 
 def fit_estimate(training: DataFrame, label: str, features: Sequence[str]) -> Column:

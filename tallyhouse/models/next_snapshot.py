@@ -5,8 +5,9 @@ only backwards, so a prediction never depends on a later row.
 """
 
 from datetime import datetime, timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.accuracy import gap, or_zero
@@ -18,9 +19,12 @@ from tallyhouse.operators.series import (
     in_next_snapshot,
     in_previous_snapshot,
     product_series,
-    product_timeline,
+    product_so_far,
+    whole_product,
 )
-from tallyhouse.operators.snapshots import SNAPSHOT, snapshot_calendar
+from tallyhouse.operators.snapshots import SNAPSHOT, calendar_order
+from tallyhouse.operators.timeline import Timeline
+from tallyhouse.plans.parallel import side_by_side
 from tallyhouse.plans.scratch import materialize
 
 # Rates start from this many imagined cases with one event among them, which steadies short histories.
@@ -44,9 +48,10 @@ def drift_risk(history: DataFrame, cutoff: datetime) -> DataFrame:
     drifted = _outcome(or_zero("gap_after") != 0)
     cases = materialize(
         _observations(history)
-        .select(*SNAPSHOT, "prod_cd", "brand_key", "next_ts", "gap_qty", "cadence", *_named(own, drifted=drifted))
+        .withColumns({**own, "drifted": drifted})
         .where(gap_qty == 0)
-        .withColumn("own_record", _record(cutoff, Window.partitionBy(*PRODUCT))),
+        .withColumn("own_record", _record(cutoff, whole_product()))
+        .select(*SNAPSHOT, "prod_cd", "brand_key", "next_ts", "cadence", *own, "own_record", "drifted"),
         "cases",
     )
     cases = _add_peer_rates(cases, cutoff)
@@ -76,9 +81,9 @@ def mismatch_recovery(history: DataFrame, cutoff: datetime) -> DataFrame:
     }
     cleared = _outcome(or_zero("gap_after") == 0)
     cases = materialize(
-        add_run_start(_observations(history).where(gap_qty != 0), F.lit(True)).select(
-            *SNAPSHOT, "prod_cd", "next_ts", "gap_qty", *_named(features, cleared=cleared)
-        ),
+        add_run_start(_observations(history).where(gap_qty != 0))
+        .withColumns({**features, "cleared": cleared})
+        .select(*SNAPSHOT, "prod_cd", "next_ts", "gap_qty", *features, "cleared"),
         "cases",
     )
     chance = fit_probability(cases.where(_is_known(cutoff)), "cleared", list(features))
@@ -88,11 +93,9 @@ def mismatch_recovery(history: DataFrame, cutoff: datetime) -> DataFrame:
 def _observations(history: DataFrame) -> DataFrame:
     """Each product's totals per snapshot beside its neighbours. ``cadence`` reflects the branch's interval."""
     hours = elapsed(F.col("previous_ts"), F.col("snapshot_ts"), timedelta(hours=1))
-    usual_hours = F.coalesce(F.avg(hours).over(Window.partitionBy("branch_cd").orderBy("snapshot_ts")), F.lit(24))
-    calendar = materialize(snapshot_calendar(history).withColumn("cadence", F.log1p(usual_hours)), "calendar")
+    usual_hours = F.coalesce(F.avg(hours).over(calendar_order()), F.lit(24))
     return product_series(
-        history,
-        calendar,
+        Timeline.whole(history).annotate(cadence=F.log1p(usual_hours)),
         gap_qty=F.sum(gap()),
         book_qty=F.sum("cms_qty"),
         waiting_qty=F.sum("waiting_qty"),
@@ -111,12 +114,13 @@ def _add_peer_rates(cases: DataFrame, cutoff: datetime) -> DataFrame:
 
     The product's own cases at the branch are taken out, or each training case would see its own label.
     """
-    rated, own, peers = cases, F.col("own_record"), F.col("peer_record")
-    for group in PEER_GROUPS:
-        records = materialize(cases.groupBy(group).agg(_record(cutoff).alias("peer_record")), "peers")
-        rate = _log_rate(peers["events"] - own["events"], peers["cases"] - own["cases"])
-        rated = rated.join(records, group).withColumn(f"{group}_rate", rate).drop("peer_record")
-    return rated
+    records = [cases.groupBy(group).agg(_record(cutoff).alias("peer_record")) for group in PEER_GROUPS]
+    stored = side_by_side(cases.sparkSession, *[partial(materialize, record, "peers") for record in records])
+    own, peers = F.col("own_record"), F.col("peer_record")
+    rate = _log_rate(peers["events"] - own["events"], peers["cases"] - own["cases"])
+    for group, record in zip(PEER_GROUPS, stored, strict=True):
+        cases = cases.join(record, group).withColumn(f"{group}_rate", rate).drop("peer_record")
+    return cases
 
 
 def _record(cutoff: datetime, window: WindowSpec | None = None) -> Column:
@@ -125,12 +129,8 @@ def _record(cutoff: datetime, window: WindowSpec | None = None) -> Column:
     return F.struct(*[(total.over(window) if window else total).alias(name) for name, total in totals.items()])
 
 
-def _named(columns: dict[str, Column], **more: Column) -> list[Column]:
-    return [value.alias(name) for name, value in (columns | more).items()]
-
-
 def _so_far(event: Column) -> Column:
-    return F.count_if(event).over(product_timeline().rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return F.count_if(event).over(product_so_far())
 
 
 def _log_rate(events: Column, cases: Column) -> Column:

@@ -9,7 +9,7 @@ from tallyhouse.functions.accuracy import or_zero
 from tallyhouse.functions.times import elapsed, local_time
 from tallyhouse.models.linear import fit_estimate
 from tallyhouse.operators.series import PRODUCT, in_previous_snapshot, product_series
-from tallyhouse.operators.snapshots import stored_calendar
+from tallyhouse.operators.timeline import Timeline
 from tallyhouse.plans.scratch import materialize
 
 FEATURES = ["usual_pace", "recent_pace", "affordable_pace", "stock_size", "active_share", "unobserved_stock"]
@@ -21,16 +21,15 @@ def forecast_outflow(history: DataFrame, start: datetime, horizon: timedelta = t
     The model rehearses on the period before ``start``: it learns, on a logarithmic scale, how that period's outflow
     followed from what was known when it began. Too short a history for that gives each product its usual pace.
     """
-    history = history.where(F.col("snapshot_ts") < local_time(start + horizon))
-    calendar = stored_calendar(history)
-    steps = product_series(history, calendar, book_qty=F.sum("cms_qty")).withColumn(
-        "book_before", in_previous_snapshot("book_qty")
-    )
+    timeline = Timeline.whole(history.where(F.col("snapshot_ts") < local_time(start + horizon)))
+    series = product_series(timeline, book_qty=F.sum("cms_qty"))
+    steps = series.withColumn("book_before", in_previous_snapshot("book_qty"))
     origins = F.explode(F.array(local_time(start - horizon), local_time(start)))
     cases = materialize(_cases(steps.withColumn("origin", origins), horizon), "cases")
 
     taken, origin = F.col("snapshot_ts"), F.col("origin")
-    observed = calendar.withColumn("origin", origins).where((taken >= origin) & (taken < origin + F.lit(horizon)))
+    in_horizon = (taken >= origin) & (taken < origin + F.lit(horizon))
+    observed = timeline.calendar.withColumn("origin", origins).where(in_horizon)
     cases = cases.join(observed, ["branch_cd", "origin"], "left_semi")
     rehearsal = cases.where(origin < local_time(start)).withColumn("target", F.log1p("actual_outflow"))
     estimate = F.col("usual_pace") if rehearsal.isEmpty() else fit_estimate(rehearsal, "target", FEATURES)

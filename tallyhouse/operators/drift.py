@@ -1,81 +1,67 @@
-"""Drift: products whose accuracy and whose gap between book and physical stock both moved between two snapshots.
-
-"Today" and "yesterday" are the newer and the older snapshot of a pair, whatever their dates. A code that is repeated
-gives every combination of its rows, so a comparison may carry a ``copies`` column; see ``plans.copies``.
-"""
+"""Drift: the changed rows of a comparison, listed, ranked and summed up."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.accuracy import FULL_MATCH, export_accuracy, or_zero, tenths
-from tallyhouse.operators.snapshots import (
-    PAIR,
-    QUANTITIES,
-    SNAPSHOT,
-    both_sides,
-    consecutive_pairs,
-    latest_pairs,
-    rows_of,
-)
-from tallyhouse.plans.copies import COPIES, collapse_copies, collapse_if_repetitive, copies_of, expand_copies
+from tallyhouse.functions.accuracy import or_zero, tenths
+from tallyhouse.operators.comparison import SIDE_VALUES, add_differences
+from tallyhouse.plans.copies import COPIES, collapse_copies, copies_of, expand_copies, expand_in_place
 from tallyhouse.plans.ranking import add_preceding_totals
 from tallyhouse.plans.scratch import materialize
 
-SIDES = ("today", "yesterday")
 SUMMARY_MEASURES = [
-    "total", "changed", "increased", "decreased", "changed_pct", "avg_change", "max_change", "min_change",
+    "total",
+    "changed",
+    "increased",
+    "decreased",
+    "changed_pct",
+    "avg_change",
+    "max_change",
+    "min_change",
 ]
+_DETAILS = ["prod_cd", "prod_nm", *SIDE_VALUES]
 
 
-def compare_history(history: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
-    """Compare all consecutive snapshots, or the stored ``pairs``, in one join over the whole of ``history``."""
-    pairs = materialize(consecutive_pairs(history), "pairs") if pairs is None else pairs
-    return _compare_pairs(collapse_if_repetitive(_compared_columns(history), [*SNAPSHOT, "prod_cd"]), pairs)
-
-
-def compare_chosen(history: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Compare a few stored pairs of a long history, reading only their snapshots."""
-    return _compare_pairs(collapse_copies(_compared_columns(rows_of(history, both_sides(pairs)))), pairs)
-
-
-def compare_latest(history: DataFrame) -> DataFrame:
-    """Compare each branch's two newest snapshots."""
-    return compare_chosen(history, materialize(latest_pairs(history), "pairs"))
+def changed_rows(comparison: DataFrame) -> DataFrame:
+    """The drifted rows of a comparison, one per combination."""
+    return expand_copies(comparison.where("is_changed"))
 
 
-def compare_sides(today: DataFrame, yesterday: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Match scored rows on ``by`` and the product code, keeping new and removed products. Null codes never match."""
-    joined = _suffixed(today, by, "today").join(_suffixed(yesterday, by, "yesterday"), ["prod_cd", *by], "full_outer")
-    if COPIES in today.columns or COPIES in yesterday.columns:
-        joined = joined.withColumn(COPIES, F.expr("coalesce(copies_today, 1) * coalesce(copies_yesterday, 1)"))
-    return joined.transform(_fill_absent_side).transform(_add_drift_measures)
+def store_changes(comparison: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Run the comparison and keep its drifted rows, for the steps that read them more than once."""
+    kept = [name for name in (*by, *_DETAILS, COPIES) if name in comparison.columns]
+    return add_differences(materialize(comparison.where("is_changed").select(*kept), "changes"))
 
 
-def changed_rows(comparison: DataFrame) -> DataFrame:
-    """The drifted rows of a comparison, one per combination."""
-    return expand_copies(comparison.where("is_changed"))
+def store_changes_with_summary(comparison: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """``store_changes`` and ``summarize`` from a single pass, in which the other rows shrink to a count per pair."""
+    details = F.when(F.col("is_changed"), F.struct(*_DETAILS))
+    counted = collapse_copies(comparison.select(*by, details.alias("details"), copies_of(comparison).alias(COPIES)))
+    condensed = add_differences(materialize(counted.select(*by, "details.*", COPIES), "changes"))
+    changes = condensed.where("is_changed")
+    return changes if COPIES in comparison.columns else expand_in_place(changes), summarize(condensed, by)
 
 
 def direction() -> Column:
     return F.when(F.col("change") > 0, "increase").otherwise("decrease")
 
 
-def rank_changes(comparison: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The drifted rows, largest move first, with ``rank_no``, ``direction`` and ``direction_rank``. Ties share both."""
-    copies, rose = copies_of(comparison), F.col("change") > 0
+def rank_changes(changes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Give stored changes a ``rank_no``, ``direction`` and ``direction_rank``, largest move first. Ties share ranks."""
+    copies, rose = copies_of(changes), F.col("change") > 0
     counted = add_preceding_totals(
-        comparison.where("is_changed"),
+        changes,
         by,
         order=[-F.col("change_abs"), "prod_cd"],
         weights={"rises": F.when(rose, copies).otherwise(0), "falls": F.when(rose, 0).otherwise(copies)},
         share_ties=True,
     )
     ranks = {
-        "rank_no": F.col("rises") + F.col("falls") + 1,
+        "rank_no": F.expr("rises + falls + 1"),
         "direction": direction(),
-        "direction_rank": F.when(rose, F.col("rises")).otherwise(F.col("falls")) + 1,
+        "direction_rank": F.expr("if(change > 0, rises, falls) + 1"),
     }
     return expand_copies(counted.withColumns(ranks).drop("rises", "falls"))
 
@@ -93,61 +79,6 @@ def summarize(comparison: DataFrame, by: Sequence[str]) -> DataFrame:
         F.sum(move * copies).alias("change_total"),
         F.sum(tenths(move) * copies).alias("change_tenths"),
     )
-    return totals.withColumn("changed", F.col("increased") + F.col("decreased")).withColumns(
-        {
-            "changed_pct": F.col("changed") / F.col("total") * 100,
-            "avg_change": or_zero(F.try_divide("change_total", "changed")),
-        }
-    )
-
-
-def condense(comparison: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Store the drifted rows and one blank row per pair that counts the others.
-
-    The result is small, and it serves ``summarize`` and ``changed_rows`` alike without repeating the join.
-    """
-    details = [name for name in comparison.columns if name not in (*by, "is_changed", COPIES)]
-    counted = comparison.groupBy(*by, "is_changed", F.when(F.col("is_changed"), F.struct(*details)).alias("row")).agg(
-        F.sum(copies_of(comparison)).alias(COPIES)
-    )
-    return materialize(counted.select(*by, "is_changed", COPIES, "row.*"), "drift")
-
-
-def _compared_columns(history: DataFrame) -> DataFrame:
-    return history.select(*SNAPSHOT, "prod_cd", "prod_nm", *QUANTITIES)
-
-
-def _compare_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
-    scored, pairs = rows.withColumn("accuracy", export_accuracy()), pairs.select(*PAIR)
-    earlier = scored.withColumnRenamed("snapshot_ts", "previous_ts")
-    return compare_sides(scored.join(pairs, SNAPSHOT), earlier.join(pairs, ["branch_cd", "previous_ts"]), PAIR)
-
-
-def _suffixed(rows: DataFrame, by: Sequence[str], side: str) -> DataFrame:
-    values = [F.col(name).alias(f"{name}_{side}") for name in ("prod_nm", *QUANTITIES, "accuracy")]
-    return rows.select(*by, "prod_cd", *values, copies_of(rows).alias(f"copies_{side}"))
-
-
-def _fill_absent_side(joined: DataFrame) -> DataFrame:
-    """A product that is not listed has no stock on either count, which is a full match."""
-    filled = {}
-    for side in SIDES:
-        filled |= {f"{name}_{side}": or_zero(f"{name}_{side}") for name in QUANTITIES}
-        filled[f"accuracy_{side}"] = F.coalesce(f"accuracy_{side}", F.lit(FULL_MATCH))
-        filled[f"listed_{side}"] = F.col(f"copies_{side}").isNotNull()
-    sides = joined.withColumns(filled).drop("copies_today", "copies_yesterday")
-    return sides.withColumnRenamed("prod_nm_today", "prod_nm")
-
-
-def _add_drift_measures(sides: DataFrame) -> DataFrame:
-    return (
-        sides.selectExpr(
-            "*",
-            "wms_qty_today + waiting_qty_today AS physical_today",
-            "wms_qty_yesterday + waiting_qty_yesterday AS physical_yesterday",
-            "accuracy_today - accuracy_yesterday AS change",
-            "cms_qty_today - cms_qty_yesterday AS cms_diff",
-        )
-        .selectExpr("*", "abs(change) AS change_abs", "physical_today - physical_yesterday AS physical_diff")
-        .selectExpr("*", "change != 0 AND cms_diff != physical_diff AS is_changed")
+    return totals.selectExpr("*", "increased + decreased AS changed").selectExpr(
+        "*", "changed / total * 100 AS changed_pct", "coalesce(try_divide(change_total, changed), 0) AS avg_change"
     )

@@ -16,12 +16,12 @@ BLOCKS_PER_REQUEST = 100
 CHAT_MESSAGE_TYPE = "daily-stock-report"
 
 
-def page_requests(docs: DataFrame, parent_page_id: str) -> DataFrame:
-    """The ordered requests that create each document's page under a parent page."""
+def page_requests(docs: DataFrame, parent_page_id: str, first_batch: Column | int = 0) -> DataFrame:
+    """The ordered requests that create each document's page under a parent page; see ``block_batches``."""
     if not parent_page_id.strip():
         raise ValueError("A parent page id is required.")
     properties = json_object(title=_title())
-    return _requests(docs, json_object(page_id=parent_page_id), properties, page_blocks)
+    return _requests(block_batches(docs, first_batch), json_object(page_id=parent_page_id), properties, page_blocks)
 
 
 def database_page_requests(docs: DataFrame, database_id: str) -> DataFrame:
@@ -30,21 +30,20 @@ def database_page_requests(docs: DataFrame, database_id: str) -> DataFrame:
         raise ValueError("A page database id is required.")
     day = F.col("date_to").cast("string")
     properties = json_object(Name=_title(), Date=F.when(day.isNotNull(), json_object(date=json_object(start=day))))
-    return _requests(docs, json_object(database_id=database_id), properties, database_page_blocks)
+    return _requests(block_batches(docs), json_object(database_id=database_id), properties, database_page_blocks)
 
 
-def block_batches(docs: DataFrame) -> DataFrame:
+def block_batches(docs: DataFrame, first_batch: Column | int = 0) -> DataFrame:
     """Cut each document into numbered batches of block ``sources``. Even an empty document has a first batch.
 
-    A ``first_batch`` column, if there is one, says where a row's numbering starts, so a document may span rows.
+    A document may come in several rows if ``first_batch`` says where the numbering of each starts.
     """
     cut = compute_once(spread(docs), "blocks", split_blocks(or_empty("markdown")))
     starts = F.sequence(F.lit(1), F.greatest(F.size("blocks"), F.lit(1)), F.lit(BLOCKS_PER_REQUEST))
     batches = F.transform(starts, lambda start: F.slice("blocks", start, BLOCKS_PER_REQUEST))
-    first_batch = F.col("first_batch").cast("int") if "first_batch" in docs.columns else F.lit(0)
     return (
         cut.select("*", F.posexplode(batches).alias("batch_no", "sources"))
-        .withColumn("batch_no", first_batch + F.col("batch_no"))
+        .withColumn("batch_no", (F.col("batch_no") + first_batch).cast("int"))
         .drop("markdown", "blocks")
     )
 
@@ -67,12 +66,12 @@ def _title() -> Column:
     return json_object(title=F.array(json_object(text=json_object(content=or_empty("doc_title")))))
 
 
-def _requests(docs: DataFrame, parent: Column, properties: Column, blocks: Callable[[Column], Column]) -> DataFrame:
+def _requests(batches: DataFrame, parent: Column, properties: Column, blocks: Callable[[Column], Column]) -> DataFrame:
     creates = F.col("batch_no") == 0
     body = json_object(
         parent=F.when(creates, parent), properties=F.when(creates, properties), children=blocks(F.col("sources"))
     )
-    return block_batches(docs).select(
+    return batches.select(
         "doc_id",
         "batch_no",
         F.when(creates, "create").otherwise("append").alias("action"),

@@ -4,12 +4,11 @@ The source tables have no keys. Repeated rows multiply here as they do in the op
 ``analytics.audits`` shows where.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.accuracy import export_accuracy, or_zero
+from tallyhouse.plans.unions import stack
 from tallyhouse.settings import DEFAULT_RULES, SiteRules
 from tallyhouse.sources.tables import SourceTables
 
@@ -44,16 +43,21 @@ def warehouse_links(branch_warehouse: DataFrame, rules: SiteRules = DEFAULT_RULE
     )
 
 
-def book_stock(ledger_stock: DataFrame, branch_warehouse: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
-    """Ledger stock that is neither flagged nor in a trouble warehouse, per company, branch and product."""
+def sound_lots(ledger_stock: DataFrame, branch_warehouse: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
+    """The ledger rows that are neither flagged nor in a trouble warehouse, once per link of their warehouse."""
     return (
         ledger_stock.where("trbl_yn = 0 AND prod_cd IS NOT NULL")
         .join(warehouse_links(branch_warehouse, rules).where("is_sound"), "whouse_cd")
-        .groupBy(*POSITION_KEY)
-        .agg(F.sum("stock_qty").alias("book_qty"))
+        .select(*POSITION_KEY, "stock_qty")
     )
 
 
+def book_stock(ledger_stock: DataFrame, branch_warehouse: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
+    """Sound ledger stock per company, branch and product."""
+    lots = sound_lots(ledger_stock, branch_warehouse, rules)
+    return lots.groupBy(*POSITION_KEY).agg(F.sum("stock_qty").alias("book_qty"))
+
+
 def in_adjustment_zone(rules: SiteRules = DEFAULT_RULES) -> Column:
     return (F.col("site_cd") == rules.home_site) & (F.col("loc_barcode") == rules.adjustment_zone)
 
@@ -135,26 +139,26 @@ def scored_snapshot(position: DataFrame) -> DataFrame:
 
 
 def _held_quantities(sources: SourceTables, rules: SiteRules) -> DataFrame:
-    """Book, location and waiting totals wherever there is any stock, without pairing all products with all branches."""
+    """Book, location and waiting totals wherever there is any stock, without pairing all products with all branches.
+
+    All lots and movements go through one aggregation, so a product with very many of them is summed up by the tasks
+    that read them and reaches the joins on its code as one row per branch.
+    """
     branches = warehouse_links(sources.branch_warehouse, rules).select("comp_cd", "branch_cd").distinct()
-    in_robots = sources.robot_stock.select("prod_cd", F.lit(rules.head_office_branch).alias("branch_cd")).distinct()
     physical = stack(
-        location_stock(sources.location_detail, sources.location_type, rules),
-        waiting_stock(sources.waiting_moves),
-        in_robots,
+        located_lots(sources.location_detail, sources.location_type, rules),
+        sources.waiting_moves,
+        sources.robot_stock.select("prod_cd", F.lit(rules.head_office_branch).alias("branch_cd")),
     )
-    company = F.col("comp_cd")
-    own_site = F.when(company == rules.home_company, rules.home_site).otherwise(rules.overseas_site)
+    own_site = F.when(F.col("comp_cd") == rules.home_company, rules.home_site).otherwise(rules.overseas_site)
     return (
-        stack(book_stock(sources.ledger_stock, sources.branch_warehouse, rules), physical.join(branches, "branch_cd"))
-        # A product has only a few totals per branch by now, so one even shuffle serves this step and the later joins.
-        .repartition("prod_cd")
+        stack(sound_lots(sources.ledger_stock, sources.branch_warehouse, rules), physical.join(branches, "branch_cd"))
         .groupBy(*POSITION_KEY)
         .agg(
-            or_zero(F.sum("book_qty")).alias("cms_total_qty"),
-            or_zero(F.sum(F.when(F.col("site_cd") == own_site, F.col("loc_qty")))).alias("loc_qty"),
-            or_zero(F.sum("waiting_qty")).alias("waiting_qty"),
-            or_zero(F.max("has_waiting_qty")).alias("has_waiting_qty"),
+            or_zero(F.sum("stock_qty")).alias("cms_total_qty"),
+            or_zero(F.sum(F.when(F.col("site_cd") == own_site, F.col("qty")))).alias("loc_qty"),
+            or_zero(F.sum("io_qty")).alias("waiting_qty"),
+            F.sum("io_qty").isNotNull().cast("int").alias("has_waiting_qty"),
         )
     )
 
@@ -165,8 +169,3 @@ def _add_warehouse_total(quantities: DataFrame, rules: SiteRules) -> DataFrame:
     located = F.when(company.isin(rules.home_company, rules.overseas_company), F.col("loc_qty"))
     total = F.when(company == rules.home_company, F.col("agv4_qty") + located + F.col("agv1_qty")).otherwise(located)
     return quantities.withColumns({"wms_total_qty": total, "loc_qty": located})
-
-
-def stack(*tables: DataFrame) -> DataFrame:
-    """The rows of all tables under all their columns."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

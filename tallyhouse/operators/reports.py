@@ -1,13 +1,12 @@
 """The Markdown drift report of a snapshot pair.
 
-A report lists every changed product, so its length has no bound. It is therefore held as ordered fragments, one row
-each, which sinks write out without ever putting a whole report into one value.
+A report lists every changed product, so its length has no bound. It is therefore held as *sheets*: rows with a
+bounded stretch of its text each, which sinks write out without ever putting a whole report into one value.
 """
 
 from collections.abc import Sequence
-from enum import IntEnum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.accuracy import mean_score, or_zero
@@ -71,18 +70,6 @@ CLOSING = (
 )
 
 LINE_ORDER = ["prod_cd", "accuracy_today", "cms_qty_today", "cms_diff", "physical_today", "physical_diff"]
-FRAGMENT_ORDER = ["line_no", "place"]
-LINES_PER_SHEET = 1_000
-
-
-class Place(IntEnum):
-    """Where a fragment stands in relation to the detail line whose number it shares."""
-
-    OPENING = -2
-    ABOVE = -1
-    LINE = 0
-    BELOW = 1
-    CLOSING = 2
 
 
 def report_overviews(summary: DataFrame, settings: ReportSettings) -> DataFrame:
@@ -97,65 +84,74 @@ def report_overviews(summary: DataFrame, settings: ReportSettings) -> DataFrame:
     return summary.withColumn("overview", overview)
 
 
-def report_lines(comparison: DataFrame, by: Sequence[str], settings: ReportSettings) -> DataFrame:
-    """Number each pair's changed products per direction, largest move first, and word each as a table ``line``."""
+def report_lines(changes: DataFrame, by: Sequence[str], settings: ReportSettings) -> DataFrame:
+    """Number each pair's stored changes per direction, largest move first, and word each as a table ``line``."""
     numbered = add_preceding_totals(
-        comparison.where("is_changed").drop("prod_nm", "prod_nm_yesterday").withColumn("direction", direction()),
+        changes.withColumn("direction", direction()),
         by=[*by, "direction"],
         order=[-F.col("change_abs"), *LINE_ORDER],
-        weights={"rank_no": copies_of(comparison)},
+        weights={"rank_no": copies_of(changes)},
     )
     ranked = expand_copies(numbered.withColumn("rank_no", F.col("rank_no") + 1), count_up="rank_no")
     line = fill(TABLE_LINE, code=or_empty("prod_cd"), url=settings.product_url)
     return ranked.select(*by, "direction", "rank_no", "prod_cd", line.alias("line"))
 
 
-def report_fragments(overviews: DataFrame, lines: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Every report as pieces of ``text`` that give the whole when joined in ``FRAGMENT_ORDER``."""
-    rises, falls, changed = F.col("increased"), F.col("decreased"), F.col("changed")
-    opening = F.concat("overview", F.when(changed > 0, DETAILS_HEADING).otherwise(ALL_CLEAR))
-    frame = F.array(
-        _fragment(F.lit(1), Place.OPENING, opening),
-        _fragment(F.lit(1), Place.ABOVE, F.when(rises > 0, fill(INCREASES_HEADING + TABLE_HEAD))),
-        _fragment(rises, Place.BELOW, F.when(rises > 0, "\n")),
-        _fragment(rises + 1, Place.ABOVE, F.when(falls > 0, fill(DECREASES_HEADING + TABLE_HEAD))),
-        _fragment(changed, Place.BELOW, F.when(falls > 0, "\n")),
-        _fragment(F.greatest(changed, F.lit(1)), Place.CLOSING, F.lit(CLOSING)),
-    )
-    line_no = F.col("rank_no") + F.when(F.col("direction") == "increase", 0).otherwise(rises)
-    details = lines.join(overviews.select(*by, "increased"), list(by)).select(
-        *by, F.inline(F.array(_fragment(line_no, Place.LINE, fill("{line}\n"))))
+def bundle_lines(lines: DataFrame, by: Sequence[str], settings: ReportSettings) -> DataFrame:
+    """Join each table's lines into bundles of a sheet's length, which start at ``first_rank``."""
+    bundle_no = F.floor((F.col("rank_no") - 1) / settings.lines_per_sheet)
+    return lines.groupBy(*by, "direction", (bundle_no * settings.lines_per_sheet + 1).alias("first_rank")).agg(
+        F.count("*").alias("line_count"),
+        F.expr(r"listagg(line || '\n') WITHIN GROUP (ORDER BY rank_no)").alias("lines"),
     )
-    return overviews.select(*by, F.inline(frame)).where("text IS NOT NULL").unionByName(details)
 
 
-def report_bodies(fragments: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each report without its closing text as one value, for display. Only reports that fit a value can have one."""
-    return (
-        fragments.where(F.col("place") != Place.CLOSING.value)
-        .groupBy(*by)
-        .agg(F.count_if(F.col("place") == Place.LINE.value).alias("detail_count"), _joined().alias("report_body"))
+def report_sheets(overviews: DataFrame, bundles: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Every report as one or more sheets, in the order of ``line_no``, each with a ``line_count``.
+
+    The report is each sheet's ``body`` and ``closing`` in turn; only the last sheet has the latter. A sheet that
+    starts in the middle of a table can stand alone if its ``repeated_head`` is put in front.
+    """
+    rises, first_rank = F.col("direction") == "increase", F.col("first_rank")
+    line_no = first_rank + F.when(rises, 0).otherwise(F.col("increased"))
+    table_length = F.when(rises, F.col("increased")).otherwise(F.col("decreased"))
+    heading = F.when(rises, fill(INCREASES_HEADING + TABLE_HEAD)).otherwise(fill(DECREASES_HEADING + TABLE_HEAD))
+    body = F.concat_ws(
+        "",
+        F.when(line_no == 1, fill("{overview}" + DETAILS_HEADING)),
+        F.when(first_rank == 1, heading),
+        "lines",
+        F.when(first_rank + F.col("line_count") > table_length, "\n"),
     )
-
-
-def report_sheets(
-    fragments: DataFrame, overviews: DataFrame, by: Sequence[str], lines_per_sheet: int = LINES_PER_SHEET
-) -> DataFrame:
-    """Each report as ``markdown`` sheets of bounded length. A table that runs on to a new sheet repeats its head."""
-    sheet_starts = F.sequence(F.lit(lines_per_sheet + 1), F.col("changed"), F.lit(lines_per_sheet))
-    repeated_heads = (
-        overviews.where(F.col("changed") > lines_per_sheet)
-        .withColumn("line_no", F.explode(sheet_starts))
-        .where("line_no != increased + 1")
-        .select(*by, "line_no", F.lit(Place.ABOVE.value).alias("place"), F.lit(TABLE_HEAD).alias("text"))
+    with_lines = bundles.join(overviews, list(by)).select(
+        *by,
+        line_no.alias("line_no"),
+        "line_count",
+        F.when(first_rank > 1, TABLE_HEAD).otherwise("").alias("repeated_head"),
+        body.alias("body"),
+        F.when(line_no + F.col("line_count") > F.col("changed"), CLOSING).otherwise("").alias("closing"),
     )
-    sheet_no = F.floor((F.col("line_no") - 1) / lines_per_sheet).alias("sheet_no")
-    return fragments.unionByName(repeated_heads).groupBy(*by, sheet_no).agg(_joined().alias("markdown"))
+    all_clear = overviews.where("changed = 0").select(
+        *by,
+        F.lit(1).alias("line_no"),
+        F.lit(0).alias("line_count"),
+        F.lit("").alias("repeated_head"),
+        fill("{overview}" + ALL_CLEAR).alias("body"),
+        F.lit(CLOSING).alias("closing"),
+    )
+    return with_lines.unionByName(all_clear)
 
 
-def _fragment(line_no: Column, place: Place, text: Column) -> Column:
-    return F.struct(line_no.cast("bigint").alias("line_no"), F.lit(place.value).alias("place"), text.alias("text"))
+def page_parts(sheets: DataFrame, by: Sequence[str], settings: ReportSettings) -> DataFrame:
+    """Each report as self-contained pieces of ``markdown``, numbered by ``part_no`` from 0. Short sheets share one."""
+    part_no = F.floor((F.col("line_no") - 1) / settings.lines_per_sheet).alias("part_no")
+    markdown = F.expr("listagg(repeated_head || body || closing) WITHIN GROUP (ORDER BY line_no)")
+    return sheets.groupBy(*by, part_no).agg(markdown.alias("markdown"))
 
 
-def _joined() -> Column:
-    return F.expr(f"listagg(text) WITHIN GROUP (ORDER BY {', '.join(FRAGMENT_ORDER)})")
+def report_bodies(sheets: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each report without its closing text as one value, for display. Spark limits a value to 2 GB."""
+    return sheets.groupBy(*by).agg(
+        F.sum("line_count").alias("detail_count"),
+        F.expr("listagg(body) WITHIN GROUP (ORDER BY line_no)").alias("report_body"),
+    )

@@ -7,7 +7,8 @@ snapshots, however often a code is repeated.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.snapshots import SNAPSHOT, stored_calendar
+from tallyhouse.operators.snapshots import SNAPSHOT
+from tallyhouse.operators.timeline import Timeline
 
 PRODUCT = ["branch_cd", "prod_cd"]
 
@@ -17,35 +18,54 @@ def product_totals(history: DataFrame, **measures: Column) -> DataFrame:
     return history.groupBy(*SNAPSHOT, "prod_cd").agg(*[value.alias(name) for name, value in measures.items()])
 
 
-def product_series(history: DataFrame, calendar: DataFrame | None = None, **measures: Column) -> DataFrame:
-    """``product_totals`` with the branch's ``previous_ts`` and ``next_ts``.
+def product_series(timeline: Timeline, **measures: Column) -> DataFrame:
+    """``product_totals`` with the calendar's columns, partitioned by product and ready for ``product_order``.
 
-    Pass the full ``calendar`` when ``history`` is filtered, or a snapshot without matching rows would go unnoticed.
+    Totalling before the shuffle gains nothing while codes are rarely repeated, and costs a second shuffle. So it is
+    done only if the timeline has crowded products.
     """
-    calendar = stored_calendar(history) if calendar is None else calendar
-    return product_totals(history, **measures).join(calendar, SNAPSHOT)
+    if timeline.crowded is None:
+        return timeline.dated(add_sort_key(product_totals(timeline.rows.repartition(*PRODUCT), **measures)))
+    return timeline.dated(by_product(product_totals(timeline.rows, **measures)))
 
 
-def product_timeline() -> WindowSpec:
-    return Window.partitionBy(*PRODUCT).orderBy("snapshot_ts")
+def by_product(totals: DataFrame) -> DataFrame:
+    """Make a table that has at most one row per snapshot and product ready for ``product_order``."""
+    return add_sort_key(totals.repartition(*PRODUCT))
+
+
+def add_sort_key(series: DataFrame) -> DataFrame:
+    """Spark sorts fastest when the first eight bytes of the key decide, which a hash does and a code does not."""
+    return series.withColumn("product_hash", F.xxhash64(*PRODUCT))
+
+
+def whole_product() -> WindowSpec:
+    """All rows of a product at a branch, in a series that has its sort key."""
+    return Window.partitionBy("product_hash", *PRODUCT)
+
+
+def product_order() -> WindowSpec:
+    return whole_product().orderBy("snapshot_ts")
+
+
+def product_so_far() -> WindowSpec:
+    return product_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def in_previous_snapshot(value: Column | str) -> Column:
     """The product's value one snapshot earlier; null if it was absent then, where ``lag`` would bridge the gap."""
-    timeline = product_timeline()
-    return F.when(F.lag("next_ts").over(timeline) == F.col("snapshot_ts"), F.lag(value).over(timeline))
+    in_time = product_order()
+    return F.when(F.lag("next_ts").over(in_time) == F.col("snapshot_ts"), F.lag(value).over(in_time))
 
 
 def in_next_snapshot(value: Column | str) -> Column:
     """The product's value one snapshot later; null if it is absent then or there is no later snapshot."""
-    timeline = product_timeline()
-    return F.when(F.lead("snapshot_ts").over(timeline) == F.col("next_ts"), F.lead(value).over(timeline))
+    in_time = product_order()
+    return F.when(F.lead("snapshot_ts").over(in_time) == F.col("next_ts"), F.lead(value).over(in_time))
 
 
-def add_run_start(series: DataFrame, state: Column) -> DataFrame:
-    """Add ``run_start``: since when the product has been in every snapshot with the same non-null ``state``."""
-    starts = series.withColumn(
-        "run_start", F.when(~in_previous_snapshot(state).eqNullSafe(state), F.col("snapshot_ts"))
-    )
-    so_far = product_timeline().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return starts.withColumn("run_start", F.max("run_start").over(so_far))
+def add_run_start(series: DataFrame, state: Column | None = None) -> DataFrame:
+    """Add ``run_start``: since when the product has been in every snapshot, with the same non-null ``state``."""
+    state = F.lit(True) if state is None else state
+    starts = F.when(~in_previous_snapshot(state).eqNullSafe(state), F.col("snapshot_ts"))
+    return series.withColumn("run_start", starts).withColumn("run_start", F.max("run_start").over(product_so_far()))

@@ -1,94 +1,111 @@
-"""Snapshots and their order in time. A snapshot is a branch's full stock list, so a missing product is news."""
+"""Snapshots and their order in time. A snapshot is a branch's full stock list, so a missing product is news.
+
+A *calendar* has one row per snapshot: its ``snapshot_no`` within the branch, and the ``previous_ts`` and ``next_ts``
+of the snapshots it is compared with. It is tiny beside the history, so all ordering in time happens there.
+"""
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.accuracy import export_accuracy, export_physical
-from tallyhouse.functions.times import elapsed, local_time, month_key
+from tallyhouse.functions.times import elapsed, local_time
 from tallyhouse.plans.scratch import materialize
 
 SNAPSHOT = ["branch_cd", "snapshot_ts"]
 PAIR = [*SNAPSHOT, "previous_ts"]
 QUANTITIES = ["cms_qty", "wms_qty", "waiting_qty"]
 
+# Up to this many different times are spelled out in a scan's filter.
+MAX_LISTED_TIMES = 2_000
+
 
 def score_rows(history: DataFrame) -> DataFrame:
     """Add ``physical_qty`` and ``accuracy`` as an export states them."""
     return history.withColumns({"physical_qty": export_physical(), "accuracy": export_accuracy()})
 
 
+def calendar_order() -> WindowSpec:
+    """A branch's snapshots from first to last, for tables with one row per snapshot."""
+    return Window.partitionBy("branch_cd").orderBy("snapshot_ts")
+
+
 def link_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Give each row, one per snapshot, the times of the branch's snapshots before and after it."""
-    in_time = Window.partitionBy("branch_cd").orderBy("snapshot_ts")
+    """Turn a table with one row per snapshot into a calendar. Other columns pass through."""
+    in_time = calendar_order()
     return snapshots.withColumns(
-        {"previous_ts": F.lag("snapshot_ts").over(in_time), "next_ts": F.lead("snapshot_ts").over(in_time)}
+        {
+            "snapshot_no": F.row_number().over(in_time),
+            "previous_ts": F.lag("snapshot_ts").over(in_time),
+            "next_ts": F.lead("snapshot_ts").over(in_time),
+        }
     )
 
 
-def snapshot_calendar(history: DataFrame) -> DataFrame:
-    """One row per snapshot, with ``previous_ts`` and ``next_ts``."""
+def full_calendar(history: DataFrame) -> DataFrame:
+    """The calendar of all snapshots."""
     return link_snapshots(history.select(*SNAPSHOT).distinct())
 
 
-def stored_calendar(history: DataFrame) -> DataFrame:
-    """The calendar with its size measured, so that Spark can join it to the history without shuffling the history."""
-    return materialize(snapshot_calendar(history), "calendar")
+def latest_calendar(history: DataFrame) -> DataFrame:
+    """The calendar of each branch's two newest snapshots, however far apart they are."""
+    return link_snapshots(_by_recency(history).where("recency <= 2").drop("recency"))
 
 
-def consecutive_pairs(history: DataFrame) -> DataFrame:
-    """Every snapshot that has an earlier one in its branch, with the time of that one."""
-    return snapshot_calendar(history).where("previous_ts IS NOT NULL").select(*PAIR)
+def calendar_as_of(history: DataFrame, *cutoffs: datetime) -> DataFrame:
+    """The calendar of the snapshots that were in force at each branch just before the cut-offs."""
+    taken = F.col("snapshot_ts")
+    in_force = F.array(*[F.max(F.when(taken < local_time(cutoff), taken)) for cutoff in cutoffs])
+    per_branch = history.groupBy("branch_cd").agg(F.array_distinct(in_force).alias("in_force"))
+    return link_snapshots(per_branch.select("branch_cd", F.explode("in_force").alias("snapshot_ts")).dropna())
 
 
-def latest_pairs(history: DataFrame) -> DataFrame:
-    """Each branch's two newest snapshots, however far apart."""
-    return snapshot_calendar(history).where("previous_ts IS NOT NULL AND next_ts IS NULL").select(*PAIR)
-
-
-def pairs_as_of(history: DataFrame, earlier: datetime, later: datetime) -> DataFrame:
-    """For each branch, the snapshots in force just before two times, if they exist and differ."""
-    taken = F.col("snapshot_ts")
-    return (
-        history.where(taken < local_time(max(earlier, later)))
-        .groupBy("branch_cd")
-        .agg(
-            F.max(F.when(taken < local_time(later), taken)).alias("snapshot_ts"),
-            F.max(F.when(taken < local_time(earlier), taken)).alias("previous_ts"),
-        )
-        .where("snapshot_ts != previous_ts")
-    )
+def pairs_touching(calendar: DataFrame, flag: str) -> DataFrame:
+    """Narrow a calendar to the pairs in which either snapshot has the boolean column ``flag`` set."""
+    in_time = calendar_order()
+    links = {
+        "previous_ts": F.when(F.col(flag) | F.lag(flag).over(in_time), F.col("previous_ts")),
+        "next_ts": F.when(F.col(flag) | F.lead(flag).over(in_time), F.col("next_ts")),
+    }
+    return calendar.withColumns(links).dropna("all", subset=list(links)).drop(flag)
 
 
 def describe_pairs(history: DataFrame) -> DataFrame:
-    """The consecutive pairs with their distance and sizes."""
+    """Every snapshot that has an earlier one in its branch, with the distance to that one and the sizes of both."""
     calendar = link_snapshots(history.groupBy(*SNAPSHOT).agg(F.count("*").alias("row_count")))
     return calendar.select(
         *PAIR,
         elapsed(F.col("previous_ts"), F.col("snapshot_ts"), timedelta(minutes=1)).alias("minutes_between"),
         "row_count",
-        F.lag("row_count").over(Window.partitionBy("branch_cd").orderBy("snapshot_ts")).alias("previous_row_count"),
+        F.lag("row_count").over(calendar_order()).alias("previous_row_count"),
         F.col("next_ts").isNull().alias("is_latest"),
     ).where("previous_ts IS NOT NULL")
 
 
-def both_sides(pairs: DataFrame) -> DataFrame:
-    """The snapshots that take part in ``pairs``."""
-    return pairs.select("branch_cd", F.explode(F.array("snapshot_ts", "previous_ts")).alias("snapshot_ts"))
-
-
 def rows_of(history: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The rows of some snapshots. The earliest time is pushed into the scan, which then skips older data."""
-    earliest = snapshots.select(F.min("snapshot_ts")).scalar()
-    recent = history.where(F.col("snapshot_ts") >= earliest)
-    if "snapshot_month" in history.columns:
-        recent = recent.where(F.col("snapshot_month") >= month_key(earliest))
-    return recent.join(snapshots.select(*SNAPSHOT), SNAPSHOT, "left_semi")
+    """The rows of the snapshots in a stored list.
+
+    A short list is also stated as a filter, so that a history partitioned by ``snapshot_ts`` or ``snapshot_month``
+    is read only where those snapshots lie.
+    """
+    found = snapshots.select(F.col("snapshot_ts").cast("string")).distinct().take(MAX_LISTED_TIMES + 1)
+    times = sorted(row.snapshot_ts for row in found)
+    if not times:
+        return history.limit(0)
+    if len(times) <= MAX_LISTED_TIMES:
+        literals = ", ".join(f"TIMESTAMP_NTZ '{time}'" for time in times)
+        history = history.where(f"snapshot_ts IN ({literals})")
+        if "snapshot_month" in history.columns:
+            history = history.where(F.col("snapshot_month").isin(sorted({time[:7] for time in times})))
+    return history.join(snapshots.select(*SNAPSHOT), SNAPSHOT, "left_semi")
 
 
 def newest_rows(history: DataFrame, skip: int = 0) -> DataFrame:
     """The rows of each branch's newest snapshot, or of the one ``skip`` places before it."""
-    recency = F.row_number().over(Window.partitionBy("branch_cd").orderBy(F.desc("snapshot_ts")))
-    chosen = history.select(*SNAPSHOT).distinct().withColumn("recency", recency).where(F.col("recency") == skip + 1)
-    return rows_of(history, materialize(chosen, "snapshots"))
+    return rows_of(history, materialize(_by_recency(history).where(F.col("recency") == skip + 1), "snapshots"))
+
+
+def _by_recency(history: DataFrame) -> DataFrame:
+    newest_first = Window.partitionBy("branch_cd").orderBy(F.desc("snapshot_ts"))
+    return history.select(*SNAPSHOT).distinct().withColumn("recency", F.row_number().over(newest_first))

@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.series import PRODUCT, add_run_start, in_next_snapshot, product_totals
+from tallyhouse.operators.series import (
+    PRODUCT,
+    by_product,
+    in_next_snapshot,
+    in_previous_snapshot,
+    product_order,
+    product_totals,
+)
 from tallyhouse.operators.snapshots import QUANTITIES
 
 
@@ -14,9 +21,7 @@ def product_states(history: DataFrame) -> DataFrame:
 def merge_actions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """What turns the ``stored`` states into the ``incoming`` ones: insert, update, delete or keep, per product."""
     old, new = F.col("old"), F.col("new")
-    action = (
-        F.when(old.isNull(), "insert").when(new.isNull(), "delete").when(old == new, "keep").otherwise("update")
-    )
+    action = F.when(old.isNull(), "insert").when(new.isNull(), "delete").when(old == new, "keep").otherwise("update")
     return (
         stored.select(*PRODUCT, F.struct(*QUANTITIES).alias("old"))
         .join(incoming.select(*PRODUCT, F.struct(*QUANTITIES).alias("new")), PRODUCT, "full_outer")
@@ -24,12 +29,18 @@ def merge_actions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def validity_periods(series: DataFrame) -> DataFrame:
-    """One row per unbroken run of snapshots with the same state. ``valid_to`` is the first snapshot after it."""
-    state = F.struct(*QUANTITIES)
+def validity_periods(states: DataFrame) -> DataFrame:
+    """One row per unbroken run of snapshots with the same state. ``valid_to`` is the first snapshot after it.
+
+    Each row of ``states`` holds from its ``snapshot_ts`` up to its ``next_ts``.
+    """
+    state, taken = F.struct(*QUANTITIES), F.col("snapshot_ts")
+    opens, closes = ~in_previous_snapshot(state).eqNullSafe(state), ~in_next_snapshot(state).eqNullSafe(state)
     return (
-        add_run_start(series, state)
-        .withColumn("goes_on", in_next_snapshot(state).eqNullSafe(state))
-        .where("NOT goes_on")
-        .select(*PRODUCT, F.col("run_start").alias("valid_from"), F.col("next_ts").alias("valid_to"), *QUANTITIES)
+        by_product(states)
+        .withColumns({"opens": opens, "closes": closes})
+        .where("opens OR closes")
+        .withColumn("valid_from", F.when(F.col("opens"), taken).otherwise(F.lag(taken).over(product_order())))
+        .where("closes")
+        .select(*PRODUCT, "valid_from", F.col("next_ts").alias("valid_to"), *QUANTITIES)
     )

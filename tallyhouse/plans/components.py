@@ -2,24 +2,26 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.plans.ranking import ROWS_PER_TASK, every_group_fits
 from tallyhouse.plans.scratch import materialize
 
 
-def connected_components(edges: DataFrame, by: Sequence[str]) -> DataFrame:
+def connected_components(edges: DataFrame, by: Sequence[str], edges_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Label every linked ``node`` with a ``component``, one of its members. Edges join ``node`` and ``other``.
 
     In each pass every node merges into the neighbour, or itself, that hashes lowest. A fresh hash per pass shrinks
-    any graph by a constant factor, so long chains take logarithmically many passes. No neighbourhood is ever
-    gathered in one place: a hub costs a partial minimum per task.
+    any graph by a constant factor, so long chains take logarithmically many passes. No neighbourhood is gathered in
+    one place: a hub costs a partial minimum per task. Once no group has more than ``edges_per_task`` edges left,
+    each is finished in one step.
     """
     edges = materialize(_between_different_nodes(edges, by), "edges")
-    if edges.isEmpty():
-        return edges.withColumnRenamed("other", "component")
     passes = []
-    while not passes or not edges.isEmpty():
+    while not every_group_fits(edges, by, edges_per_task):
         leaders = materialize(_leaders(edges, by, seed=len(passes)), "leaders")
         for end in ("node", "other"):
             relabelled = edges.join(leaders.withColumnRenamed("node", end), [*by, end])
@@ -27,7 +29,7 @@ def connected_components(edges: DataFrame, by: Sequence[str]) -> DataFrame:
         edges = materialize(_between_different_nodes(edges, by), "edges")
         passes.append(leaders)
 
-    labels = passes.pop().withColumnRenamed("leader", "component")
+    labels = _label_small_graphs(edges, by)
     for leaders in reversed(passes):
         labels = leaders.join(labels.withColumnRenamed("node", "leader"), [*by, "leader"], "left").select(
             *by, "node", F.coalesce("component", "leader").alias("component")
@@ -47,3 +49,17 @@ def _leaders(edges: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
     lower_end = F.least(ranked("node"), ranked("other")).alias("lower_end")
     offers = edges.select(*by, lower_end, F.explode(F.array("node", "other")).alias("node"))
     return offers.groupBy(*by, "node").agg(F.min("lower_end")["id"].alias("leader"))
+
+
+def _label_small_graphs(edges: DataFrame, by: Sequence[str]) -> DataFrame:
+    def label(key: tuple, graph: pd.DataFrame) -> pd.DataFrame:
+        numbers, nodes = pd.factorize(pd.concat([graph["node"], graph["other"]]))
+        ends, root = numbers.reshape(2, -1), np.arange(len(nodes))
+        while (root[ends[0]] != root[ends[1]]).any():
+            lower, higher = np.sort(root[ends], axis=0)
+            np.minimum.at(root, higher, lower)
+            while (root != root[root]).any():
+                root = root[root]
+        return pd.DataFrame({**dict(zip(by, key, strict=True)), "node": nodes, "component": nodes[root]})
+
+    return edges.groupBy(*by).applyInPandas(label, edges.withColumnRenamed("other", "component").schema)

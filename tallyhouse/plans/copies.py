@@ -1,4 +1,7 @@
-"""Equal rows held as one row and a count, so that a group of copies costs a join or a sort no more than one row."""
+"""Keys that hold very many rows: finding them, and carrying equal rows as one row and a count.
+
+A table with a ``copies`` column stands for each of its rows that many times. One without stands for itself.
+"""
 
 from collections.abc import Sequence
 
@@ -8,11 +11,20 @@ from pyspark.sql import functions as F
 COPIES = "copies"
 COPIES_PER_STEP = 10_000
 
-# A key held by a thousand rows or more is all but certain to be hit this often by the probe.
+# The probe misses a key of 1,000 rows once in 8,000 times, and one of 2,000 rows practically never.
 PROBE_SHARE = 1 / 64
 PROBE_HITS = 4
 
 
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys that a probe finds to hold hundreds of rows or more.
+
+    The answer is for choosing a plan only. A key that it lists or misses wrongly may cost time but never a row.
+    """
+    hits = rows.select(*key).sample(PROBE_SHARE, seed=0).groupBy(*key).count()
+    return hits.where(F.col("count") >= PROBE_HITS).drop("count")
+
+
 def copies_of(rows: DataFrame) -> Column:
     """How many rows each row of ``rows`` stands for."""
     return F.col(COPIES) if COPIES in rows.columns else F.lit(1).cast("bigint")
@@ -24,13 +36,9 @@ def collapse_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*values).agg(F.sum(copies_of(rows)).alias(COPIES))
 
 
-def collapse_if_repetitive(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Collapse copies if a probe finds a heavily repeated key; otherwise spare the rows that shuffle.
-
-    The probe only chooses the plan. Either way the result stands for every input row.
-    """
-    hot_keys = rows.select(*key).sample(PROBE_SHARE, seed=0).groupBy(*key).count().where(F.col("count") >= PROBE_HITS)
-    return rows if hot_keys.isEmpty() else collapse_copies(rows)
+def expand_in_place(rows: DataFrame) -> DataFrame:
+    """Repeat each row ``copies`` times without a shuffle, for counts that are known to be small."""
+    return rows.withColumn(COPIES, F.explode(F.sequence(F.lit(1), COPIES))).drop(COPIES)
 
 
 def expand_copies(rows: DataFrame, count_up: str | None = None) -> DataFrame:

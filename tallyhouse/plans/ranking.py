@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans.scratch import materialize
 
-ROWS_PER_TASK = 200_000
+ROWS_PER_TASK = 500_000
+
+
+def every_group_fits(stored: DataFrame, by: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> bool:
+    """Whether each group is small enough to be handled by a single task."""
+    return stored.groupBy(*by).count().where(F.col("count") > rows_per_task).isEmpty()
 
 
 def add_preceding_totals(
-    rows: DataFrame,
+    stored: DataFrame,
     by: Sequence[str],
     order: Sequence[Column | str],
     weights: Mapping[str, Column],
@@ -20,41 +25,44 @@ def add_preceding_totals(
 ) -> DataFrame:
     """Add one column per weight: its sum over the rows that come earlier in the group. Weight 1 gives rank - 1.
 
-    ``order`` is ascending, so negate a number to put the largest first. Tied rows follow each other in any order,
-    unless ``share_ties`` gives them all the totals of the first. The ``by`` columns must not be null.
+    ``stored`` is read more than once, so pass a stored table. ``order`` is ascending; negate a number to put the
+    largest first. Tied rows follow each other in any order, unless ``share_ties`` gives them all the totals of the
+    first. The ``by`` columns must not be null.
 
     Once a group exceeds ``rows_per_task``, the rows are cut into ranges of the sort order. Each range is summed up
     on its own and then shifted by the totals of the ranges before it.
     """
-    rows = materialize(rows.withColumns(dict(weights)), "unranked")
-    is_sliced = not rows.groupBy(*by).count().where(F.col("count") > rows_per_task).isEmpty()
-    scope = [*by, "_slice"] if is_sliced else list(by)
-    if is_sliced:
-        rows = _slice_with_offsets(rows, by, order, list(weights))
+    rows, names = stored.withColumns(dict(weights)), list(weights)
+    if every_group_fits(stored, by, rows_per_task):
+        return _sum_within(rows, by, order, names, share_ties)
 
-    in_order = Window.partitionBy(*scope).orderBy(*order)
-    rows = rows.withColumns({name: _sum_before(name, in_order) for name in weights})
-    if share_ties:
-        ties = Window.partitionBy(*scope, *order)
-        rows = rows.withColumns({name: F.min(name).over(ties) for name in weights})
-    if is_sliced:
-        rows = rows.withColumns({name: F.col(name) + F.col("_offsets")[name] for name in weights})
-    return rows.drop("_slice", "_offsets")
+    # Range bounds are sampled, so the slice numbers are written down before two plans rely on them.
+    sliced = materialize(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()), "slices")
+    scope = [*by, "_slice"]
+    return (
+        _sum_within(sliced, scope, order, names, share_ties)
+        .join(materialize(_slice_offsets(sliced, by, names), "offsets"), scope)
+        .withColumns({name: F.col(name) + F.col("_offsets")[name] for name in names})
+        .select(*rows.columns)
+    )
 
 
-def _slice_with_offsets(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], weights: Sequence[str]
+def _sum_within(
+    rows: DataFrame, scope: Sequence[str], order: Sequence[Column | str], weights: Sequence[str], share_ties: bool
 ) -> DataFrame:
-    # Range bounds are sampled, so the slice numbers are written down before two plans rely on them.
-    sliced = materialize(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()), "slices")
+    in_order = Window.partitionBy(*scope).orderBy(*order)
+    summed = rows.withColumns({name: _sum_before(name, in_order) for name in weights})
+    if not share_ties:
+        return summed
+    ties = Window.partitionBy(*scope, *order)
+    return summed.withColumns({name: F.min(name).over(ties) for name in weights})
+
+
+def _slice_offsets(sliced: DataFrame, by: Sequence[str], weights: Sequence[str]) -> DataFrame:
     in_order = Window.partitionBy(*by).orderBy("_slice")
-    offsets = (
-        sliced.groupBy(*by, "_slice")
-        .agg(*[F.sum(name).alias(name) for name in weights])
-        .withColumn("_offsets", F.struct(*[_sum_before(name, in_order).alias(name) for name in weights]))
-        .drop(*weights)
-    )
-    return sliced.join(materialize(offsets, "offsets"), [*by, "_slice"])
+    offsets = F.struct(*[_sum_before(name, in_order).alias(name) for name in weights])
+    totals = sliced.groupBy(*by, "_slice").agg(*[F.sum(name).alias(name) for name in weights])
+    return totals.select(*by, "_slice", offsets.alias("_offsets"))
 
 
 def _sum_before(name: str, window: WindowSpec) -> Column:

@@ -8,9 +8,11 @@ from tallyhouse.functions.times import local_time
 from tallyhouse.jobs import history_tables, reporting
 from tallyhouse.jobs.exports import export_active_stock
 from tallyhouse.operators import drift, reports, snapshots
+from tallyhouse.operators.comparison import SIDE_VALUES, compare, compare_history, compare_latest
 from tallyhouse.operators.snapshots import PAIR, SNAPSHOT
+from tallyhouse.operators.timeline import Timeline
 from tallyhouse.plans.copies import expand_copies
-from tallyhouse.plans.scratch import materialize, scratch_path
+from tallyhouse.plans.scratch import scratch_path
 from tallyhouse.queries.parameters import MONTH_START, PREVIOUS_MONTH_START, REPORT_SETTINGS
 from tallyhouse.sources.tables import read_history
 
@@ -31,17 +33,16 @@ def snapshot_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's two newest snapshots side by side, product by product."""
-    measures = (*snapshots.QUANTITIES, "accuracy", "physical")
-    sides = [f"{measure}_{side}" for measure in measures for side in ("yesterday", "today")]
+    sides = [*SIDE_VALUES, "physical_yesterday", "physical_today"]
     differences = ["change", "change_abs", "cms_diff", "physical_diff", "is_changed"]
-    comparison = expand_copies(drift.compare_latest(read_history(spark, data_dir)))
+    comparison = expand_copies(compare_latest(read_history(spark, data_dir)))
     return comparison.select(*PAIR, "prod_cd", "prod_nm", "prod_nm_yesterday", *sides, *differences)
 
 
 def changed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that drifted between each branch's two newest snapshots, ranked by the size of the move."""
-    ranked = drift.rank_changes(drift.compare_latest(read_history(spark, data_dir)), ["branch_cd"])
-    return ranked.select(
+    changes = drift.store_changes(compare_latest(read_history(spark, data_dir)), ["branch_cd"])
+    return drift.rank_changes(changes, ["branch_cd"]).select(
         "branch_cd", "rank_no", "direction", "direction_rank", *_MOVE, "change_abs", "cms_diff", "physical_diff"
     )
 
@@ -49,13 +50,13 @@ def changed_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def as_of_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that drifted between two month ends."""
     history = read_history(spark, data_dir)
-    pairs = materialize(snapshots.pairs_as_of(history, PREVIOUS_MONTH_START, MONTH_START), "pairs")
-    return drift.changed_rows(drift.compare_chosen(history, pairs)).select(*PAIR, *_MOVE, "cms_diff", "physical_diff")
+    month_ends = Timeline.chosen(history, snapshots.calendar_as_of(history, PREVIOUS_MONTH_START, MONTH_START))
+    return drift.changed_rows(compare(month_ends)).select(*PAIR, *_MOVE, "cms_diff", "physical_diff")
 
 
 def drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many products drifted in every pair of snapshots, in which direction and by how much."""
-    comparison = drift.compare_history(read_history(spark, data_dir))
+    comparison = compare_history(read_history(spark, data_dir))
     return drift.summarize(comparison, PAIR).select(*PAIR, *drift.SUMMARY_MEASURES)
 
 
@@ -67,12 +68,13 @@ def drift_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every drifted product as a numbered line of its report's table."""
-    return reports.report_lines(drift.compare_history(read_history(spark, data_dir)), SNAPSHOT, REPORT_SETTINGS)
+    comparison = compare_history(read_history(spark, data_dir)).drop("prod_nm")
+    return reports.report_lines(drift.store_changes(comparison, SNAPSHOT), SNAPSHOT, REPORT_SETTINGS)
 
 
 def report_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The head of every pair's report."""
-    summary = drift.summarize(drift.compare_history(read_history(spark, data_dir)), SNAPSHOT)
+    summary = drift.summarize(compare_history(read_history(spark, data_dir)), SNAPSHOT)
     return reports.report_overviews(summary, REPORT_SETTINGS).select(*SNAPSHOT, "overview")
 
 
@@ -80,7 +82,7 @@ def report_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save every pair's Markdown report, and show each without its closing text."""
     history = read_history(spark, data_dir)
     saved = reporting.save_history_reports(history, scratch_path(spark, "reports"), REPORT_SETTINGS)
-    return reports.report_bodies(saved.fragments, SNAPSHOT)
+    return reports.report_bodies(saved.sheets, SNAPSHOT)
 
 
 def change_report_export(spark: SparkSession, data_dir: str) -> DataFrame:

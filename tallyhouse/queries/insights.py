@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import audits, drift_patterns, mismatches, movements, recounts, trends
 from tallyhouse.models import causes, effects, next_snapshot, outflow, profiles
-from tallyhouse.operators.drift import compare_history
+from tallyhouse.operators.comparison import compare_history
 from tallyhouse.queries.parameters import MONTH_START, SAMPLE_SEED
 from tallyhouse.sources.tables import read_history
 

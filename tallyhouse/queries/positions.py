@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.analytics import audits, recounts
+from tallyhouse.analytics import audits, exclusions, recounts, spot_checks
 from tallyhouse.jobs import exports
 from tallyhouse.jobs.audits import audit_excluded_stock
 from tallyhouse.jobs.daily import Mode, run_daily
@@ -83,7 +83,7 @@ def excluded_stock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gaps_explained_by_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current gaps beside the parked or trouble stock that may account for them."""
-    return audits.explain_gaps(SourceTables.read(spark, data_dir))
+    return exclusions.explain_gaps(SourceTables.read(spark, data_dir))
 
 
 def recount_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,4 +98,4 @@ def recount_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spot_check_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten locations per branch, picked to show as many different mismatching products as they can."""
-    return recounts.spot_check_locations(recounts.lots_to_recount(SourceTables.read(spark, data_dir)))
+    return spot_checks.spot_check_locations(recounts.lots_to_recount(SourceTables.read(spark, data_dir)))

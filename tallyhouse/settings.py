@@ -22,11 +22,15 @@ class SiteRules:
 
 @dataclass(frozen=True)
 class ReportSettings:
-    """How reports are worded. The time is explicit so that a rerun gives the same text."""
+    """How reports are worded. The time is explicit so that a rerun gives the same text.
+
+    ``lines_per_sheet`` bounds how many table lines are held in one value, and so in one table of a page.
+    """
 
     generated_at: datetime
     test_mode: bool = False
     product_url: str = PRODUCT_URL
+    lines_per_sheet: int = 1_000
 
     @property
     def title_prefix(self) -> str:

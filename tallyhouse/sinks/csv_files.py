@@ -39,7 +39,7 @@ def publish_csv(
     rows: DataFrame,
     root: str,
     headers: Mapping[str, str],
-    order: Sequence[Column | str],
+    order: Sequence[Column | str] = (),
     owned: DataFrame | None = None,
     part_bytes: int = PART_BYTES,
 ) -> None:

@@ -7,55 +7,66 @@ Each write adds a folder of rows and a folder that lists the keys it covers, and
 For every key, readers see the rows of the newest marked run that lists it. So a stopped write changes nothing, a
 repeated one doubles nothing, and a key that is listed without rows is cleared. Overwriting partitions in place gives
 none of the three for free, and needs a folder per key.
+
+A marker ``7.all`` says that the run replaces everything; the runs before it are then no longer read and may be
+archived. A table takes one writer at a time.
 """
 
+import logging
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.folders import Folder
+from tallyhouse.plans.parallel import side_by_side
+from tallyhouse.sources.tables import cast_to
+
+log = logging.getLogger(__name__)
+
+Entries = DataFrame | Callable[[DataFrame], DataFrame] | None
+_REPLACES_ALL = ".all"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table. ``schema`` declares its rows and ``notes`` any columns that its entries add to the key."""
+    """A stored table. ``schema`` declares its rows and ``notes`` any columns that its entries add to the key.
+
+    A table without a ``key`` has no entries and can only be replaced as a whole.
+    """
 
     spark: SparkSession
     path: str
     schema: str
-    key: Sequence[str]
+    key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     notes: str = ""
 
-    def replace(self, rows: DataFrame, entries: DataFrame | Callable[[DataFrame], DataFrame] | None = None) -> None:
+    def replace(self, rows: DataFrame, entries: Entries = None) -> None:
         """Make ``rows`` the content of the keys in ``entries``, and leave all other keys alone.
 
         ``entries`` must cover the keys of ``rows`` and defaults to just those. If it is a function, it receives the
         rows as stored, which saves computing them twice.
         """
-        # Unfinished runs keep their numbers, so nothing is ever written into a used folder.
-        used = [int(name.removeprefix("run=")) for name in self._names("rows") if name.startswith("run=")]
-        run = max(used, default=0) + 1
-        self._write(rows, self._row_type, "rows", run, self.partition_by)
-        if not isinstance(entries, DataFrame):
-            stored = self._scan(self._row_type, "rows", [run])
-            entries = entries(stored) if entries else stored.select(*self.key).distinct()
-        self._write(entries, self._entry_type, "entries", run, ())
-        Folder(self.spark, f"{self.path}/complete").add_marker(str(run))
+        self._add_run(rows, entries, replaces_all=not self.key)
+
+    def compact(self) -> None:
+        """Rewrite the current content as one run, so that reading no longer has to weigh many."""
+        self._add_run(self.read(), self.entries() if self.key else None, replaces_all=True)
 
     def read(self) -> DataFrame:
         """The current rows. The result stays the same when the table is written to later."""
-        runs = self._complete_runs()
+        runs = self._runs_in_force()
         if len(runs) < 2:
-            return self._scan(self._row_type, "rows", runs).drop("run")
+            return self._scan("rows", runs).drop("run")
         entries = self._judged_entries(runs)
         live = entries.groupBy("run").agg(F.max("is_current").alias("some"), F.min("is_current").alias("whole"))
-        is_whole = dict(live.where("some").select("run", "whole").collect())
-        rows = self._scan(self._row_type, "rows", sorted(is_whole))
+        is_whole = dict(live.where("some").select("run", "whole").collect())  # One row per run.
+        rows = self._scan("rows", sorted(is_whole))
         if mixed := [run for run, whole in is_whole.items() if not whole]:
             stale = entries.where(F.col("run").isin(mixed) & ~F.col("is_current"))
             rows = rows.join(stale, [rows[name].eqNullSafe(stale[name]) for name in (*self.key, "run")], "left_anti")
@@ -63,37 +74,54 @@ class KeyedTable:
 
     def entries(self) -> DataFrame:
         """The current keys with their notes, including keys that have no rows."""
-        return self._judged_entries(self._complete_runs()).where("is_current").drop("run", "is_current")
+        return self._judged_entries(self._runs_in_force()).where("is_current").drop("run", "is_current")
 
     def exists(self) -> bool:
-        return bool(self._complete_runs())
+        return bool(self._runs_in_force())
 
     @cached_property
-    def _row_type(self) -> StructType:
-        return StructType.fromDDL(self.schema)
-
-    @cached_property
-    def _entry_type(self) -> StructType:
+    def _types(self) -> dict[str, StructType]:
+        rows = StructType.fromDDL(self.schema)
         notes = StructType.fromDDL(self.notes).fields if self.notes else []
-        return StructType([self._row_type[name] for name in self.key] + notes)
+        return {"rows": rows, "entries": StructType([rows[name] for name in self.key] + notes)}
+
+    def _add_run(self, rows: DataFrame, entries: Entries, replaces_all: bool) -> None:
+        # Unfinished runs keep their numbers, so nothing is ever written into a used folder.
+        run = max(_numbers(self._names("rows") + self._names("entries")), default=0) + 1
+        write_rows = partial(self._write, rows, "rows", run, self.partition_by)
+        if isinstance(entries, DataFrame):
+            side_by_side(self.spark, write_rows, partial(self._write, entries, "entries", run))
+        else:
+            write_rows()
+            if self.key:
+                stored = self._scan("rows", [run])
+                self._write(entries(stored) if entries else stored.select(*self.key).distinct(), "entries", run)
+        Folder(self.spark, f"{self.path}/complete").add_marker(f"{run}{_REPLACES_ALL if replaces_all else ''}")
+        log.info("Completed run %d of %s.", run, self.path)
 
     def _names(self, part: str) -> list[str]:
         return Folder(self.spark, f"{self.path}/{part}").names()
 
-    def _complete_runs(self) -> list[int]:
-        return sorted(int(name) for name in self._names("complete") if name.isdigit())
+    def _runs_in_force(self) -> list[int]:
+        markers = self._names("complete")
+        first = max(_numbers([name for name in markers if name.endswith(_REPLACES_ALL)]), default=0)
+        return sorted(run for run in _numbers(markers) if run >= first)
 
     def _judged_entries(self, runs: Sequence[int]) -> DataFrame:
         newest = F.max("run").over(Window.partitionBy(*self.key)) if len(runs) > 1 else F.col("run")
-        return self._scan(self._entry_type, "entries", runs).withColumn("is_current", F.col("run") == newest)
+        return self._scan("entries", runs).withColumn("is_current", F.col("run") == newest)
 
-    def _write(self, rows: DataFrame, schema: StructType, part: str, run: int, partition_by: Sequence[str]) -> None:
-        typed = rows.select(*[rows[field.name].cast(field.dataType).alias(field.name) for field in schema])
-        typed.write.partitionBy(*partition_by).parquet(f"{self.path}/{part}/run={run}")
+    def _write(self, rows: DataFrame, part: str, run: int, partition_by: Sequence[str] = ()) -> None:
+        cast_to(rows, self._types[part]).write.partitionBy(*partition_by).parquet(f"{self.path}/{part}/run={run}")
 
-    def _scan(self, schema: StructType, part: str, runs: Sequence[int]) -> DataFrame:
-        schema = StructType(list(schema.fields)).add("run", "integer")
+    def _scan(self, part: str, runs: Sequence[int]) -> DataFrame:
+        schema = StructType(list(self._types[part].fields)).add("run", "integer")
         reader = self.spark.read.schema(schema)
         if runs:
             reader.option("basePath", f"{self.path}/{part}")
-        return reader.parquet(*[f"{self.path}/{part}/run={run}" for run in runs]).select(*schema.names)
+        return cast_to(reader.parquet(*[f"{self.path}/{part}/run={run}" for run in runs]), schema)
+
+
+def _numbers(names: Sequence[str]) -> list[int]:
+    """The run numbers in the names of folders or markers."""
+    return [int(found[1]) for name in names if (found := re.match(r"(?:run=)?([0-9]+)", name))]

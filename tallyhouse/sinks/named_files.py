@@ -33,22 +33,21 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def publish_text(
     texts: DataFrame,
     root: str,
-    order: Sequence[Column | str] | None = None,
+    order: Sequence[Column | str] = (),
     header: str = "",
     owned: DataFrame | None = None,
     part_bytes: int = PART_BYTES,
 ) -> None:
     """Save the ``text`` of the rows as UTF-8 under their ``file_name``, a path below ``root``.
 
-    A file's rows are joined in ``order``; without it, each row is a whole file and nothing is shuffled. A file of
-    several rows and more than ``part_bytes`` becomes a folder of numbered parts, each starting with ``header``.
+    A file's rows are joined in ``order``; without it, they are joined as they come and no text is shuffled. A file
+    of several rows and more than ``part_bytes`` becomes a folder of numbered parts, each starting with ``header``.
     ``owned`` lists the ``file_name`` values that this run answers for: those without rows are withdrawn.
     """
     spark = texts.sparkSession
-    if order is not None:
-        texts = texts.orderBy("file_name", *order)
+    texts = texts.orderBy("file_name", *order) if order else texts.sortWithinPartitions("file_name")
     with Folder.temporary(spark, root, "_staging") as staging:
-        publisher = _Publisher(staging.uri, header.encode(), part_bytes)
+        publisher = _Publisher(staging.arrow_uri, header.encode(), part_bytes)
         encoded = texts.select("file_name", F.col("text").cast("binary"))
         staged = encoded.mapInArrow(publisher.stage, "file_name string, position bigint, path string, size bigint")
         pieces = materialize(staged, "pieces")
@@ -77,7 +76,7 @@ class _Publisher:
         """Write a partition's text in pieces under random names, and list the pieces."""
         files, staging = FileSystem.from_uri(self.staging_uri)
         positions = itertools.count(TaskContext.get().partitionId() << 32)
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+        rows = itertools.chain.from_iterable(map(_rows, batches))
         for file_name, group in itertools.groupby(rows, itemgetter(0)):
             for body in self._bodies(text for _, text in group):
                 path = self._write(files, staging, body)
@@ -130,6 +129,10 @@ class _Publisher:
         return folder
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    return zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns), strict=True)
+
+
 def _attempt() -> int:
     return TaskContext.get().attemptNumber()
 

@@ -32,6 +32,19 @@ def delivered_snapshots(spark: SparkSession, path: str) -> KeyedTable:
     )
 
 
+def delivered_gaps(spark: SparkSession, path: str) -> KeyedTable:
+    """The mismatching rows of arriving extracts, with the same entries as ``delivered_snapshots``."""
+    return KeyedTable(
+        spark,
+        path,
+        "snapshot_month string, branch_cd bigint, snapshot_ts timestamp_ntz, prod_cd string, gap_qty double, "
+        "delivery_id bigint",
+        key=["delivery_id"],
+        partition_by=["snapshot_month"],
+        notes="branch_cd bigint, snapshot_ts timestamp_ntz",
+    )
+
+
 def depot_snapshots(spark: SparkSession, path: str) -> KeyedTable:
     """The depots' snapshots. The entries name the file that each one came from."""
     return KeyedTable(
@@ -104,13 +117,12 @@ def weekly_accuracy(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def excluded_stock(spark: SparkSession, path: str) -> KeyedTable:
-    """Source rows that no position counts, replaced per source table."""
+    """Source rows that no position counts. Each audit replaces the one before."""
     return KeyedTable(
         spark,
         path,
         "table_name string, reason string, prod_cd string, qty double, whouse_cd string, trbl_yn int, "
         "site_cd string, loc_barcode string, branch_cd bigint",
-        key=["table_name"],
         partition_by=["table_name"],
     )
 

@@ -58,7 +58,7 @@ def _as_file_rows(files: DataFrame, root: Folder) -> DataFrame:
 
 def _empty_files(spark: SparkSession, root: Folder) -> DataFrame:
     """Spark's file sources skip files of zero bytes, yet such a file is a failed export that must be noticed."""
-    root_uri = root.uri
+    root_uri = root.arrow_uri
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = pyarrow.fs.FileSystem.from_uri(root_uri)

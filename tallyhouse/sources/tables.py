@@ -1,13 +1,14 @@
 """The input tables and their declared schemas."""
 
 from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.plans.parallel import side_by_side
+
 SCHEMAS = {
     "product_master": "prod_cd string, brand_cd string, use_yn string",
     "product_lang": "prod_cd string, lang_cd string, prod_nm string",
@@ -37,11 +38,23 @@ def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
         raise ValueError(f"{what} lacks the columns {', '.join(missing)}")
 
 
+def cast_to(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema``, in its order and with its types."""
+    return rows.selectExpr(
+        *[f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
+    )
+
+
 def conform(rows: DataFrame, table: str) -> DataFrame:
-    """Give ``rows`` the declared columns and types of ``table``; fail if a column is missing."""
+    """Give ``rows`` the declared columns and types of ``table``; fail if a column is missing.
+
+    A history that is laid out by ``snapshot_month`` keeps that column, by which scans can skip months.
+    """
     schema = StructType.fromDDL(SCHEMAS[table])
     require_columns(rows, schema.names, table)
-    return rows.selectExpr(*[f"CAST({field.name} AS {field.dataType.simpleString()}) {field.name}" for field in schema])
+    if table == "stock_history" and ("snapshot_month", "string") in rows.dtypes:
+        schema.add("snapshot_month", "string")
+    return cast_to(rows, schema)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -59,9 +72,7 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
     """Read several tables, listing their files side by side."""
-    read = inheritable_thread_target(spark)(lambda table: spark.read.parquet(f"{data_dir}/{table}.parquet"))
-    with ThreadPoolExecutor(len(tables)) as pool:
-        return [conform(rows, table) for rows, table in zip(pool.map(read, tables), tables, strict=True)]
+    return side_by_side(spark, *[partial(read_table, spark, data_dir, table) for table in tables])
 
 
 @dataclass(frozen=True)

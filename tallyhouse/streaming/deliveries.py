@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.plans.scratch import scratch_scope
 from tallyhouse.sources.tables import SCHEMAS
 
 
@@ -22,11 +23,17 @@ def start_stream(
     The query looks for new files every ``interval``. Without one, it works off what has arrived and stops, which suits
     a scheduled run. The checkpoint lies beside the tables in ``state_dir``, as neither is of use without the other.
     """
+
+    def handle_and_tidy(delivery: DataFrame, delivery_id: int) -> None:
+        # A stream has a session of its own, so this scope concerns no other job.
+        with scratch_scope(delivery.sparkSession):
+            handle(delivery, delivery_id)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", f"{state_dir}/checkpoint")
         .trigger(**trigger)
-        .foreachBatch(handle)
+        .foreachBatch(handle_and_tidy)
         .start()
     )

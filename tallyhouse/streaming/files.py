@@ -20,10 +20,12 @@ def start_file_ingest(files: DataFrame, state_dir: str, interval: str | None = N
     """Load each good file into ``record_table`` once, and list the others in ``<state_dir>/quarantine``."""
     records = record_table(files.sparkSession, state_dir)
 
-    def handle(landed: DataFrame, _: int) -> None:
-        inspected = admit_files(landed, f"{state_dir}/quarantine")
+    def load(inspected: DataFrame) -> None:
         records.replace(load_records(inspected, "file_path", "snapshot_month"), entries=file_verdicts(inspected))
 
+    def handle(landed: DataFrame, _: int) -> None:
+        admit_files(landed, f"{state_dir}/quarantine", load)
+
     return start_stream(files, handle, state_dir, interval)
 
 

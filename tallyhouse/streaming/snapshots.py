@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.analytics.mismatches import gap_series, open_mismatches
+from tallyhouse.analytics.mismatches import open_mismatches
 from tallyhouse.analytics.trends import weekly_accuracy
+from tallyhouse.functions.accuracy import export_accuracy, gap
 from tallyhouse.functions.times import month_key
 from tallyhouse.jobs.history_tables import store_drift
-from tallyhouse.operators.snapshots import PAIR, SNAPSHOT, both_sides, link_snapshots, rows_of, score_rows
+from tallyhouse.operators.series import PRODUCT, product_totals
+from tallyhouse.operators.snapshots import QUANTITIES, SNAPSHOT, link_snapshots, pairs_touching, rows_of
+from tallyhouse.operators.timeline import Timeline
+from tallyhouse.plans.parallel import side_by_side
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.sinks import stored_tables
 from tallyhouse.sinks.keyed_table import KeyedTable
@@ -37,53 +41,46 @@ def weekly_table(spark: SparkSession, state_dir: str) -> KeyedTable:
 
 def start_history(extracts: DataFrame, state_dir: str, interval: str | None = None) -> StreamingQuery:
     """Score arriving rows and add them to ``history_table`` exactly once."""
-    history = history_table(extracts.sparkSession, state_dir)
-    return start_stream(extracts, lambda rows, delivery_id: _store(history, rows, delivery_id), state_dir, interval)
+
+    def handle(rows: DataFrame, delivery_id: int) -> None:
+        _store(history_table(rows.sparkSession, state_dir), rows, delivery_id)
+
+    return start_stream(_scored(extracts), handle, state_dir, interval)
 
 
 def start_drift(extracts: DataFrame, state_dir: str, interval: str | None = None) -> StreamingQuery:
     """Keep ``drift_table`` up to date. A delivery redoes only the pairs in which it touched either snapshot."""
-    history, drift = history_table(extracts.sparkSession, state_dir), drift_table(extracts.sparkSession, state_dir)
 
     def handle(rows: DataFrame, delivery_id: int) -> None:
+        history = history_table(rows.sparkSession, state_dir)
         _store(history, rows, delivery_id)
-        follows_touched = F.lag("is_touched").over(Window.partitionBy("branch_cd").orderBy("snapshot_ts"))
-        affected = (
-            _calendar(history, delivery_id)
-            .withColumn("is_affected", F.col("is_touched") | follows_touched)
-            .where("is_affected AND previous_ts IS NOT NULL")
-        )
-        pairs = materialize(affected.select(*PAIR), "pairs")
-        store_drift(rows_of(history.read(), both_sides(pairs)), pairs, drift)
+        affected = Timeline.chosen(history.read(), pairs_touching(_calendar(history, delivery_id), "is_touched"))
+        store_drift(affected, drift_table(rows.sparkSession, state_dir))
 
-    return start_stream(extracts, handle, state_dir, interval)
+    return start_stream(_scored(extracts), handle, state_dir, interval)
 
 
 def start_open_mismatches(extracts: DataFrame, state_dir: str, interval: str | None = None) -> StreamingQuery:
     """Keep ``open_mismatch_table`` up to date.
 
-    New snapshots carry a branch's stored list forward. Only a branch that received late rows is read again in full.
+    Matching rows add nothing to a gap, so only the others are kept. New snapshots carry a branch's stored list
+    forward; only a branch that received late rows is read again in full.
     """
-    spark = extracts.sparkSession
-    history, mismatches = history_table(spark, state_dir), open_mismatch_table(spark, state_dir)
 
     def handle(rows: DataFrame, delivery_id: int) -> None:
-        _store(history, rows, delivery_id)
-        due = materialize(_due_snapshots(_calendar(history, delivery_id), mismatches.entries()), "calendar")
-        carried = (
-            mismatches.read()
-            .join(due.where("previous_ts = resumes_after"), "branch_cd")
-            .selectExpr(
-                "branch_cd", "prod_cd", "gap_qty", "snapshot_count", "since_ts AS snapshot_ts", "snapshot_ts AS next_ts"
-            )
-        )
-        fresh = gap_series(rows_of(history.read(), due), due).withColumn("snapshot_count", F.lit(1))
-        mismatches.replace(
-            open_mismatches(carried.unionByName(fresh.select(*carried.columns))),
+        spark = rows.sparkSession
+        gaps, listed = stored_tables.delivered_gaps(spark, f"{state_dir}/gaps"), open_mismatch_table(spark, state_dir)
+        _store(gaps, rows, delivery_id, kept="gap_qty != 0")
+        due = _due_snapshots(_calendar(gaps, delivery_id), listed.entries())
+        due, all_gaps, so_far = side_by_side(spark, lambda: materialize(due, "calendar"), gaps.read, listed.read)
+        fresh = product_totals(rows_of(all_gaps, due), gap_qty=F.sum("gap_qty"), snapshot_count=F.lit(1))
+        spells = fresh.where("gap_qty != 0").join(due.select(*SNAPSHOT, "next_ts"), SNAPSHOT)
+        listed.replace(
+            open_mismatches(spells.unionByName(_carried_spells(so_far, due))),
             entries=due.where("next_ts IS NULL").withColumnRenamed("snapshot_ts", "listed_ts"),
         )
 
-    return start_stream(extracts, handle, state_dir, interval)
+    return start_stream(extracts.select(*SNAPSHOT, "prod_cd", gap().alias("gap_qty")), handle, state_dir, interval)
 
 
 def start_weekly_accuracy(extracts: DataFrame, state_dir: str, interval: str | None = None) -> StreamingQuery:
@@ -92,17 +89,20 @@ def start_weekly_accuracy(extracts: DataFrame, state_dir: str, interval: str | N
     return start_stream(weekly_accuracy(extracts), lambda changed, _: weeks.replace(changed), state_dir, interval)
 
 
-def _store(history: KeyedTable, rows: DataFrame, delivery_id: int) -> None:
-    labels = {"snapshot_month": month_key(F.col("snapshot_ts")), "delivery_id": F.lit(delivery_id)}
-    history.replace(
-        score_rows(rows).withColumns(labels), entries=lambda stored: stored.select("delivery_id", *SNAPSHOT).distinct()
-    )
+def _scored(extracts: DataFrame) -> DataFrame:
+    return extracts.select(*SNAPSHOT, "prod_cd", "prod_nm", *QUANTITIES, export_accuracy().alias("accuracy"))
+
+
+def _store(table: KeyedTable, rows: DataFrame, delivery_id: int, kept: str = "true") -> None:
+    """Store a delivery in place of any earlier attempt at it, and note every snapshot that it touched."""
+    rows = rows.withColumns({"snapshot_month": month_key(F.col("snapshot_ts")), "delivery_id": F.lit(delivery_id)})
+    table.replace(rows.where(kept), entries=rows.select("delivery_id", *SNAPSHOT).distinct())
 
 
-def _calendar(history: KeyedTable, delivery_id: int) -> DataFrame:
+def _calendar(table: KeyedTable, delivery_id: int) -> DataFrame:
     """All snapshots so far, taken from the table's entries rather than its rows, and which ones a delivery touched."""
     is_touched = F.bool_or(F.col("delivery_id") == delivery_id)
-    return link_snapshots(history.entries().groupBy(*SNAPSHOT).agg(is_touched.alias("is_touched")))
+    return link_snapshots(table.entries().groupBy(*SNAPSHOT).agg(is_touched.alias("is_touched")))
 
 
 def _due_snapshots(calendar: DataFrame, listed: DataFrame) -> DataFrame:
@@ -115,3 +115,10 @@ def _due_snapshots(calendar: DataFrame, listed: DataFrame) -> DataFrame:
         .where("resumes_after IS NULL OR snapshot_ts > resumes_after")
         .drop("listed_ts", "is_touched")
     )
+
+
+def _carried_spells(listed: DataFrame, due: DataFrame) -> DataFrame:
+    """The stored mismatches of the branches whose list still holds, each lasting up to the first snapshot due."""
+    return listed.join(due.where("previous_ts = resumes_after"), "branch_cd").selectExpr(
+        *PRODUCT, "gap_qty", "snapshot_count", "since_ts AS snapshot_ts", "snapshot_ts AS next_ts"
+    )
