@@ -6,17 +6,21 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.config import SiteConfig
-from tallyhouse.jobs import archive, exports, publishing
+from tallyhouse.jobs import archive, exports, history_tables, publishing, reporting
+from tallyhouse.jobs.audits import audit_excluded_stock
 from tallyhouse.jobs.daily import Mode, run_daily
 from tallyhouse.jobs.depot_reports import run_depot_reports
 from tallyhouse.operators.snapshots import newest_rows
 from tallyhouse.plans.scratch import scratch_scope
 from tallyhouse.queries import documents, drift, files, insights, positions
 from tallyhouse.session import build_session
+from tallyhouse.sinks import stored_tables
+from tallyhouse.sinks.keyed_table import KeyedTable
 from tallyhouse.sources.database import read_source_tables
 from tallyhouse.sources.file_tree import read_file_tree, read_snapshot_tree, stream_snapshot_tree
 from tallyhouse.sources.sql_file import SUPPLIED_EXTRACT
@@ -26,12 +30,18 @@ from tallyhouse.streaming.alerts import start_chat_alerts
 from tallyhouse.streaming.deliveries import read_inbox
 from tallyhouse.streaming.files import start_file_ingest
 
-QUERIES = {
-    name: query
-    for module in (positions, drift, files, documents, insights)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def _public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = _public_functions(positions, drift, files, documents, insights)
+TABLES = _public_functions(stored_tables)
 
 # Each stream with the table whose rows arrive in its inbox.
 STREAMS = {
@@ -43,72 +53,137 @@ STREAMS = {
     "files": (start_file_ingest, "snapshot_files"),
 }
 
-OPTIONS = {
+ARGUMENTS = {
     "query": {"choices": QUERIES, "metavar": "QUERY", "help": ", ".join(QUERIES)},
+    "table": {"choices": TABLES, "metavar": "TABLE", "help": ", ".join(TABLES)},
     "stream": {"choices": STREAMS},
+    "--config": {"type": Path, "help": "TOML file with the site's settings"},
+    "--at": {"type": datetime.fromisoformat, "help": "local time of the run (default: this minute)"},
     "--tables": {"help": "folder of Parquet tables; without it, the configured database is read"},
     "--history": {"help": "Parquet table with the columns of stock_history"},
     "--docs": {"help": "Parquet table with the columns of report_docs"},
     "--files": {"help": "folder tree of CSV files, with one folder per depot"},
     "--inbox": {"help": "folder in which Parquet deliveries, or the depots' CSV files, arrive"},
+    "--path": {"help": "folder of the stored table"},
     "--output": {"help": "folder for the results"},
     "--company": {"help": "company code"},
     "--branch": {"type": int, "help": "branch code"},
     "--mode": {"type": Mode, "choices": list(Mode), "default": Mode.BOTH},
     "--sql-file": {"type": Path, "help": "file with one SELECT statement"},
     "--split-column": {"help": "number, date or time column by which to fetch in parallel"},
+    "--name": {"help": "name for the reports, instead of one made from the snapshot's time"},
+    "--prefix": {"help": "name the reports by this prefix and the time of the run"},
+    "--template": {"default": archive.DATED_NAME, "help": "file name with {date} in it (default: %(default)s)"},
     "--page-database": {"help": "id of a page database to publish into, instead of the parent page"},
     "--interval": {"help": 'keep running and look for new files this often, such as "5 minutes"'},
 }
 
 Command = Callable[[SparkSession, Namespace, SiteConfig], None]
+_COMMANDS: list[tuple[Command, Sequence[str], Sequence[str]]] = []
 
 
-def export_branch(spark: SparkSession, args: Namespace, site: SiteConfig) -> None:
-    """Save one branch's scored position as a CSV snapshot."""
-    exports.export_branch(_sources(spark, args, site), args.company, args.branch, args.at, args.output, site.rules)
+def command(*required: str, optional: Sequence[str] = ()) -> Callable[[Command], Command]:
+    """Offer a function as a command of the same name that takes these ``ARGUMENTS``."""
 
+    def register(run: Command) -> Command:
+        _COMMANDS.append((run, required, optional))
+        return run
 
-def export_sql(spark: SparkSession, args: Namespace, site: SiteConfig) -> None:
-    """Save CSV snapshots from a SQL file, or from the history's active products if the file is missing."""
-    history, sql_file = _history(spark, args), args.sql_file or SUPPLIED_EXTRACT
-    view = None if history is None else newest_rows(history)
-    sources = _sources(spark, args, site)
-    exports.export_from_sql_file(sources, sql_file, args.company, args.branch, args.at, args.output, view)
+    return register
 
 
+@command("--output", optional=["--tables", "--mode", "--history", "--at"])
 def daily(spark: SparkSession, args: Namespace, site: SiteConfig) -> None:
     """Export all branches into the history table, report their drift, or both."""
     sources = None if args.mode is Mode.REPORT else _sources(spark, args, site)
+    earlier = _history(spark, args) if args.history else None
     settings = site.report_settings(args.at)
-    run_daily(
-        spark, args.mode, args.at, args.output, sources, _history(spark, args), settings, site.channels, site.rules
-    )
+    run_daily(spark, args.mode, args.at, args.output, sources, earlier, settings, site.channels, site.rules)
+
+
+@command("--company", "--branch", "--output", optional=["--tables", "--at"])
+def export_branch(spark: SparkSession, args: Namespace, site: SiteConfig) -> None:
+    """Save one branch's scored position as a CSV snapshot."""
+    exports.export_branch(_sources(spark, args, site), args.company, args.branch, args.at, args.output, site.rules)
+
+
+@command("--company", "--output", optional=["--tables", "--branch", "--sql-file", "--history", "--at"])
+def export_sql(spark: SparkSession, args: Namespace, site: SiteConfig) -> None:
+    """Save CSV snapshots from a Spark SQL file, or from the history's active products if the file is missing."""
+    sources, sql_file = _sources(spark, args, site), args.sql_file or SUPPLIED_EXTRACT
+    view = newest_rows(_history(spark, args)) if args.history else None
+    exports.export_from_sql_file(sources, sql_file, args.company, args.branch, args.at, args.output, view, site.rules)
+
+
+@command("--sql-file", "--output", optional=["--split-column", "--at"])
+def export_database(spark: SparkSession, args: Namespace, site: SiteConfig) -> None:
+    """Save a CSV snapshot from a query that the configured database runs itself."""
+    exports.export_from_database(spark, site.require_database(), _sql(args), args.at, args.output, args.split_column)
+
+
+@command("--sql-file", "--output", optional=["--split-column"])
+def extract(spark: SparkSession, args: Namespace, site: SiteConfig) -> None:
+    """Copy the result of a query on the configured database into a staging table."""
+    exports.stage_extract(spark, site.require_database(), _sql(args), args.output, args.split_column)
 
 
+@command("--files", "--output", optional=["--at"])
 def depot_reports(spark: SparkSession, args: Namespace, site: SiteConfig) -> None:
     """Report the drift between each depot's two newest CSV snapshots."""
     tree = read_snapshot_tree(spark, args.files)
     run_depot_reports(tree, args.at.date(), args.output, site.report_settings(args.at), site.channels)
 
 
+@command("--files", "--output")
 def backfill(spark: SparkSession, args: Namespace, _: SiteConfig) -> None:
     """Load the depots' CSV archives into one history table."""
     tree = read_snapshot_tree(spark, args.files)
     archive.backfill_history(tree, f"{args.output}/history", f"{args.output}/quarantine")
 
 
+@command("--files", "--output", optional=["--template", "--at"])
+def load_day(spark: SparkSession, args: Namespace, _: SiteConfig) -> None:
+    """Load each depot's snapshot of the run's day, found by its name, into a Parquet table named after the day."""
+    tree, day = read_snapshot_tree(spark, args.files), args.at.date()
+    loaded = archive.load_dated_snapshots(tree, day, f"{args.output}/skipped_depots", args.template)
+    loaded.write.parquet(f"{args.output}/{day}")
+
+
+@command("--files", "--output")
 def clean(spark: SparkSession, args: Namespace, _: SiteConfig) -> None:
     """Save copies of CSV files without their all-empty records."""
     archive.clean_raw_files(read_file_tree(spark, args.files), f"{args.output}/processed", f"{args.output}/quarantine")
 
 
-def extract(spark: SparkSession, args: Namespace, site: SiteConfig) -> None:
-    """Copy the result of a query on the configured database into a staging table."""
-    sql = args.sql_file.read_text(encoding="utf-8-sig")
-    exports.stage_extract(spark, site.require_database(), sql, args.output, args.split_column)
+@command("--history", "--output", optional=["--name", "--prefix", "--at"])
+def change_reports(spark: SparkSession, args: Namespace, _: SiteConfig) -> None:
+    """Save the changes between each branch's two newest snapshots as CSV."""
+    name = reporting.stamped_name(args.prefix, args.at) if args.prefix else args.name
+    reporting.export_change_reports(_history(spark, args), args.output, name)
+
+
+@command("--history", "--output", optional=["--at"])
+def history_reports(spark: SparkSession, args: Namespace, site: SiteConfig) -> None:
+    """Save the Markdown report of every consecutive pair of snapshots."""
+    reporting.save_history_reports(_history(spark, args), args.output, site.report_settings(args.at))
+
+
+@command("--history", "--output")
+def update_tables(spark: SparkSession, args: Namespace, _: SiteConfig) -> None:
+    """Bring the tables of drift, current stock and validity periods up to date."""
+    history = _history(spark, args)
+    history_tables.replay_drift(history, f"{args.output}/drift")
+    history_tables.merge_current_stock(history, f"{args.output}/current_stock")
+    history_tables.extend_stock_versions(history, f"{args.output}/stock_versions")
+
+
+@command("--output", optional=["--tables"])
+def audit_exclusions(spark: SparkSession, args: Namespace, site: SiteConfig) -> None:
+    """Store the source rows that no position counts, and show their totals per reason."""
+    audit_excluded_stock(_sources(spark, args, site), args.output, site.rules).orderBy("table_name", "reason").show()
 
 
+@command("--docs", "--output", optional=["--page-database"])
 def publish(spark: SparkSession, args: Namespace, site: SiteConfig) -> None:
     """Queue page requests and chat alerts for Markdown reports, on the channels that are switched on."""
     docs, page_outbox = conform(spark.read.parquet(args.docs), "report_docs"), f"{args.output}/page_outbox"
@@ -119,6 +194,7 @@ def publish(spark: SparkSession, args: Namespace, site: SiteConfig) -> None:
         publishing.queue_pages(docs, site.channels.parent_page_id, page_outbox)
 
 
+@command("stream", "--inbox", "--output", optional=["--interval"])
 def stream(spark: SparkSession, args: Namespace, _: SiteConfig) -> None:
     """Work off what has arrived in an inbox since the last run."""
     start, table = STREAMS[args.stream]
@@ -127,43 +203,32 @@ def stream(spark: SparkSession, args: Namespace, _: SiteConfig) -> None:
     start(arrivals, args.output, args.interval).awaitTermination()
 
 
+@command("query", "--tables", optional=["--output"])
 def query(spark: SparkSession, args: Namespace, _: SiteConfig) -> None:
-    """Run a ready-made query and save its result as Parquet, or show its first rows."""
-    result = QUERIES[args.query](spark, args.tables)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=60)
+    """Run a ready-made query, and save its result as Parquet or show its first rows."""
+    _save_or_show(QUERIES[args.query](spark, args.tables), args.output)
+
+
+@command("table", "--path", optional=["--output"])
+def read(spark: SparkSession, args: Namespace, _: SiteConfig) -> None:
+    """Save the current rows of a stored table as plain Parquet, or show the first of them."""
+    _save_or_show(_stored_table(spark, args).read(), args.output)
 
 
-# Each command with its required and its optional arguments.
-COMMANDS: list[tuple[Command, Sequence[str], Sequence[str]]] = [
-    (export_branch, ["--company", "--branch", "--output"], ["--tables"]),
-    (export_sql, ["--company", "--output"], ["--tables", "--branch", "--sql-file", "--history"]),
-    (daily, ["--output"], ["--tables", "--mode", "--history"]),
-    (depot_reports, ["--files", "--output"], []),
-    (backfill, ["--files", "--output"], []),
-    (clean, ["--files", "--output"], []),
-    (extract, ["--sql-file", "--output"], ["--split-column"]),
-    (publish, ["--docs", "--output"], ["--page-database"]),
-    (stream, ["--inbox", "--output"], ["stream", "--interval"]),
-    (query, ["--tables"], ["query", "--output"]),
-]
+@command("table", "--path")
+def compact(spark: SparkSession, args: Namespace, _: SiteConfig) -> None:
+    """Rewrite a stored table as a single run. No job or stream may be writing to it."""
+    _stored_table(spark, args).compact()
 
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallyhouse", description="Inventory reconciliation on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    this_minute = datetime.now().replace(second=0, microsecond=0)
-    for run, required, optional in COMMANDS:
-        command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
-        for name in required:
-            command.add_argument(name, required=True, **OPTIONS[name])
-        for name in optional:
-            command.add_argument(name, **OPTIONS[name])
-        command.add_argument("--at", type=datetime.fromisoformat, default=this_minute, help="run time (default: now)")
-        command.add_argument("--config", type=Path, help="TOML file with the site's settings")
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+    for run, required, optional in _COMMANDS:
+        subparser = subparsers.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
+        for name in (*required, *optional, "--config"):
+            subparser.add_argument(name, **ARGUMENTS[name]).required = name in required
+        subparser.set_defaults(run=run, at=datetime.now().replace(second=0, microsecond=0))
     return parser
 
 
@@ -183,5 +248,23 @@ def _sources(spark: SparkSession, args: Namespace, site: SiteConfig) -> SourceTa
     return read_source_tables(spark, site.require_database(), site.extracts)
 
 
-def _history(spark: SparkSession, args: Namespace) -> DataFrame | None:
-    return conform(spark.read.parquet(args.history), "stock_history") if args.history else None
+def _history(spark: SparkSession, args: Namespace) -> DataFrame:
+    return conform(spark.read.parquet(args.history), "stock_history")
+
+
+def _sql(args: Namespace) -> str:
+    return args.sql_file.read_text(encoding="utf-8-sig")
+
+
+def _stored_table(spark: SparkSession, args: Namespace) -> KeyedTable:
+    table = TABLES[args.table](spark, args.path)
+    if not table.exists():
+        raise FileNotFoundError(f"There is no stored table at {args.path}.")
+    return table
+
+
+def _save_or_show(rows: DataFrame, output_dir: str | None) -> None:
+    if output_dir:
+        rows.write.parquet(output_dir)
+    else:
+        rows.show(truncate=60)

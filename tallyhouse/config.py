@@ -31,7 +31,9 @@ class SiteConfig:
             sections["database"] = connect(**sections["database"], password=os.environ.get(PASSWORD_VARIABLE, ""))
         sections["rules"] = SiteRules(**sections.get("rules", {}))
         sections["channels"] = Channels(**sections.get("channels", {}))
-        return cls(**sections)
+        site = cls(**sections)
+        site.report_settings(datetime.min)
+        return site
 
     def report_settings(self, generated_at: datetime) -> ReportSettings:
         return ReportSettings(generated_at, **self.report)

@@ -13,7 +13,7 @@ BLANKS = "\t\x1f \xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u200
 # All of the above, for use inside a character class of a pattern that has the flag ``(?U)``.
 SPACES = r"\s\x1c-\x1f"
 
-_USUAL_NUMBER = r"\A-?+[0-9]{1,99}+\.?+[0-9]*+\z"
+_USUAL_NUMBER = r"\A-?+[0-9]{1,99}+(?:\.[0-9]*+)?+\z"
 _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 
 

@@ -42,28 +42,33 @@ def run_daily(
     """Run one or both stages, and return the drift summary per branch if a report was made.
 
     Snapshots are kept in ``<work_dir>/history``; ``earlier_history`` supplies those from before that table began. In
-    mode ``both`` an export that is already complete is not repeated, so a restarted run resumes at the report.
+    mode ``both`` an export that is already complete is not repeated, so a restarted run resumes at the report. Mode
+    ``report`` covers the newest complete export up to ``run_time``, so it can be scheduled some time after it.
     """
-    mode = Mode(mode)
+    mode, settings = Mode(mode), settings or ReportSettings(run_time)
     history = stored_tables.exported_snapshots(spark, f"{work_dir}/history")
-    if mode is Mode.BOTH and _is_exported(history, run_time):
+    newest_export = _newest_export(history, run_time)
+    if mode is Mode.REPORT:
+        run_time = newest_export or run_time
+    elif mode is Mode.BOTH and newest_export == run_time:
         log.info("The snapshots of %s are complete; resuming at the report.", run_time)
-    elif mode is not Mode.REPORT:
-        if sources is None:
-            raise ValueError("An export needs the source tables.")
+    elif sources is None:
+        raise ValueError("An export needs the source tables.")
+    else:
         export_all_branches(sources, run_time, history.path, rules)
     if mode is Mode.EXPORT:
         return None
 
     timeline = _timeline(history, earlier_history, run_time)
-    settings = settings or ReportSettings(run_time)
     drift_reports = DriftReports.build(compare(timeline), timeline.pairs, "branch_cd", settings)
     drift_reports.deliver(work_dir, channels)
     return drift_reports.summary.select(*PAIR, *SUMMARY_MEASURES)
 
 
-def _is_exported(history: KeyedTable, run_time: datetime) -> bool:
-    return history.exists() and not history.entries().where(F.col("snapshot_ts") == local_time(run_time)).isEmpty()
+def _newest_export(history: KeyedTable, run_time: datetime) -> datetime | None:
+    if not history.exists():
+        return None
+    return history.entries().where(F.col("snapshot_ts") <= local_time(run_time)).select(F.max("snapshot_ts")).first()[0]
 
 
 def _timeline(history: KeyedTable, earlier: DataFrame | None, run_time: datetime) -> Timeline:

@@ -18,17 +18,13 @@ def queue_database_pages(docs: DataFrame, database_id: str, outbox_dir: str) ->
 
 def queue_chat_alerts(docs: DataFrame, outbox_dir: str, enabled: bool = True) -> DataFrame:
     """Queue an alert for each document that calls for one, in place of its earlier alert. Returns the outbox."""
-    outbox = stored_tables.chat_outbox(docs.sparkSession, outbox_dir, _id_type(docs))
+    outbox = stored_tables.chat_outbox(docs.sparkSession, outbox_dir)
     if enabled:
         outbox.replace(chat_alerts(docs), entries=docs)
     return outbox.read()
 
 
 def _queue_requests(docs: DataFrame, requests: DataFrame, outbox_dir: str) -> DataFrame:
-    outbox = stored_tables.page_outbox(docs.sparkSession, outbox_dir, _id_type(docs))
+    outbox = stored_tables.page_outbox(docs.sparkSession, outbox_dir)
     outbox.replace(requests, entries=docs)
     return outbox.read()
-
-
-def _id_type(docs: DataFrame) -> str:
-    return dict(docs.dtypes)["doc_id"]

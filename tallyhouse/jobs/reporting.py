@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import fill, or_empty
 from tallyhouse.functions.times import day_key, exact_stamp, minute_stamp
-from tallyhouse.jobs.publishing import queue_chat_alerts
 from tallyhouse.operators import reports
 from tallyhouse.operators.comparison import compare
 from tallyhouse.operators.drift import SUMMARY_MEASURES, changed_rows, store_changes, store_changes_with_summary
-from tallyhouse.operators.notices import page_requests
+from tallyhouse.operators.notices import chat_alerts, page_requests
 from tallyhouse.operators.snapshots import SNAPSHOT, latest_calendar
 from tallyhouse.operators.timeline import Timeline
 from tallyhouse.plans.parallel import side_by_side
@@ -72,7 +71,8 @@ class DriftReports:
         if channels.pages:
             steps.append(partial(self.queue_pages, channels.parent_page_id, f"{output_dir}/page_outbox"))
         if channels.chat:
-            steps.append(partial(self.queue_alerts, channels.receiver, f"{output_dir}/chat_outbox"))
+            outbox_dir = f"{output_dir}/chat_outbox"
+            steps.append(partial(self.queue_alerts, channels.receiver, channels.report_url, outbox_dir))
         side_by_side(self.summary.sparkSession, *steps)
 
     def save_markdown(self, report_dir: str) -> None:
@@ -85,23 +85,24 @@ class DriftReports:
         title = fill(reports.PAGE_TITLE, prefix=self.settings.title_prefix, day=day_key(F.col("snapshot_ts")))
         parts = reports.page_parts(self.sheets.where("line_count > 0"), [self.owner, "snapshot_ts"], self.settings)
         docs = parts.withColumns({"doc_id": self._name(), "doc_title": title})
-        stored_tables.page_outbox(docs.sparkSession, outbox_dir, "string").replace(
+        stored_tables.report_page_outbox(docs.sparkSession, outbox_dir).replace(
             page_requests(docs, parent_page_id, first_batch=F.col("part_no")),
             entries=self.summary.withColumn("doc_id", self._name()),
         )
 
-    def queue_alerts(self, receiver: str, outbox_dir: str) -> None:
+    def queue_alerts(self, receiver: str, report_url: str, outbox_dir: str) -> None:
         """Queue an alert for each report with changes. The digest ends with the overview, so it needs no more."""
+        link = fill("{url}/{name}.md", url=report_url.rstrip("/"), name=self._name()) if report_url else F.lit("")
         docs = self.summary.select(
             self._name().alias("doc_id"),
             F.col("previous_ts").cast("date").alias("date_from"),
             F.col("snapshot_ts").cast("date").alias("date_to"),
             F.col("changed").alias("flagged_count"),
             F.lit(receiver).alias("receiver"),
-            F.lit(None).cast("string").alias("page_url"),
+            link.alias("page_url"),
             F.col("overview").alias("markdown"),
         )
-        queue_chat_alerts(docs, outbox_dir)
+        stored_tables.report_chat_outbox(docs.sparkSession, outbox_dir).replace(chat_alerts(docs), entries=docs)
 
     def _name(self) -> Column:
         return fill("{owner}/report_{stamp}", owner=F.col(self.owner), stamp=exact_stamp(F.col("snapshot_ts")))

@@ -1,10 +1,9 @@
-"""Linear models that MLlib fits and that are then applied as plain column arithmetic."""
+"""Logistic regression that MLlib fits and that is then applied as plain column arithmetic."""
 
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,12 +26,6 @@ def fit_probability(training: DataFrame, label: str, features: Sequence[str]) ->
     return 1 / (1 + F.exp(-_weighted_sum(model.intercept, model.coefficients.toArray(), features)))
 
 
-def fit_estimate(training: DataFrame, label: str, features: Sequence[str]) -> Column:
-    """The least-squares estimate of ``label``, fitted in one pass. ``training`` must not be empty."""
-    model = LinearRegression(solver="normal", regParam=PENALTY).fit(_examples(training, label, features))
-    return _weighted_sum(model.intercept, model.coefficients.toArray(), features)
-
-
 def _examples(training: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
     return training.select(F.col(label).cast("double").alias("label"), feature_vector(features).alias("features"))
 

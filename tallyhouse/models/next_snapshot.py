@@ -14,7 +14,6 @@ from tallyhouse.functions.accuracy import gap, or_zero
 from tallyhouse.functions.times import elapsed, local_time
 from tallyhouse.models.linear import fit_probability
 from tallyhouse.operators.series import (
-    PRODUCT,
     add_run_start,
     in_next_snapshot,
     in_previous_snapshot,

@@ -1,75 +1,76 @@
-"""Forecasting how much book stock each product will lose."""
+"""Forecasting how much book stock each product will lose.
 
+Most products move only now and then, so the size and the frequency of their falls are estimated apart, as in Croston's
+method for intermittent demand (Operational Research Quarterly, 1972). The forecast is the typical outflow rather than
+the mean: a product that is more likely than not to stand still is forecast to lose nothing.
+"""
+
+import math
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.accuracy import or_zero
 from tallyhouse.functions.times import elapsed, local_time
-from tallyhouse.models.linear import fit_estimate
 from tallyhouse.operators.series import PRODUCT, in_previous_snapshot, product_series
 from tallyhouse.operators.timeline import Timeline
-from tallyhouse.plans.scratch import materialize
 
-FEATURES = ["usual_pace", "recent_pace", "affordable_pace", "stock_size", "active_share", "unobserved_stock"]
+# If falls come at random, the chance of at least one passes a half when this many are expected.
+EVEN_ODDS = math.log(2)
 
 
 def forecast_outflow(history: DataFrame, start: datetime, horizon: timedelta = timedelta(days=7)) -> DataFrame:
     """Forecast the outflow in the ``horizon`` from ``start`` on, beside the outflow that took place.
 
-    The model rehearses on the period before ``start``: it learns, on a logarithmic scale, how that period's outflow
-    followed from what was known when it began. Too short a history for that gives each product its usual pace.
+    There is a row for each product in its branch's last snapshot before ``start``, and only earlier rows go into its
+    forecast. ``is_observed`` says whether the branch has a snapshot within the horizon to check the forecast by.
     """
-    timeline = Timeline.whole(history.where(F.col("snapshot_ts") < local_time(start + horizon)))
-    series = product_series(timeline, book_qty=F.sum("cms_qty"))
-    steps = series.withColumn("book_before", in_previous_snapshot("book_qty"))
-    origins = F.explode(F.array(local_time(start - horizon), local_time(start)))
-    cases = materialize(_cases(steps.withColumn("origin", origins), horizon), "cases")
-
-    taken, origin = F.col("snapshot_ts"), F.col("origin")
-    in_horizon = (taken >= origin) & (taken < origin + F.lit(horizon))
-    observed = timeline.calendar.withColumn("origin", origins).where(in_horizon)
-    cases = cases.join(observed, ["branch_cd", "origin"], "left_semi")
-    rehearsal = cases.where(origin < local_time(start)).withColumn("target", F.log1p("actual_outflow"))
-    estimate = F.col("usual_pace") if rehearsal.isEmpty() else fit_estimate(rehearsal, "target", FEATURES)
-    # No forecast may run far beyond both the stock at hand and the pace so far.
-    ceiling = F.greatest("stock_size", "usual_pace", "recent_pace") + 1
-    forecast = F.expm1(F.greatest(F.least(estimate, ceiling), F.lit(0.0)))
-    return cases.where(origin == local_time(start)).select(
-        *PRODUCT, "book_qty", "actual_outflow", forecast.alias("forecast_outflow")
+    taken = F.col("snapshot_ts")
+    is_past = taken < local_time(start)
+    timeline = Timeline.whole(history.where(taken < local_time(start + horizon))).annotate(
+        is_past=is_past,
+        is_last=is_past & F.coalesce(F.col("next_ts") >= local_time(start), F.lit(True)),
+        horizons=elapsed(F.col("previous_ts"), taken, timedelta(seconds=1)) / horizon.total_seconds(),
+    )
+    usual = F.when(F.col("expected_falls") > EVEN_ODDS, F.col("expected_falls") * F.col("fall_size"))
+    return _per_product(_steps(timeline)).select(
+        *PRODUCT,
+        "book_qty",
+        "actual_outflow",
+        (or_zero(usual) + or_zero("doubled_qty")).alias("forecast_outflow"),
+        "is_observed",
     )
 
 
-def _cases(steps: DataFrame, horizon: timedelta) -> DataFrame:
-    """Per origin, each product of the last snapshot before it, with its past as features and its outflow after."""
-    taken, origin = F.col("snapshot_ts"), F.col("origin")
-    outflow = F.greatest(F.col("book_before") - F.col("book_qty"), F.lit(0))
-    periods = elapsed(F.col("previous_ts"), taken, timedelta(seconds=1)) / horizon.total_seconds()
-    is_past = (taken < origin) & F.col("book_before").isNotNull()
-    is_last = (taken < origin) & F.coalesce(F.col("next_ts") >= origin, F.lit(True))
+def _steps(timeline: Timeline) -> DataFrame:
+    """A row that is exported twice doubles the book stock for a day. Such steps say nothing about demand."""
+    return product_series(timeline, book_qty=F.sum("cms_qty"), rows=F.count("*")).withColumns(
+        {
+            "fall": F.greatest(in_previous_snapshot("book_qty") - F.col("book_qty"), F.lit(0)),
+            "shows_demand": F.col("is_past") & (in_previous_snapshot("rows") == F.col("rows")),
+        }
+    )
 
-    def pace(counts: Column) -> Column:
-        return F.log1p(or_zero(F.try_divide(F.sum(F.when(counts, outflow)), F.sum(F.when(counts, periods)))))
 
-    stock_size = F.log1p(F.greatest("book_qty", F.lit(0)))
+def _per_product(steps: DataFrame) -> DataFrame:
+    """``doubled_qty`` is the stock of the rows beyond the product's usual number, which is about to vanish."""
     return (
-        steps.where(taken < origin + F.lit(horizon))
-        .groupBy(*PRODUCT, "origin")
+        steps.groupBy(*PRODUCT)
         .agg(
-            F.max(F.when(is_last, F.col("book_qty"))).alias("book_qty"),
-            or_zero(F.sum(F.when(taken >= origin, outflow))).alias("actual_outflow"),
-            pace(is_past).alias("usual_pace"),
-            pace(is_past & (taken >= origin - F.lit(horizon))).alias("recent_pace"),
-            or_zero(F.avg(F.when(is_past, F.signum(outflow)))).alias("active_share"),
-            F.bool_or(is_past).alias("has_past"),
+            F.expr("max(book_qty) FILTER (WHERE is_last) AS book_qty"),
+            F.expr("max(rows) FILTER (WHERE is_last) AS last_rows"),
+            F.expr("round(avg(rows) FILTER (WHERE is_past)) AS usual_rows"),
+            F.expr("count_if(shows_demand AND fall > 0) AS falls"),
+            F.expr("avg(fall) FILTER (WHERE shows_demand AND fall > 0) AS fall_size"),
+            F.expr("sum(horizons) FILTER (WHERE shows_demand) AS horizons"),
+            F.expr("sum(if(is_past, 0, fall)) AS actual_outflow"),
+            F.expr("bool_or(is_last AND next_ts IS NOT NULL) AS is_observed"),
         )
         .where("book_qty IS NOT NULL")
-        .withColumns(
-            {
-                "stock_size": stock_size,
-                "affordable_pace": F.least("usual_pace", stock_size),
-                "unobserved_stock": F.when(F.col("has_past"), 0.0).otherwise(stock_size),
-            }
+        .selectExpr(
+            "*",
+            "try_divide(falls, horizons) AS expected_falls",
+            "greatest(book_qty, 0) * greatest(1 - usual_rows / last_rows, 0) AS doubled_qty",
         )
     )

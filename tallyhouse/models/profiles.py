@@ -1,5 +1,8 @@
 """Grouping products by how they mismatch."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.accuracy import FULL_MATCH, export_accuracy, gap, mean_score, tenths
 from tallyhouse.models.linear import feature_vector
 from tallyhouse.operators.series import PRODUCT, product_totals
+from tallyhouse.plans.parallel import side_by_side
 from tallyhouse.plans.scratch import materialize
 
 SHARES = ["short_share", "over_share", "waiting_share", "accuracy_share"]
@@ -24,16 +28,22 @@ def mismatch_profiles(history: DataFrame) -> DataFrame:
     )
 
 
-def cluster_profiles(history: DataFrame, clusters: int = 5, seed: int = 1) -> DataFrame:
-    """The profiles with a ``cluster_no`` from k-means. Cluster 0 is the most accurate, and so on downwards."""
+def cluster_profiles(history: DataFrame, clusters: int = 5, seeds: Sequence[int] = (1, 2, 3)) -> DataFrame:
+    """The profiles with a ``cluster_no`` from the best k-means fit. Cluster 0 is the most accurate, and so on."""
     profiles = materialize(mismatch_profiles(history), "profiles")
-    # Most products share the profile of never mismatching, so k-means runs on distinct profiles with weights.
-    points = materialize(profiles.groupBy(*SHARES).count(), "points")
-    if points.isEmpty():
-        return profiles.withColumn("cluster_no", F.lit(0))
-    model = KMeans(k=clusters, seed=seed, weightCol="count").fit(points.withColumn("features", feature_vector(SHARES)))
-    centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda centre: -centre[-1])
+    # The centres are fitted to a grid of whole percentages with weights, which hardly grows with the products.
+    points = materialize(profiles.groupBy(*[F.round(name, 2).alias(name) for name in SHARES]).count(), "points")
+    centres = sorted(_fit_centres(points, clusters, seeds), key=lambda centre: -centre[-1])
     distances = F.array(
         *[sum((F.col(name) - value) ** 2 for name, value in zip(SHARES, centre, strict=True)) for centre in centres]
-    )
+    ).cast("array<double>")
     return profiles.withColumn("cluster_no", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
+
+
+def _fit_centres(points: DataFrame, clusters: int, seeds: Sequence[int]) -> list[Sequence[float]]:
+    if len(first_points := points.select(*SHARES).take(clusters + 1)) <= clusters:
+        return first_points
+    examples = points.withColumn("features", feature_vector(SHARES))
+    fits = [partial(KMeans(k=clusters, seed=seed, weightCol="count", tol=0.01).fit, examples) for seed in seeds]
+    best = min(side_by_side(points.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]

@@ -121,7 +121,7 @@ def mismatch_recovery_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_outflow_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's outflow in the month's first week, forecast from the weeks before."""
-    return outflow.forecast_outflow(read_history(spark, data_dir), MONTH_START)
+    return outflow.forecast_outflow(read_history(spark, data_dir), MONTH_START).where("is_observed").drop("is_observed")
 
 
 def mismatch_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

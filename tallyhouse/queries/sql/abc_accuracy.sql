@@ -10,4 +10,6 @@ SELECT branch_cd, prod_cd, outflow_qty, rank_no, CASE
     WHEN outflow_qty = 0 THEN 'C' WHEN held_before * 5 < total * 4 THEN 'A' WHEN held_before * 20 < total * 19 THEN 'B'
     ELSE 'C' END AS abc_class, mean_accuracy
 FROM ranked
-JOIN (SELECT branch_cd, prod_cd, avg(accuracy) AS mean_accuracy FROM scored_history GROUP BY ALL) USING (branch_cd, prod_cd)
+JOIN (
+    SELECT branch_cd, prod_cd, avg(accuracy) AS mean_accuracy FROM scored_history GROUP BY ALL
+) USING (branch_cd, prod_cd)

@@ -10,6 +10,7 @@ WITH snapshots AS (
 )
 SELECT *, (
     SELECT sum(w.mean_accuracy * w.row_count) / sum(w.row_count) FROM snapshots w
-    WHERE w.branch_cd = s.branch_cd AND w.snapshot_ts > s.snapshot_ts - INTERVAL 7 DAY AND w.snapshot_ts <= s.snapshot_ts
+    WHERE w.branch_cd = s.branch_cd
+            AND w.snapshot_ts > s.snapshot_ts - INTERVAL 7 DAY AND w.snapshot_ts <= s.snapshot_ts
 ) AS week_accuracy
 FROM snapshots s

@@ -1,7 +1,8 @@
 -- uses: drift_history
 SELECT
     branch_cd,
-    (row_number() OVER (PARTITION BY branch_cd ORDER BY drift_count DESC, decrease_count DESC, prod_cd))::INT AS rank_no,
+    (row_number() OVER (PARTITION BY branch_cd ORDER BY drift_count DESC, decrease_count DESC, prod_cd))::INT
+        AS rank_no,
     * EXCLUDE (branch_cd)
 FROM (
     SELECT

@@ -7,5 +7,7 @@ WITH centred AS (
     QUALIFY count(*) OVER product >= 8
 )
 SELECT *, (gap_qty - median_gap) / greatest(median_deviation, 1) AS outlier_score
-FROM (SELECT *, median(abs(gap_qty - median_gap)) OVER (PARTITION BY branch_cd, prod_cd) AS median_deviation FROM centred)
+FROM (
+    SELECT *, median(abs(gap_qty - median_gap)) OVER (PARTITION BY branch_cd, prod_cd) AS median_deviation FROM centred
+)
 WHERE abs(outlier_score) > 10

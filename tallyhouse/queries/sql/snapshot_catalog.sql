@@ -14,7 +14,8 @@ SELECT
     file_path, segments[1] AS depot, trim(coalesce(array_to_string(segments[2:-2], '/'), ''), '/') AS folder,
     CASE WHEN named_ts IS NULL THEN 'modified' WHEN stamp = '' THEN 'date_only' ELSE 'name' END AS time_source,
     coalesce(named_ts, date_trunc('minute', modified_at)) AS snapshot_ts,
-    strftime(snapshot_ts, '%Y-%m-%d ') || if(time_source = 'date_only', '(시간 미상)', strftime(snapshot_ts, '%H:%M')) AS label,
+    strftime(snapshot_ts, '%Y-%m-%d ')
+        || if(time_source = 'date_only', '(시간 미상)', strftime(snapshot_ts, '%H:%M')) AS label,
     strftime(snapshot_ts, '%Y-%m') AS snapshot_month,
     strftime(snapshot_ts - INTERVAL 1 MONTH, '%Y-%m') AS previous_month
 FROM named

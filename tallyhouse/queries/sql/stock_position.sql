@@ -1,6 +1,7 @@
 -- uses: product_dimension, book_stock, location_stock, robot_quantities, waiting_stock
 WITH branches AS (
-    SELECT DISTINCT comp_cd, branch_cd, CASE comp_cd WHEN 'HQ' THEN 'HOME' WHEN 'OVERSEAS' THEN 'OVERSEAS' END AS site_cd
+    SELECT DISTINCT
+        comp_cd, branch_cd, CASE comp_cd WHEN 'HQ' THEN 'HOME' WHEN 'OVERSEAS' THEN 'OVERSEAS' END AS site_cd
     FROM branch_warehouse
     WHERE comp_cd IS NOT NULL AND branch_cd IS NOT NULL
 ),

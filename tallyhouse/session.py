@@ -9,6 +9,14 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The streams never expire state, so it belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # The jobs run many small plans with parts in common, which these settings let Spark compile only once.
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression costs more than planning the smaller jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -39,12 +39,16 @@ class ReportSettings:
 
 @dataclass(frozen=True)
 class Channels:
-    """Which notices a report run queues, and for whom."""
+    """Which notices a report run queues, and for whom.
+
+    If the report folder is served at ``report_url``, each alert links to its report there.
+    """
 
     pages: bool = False
     parent_page_id: str = ""
     chat: bool = False
     receiver: str = ""
+    report_url: str = ""
 
 
 DEFAULT_RULES = SiteRules()

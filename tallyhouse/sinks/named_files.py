@@ -47,7 +47,7 @@ def publish_text(
     spark = texts.sparkSession
     texts = texts.orderBy("file_name", *order) if order else texts.sortWithinPartitions("file_name")
     with Folder.temporary(spark, root, "_staging") as staging:
-        publisher = _Publisher(staging.arrow_uri, header.encode(), part_bytes)
+        publisher = Publisher(staging.arrow_uri, header.encode(), part_bytes)
         encoded = texts.select("file_name", F.col("text").cast("binary"))
         staged = encoded.mapInArrow(publisher.stage, "file_name string, position bigint, path string, size bigint")
         pieces = materialize(staged, "pieces")
@@ -65,7 +65,7 @@ def publish_text(
 
 
 @dataclass(frozen=True)
-class _Publisher:
+class Publisher:
     """The two steps that run in tasks. Either can be repeated after a lost executor."""
 
     staging_uri: str
@@ -75,7 +75,8 @@ class _Publisher:
     def stage(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Write a partition's text in pieces under random names, and list the pieces."""
         files, staging = FileSystem.from_uri(self.staging_uri)
-        positions = itertools.count(TaskContext.get().partitionId() << 32)
+        partition, _ = _task_numbers()
+        positions = itertools.count(partition << 32)
         rows = itertools.chain.from_iterable(map(_rows, batches))
         for file_name, group in itertools.groupby(rows, itemgetter(0)):
             for body in self._bodies(text for _, text in group):
@@ -86,13 +87,14 @@ class _Publisher:
         """Give each staged file its name."""
         files, staging = FileSystem.from_uri(self.staging_uri)
         root, run = staging.rsplit("/_staging-", 1)
+        _, attempt = _task_numbers()
         for batch in batches:
             for row in batch.to_pylist():
                 name = _confined(row["file_name"])
                 ready = self._assemble(files, staging, name, row["pieces"]) if row["pieces"] else None
                 if ready and not _exists(files, ready):
                     continue  # An earlier attempt of this task has installed it.
-                _move_if_present(files, f"{root}/{name}", f"{root}/_replaced/{run}-{_attempt()}/{name}")
+                _move_if_present(files, f"{root}/{name}", f"{root}/_replaced/{run}-{attempt}/{name}")
                 if ready:
                     _move_if_present(files, ready, f"{root}/{name}")
             yield batch.select(["file_name"])
@@ -133,8 +135,9 @@ def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
     return zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns), strict=True)
 
 
-def _attempt() -> int:
-    return TaskContext.get().attemptNumber()
+def _task_numbers() -> tuple[int, int]:
+    task = TaskContext.get()
+    return task.partitionId(), task.attemptNumber()
 
 
 def _confined(file_name: str) -> str:

@@ -6,6 +6,8 @@ from tallyhouse.sinks.keyed_table import KeyedTable
 
 _QUANTITIES = "cms_qty double, wms_qty double, waiting_qty double"
 _SCORED_ROW = f"prod_cd string, prod_nm string, {_QUANTITIES}, accuracy double"
+_PAGE_REQUEST = "batch_no int, action string, block_count int, payload string"
+_CHAT_ALERT = "receiver string, contents string, payload string"
 
 
 def exported_snapshots(spark: SparkSession, path: str) -> KeyedTable:
@@ -136,16 +138,24 @@ def skipped_depots(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, "run_date date, depot string, reason string", key=["run_date", "depot"])
 
 
-def page_outbox(spark: SparkSession, path: str, id_type: str = "bigint") -> KeyedTable:
-    """Page requests, to be sent in ``batch_no`` order. Generated reports use their name as a ``string`` id."""
-    schema = f"doc_id {id_type}, batch_no int, action string, block_count int, payload string"
-    return KeyedTable(spark, path, schema, key=["doc_id"])
+def page_outbox(spark: SparkSession, path: str) -> KeyedTable:
+    """Page requests for handed-in documents, to be sent in ``batch_no`` order."""
+    return KeyedTable(spark, path, f"doc_id bigint, {_PAGE_REQUEST}", key=["doc_id"])
 
 
-def chat_outbox(spark: SparkSession, path: str, id_type: str = "bigint") -> KeyedTable:
-    """Chat alerts, at most one per report. Generated reports use their name as a ``string`` id."""
-    schema = f"doc_id {id_type}, receiver string, contents string, payload string"
-    return KeyedTable(spark, path, schema, key=["doc_id"])
+def chat_outbox(spark: SparkSession, path: str) -> KeyedTable:
+    """Chat alerts for handed-in documents, at most one each."""
+    return KeyedTable(spark, path, f"doc_id bigint, {_CHAT_ALERT}", key=["doc_id"])
+
+
+def report_page_outbox(spark: SparkSession, path: str) -> KeyedTable:
+    """``page_outbox`` for generated reports, whose id is their name."""
+    return KeyedTable(spark, path, f"doc_id string, {_PAGE_REQUEST}", key=["doc_id"])
+
+
+def report_chat_outbox(spark: SparkSession, path: str) -> KeyedTable:
+    """``chat_outbox`` for generated reports, whose id is their name."""
+    return KeyedTable(spark, path, f"doc_id string, {_CHAT_ALERT}", key=["doc_id"])
 
 
 def distinct_alerts(spark: SparkSession, path: str) -> KeyedTable:

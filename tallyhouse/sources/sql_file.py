@@ -5,14 +5,17 @@ from importlib import resources
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.settings import DEFAULT_RULES, SiteRules
 from tallyhouse.sources.tables import SourceTables, require_columns
 
 SUPPLIED_EXTRACT = resources.files("tallyhouse.sources") / "position_extract.sql"
 EXTRACT_COLUMNS = ("prod_cd", "prod_nm", "cms_total_qty", "wms_total_qty", "waiting_qty")
 
 
-def run_extract(sql: str, sources: SourceTables, company: str, branch: int | None) -> DataFrame:
-    """Run one SELECT statement over the source tables with the variables ``:company`` and ``:branch``.
+def run_extract(
+    sql: str, sources: SourceTables, company: str, branch: int | None, rules: SiteRules = DEFAULT_RULES
+) -> DataFrame:
+    """Run one SELECT statement over the source tables with ``:company``, ``:branch`` and each rule as variables.
 
     The variables are bound as values, never pasted into the text. The table names are visible to this statement only.
     A result without ``branch_cd`` is taken to belong to ``branch``.
@@ -20,9 +23,9 @@ def run_extract(sql: str, sources: SourceTables, company: str, branch: int | Non
     tables = vars(sources)
     named_tables = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
     statement = sql.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
-    extract = sources.ledger_stock.sparkSession.sql(
-        f"WITH {named_tables} SELECT * FROM ({statement}\n)", args={"company": company, "branch": branch}, **tables
-    )
+    variables = {"company": company, "branch": branch, **vars(rules)}
+    spark = sources.ledger_stock.sparkSession
+    extract = spark.sql(f"WITH {named_tables} SELECT * FROM ({statement}\n)", args=variables, **tables)
     require_columns(extract, EXTRACT_COLUMNS, "The extract")
     if "branch_cd" in map(str.lower, extract.columns):
         return extract

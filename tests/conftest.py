@@ -12,12 +12,22 @@ pytest.register_assert_rewrite("tests.support.compare")
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    # A zone with daylight saving shows whether any result depends on the session's time zone.
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    folder = tmp_path_factory.mktemp("spark")
     settings = {
+        "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.shuffle.partitions": "4",
+        # A zone with daylight saving shows whether any result depends on the session's time zone.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
+        # Tiny tables never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": (
+            f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={folder}/derby.log"
+        ),
+        # Nor do they need checksum files, success markers or long plan descriptions.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[4]", settings)
@@ -26,6 +36,14 @@ def spark() -> Iterator[SparkSession]:
         yield session
 
 
+@pytest.fixture
+def small_partitions(spark: SparkSession) -> Iterator[None]:
+    """Keep Spark from merging the shuffle partitions of tiny tables, so that groups really span several tasks."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

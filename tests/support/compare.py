@@ -20,7 +20,7 @@ SPARK_TYPES = {
 }
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     table = (frame.select(*columns) if columns else frame).toArrow()
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
@@ -28,7 +28,7 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """The same rows the same number of times, in any order. Doubles may differ by the noise of summing."""
     actual, expected = (
-        sorted(rows_of(rows) if isinstance(rows, DataFrame) else rows, key=_sort_key) for rows in (actual, expected)
+        sorted(tuples(rows) if isinstance(rows, DataFrame) else rows, key=_sort_key) for rows in (actual, expected)
     )
     for found, wanted in zip(actual, expected):
         assert found == wanted or all(_is_close(*pair) for pair in zip(found, wanted, strict=True)), (found, wanted)

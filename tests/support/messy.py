@@ -143,6 +143,7 @@ def _reports(random: Random) -> list[tuple]:
     texts = [None, "", " \n", *["x\n" * count for count in (100, 101, 250)]]
     texts += [markdown(random.randint(1, 30))[: random.choice([None, -1])] for _ in range(150)]
     days = [None, date(2025, 10, 5), date(2025, 12, 31)]
-    pools = NAMES, days, days, [None, -1, 0, 3, 3, 3], [None, "", *["a@ops.example"] * 4], [None, "", "https://p.example"]
+    receivers = [None, "", *["a@ops.example"] * 4]
+    pools = NAMES, days, days, [None, -1, 0, 3, 3, 3], receivers, [None, "", "https://p.example"]
     reports = [(*map(random.choice, pools), text) for text in texts]
     return [(doc_id, *report) for doc_id, report in enumerate(reports + random.choices(reports, k=30))]

@@ -75,3 +75,12 @@ def load(content: bytes, dated: bool = False) -> tuple[str, list[tuple]]:
             rate = 0.0 if stated in ("", "nan") else number(stated)
         rows.append((record_no, record["prod_cd"], record.get("prod_nm"), book, warehouse, waiting, rate))
     return ("bad_accuracy", []) if any(row[-1] is None for row in rows) else ("ok", rows)
+
+
+def totals(content: bytes) -> tuple:
+    """The file's status, and the number, book stock, physical stock and mean accuracy of its rows."""
+    status, rows = load(content)
+    if not rows:
+        return status, 0, None, None, None
+    book, warehouse, waiting, scores = (sum(row[place] for row in rows) for place in range(3, 7))
+    return status, len(rows), book, warehouse + waiting, scores / len(rows)

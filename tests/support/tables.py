@@ -63,6 +63,25 @@ def stock(
     return branch, "HQ", day(number), code, name, "brand", active, book, warehouse, waiting, day(number)
 
 
+def _worked_pair() -> list[tuple]:
+    """Two snapshots with one product for each way of drifting or not: book, warehouse and waiting stock on each day."""
+    stocks = {
+        "P001": [(100, 100, 0), (100, 100, 0)],
+        "P002": [(50, 48, 2), (100, 80, 0)],
+        "P003": [(100, 80, 0), (100, 98, 2)],
+        "P004": [(100, 80, 0), (110, 90, 0)],
+        "P005": [(100, 50, 0), (200, 100, 0)],
+        "P006": [(3, 1, 0), None],
+        "P007": [None, (16, 1, 0)],
+        "P008": [(5, 0, 0), (9, 0, 0)],
+        "P009": [(10000, 10000, 0), (10000, 9999, 0)],
+    }
+    return [stock(number, code, *held) for code, days in stocks.items() for number, held in enumerate(days, 1) if held]
+
+
+WORKED_PAIR = _worked_pair()
+
+
 def history(spark: SparkSession, *rows: tuple) -> DataFrame:
     return frame(spark, "stock_history", rows)
 
@@ -91,6 +110,13 @@ def sources(spark: SparkSession, **changes: list[tuple]) -> SourceTables:
     return SourceTables(*[frame(spark, field.name, rows[field.name]) for field in fields(SourceTables)])
 
 
+def write_tree(root: Path, contents: dict[str, bytes]) -> str:
+    for name, content in contents.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content)
+    return str(root)
+
+
 def published(root: Path) -> dict[str, bytes]:
     """The files that a reader of the folder sees, by relative path."""
     paths = [path.relative_to(root) for path in sorted(root.rglob("*")) if path.is_file()]
