@@ -28,7 +28,8 @@ def judge_places(sources: SourceTables, rules: SiteRules = DEFAULT_RULES) -> Dat
         .when(~F.col("trbl_yn").eqNullSafe(0), "flagged")
     )
 
-    locations = _known(position.counted_locations(sources.location_type, rules), *_LOCATION)
+    # Spark can split a join on a very full location only if no aggregation shares that join's shuffle.
+    locations = materialize(_known(position.counted_locations(sources.location_type, rules), *_LOCATION), "locations")
     located = sources.location_detail.join(locations, _LOCATION, "left")
     located_reason = F.when(position.in_adjustment_zone(rules), "adjustment_zone").when(is_unknown, "unknown_location")
 

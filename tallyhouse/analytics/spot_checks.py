@@ -2,8 +2,8 @@
 
 The rule is greedy maximum coverage: each pick is the location that adds the most products. Taken literally, that is a
 pass over all lots per pick. But what a location adds can only shrink, so picks can be made from a shortlist of the
-largest for as long as they beat the *runner-up*, the largest location left off it. One round usually settles all
-picks; a branch in which the runner-up might win goes into another round. The result is exactly the greedy one.
+largest for as long as they beat the *runner-up*, the largest location left off it. One list usually settles all
+picks; a branch in which the runner-up might win gets a fresh one. The result is exactly the greedy one.
 """
 
 import numpy as np

@@ -3,7 +3,7 @@
 import os
 import tomllib
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from pathlib import Path
 from typing import Any
@@ -12,15 +12,18 @@ from tallyhouse.settings import DEFAULT_RULES, NO_CHANNELS, Channels, ReportSett
 from tallyhouse.sources.database import Database
 
 PASSWORD_VARIABLE = "TALLYHOUSE_DB_PASSWORD"
+_UNTIMED_REPORT = ReportSettings(generated_at=datetime.min)
 
 
 @dataclass(frozen=True)
 class SiteConfig:
+    """The settings, with one attribute for each section of the file."""
+
     rules: SiteRules = DEFAULT_RULES
     channels: Channels = NO_CHANNELS
     database: Database | None = None
     extracts: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
-    report: Mapping[str, Any] = field(default_factory=dict)
+    report: ReportSettings = _UNTIMED_REPORT
 
     @classmethod
     def load(cls, path: Path) -> "SiteConfig":
@@ -31,12 +34,11 @@ class SiteConfig:
             sections["database"] = connect(**sections["database"], password=os.environ.get(PASSWORD_VARIABLE, ""))
         sections["rules"] = SiteRules(**sections.get("rules", {}))
         sections["channels"] = Channels(**sections.get("channels", {}))
-        site = cls(**sections)
-        site.report_settings(datetime.min)
-        return site
+        sections["report"] = replace(_UNTIMED_REPORT, **sections.get("report", {}))
+        return cls(**sections)
 
     def report_settings(self, generated_at: datetime) -> ReportSettings:
-        return ReportSettings(generated_at, **self.report)
+        return replace(self.report, generated_at=generated_at)
 
     def require_database(self) -> Database:
         if self.database is None:

@@ -23,7 +23,8 @@ _IN_QUOTES = r'(?:[^"]++|"")*+'
 _UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = rf'(?:"{_IN_QUOTES}"?+)?+{_UNQUOTED}'
 _CLOSED_FIELD = rf'(?:"{_IN_QUOTES}"|(?!")){_UNQUOTED}'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_LINE_WITHOUT_QUOTES = r'[^"\r\n]++(?=\r?\n|\z)'
+_RECORD = rf"{_LINE_WITHOUT_QUOTES}|(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _CLOSED_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
 _QUOTED_AND_REST = rf'(?s)\A"({_IN_QUOTES})"?+(.*+)'
 

@@ -1,8 +1,8 @@
-"""The daily report for depots, which hand in their snapshots as CSV files."""
+"""Drift at the depots, which hand in their snapshots as CSV files."""
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs.archive import record_skipped_depots
@@ -11,10 +11,12 @@ from tallyhouse.operators.comparison import compare_scored
 from tallyhouse.operators.drift import changed_rows
 from tallyhouse.operators.file_catalog import all_depots, is_searched_on, latest_files
 from tallyhouse.operators.snapshot_files import file_verdicts, inspect_snapshots, load_records
+from tallyhouse.operators.snapshots import link_snapshots
 from tallyhouse.operators.timeline import Timeline, crowded_products
 from tallyhouse.plans.parallel import side_by_side
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.settings import NO_CHANNELS, Channels, ReportSettings
+from tallyhouse.sinks import stored_tables
 from tallyhouse.sinks.csv_files import CHANGE_REPORT_HEADERS
 
 # The recency of the two files of a pair.
@@ -46,6 +48,15 @@ def run_depot_reports(
     )
 
 
+def replay_depot_drift(spark: SparkSession, history_dir: str) -> DataFrame:
+    """The changed products of every consecutive pair of snapshots that ``archive.backfill_history`` has loaded."""
+    history = stored_tables.depot_snapshots(spark, history_dir)
+    # The entries also list the snapshots without any product.
+    rows, calendar = history.read(), materialize(link_snapshots(history.entries(), "depot"), "calendar")
+    comparison = compare_scored(Timeline(rows, calendar, crowded_products(rows, "depot"), "depot"))
+    return changed_rows(comparison).select("depot", "snapshot_ts", "previous_ts", *CHANGE_REPORT_HEADERS)
+
+
 def _judge_depots(depots: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Every depot with the times of its pair, or with the ``reason`` why it has none."""
 

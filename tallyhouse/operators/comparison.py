@@ -45,7 +45,8 @@ def compare_scored(timeline: Timeline) -> DataFrame:
     """Compare every pair of a timeline whose rows state their own ``accuracy``.
 
     Each row has the owner, ``snapshot_ts``, ``previous_ts`` and ``prod_cd``; today's name as ``prod_nm`` and
-    ``prod_nm_yesterday``; ``SIDE_VALUES``; ``listed_yesterday`` and ``listed_today``; and the ``add_differences``.
+    ``prod_nm_yesterday``; ``SIDE_VALUES``; ``listed_yesterday`` and ``listed_today``; and the columns
+    of ``add_differences``.
     """
     owner, crowded = timeline.owner, timeline.crowded
     rows = timeline.rows.select(owner, timeline.snapshot_id, "prod_cd", "prod_nm", *VALUES)

@@ -82,7 +82,7 @@ def latest_files(files: DataFrame, run_date: date, count: int = 2) -> DataFrame:
     Files directly in the depot count only if the two month folders hold none at all.
     """
     if "part_no" in files.columns:
-        files = files.where("part_no = 0")
+        files = files.groupBy("file_path").agg(F.max("modified_at").alias("modified_at"))
     is_loose = F.col("folder") == ""
     best_first = Window.partitionBy("depot").orderBy(is_loose, F.desc("snapshot_ts"), "file_path")
     return (

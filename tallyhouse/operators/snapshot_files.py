@@ -16,7 +16,8 @@ from tallyhouse.plans.wide_rows import compute_once
 
 LOADED_COLUMNS = ["record_no", "prod_cd", "prod_nm", *QUANTITIES, "accuracy"]
 REQUIRED_COLUMNS = ("prod_cd", "cms_qty", "wms_qty")
-STATUSES = ("undecodable", "empty", "malformed", "missing_column", "bad_accuracy", "ok")
+# From worst to best. Only a file in parts can be incomplete.
+STATUSES = ("incomplete", "undecodable", "empty", "malformed", "missing_column", "bad_accuracy", "ok")
 
 # The headers under which each column may appear. A column headed "accuracy" is not trusted and is computed afresh.
 CURRENT_HEADERS = {
@@ -46,36 +47,19 @@ DATED_FILES = FileDialect(CURRENT_HEADERS, always_has_total_line=True)
 
 
 def inspect_snapshots(files: DataFrame, dialect: FileDialect = ARCHIVE_FILES) -> DataFrame:
-    """Parse each file and decide whether it loads. Pass the result to ``file_verdicts`` and ``load_records``."""
-    parsed = parse_csv(files.withColumn("byte_count", F.length("file_bytes").cast("bigint")))
-    positions = F.struct(*[_leftmost(headers).alias(name) for name, headers in dialect.headers.items()])
-    bound = compute_once(parsed, "positions", positions)
+    """Parse each file and decide whether it loads. Pass the result to ``file_verdicts`` and ``load_records``.
 
-    count = F.size("records")
-    last_code = _cell(F.get("records", count - 1), "prod_cd")
-    ends_in_total = F.lit(dialect.always_has_total_line) | (strip(or_empty(last_code)) == "")
-    kept = F.slice("records", 1, F.greatest(count - ends_in_total.cast("int"), F.lit(0)))
-    is_readable = F.col("status") == "ok"
-    verdict = (
-        F.when(~is_readable, F.col("status"))
-        .when(F.least(*[F.col("positions")[name] for name in REQUIRED_COLUMNS]) < 0, "missing_column")
-        .when(F.exists("kept", _has_bad_rate), "bad_accuracy")
-        .otherwise("ok")
-    )
-    counted = bound.withColumn("record_count", F.when(is_readable, count.cast("bigint")))
-    inspected = (
-        compute_once(compute_once(counted, "kept", kept), "verdict", verdict)
-        .drop("status", "records", "header", "encoding")
-        .withColumnsRenamed({"verdict": "status", "kept": "records"})
-    )
+    A file may come in several rows, as ``sources.file_tree.read_snapshot_tree`` gives them.
+    """
     if "part_no" in files.columns:
-        return _join_parts(materialize(inspected, "parts"))
-    return inspected.withColumns({"part_no": F.lit(0), "records_before": F.lit(0).cast("bigint")})
+        return _join_parts(materialize(_inspect_parts(files, dialect), "parts"))
+    whole = files.selectExpr("*", "1 AS part_no", "1 AS part_count", "true AS is_first_part", "0L AS records_before")
+    return _inspect_parts(whole, dialect)
 
 
 def file_verdicts(inspected: DataFrame) -> DataFrame:
     """One row per file with its ``status``, ``record_count`` and ``byte_count``."""
-    return inspected.where("part_no = 0").drop("positions", "records", "part_no", "records_before")
+    return inspected.where("is_first_part").drop("positions", "records")
 
 
 def load_records(inspected: DataFrame, *carried: str) -> DataFrame:
@@ -101,6 +85,31 @@ def load_records(inspected: DataFrame, *carried: str) -> DataFrame:
     )
 
 
+def _inspect_parts(parts: DataFrame, dialect: FileDialect) -> DataFrame:
+    """Give each part its ``status``, the ``positions`` of the columns, and its ``records`` without a total line."""
+    parsed = parse_csv(parts.withColumn("byte_count", F.length("file_bytes").cast("bigint")))
+    positions = F.struct(*[_leftmost(headers).alias(name) for name, headers in dialect.headers.items()])
+
+    count, is_readable = F.size("records"), F.col("status") == "ok"
+    ends_without_code = strip(or_empty(_cell(F.get("records", count - 1), "prod_cd"))) == ""
+    ends_in_total = F.expr("part_no = part_count") & (F.lit(dialect.always_has_total_line) | ends_without_code)
+    kept = F.slice("records", 1, F.greatest(count - ends_in_total.cast("int"), F.lit(0)))
+    verdict = (
+        F.when(~is_readable, F.col("status"))
+        .when(F.least(*[F.col("positions")[name] for name in REQUIRED_COLUMNS]) < 0, "missing_column")
+        .when(F.exists("kept", _has_bad_rate), "bad_accuracy")
+        .otherwise("ok")
+    )
+    return (
+        parsed.withColumn("record_count", F.when(is_readable, count.cast("bigint")))
+        .transform(compute_once, "positions", positions)
+        .transform(compute_once, "kept", kept)
+        .transform(compute_once, "verdict", verdict)
+        .drop("status", "records", "header", "encoding")
+        .withColumnsRenamed({"verdict": "status", "kept": "records"})
+    )
+
+
 def _leftmost(headers: tuple[str, ...]) -> Column:
     """The zero-based index of the first column under one of the headers, or -1."""
     return (F.array_position(F.transform("header", lambda header: header.isin(*headers)), True) - 1).cast("int")
@@ -124,9 +133,11 @@ def _join_parts(parts: DataFrame) -> DataFrame:
     whole = Window.partitionBy("file_path")
     earlier = whole.orderBy("part_no").rowsBetween(Window.unboundedPreceding, -1)
     severity = F.array_position(F.lit(list(STATUSES)), F.col("status"))
+    is_complete = F.count("*").over(whole) == F.max("part_count").over(whole)
     all_counted = F.bool_and(F.col("record_count").isNotNull()).over(whole)
     totals = {
-        "status": F.min_by("status", severity).over(whole),
+        "status": F.when(is_complete, F.min_by("status", severity).over(whole)).otherwise("incomplete"),
+        "is_first_part": F.col("part_no") == F.min("part_no").over(whole),
         "record_count": F.when(all_counted, F.sum("record_count").over(whole)),
         "byte_count": F.sum("byte_count").over(whole),
         "modified_at": F.max("modified_at").over(whole),

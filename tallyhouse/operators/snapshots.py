@@ -26,14 +26,14 @@ def score_rows(history: DataFrame) -> DataFrame:
     return history.withColumns({"physical_qty": export_physical(), "accuracy": export_accuracy()})
 
 
-def calendar_order() -> WindowSpec:
-    """A branch's snapshots from first to last, for tables with one row per snapshot."""
-    return Window.partitionBy("branch_cd").orderBy("snapshot_ts")
+def calendar_order(owner: str = "branch_cd") -> WindowSpec:
+    """A branch's or depot's snapshots from first to last, for tables with one row per snapshot."""
+    return Window.partitionBy(owner).orderBy("snapshot_ts")
 
 
-def link_snapshots(snapshots: DataFrame) -> DataFrame:
+def link_snapshots(snapshots: DataFrame, owner: str = "branch_cd") -> DataFrame:
     """Turn a table with one row per snapshot into a calendar. Other columns pass through."""
-    in_time = calendar_order()
+    in_time = calendar_order(owner)
     return snapshots.withColumns(
         {
             "snapshot_no": F.row_number().over(in_time),

@@ -49,9 +49,10 @@ def expand_copies(rows: DataFrame, count_up: str | None = None) -> DataFrame:
     if COPIES not in rows.columns:
         return rows
     last, first = F.col(COPIES) - 1, F.col("_first_copy")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     expanded = (
         rows.withColumn("_first_copy", F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_PER_STEP))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        .repartition(tasks)
         .withColumn("_copy", F.explode(F.sequence(first, F.least(first + (COPIES_PER_STEP - 1), last))))
     )
     if count_up:

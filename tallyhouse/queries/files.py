@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.audits import contradicted_rates
 from tallyhouse.functions.times import local_time
 from tallyhouse.jobs import archive
-from tallyhouse.jobs.depot_reports import run_depot_reports
+from tallyhouse.jobs.depot_reports import replay_depot_drift, run_depot_reports
 from tallyhouse.operators.csv_files import csv_cells
 from tallyhouse.operators.file_catalog import catalog_files, latest_files
 from tallyhouse.operators.snapshot_files import inspect_snapshots, load_records
@@ -71,5 +71,12 @@ def drift_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_depot_reports(_files(spark, data_dir), RUN_DATE, output_dir, REPORT_SETTINGS, CHANNELS)
 
 
+def depot_drift_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the whole archive, and list the changed products of every consecutive pair of a depot's snapshots."""
+    output_dir = scratch_path(spark, "backfill")
+    archive.backfill_history(_files(spark, data_dir), f"{output_dir}/history", f"{output_dir}/quarantine")
+    return replay_depot_drift(spark, f"{output_dir}/history")
+
+
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "snapshot_files")

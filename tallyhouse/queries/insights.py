@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.analytics import audits, drift_patterns, mismatches, movements, recounts, trends
+from tallyhouse.analytics import audits, corrections, drift_patterns, mismatches, movements, recounts, trends
 from tallyhouse.models import causes, effects, next_snapshot, outflow, profiles
 from tallyhouse.operators.comparison import compare_history
 from tallyhouse.queries.parameters import MONTH_START, SAMPLE_SEED
@@ -84,6 +84,16 @@ def gap_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return mismatches.gap_outliers(read_history(spark, data_dir))
 
 
+def adjustment_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrections of the book for gaps that have kept their size for a week."""
+    return corrections.propose_adjustments(read_history(spark, data_dir))
+
+
+def transfer_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Book transfers that would offset a product's shortages at some branches against its surpluses at others."""
+    return corrections.propose_transfers(read_history(spark, data_dir))
+
+
 def assortment_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that entered, returned to and left each snapshot."""
     return movements.assortment_churn(read_history(spark, data_dir))

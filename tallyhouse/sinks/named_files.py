@@ -125,9 +125,9 @@ class Publisher:
             return paths[0]
         if sum(piece["size"] for piece in pieces) <= self.part_bytes:
             return self._write(files, staging, b"".join(self._read_body(files, path) for path in paths))
-        folder = f"{paths[0]}-parts"
-        for part_no, path in enumerate(paths):
-            _move_if_present(files, path, f"{folder}/part-{part_no:06d}{posixpath.splitext(name)[1]}")
+        folder, extension = f"{paths[0]}-parts", posixpath.splitext(name)[1]
+        for part_no, path in enumerate(paths, 1):
+            _move_if_present(files, path, f"{folder}/part-{part_no:06d}-of-{len(paths):06d}{extension}")
         return folder
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.folders import Folder
 from tallyhouse.functions.text import swap, without_prefix
+from tallyhouse.plans.scratch import materialize
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_PART_OF_CSV = r"(?<=\.csv)/part-([0-9]+)\.csv\z"
+_PART_OF_CSV = r"(?<=\.csv)/part-([0-9]+)-of-([0-9]+)\.csv\z"
 
 
 def relative_path(root: Folder) -> Column:
@@ -21,7 +22,7 @@ def relative_path(root: Folder) -> Column:
 
 
 def whole_file_path(file_path: Column) -> Column:
-    """``X.csv`` for the parts ``X.csv/part-N.csv`` in which a large CSV file is saved; other paths are unchanged."""
+    """``X.csv`` for the parts ``X.csv/part-N-of-M.csv`` of a large CSV file; other paths are unchanged."""
     return F.regexp_replace(file_path, _PART_OF_CSV, "")
 
 
@@ -29,11 +30,14 @@ def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
     """Every file below ``root``, except names that start with ``_`` or ``.``. Times are in the session's zone."""
     folder = Folder(spark, root)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    return _as_file_rows(files, folder).unionByName(_empty_files(spark, folder))
+    return _as_file_rows(files, folder).unionByName(materialize(_empty_files(spark, folder), "empty-files"))
 
 
 def read_snapshot_tree(spark: SparkSession, root: str) -> DataFrame:
-    """``read_file_tree`` for the snapshot loaders: the parts of a large snapshot share a path and load as one."""
+    """``read_file_tree`` for the snapshot loaders, which load the parts of a large snapshot as one file.
+
+    The parts share a ``file_path``, and every row has a ``part_no`` from 1 and a ``part_count``.
+    """
     return _group_parts(read_file_tree(spark, root))
 
 
@@ -44,8 +48,11 @@ def stream_snapshot_tree(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _group_parts(files: DataFrame) -> DataFrame:
-    part_no = F.coalesce(F.regexp_extract("file_path", _PART_OF_CSV, 1).try_cast("int"), F.lit(0))
-    return files.withColumns({"part_no": part_no, "file_path": whole_file_path(F.col("file_path"))})
+    def number(group: int) -> Column:
+        return F.coalesce(F.regexp_extract("file_path", _PART_OF_CSV, group).try_cast("int"), F.lit(1))
+
+    whole = whole_file_path(F.col("file_path"))
+    return files.withColumns({"part_no": number(1), "part_count": number(2), "file_path": whole})
 
 
 def _as_file_rows(files: DataFrame, root: Folder) -> DataFrame:

@@ -38,15 +38,19 @@ def test_a_folder_tree_reads_like_the_table(spark, messy_dir, tmp_path):
 
 def test_the_parts_of_a_large_snapshot_load_or_fail_together(spark, tmp_path):
     parts = {
-        "good/Stock.csv/part-000000.csv": csv_bytes("A,,1,1,0,100", "B,,1,1,0,100"),
-        "good/Stock.csv/part-000001.csv": csv_bytes("C,,1,1,0,100"),
-        "bad/Stock.csv/part-000000.csv": csv_bytes("A,,1,1,0,100"),
-        "bad/Stock.csv/part-000001.csv": BROKEN,
+        "good/Stock.csv/part-1-of-2.csv": csv_bytes("A,,1,1,0,100", ",no code,1,1,0,100"),
+        "good/Stock.csv/part-2-of-2.csv": csv_bytes("C,,1,1,0,100", ",total,3,3,0,"),
+        "bad/Stock.csv/part-1-of-2.csv": csv_bytes("A,,1,1,0,100"),
+        "bad/Stock.csv/part-2-of-2.csv": BROKEN,
+        "half/Stock.csv/part-2-of-2.csv": csv_bytes("C,,1,1,0,100"),
     }
     inspected = inspect_snapshots(read_snapshot_tree(spark, write_tree(tmp_path, parts)))
-    verdicts = tuples(file_verdicts(inspected), "file_path", "status", "record_count")
-    assert sorted(verdicts) == [("bad/Stock.csv", "malformed", None), ("good/Stock.csv", "ok", 3)]
-    assert sorted(tuples(load_records(inspected), "record_no", "prod_cd")) == [(1, "A"), (2, "B"), (3, "C")]
+    assert sorted(tuples(file_verdicts(inspected), "file_path", "status", "record_count")) == [
+        ("bad/Stock.csv", "malformed", None),
+        ("good/Stock.csv", "ok", 4),
+        ("half/Stock.csv", "incomplete", 1),
+    ]
+    assert dict(tuples(load_records(inspected), "record_no", "prod_cd")) == {1: "A", 2: None, 3: "C"}
 
 
 def test_depot_reports_from_a_folder_tree(spark, tmp_path):

@@ -19,6 +19,16 @@ def contents(data_dir) -> dict[str, bytes]:
     return {file["file_path"]: file["file_bytes"] for file in read_records(data_dir, "snapshot_files")}
 
 
+@pytest.fixture(scope="module")
+def winners(data_dir, contents) -> dict[tuple, str]:
+    """The file that holds each depot's snapshot of each time."""
+    worst_first = connect(data_dir).sql(
+        f"SELECT depot, snapshot_ts, file_path FROM ({statement('snapshot_catalog')}) JOIN snapshot_files "
+        "USING (file_path) ORDER BY modified_at, file_path DESC"
+    )
+    return {tuple(key): path for *key, path in worst_first.fetchall() if plain_csv.load(contents[path])[0] == "ok"}
+
+
 def test_csv_scan(spark, data_dir, contents):
     parsed = {path: plain_csv.parse(content) for path, content in contents.items()}
     expected = [
@@ -76,12 +86,7 @@ def test_cleanup(spark, data_dir, contents):
     assert_same_rows(files.raw_file_cleanup_job(spark, data_dir), expected)
 
 
-def test_backfill(spark, data_dir, contents):
-    worst_first = connect(data_dir).sql(
-        f"SELECT depot, snapshot_ts, file_path FROM ({statement('snapshot_catalog')}) JOIN snapshot_files "
-        "USING (file_path) ORDER BY modified_at, file_path DESC"
-    )
-    winners = {tuple(key): path for *key, path in worst_first.fetchall() if plain_csv.load(contents[path])[0] == "ok"}
+def test_backfill(spark, data_dir, contents, winners):
     expected = [
         (*key, record_no, path, *values)
         for key, path in winners.items()
@@ -90,6 +95,18 @@ def test_backfill(spark, data_dir, contents):
     assert_same_rows(files.history_backfill_job(spark, data_dir), expected)
 
 
+def test_depot_drift_history(spark, data_dir, contents, winners):
+    loaded = {key: plain_csv.load(contents[path])[1] for key, path in winners.items()}
+    expected = [
+        (*today, yesterday[1], *row)
+        for yesterday, today in itertools.pairwise(sorted(loaded))
+        if yesterday[0] == today[0]
+        for row in changes(loaded[today], loaded[yesterday])
+    ]
+    assert expected
+    assert_same_rows(files.depot_drift_history(spark, data_dir), expected)
+
+
 def test_depot_report(spark, data_dir, contents):
     latest = defaultdict(list)
     for depot, _, path, taken, _ in sorted(connect(data_dir).sql(statement("latest_snapshot_files")).fetchall()):

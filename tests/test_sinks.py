@@ -110,7 +110,7 @@ def test_a_large_csv_becomes_parts_that_read_back_unchanged(spark, tmp_path):
     named = frame(spark, SNAPSHOT_ROWS, rows).withColumn("file_name", F.lit("big.csv"))
     publish_csv(named, str(tmp_path), SNAPSHOT_HEADERS, part_bytes=200)
     parts = published(tmp_path)
-    assert list(parts) == [f"big.csv/part-{no:06}.csv" for no in range(len(parts))]
+    assert list(parts) == [f"big.csv/part-{no + 1:06}-of-{len(parts):06}.csv" for no in range(len(parts))]
     assert all(content.startswith(f"{KOREAN_HEADER}\n".encode("utf-8-sig")) for content in parts.values())
     expected = [("big.csv", code, name or None, *numbers) for code, name, *numbers in rows]
     assert_same_rows(read_published_csv(spark, str(tmp_path), SNAPSHOT_HEADERS), expected)
