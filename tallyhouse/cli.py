@@ -6,7 +6,6 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
-from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +18,6 @@ from tallyhouse.operators.snapshots import newest_rows
 from tallyhouse.plans.scratch import scratch_scope
 from tallyhouse.queries import documents, drift, files, insights, positions
 from tallyhouse.session import build_session
-from tallyhouse.sinks import stored_tables
 from tallyhouse.sinks.keyed_table import KeyedTable
 from tallyhouse.sources.database import read_source_tables
 from tallyhouse.sources.file_tree import read_file_tree, read_snapshot_tree, stream_snapshot_tree
@@ -30,18 +28,12 @@ from tallyhouse.streaming.alerts import start_chat_alerts
 from tallyhouse.streaming.deliveries import read_inbox
 from tallyhouse.streaming.files import start_file_ingest
 
-
-def _public_functions(*modules: ModuleType) -> dict[str, Callable]:
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
-QUERIES = _public_functions(positions, drift, files, documents, insights)
-TABLES = _public_functions(stored_tables)
+QUERIES = {
+    name: function
+    for module in (positions, drift, files, documents, insights)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
 
 # Each stream with the table whose rows arrive in its inbox.
 STREAMS = {
@@ -55,7 +47,7 @@ STREAMS = {
 
 ARGUMENTS = {
     "query": {"choices": QUERIES, "metavar": "QUERY", "help": ", ".join(QUERIES)},
-    "table": {"choices": TABLES, "metavar": "TABLE", "help": ", ".join(TABLES)},
+    "table": {"help": "folder of a stored table"},
     "stream": {"choices": STREAMS},
     "--config": {"type": Path, "help": "TOML file with the site's settings"},
     "--at": {"type": datetime.fromisoformat, "help": "local time of the run (default: this minute)"},
@@ -64,7 +56,6 @@ ARGUMENTS = {
     "--docs": {"help": "Parquet table with the columns of report_docs"},
     "--files": {"help": "folder tree of CSV files, with one folder per depot"},
     "--inbox": {"help": "folder in which Parquet deliveries, or the depots' CSV files, arrive"},
-    "--path": {"help": "folder of the stored table"},
     "--output": {"help": "folder for the results"},
     "--company": {"help": "company code"},
     "--branch": {"type": int, "help": "branch code"},
@@ -209,19 +200,20 @@ def query(spark: SparkSession, args: Namespace, _: SiteConfig) -> None:
     _save_or_show(QUERIES[args.query](spark, args.tables), args.output)
 
 
-@command("table", "--path", optional=["--output"])
+@command("table", optional=["--output"])
 def read(spark: SparkSession, args: Namespace, _: SiteConfig) -> None:
     """Save the current rows of a stored table as plain Parquet, or show the first of them."""
-    _save_or_show(_stored_table(spark, args).read(), args.output)
+    _save_or_show(KeyedTable.open(spark, args.table).read(), args.output)
 
 
-@command("table", "--path")
+@command("table")
 def compact(spark: SparkSession, args: Namespace, _: SiteConfig) -> None:
     """Rewrite a stored table as a single run. No job or stream may be writing to it."""
-    _stored_table(spark, args).compact()
+    KeyedTable.open(spark, args.table).compact()
 
 
 def build_parser() -> ArgumentParser:
+    """The parser of all commands."""
     parser = ArgumentParser(prog="tallyhouse", description="Inventory reconciliation on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for run, required, optional in _COMMANDS:
@@ -233,6 +225,7 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and remove its intermediate results afterwards."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
@@ -256,13 +249,6 @@ def _sql(args: Namespace) -> str:
     return args.sql_file.read_text(encoding="utf-8-sig")
 
 
-def _stored_table(spark: SparkSession, args: Namespace) -> KeyedTable:
-    table = TABLES[args.table](spark, args.path)
-    if not table.exists():
-        raise FileNotFoundError(f"There is no stored table at {args.path}.")
-    return table
-
-
 def _save_or_show(rows: DataFrame, output_dir: str | None) -> None:
     if output_dir:
         rows.write.parquet(output_dir)

@@ -38,9 +38,11 @@ class SiteConfig:
         return cls(**sections)
 
     def report_settings(self, generated_at: datetime) -> ReportSettings:
+        """The report settings for a run at ``generated_at``."""
         return replace(self.report, generated_at=generated_at)
 
     def require_database(self) -> Database:
+        """The database, for commands that cannot do without one."""
         if self.database is None:
             raise ValueError("The settings file has no [database] section.")
         return self.database

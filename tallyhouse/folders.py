@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -27,6 +27,7 @@ class Folder:
 
     @property
     def location(self) -> str:
+        """The full address, with its scheme."""
         return self._path.toString()
 
     @property
@@ -41,6 +42,7 @@ class Folder:
         return self._path.toUri().getPath()
 
     def exists(self) -> bool:
+        """Whether there is a folder or a file at this address."""
         return self._files.exists(self._path)
 
     def names(self) -> list[str]:
@@ -49,9 +51,15 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
-    def add_marker(self, name: str) -> None:
-        """Create an empty file in the folder. Fails if it is already there."""
-        self._files.create(self._path.suffix(f"/{name}"), False).close()
+    def add_file(self, name: str, text: str = "") -> None:
+        """Create a small file in the folder. Fails if it is already there."""
+        with closing(self._files.create(self._path.suffix(f"/{name}"), False)) as stream:
+            stream.write(text.encode())
+
+    def read_file(self, name: str) -> str:
+        """The text of a small file in the folder."""
+        with closing(self._files.open(self._path.suffix(f"/{name}"))) as stream:
+            return stream.readAllBytes().decode()
 
     @classmethod
     @contextmanager

@@ -8,6 +8,7 @@ BEST_MISMATCH = 99.9
 
 
 def or_zero(quantity: Column | str) -> Column:
+    """The quantity, or 0 if it is null."""
     return F.coalesce(quantity, F.lit(0))
 
 
@@ -43,10 +44,12 @@ def analysis_physical() -> Column:
 
 
 def export_accuracy() -> Column:
+    """A row's score against ``export_physical``."""
     return accuracy(or_zero("cms_qty"), export_physical())
 
 
 def analysis_accuracy() -> Column:
+    """A row's score against ``analysis_physical``."""
     return accuracy(or_zero("cms_qty"), analysis_physical())
 
 
@@ -61,4 +64,5 @@ def tenths(score: Column) -> Column:
 
 
 def mean_score(tenths_total: Column, row_count: Column) -> Column:
+    """The mean of scores that were summed as ``tenths``; null without rows."""
     return F.try_divide(tenths_total, row_count * 10)

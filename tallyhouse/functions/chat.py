@@ -19,6 +19,7 @@ def chat_digest(report: Column, marker: str = DIRECTION_MARKER) -> Column:
 
 
 def with_page_link(digest: Column, url: Column) -> Column:
+    """The digest, followed by a link to the full report if there is a ``url``."""
     return F.concat(digest, F.when(url != "", fill(PAGE_LINK, url=url)).otherwise(""))
 
 

@@ -59,6 +59,7 @@ def split_records(text: Column) -> Column:
 
 
 def has_open_quote(record: Column) -> Column:
+    """Whether a record ends inside a quoted field, as the last one of a cut-off file may."""
     return ~record.rlike(_CLOSED_RECORD)
 
 

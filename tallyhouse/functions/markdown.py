@@ -44,6 +44,7 @@ def _starts_with_digit() -> str:
 
 
 def block_type(source: Column) -> Column:
+    """The kind of a block from ``split_blocks``. Only a table has more than one line."""
     stripped = strip(source)
     return (
         F.when(source.contains("\n"), "table")
@@ -56,6 +57,7 @@ def block_type(source: Column) -> Column:
 
 
 def heading_text(line: Column) -> Column:
+    """A heading without its marks and outer white space."""
     return strip(F.substr(line, F.instr(line, " ")))
 
 
@@ -93,6 +95,7 @@ def _fit_to_header(rows: Column) -> Column:
 
 
 def plain_span(text: Column) -> Column:
+    """A span without link or emphasis."""
     return _span(text, F.lit(None).cast("string"), F.lit(False))
 
 
@@ -118,6 +121,7 @@ def _token_span(token: Column) -> Column:
 
 
 def has_only_markers(text: Column) -> Column:
+    """Whether nothing would be left of a text without its ``**`` markers."""
     return text.rlike(r"\A(?:\*\*)*+\z")
 
 

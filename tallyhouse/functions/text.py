@@ -23,6 +23,7 @@ def strip(text: Column) -> Column:
 
 
 def or_empty(text: Column | str) -> Column:
+    """The text, or an empty one if it is null."""
     return F.coalesce(text, F.lit(""))
 
 
@@ -32,6 +33,7 @@ def without_prefix(text: Column, prefix: str) -> Column:
 
 
 def swap(text: Column, old: str, new: str) -> Column:
+    """Replace each literal ``old``, from the left, by ``new``."""
     return F.replace(text, F.lit(old), F.lit(new))
 
 

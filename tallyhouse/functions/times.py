@@ -22,6 +22,7 @@ def month_key(moment: Column) -> Column:
 
 
 def previous_month_key(moment: Column) -> Column:
+    """``yyyy-MM`` of the month before."""
     return month_key(F.add_months(moment.cast("date"), -1))
 
 

@@ -23,6 +23,8 @@ log = logging.getLogger(__name__)
 
 
 class Mode(StrEnum):
+    """Which stages a run covers."""
+
     EXPORT = "export"
     REPORT = "report"
     BOTH = "both"

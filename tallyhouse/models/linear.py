@@ -14,6 +14,7 @@ TOLERANCE = 1e-3
 
 
 def feature_vector(features: Sequence[str]) -> Column:
+    """Numeric and boolean columns as one MLlib vector."""
     return array_to_vector(F.array(*[F.col(name).cast("double") for name in features]))
 
 

@@ -45,6 +45,7 @@ def store_changes_with_summary(comparison: DataFrame, by: Sequence[str]) -> tupl
 
 
 def direction() -> Column:
+    """Whether a changed row's accuracy shows an ``increase`` or a ``decrease``."""
     return F.when(F.col("change") > 0, "increase").otherwise("decrease")
 
 

@@ -14,10 +14,12 @@ TIME_UNKNOWN = " (시간 미상)"
 
 
 def depot() -> Column:
+    """The first segment of the path."""
     return F.substring_index("file_path", "/", 1)
 
 
 def base_name() -> Column:
+    """The last segment of the path."""
     return F.substring_index("file_path", "/", -1)
 
 
@@ -27,10 +29,12 @@ def folder() -> Column:
 
 
 def is_snapshot_name() -> Column:
+    """Whether a file is named like a snapshot. Case counts."""
     return base_name().startswith("Stock") & base_name().endswith(".csv")
 
 
 def all_depots(files: DataFrame) -> DataFrame:
+    """Every depot that has any file."""
     return files.select(depot().alias("depot")).distinct()
 
 

@@ -32,6 +32,7 @@ def product_dimension(
 
 
 def listed_products(sources: SourceTables, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
+    """The ``product_dimension`` of the source tables."""
     return product_dimension(sources.product_master, sources.product_lang, sources.brand_lang, rules)
 
 
@@ -59,6 +60,7 @@ def book_stock(ledger_stock: DataFrame, branch_warehouse: DataFrame, rules: Site
 
 
 def in_adjustment_zone(rules: SiteRules = DEFAULT_RULES) -> Column:
+    """Whether a location is the head office's zone for stock that awaits correction."""
     return (F.col("site_cd") == rules.home_site) & (F.col("loc_barcode") == rules.adjustment_zone)
 
 

@@ -45,10 +45,12 @@ def whole_product() -> WindowSpec:
 
 
 def product_order() -> WindowSpec:
+    """A product's rows at a branch from first to last."""
     return whole_product().orderBy("snapshot_ts")
 
 
 def product_so_far() -> WindowSpec:
+    """A product's rows at a branch up to the current one."""
     return product_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 

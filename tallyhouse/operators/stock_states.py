@@ -15,6 +15,7 @@ from tallyhouse.operators.snapshots import QUANTITIES
 
 
 def product_states(history: DataFrame) -> DataFrame:
+    """One state per snapshot and product. A quantity that is null in all its rows stays null."""
     return product_totals(history, **{name: F.sum(name) for name in QUANTITIES})
 
 

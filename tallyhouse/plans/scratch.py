@@ -9,6 +9,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.folders import Folder
+from tallyhouse.session import is_single_machine
+
+# A reader unpacks up to 4,096 rows of a row group at once. If each holds a file or a sheet of text that compresses
+# well, a group of the usual 128 MB would be gigabytes in memory.
+SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 10}
 
 _SCOPE_SETTING = "tallyhouse.scratch.scope"
 
@@ -18,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     return _single_machine_folder()
 
@@ -58,5 +63,5 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     beyond that it is a shuffle join whose hot partitions adaptive execution splits.
     """
     path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.options(**SMALL_ROW_GROUPS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -11,6 +11,7 @@ _FILES = resources.files(__name__)
 
 
 def statement_names() -> list[str]:
+    """The names of all statements."""
     return sorted(file.name.removesuffix(".sql") for file in _FILES.iterdir() if file.name.endswith(".sql"))
 
 

@@ -34,6 +34,7 @@ class ReportSettings:
 
     @property
     def title_prefix(self) -> str:
+        """What marks the titles of a test run."""
         return "[TEST] " if self.test_mode else ""
 
 

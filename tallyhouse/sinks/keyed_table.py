@@ -12,10 +12,11 @@ A marker ``7.all`` says that the run replaces everything; the runs before it are
 archived. A table takes one writer at a time.
 """
 
+import json
 import logging
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,19 +25,26 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.folders import Folder
 from tallyhouse.plans.parallel import side_by_side
+from tallyhouse.plans.scratch import SMALL_ROW_GROUPS
 from tallyhouse.sources.tables import cast_to
 
 log = logging.getLogger(__name__)
 
 Entries = DataFrame | Callable[[DataFrame], DataFrame] | None
 _REPLACES_ALL = ".all"
+_LAYOUT_FILE = "_layout.json"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table. ``schema`` declares its rows and ``notes`` any columns that its entries add to the key.
-
-    A table without a ``key`` has no entries and can only be replaced as a whole.
+    """A stored table.
+
+    Attributes:
+        schema: The columns of its rows.
+        key: The columns that say which rows a write replaces. Without any, each write replaces all.
+        partition_by: The columns by which each run's rows are divided into folders.
+        notes: Any columns that its entries add to the key.
+        has_long_texts: Whether a row may hold a whole document.
     """
 
     spark: SparkSession
@@ -45,6 +53,15 @@ class KeyedTable:
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     notes: str = ""
+    has_long_texts: bool = False
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
+        """The table at ``path``, with the columns and key that it was last written with."""
+        runs = _runs_in_force(spark, path)
+        if not runs:
+            raise FileNotFoundError(f"There is no stored table at {path}.")
+        return cls(spark, path, **json.loads(Folder(spark, f"{path}/rows/run={runs[-1]}").read_file(_LAYOUT_FILE)))
 
     def replace(self, rows: DataFrame, entries: Entries = None) -> None:
         """Make ``rows`` the content of the keys in ``entries``, and leave all other keys alone.
@@ -52,6 +69,8 @@ class KeyedTable:
         ``entries`` must cover the keys of ``rows`` and defaults to just those. If it is a function, it receives the
         rows as stored, which saves computing them twice.
         """
+        if self.key and self.exists() and self.open(self.spark, self.path)._layout != self._layout:
+            raise ValueError(f"{self.path} holds a table with other columns or another key.")
         self._add_run(rows, entries, replaces_all=not self.key)
 
     def compact(self) -> None:
@@ -60,7 +79,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. The result stays the same when the table is written to later."""
-        runs = self._runs_in_force()
+        runs = _runs_in_force(self.spark, self.path)
         if len(runs) < 2:
             return self._scan("rows", runs).drop("run")
         entries = self._judged_entries(runs)
@@ -74,10 +93,17 @@ class KeyedTable:
 
     def entries(self) -> DataFrame:
         """The current keys with their notes, including keys that have no rows."""
-        return self._judged_entries(self._runs_in_force()).where("is_current").drop("run", "is_current")
+        entries = self._judged_entries(_runs_in_force(self.spark, self.path))
+        return entries.where("is_current").drop("run", "is_current")
 
     def exists(self) -> bool:
-        return bool(self._runs_in_force())
+        """Whether any write has been completed."""
+        return bool(_runs_in_force(self.spark, self.path))
+
+    @property
+    def _layout(self) -> str:
+        described = [field.name for field in fields(self) if field.name not in ("spark", "path")]
+        return json.dumps({name: getattr(self, name) for name in described})
 
     @cached_property
     def _types(self) -> dict[str, StructType]:
@@ -87,7 +113,7 @@ class KeyedTable:
 
     def _add_run(self, rows: DataFrame, entries: Entries, replaces_all: bool) -> None:
         # Unfinished runs keep their numbers, so nothing is ever written into a used folder.
-        run = max(_numbers(self._names("rows") + self._names("entries")), default=0) + 1
+        run = max(_numbers(self._folder("rows").names() + self._folder("entries").names()), default=0) + 1
         write_rows = partial(self._write, rows, "rows", run, self.partition_by)
         if isinstance(entries, DataFrame):
             side_by_side(self.spark, write_rows, partial(self._write, entries, "entries", run))
@@ -96,23 +122,22 @@ class KeyedTable:
             if self.key:
                 stored = self._scan("rows", [run])
                 self._write(entries(stored) if entries else stored.select(*self.key).distinct(), "entries", run)
-        Folder(self.spark, f"{self.path}/complete").add_marker(f"{run}{_REPLACES_ALL if replaces_all else ''}")
+        self._folder(f"rows/run={run}").add_file(_LAYOUT_FILE, self._layout)
+        self._folder("complete").add_file(f"{run}{_REPLACES_ALL if replaces_all else ''}")
         log.info("Completed run %d of %s.", run, self.path)
 
-    def _names(self, part: str) -> list[str]:
-        return Folder(self.spark, f"{self.path}/{part}").names()
-
-    def _runs_in_force(self) -> list[int]:
-        markers = self._names("complete")
-        first = max(_numbers([name for name in markers if name.endswith(_REPLACES_ALL)]), default=0)
-        return sorted(run for run in _numbers(markers) if run >= first)
+    def _folder(self, below: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{below}")
 
     def _judged_entries(self, runs: Sequence[int]) -> DataFrame:
-        newest = F.max("run").over(Window.partitionBy(*self.key)) if len(runs) > 1 else F.col("run")
-        return self._scan("entries", runs).withColumn("is_current", F.col("run") == newest)
+        is_newest = F.col("run") == F.max("run").over(Window.partitionBy(*self.key))
+        return self._scan("entries", runs).withColumn("is_current", is_newest if len(runs) > 1 else F.lit(True))
 
     def _write(self, rows: DataFrame, part: str, run: int, partition_by: Sequence[str] = ()) -> None:
-        cast_to(rows, self._types[part]).write.partitionBy(*partition_by).parquet(f"{self.path}/{part}/run={run}")
+        writer = cast_to(rows, self._types[part]).write.partitionBy(*partition_by)
+        if self.has_long_texts:
+            writer.options(**SMALL_ROW_GROUPS)
+        writer.parquet(f"{self.path}/{part}/run={run}")
 
     def _scan(self, part: str, runs: Sequence[int]) -> DataFrame:
         schema = StructType(list(self._types[part].fields)).add("run", "integer")
@@ -122,6 +147,12 @@ class KeyedTable:
         return cast_to(reader.parquet(*[f"{self.path}/{part}/run={run}" for run in runs]), schema)
 
 
+def _runs_in_force(spark: SparkSession, path: str) -> list[int]:
+    markers = Folder(spark, f"{path}/complete").names()
+    first = max(_numbers([name for name in markers if name.endswith(_REPLACES_ALL)]), default=0)
+    return sorted(run for run in _numbers(markers) if run >= first)
+
+
 def _numbers(names: Sequence[str]) -> list[int]:
     """The run numbers in the names of folders or markers."""
     return [int(found[1]) for name in names if (found := re.match(r"(?:run=)?([0-9]+)", name))]

@@ -5,6 +5,7 @@ name, so a run that fails on the way publishes nothing. A file that held the nam
 """
 
 import itertools
+import logging
 import posixpath
 import sys
 import uuid
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from tallyhouse.folders import Folder
 from tallyhouse.plans.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # About half a million stock records, which a spreadsheet still opens.
 PART_BYTES = 32 << 20
 
@@ -54,14 +57,14 @@ def publish_text(
         if owned is not None:
             pieces = pieces.unionByName(owned.select("file_name"), allowMissingColumns=True)
         piece = F.when(F.col("path").isNotNull(), F.struct("position", "path", "size"))
-        (
+        installed = (
             pieces.repartition(spark.sparkContext.defaultParallelism, "file_name")
             .groupBy("file_name")
             .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
             .mapInArrow(publisher.install, "file_name string")
-            .write.format("noop")
-            .save(mode="append")
+            .count()
         )
+    log.info("Published %d files under %s.", installed, root)
 
 
 @dataclass(frozen=True)
@@ -84,7 +87,7 @@ class Publisher:
                 yield pa.record_batch([[file_name], [next(positions)], [path], [len(body)]], schema=_PIECE)
 
     def install(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Give each staged file its name."""
+        """Give each staged file its name, withdraw the files that have no pieces, and list the former."""
         files, staging = FileSystem.from_uri(self.staging_uri)
         root, run = staging.rsplit("/_staging-", 1)
         _, attempt = _task_numbers()
@@ -97,7 +100,7 @@ class Publisher:
                 _move_if_present(files, f"{root}/{name}", f"{root}/_replaced/{run}-{attempt}/{name}")
                 if ready:
                     _move_if_present(files, ready, f"{root}/{name}")
-            yield batch.select(["file_name"])
+            yield batch.filter(batch["pieces"].value_lengths().cast(pa.bool_())).select(["file_name"])
 
     def _bodies(self, texts: Iterator[bytes]) -> Iterator[bytes]:
         body = bytearray()

@@ -73,6 +73,7 @@ def ingested_files(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def active_stock(spark: SparkSession, path: str) -> KeyedTable:
+    """The fallback export, replaced per branch."""
     schema = f"branch_cd bigint, prod_cd string, prod_nm string, brand string, {_QUANTITIES}, accuracy double"
     return KeyedTable(spark, path, schema, key=["branch_cd"])
 
@@ -109,6 +110,7 @@ def open_mismatches(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def weekly_accuracy(spark: SparkSession, path: str) -> KeyedTable:
+    """Accuracy per branch, week and brand, each row replaced on its own."""
     return KeyedTable(
         spark,
         path,
@@ -135,30 +137,31 @@ def quarantine(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def skipped_depots(spark: SparkSession, path: str) -> KeyedTable:
+    """The depots that a run left out, and why."""
     return KeyedTable(spark, path, "run_date date, depot string, reason string", key=["run_date", "depot"])
 
 
 def page_outbox(spark: SparkSession, path: str) -> KeyedTable:
     """Page requests for handed-in documents, to be sent in ``batch_no`` order."""
-    return KeyedTable(spark, path, f"doc_id bigint, {_PAGE_REQUEST}", key=["doc_id"])
+    return KeyedTable(spark, path, f"doc_id bigint, {_PAGE_REQUEST}", key=["doc_id"], has_long_texts=True)
 
 
 def chat_outbox(spark: SparkSession, path: str) -> KeyedTable:
     """Chat alerts for handed-in documents, at most one each."""
-    return KeyedTable(spark, path, f"doc_id bigint, {_CHAT_ALERT}", key=["doc_id"])
+    return KeyedTable(spark, path, f"doc_id bigint, {_CHAT_ALERT}", key=["doc_id"], has_long_texts=True)
 
 
 def report_page_outbox(spark: SparkSession, path: str) -> KeyedTable:
     """``page_outbox`` for generated reports, whose id is their name."""
-    return KeyedTable(spark, path, f"doc_id string, {_PAGE_REQUEST}", key=["doc_id"])
+    return KeyedTable(spark, path, f"doc_id string, {_PAGE_REQUEST}", key=["doc_id"], has_long_texts=True)
 
 
 def report_chat_outbox(spark: SparkSession, path: str) -> KeyedTable:
     """``chat_outbox`` for generated reports, whose id is their name."""
-    return KeyedTable(spark, path, f"doc_id string, {_CHAT_ALERT}", key=["doc_id"])
+    return KeyedTable(spark, path, f"doc_id string, {_CHAT_ALERT}", key=["doc_id"], has_long_texts=True)
 
 
 def distinct_alerts(spark: SparkSession, path: str) -> KeyedTable:
     """Chat alerts, one per distinct payload. ``alert_id`` never changes, so a sender can remember it."""
     schema = "alert_id string, doc_id bigint, receiver string, payload string, copy_count bigint"
-    return KeyedTable(spark, path, schema, key=["alert_id"])
+    return KeyedTable(spark, path, schema, key=["alert_id"], has_long_texts=True)

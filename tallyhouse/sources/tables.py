@@ -32,6 +32,7 @@ SCHEMAS = {
 
 
 def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
+    """Fail, naming ``what`` the rows are, unless they have all these columns in any letter case."""
     present = {name.lower() for name in rows.columns}
     missing = [name for name in names if name not in present]
     if missing:
@@ -67,6 +68,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the ``stock_history`` table."""
     return read_table(spark, data_dir, "stock_history")
 
 
@@ -91,4 +93,5 @@ class SourceTables:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "SourceTables":
+        """Read all of them from a folder of Parquet tables."""
         return cls(*read_tables(spark, data_dir, *[field.name for field in fields(cls)]))

@@ -11,6 +11,7 @@ from tallyhouse.streaming.deliveries import start_stream
 
 
 def alert_table(spark: SparkSession, state_dir: str) -> KeyedTable:
+    """The outbox that ``start_chat_alerts`` keeps."""
     return stored_tables.distinct_alerts(spark, f"{state_dir}/chat_outbox")
 
 

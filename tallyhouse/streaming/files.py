@@ -13,6 +13,7 @@ from tallyhouse.streaming.deliveries import start_stream
 
 
 def record_table(spark: SparkSession, state_dir: str) -> KeyedTable:
+    """The records that ``start_file_ingest`` has loaded."""
     return stored_tables.ingested_files(spark, f"{state_dir}/records")
 
 

@@ -24,18 +24,22 @@ from tallyhouse.streaming.deliveries import start_stream
 
 
 def history_table(spark: SparkSession, state_dir: str) -> KeyedTable:
+    """The scored rows that ``start_history`` or ``start_drift`` has stored."""
     return stored_tables.delivered_snapshots(spark, f"{state_dir}/history")
 
 
 def drift_table(spark: SparkSession, state_dir: str) -> KeyedTable:
+    """The changed products that ``start_drift`` keeps."""
     return stored_tables.drift(spark, f"{state_dir}/drift")
 
 
 def open_mismatch_table(spark: SparkSession, state_dir: str) -> KeyedTable:
+    """The list that ``start_open_mismatches`` keeps."""
     return stored_tables.open_mismatches(spark, f"{state_dir}/open_mismatches")
 
 
 def weekly_table(spark: SparkSession, state_dir: str) -> KeyedTable:
+    """The figures that ``start_weekly_accuracy`` keeps."""
     return stored_tables.weekly_accuracy(spark, f"{state_dir}/weekly_accuracy")
 
 

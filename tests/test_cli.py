@@ -57,11 +57,11 @@ def test_an_export_follows_the_settings_file(run, tmp_path):
 def test_a_daily_run_leaves_an_outbox_that_can_be_compacted_and_read(spark, run, tmp_path):
     history = "--history @tables/stock_history.parquet"
     run(f"daily --tables @tables {history} --at 2026-01-03T08:00 --output @out --config {EXAMPLE_SETTINGS}")
-    run("compact report_chat_outbox --path @out/chat_outbox")
-    run("read report_chat_outbox --path @out/chat_outbox --output @alerts")
+    run("compact @out/chat_outbox")
+    run("read @out/chat_outbox --output @alerts")
     assert tuples(spark.read.parquet(f"{tmp_path}/alerts"), "doc_id") == [("0/report_2026-01-03_0800",)]
     with pytest.raises(FileNotFoundError):
-        run("read drift --path @nowhere")
+        run("read @nowhere")
 
 
 def test_a_day_is_loaded_by_its_file_name(spark, run, tmp_path):

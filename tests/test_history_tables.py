@@ -40,7 +40,7 @@ def test_a_stopped_merge_leaves_the_earlier_table(spark, tmp_path, monkeypatch):
         raise InterruptedError
 
     merge_current_stock(history(spark, stock(1, "A", 1, 1)), str(tmp_path))
-    monkeypatch.setattr(Folder, "add_marker", stop)
+    monkeypatch.setattr(Folder, "add_file", stop)
     with pytest.raises(InterruptedError):
         merge_current_stock(history(spark, stock(2, "B", 1, 1)), str(tmp_path))
     assert tuples(stored_tables.current_stock(spark, str(tmp_path)).read(), "prod_cd") == [("A",)]

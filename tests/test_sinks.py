@@ -50,6 +50,12 @@ def test_a_failed_write_changes_nothing_and_blocks_nothing(spark, table):
     assert_same_rows(table.read(), [("a", 5), ("b", 2), (None, 3)])
 
 
+def test_a_table_describes_itself_and_refuses_rows_of_another(spark, table):
+    assert KeyedTable.open(spark, table.path).entries().columns == ["owner"]
+    with pytest.raises(ValueError, match="another key"):
+        KeyedTable(spark, table.path, ROWS, key=["value"]).replace(table.read())
+
+
 def test_compaction_keeps_the_content_in_one_run(spark, table):
     table.replace(frame(spark, ROWS, []), entries=frame(spark, "owner string", [("b",)]))
     table.compact()
