@@ -2,7 +2,7 @@
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawTextHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
@@ -35,6 +35,8 @@ QUERIES = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+_QUERY_LIST = "\n".join(f"{name}\n    {function.__doc__}" for name, function in QUERIES.items())
+
 # Each stream with the table whose rows arrive in its inbox.
 STREAMS = {
     "history": (snapshots.start_history, "stock_history"),
@@ -46,7 +48,7 @@ STREAMS = {
 }
 
 ARGUMENTS = {
-    "query": {"choices": QUERIES, "metavar": "QUERY", "help": ", ".join(QUERIES)},
+    "query": {"choices": QUERIES, "metavar": "QUERY", "help": _QUERY_LIST},
     "table": {"help": "folder of a stored table"},
     "stream": {"choices": STREAMS},
     "--config": {"type": Path, "help": "TOML file with the site's settings"},
@@ -62,7 +64,7 @@ ARGUMENTS = {
     "--mode": {"type": Mode, "choices": list(Mode), "default": Mode.BOTH},
     "--sql-file": {"type": Path, "help": "file with one SELECT statement"},
     "--split-column": {"help": "number, date or time column by which to fetch in parallel"},
-    "--name": {"help": "name for the reports, instead of one made from the snapshot's time"},
+    "--name": {"help": "file name to use instead of one made from the snapshot's time"},
     "--prefix": {"help": "name the reports by this prefix and the time of the run"},
     "--template": {"default": archive.DATED_NAME, "help": "file name with {date} in it (default: %(default)s)"},
     "--page-database": {"help": "id of a page database to publish into, instead of the parent page"},
@@ -106,10 +108,11 @@ def export_sql(spark: SparkSession, args: Namespace, site: SiteConfig) -> None:
     exports.export_from_sql_file(sources, sql_file, args.company, args.branch, args.at, args.output, view, site.rules)
 
 
-@command("--sql-file", "--output", optional=["--split-column", "--at"])
+@command("--sql-file", "--output", optional=["--split-column", "--name", "--at"])
 def export_database(spark: SparkSession, args: Namespace, site: SiteConfig) -> None:
     """Save a CSV snapshot from a query that the configured database runs itself."""
-    exports.export_from_database(spark, site.require_database(), _sql(args), args.at, args.output, args.split_column)
+    database = site.require_database()
+    exports.export_from_database(spark, database, _sql(args), args.at, args.output, args.split_column, args.name)
 
 
 @command("--sql-file", "--output", optional=["--split-column"])
@@ -217,7 +220,12 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallyhouse", description="Inventory reconciliation on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for run, required, optional in _COMMANDS:
-        subparser = subparsers.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
+        subparser = subparsers.add_parser(
+            run.__name__.replace("_", "-"),
+            help=run.__doc__,
+            description=run.__doc__,
+            formatter_class=RawTextHelpFormatter,
+        )
         for name in (*required, *optional, "--config"):
             subparser.add_argument(name, **ARGUMENTS[name]).required = name in required
         subparser.set_defaults(run=run, at=datetime.now().replace(second=0, microsecond=0))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.accuracy import gap, or_zero
 from tallyhouse.functions.times import elapsed, local_time
-from tallyhouse.models.linear import fit_probability
+from tallyhouse.models.logistic import fit_probability
 from tallyhouse.operators.series import (
     add_run_start,
     in_next_snapshot,

@@ -4,11 +4,11 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.accuracy import FULL_MATCH, export_accuracy, gap, mean_score, tenths
-from tallyhouse.models.linear import feature_vector
 from tallyhouse.operators.series import PRODUCT, product_totals
 from tallyhouse.plans.parallel import side_by_side
 from tallyhouse.plans.scratch import materialize
@@ -43,7 +43,7 @@ def cluster_profiles(history: DataFrame, clusters: int = 5, seeds: Sequence[int]
 def _fit_centres(points: DataFrame, clusters: int, seeds: Sequence[int]) -> list[Sequence[float]]:
     if len(first_points := points.select(*SHARES).take(clusters + 1)) <= clusters:
         return first_points
-    examples = points.withColumn("features", feature_vector(SHARES))
+    examples = points.withColumn("features", array_to_vector(F.array(*SHARES)))
     fits = [partial(KMeans(k=clusters, seed=seed, weightCol="count", tol=0.01).fit, examples) for seed in seeds]
     best = min(side_by_side(points.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 COPIES = "copies"
 COPIES_PER_STEP = 10_000
 
-# The probe misses a key of 1,000 rows once in 8,000 times, and one of 2,000 rows practically never.
+# Less than once in a million times does the probe miss a key of 2,000 rows, or list one of 40.
 PROBE_SHARE = 1 / 64
-PROBE_HITS = 4
+PROBE_HITS = 8
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

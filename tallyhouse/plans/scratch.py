@@ -25,12 +25,13 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not is_single_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    return _single_machine_folder()
+    return _single_machine_folder().name
 
 
 @functools.cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="tallyhouse-")
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    """One folder for the life of the process."""
+    return tempfile.TemporaryDirectory(prefix="tallyhouse-", ignore_cleanup_errors=True)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -10,7 +10,7 @@ from random import Random
 
 from tests.support.tables import KOREAN_HEADER, write_table
 
-CODES = ["001", "0010", "A1", "a1", "A1 ", "", "가", "😀", "￮", 'Q"x', "B,2", *[f"P{n}" for n in range(14)]]
+CODES = ["001", "0010", "A1", "a1", "A1 ", "", "가", "😀", "￮", 'Q"x', "B,2", "#1", "NA", *[f"P{n}" for n in range(12)]]
 NAMES = [
     None, "", " padded ", "a,b", 'say "hi"', '"', "back\\slash\\", "two\nlines", "cr\r\nlf", "lone\rcr", "똠방", "NA",
     "#1", "🙂", '\\"',
