@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.accuracy import gap
@@ -42,21 +42,16 @@ def mismatch_episodes(history: DataFrame) -> DataFrame:
     )
 
 
-def open_mismatches(spells: DataFrame) -> DataFrame:
-    """Chain spells of mismatch, and keep the chains that reach the newest snapshot.
+def chain_spells(spells: DataFrame) -> DataFrame:
+    """Say since when, and in how many snapshots, a product has mismatched without a break by the end of each spell.
 
-    A spell lasts ``snapshot_count`` snapshots, from ``snapshot_ts`` up to ``next_ts``, and ends with ``gap_qty``.
+    A spell lasts ``snapshot_count`` snapshots, from ``snapshot_ts`` up to ``next_ts``.
     """
+    in_chain = Window.partitionBy(*PRODUCT, "since_ts").orderBy("snapshot_ts")
     return (
         add_run_start(by_product(spells))
-        .groupBy(*PRODUCT, F.col("run_start").alias("since_ts"))
-        .agg(
-            F.max_by("gap_qty", "snapshot_ts").alias("gap_qty"),
-            F.sum("snapshot_count").alias("snapshot_count"),
-            _reaches_newest().alias("is_open"),
-        )
-        .where("is_open")
-        .drop("is_open")
+        .withColumnRenamed("run_start", "since_ts")
+        .withColumn("snapshot_count", F.sum("snapshot_count").over(in_chain))
     )
 
 
@@ -69,7 +64,7 @@ def stuck_waiting_stock(history: DataFrame, min_days: int = 7) -> DataFrame:
         .agg(
             F.count("*").alias("snapshot_count"),
             elapsed(F.min("snapshot_ts"), F.max("snapshot_ts"), timedelta(days=1)).cast("int").alias("stuck_days"),
-            _reaches_newest().alias("is_open"),
+            F.bool_or(F.col("next_ts").isNull()).alias("is_open"),
         )
         .where(F.col("is_open") & (F.col("stuck_days") >= min_days))
         .drop("is_open")
@@ -136,7 +131,3 @@ def gap_outliers(history: DataFrame, min_snapshots: int = 8, min_score: float =
         .where(F.abs("outlier_score") > min_score)
         .select(*PRODUCT, "snapshot_ts", gap_qty, "median_gap", "median_deviation", "outlier_score")
     )
-
-
-def _reaches_newest() -> Column:
-    return F.bool_or(F.col("next_ts").isNull())

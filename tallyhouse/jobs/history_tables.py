@@ -51,7 +51,7 @@ def extend_stock_versions(snapshots: DataFrame, table_dir: str) -> DataFrame:
     """Add snapshots to the table of validity periods, and return the table.
 
     For each of its branches, ``snapshots`` must hold every snapshot from some time on: the new ones, or after a late
-    arrival all since that one. Periods that had ended by then are not rewritten.
+    arrival all since that one. Runs of periods that had ended by then are neither read nor rewritten.
     """
     table = stored_tables.stock_versions(snapshots.sparkSession, table_dir)
     calendar = materialize(full_calendar(snapshots), "calendar")
@@ -67,10 +67,12 @@ def extend_stock_versions(snapshots: DataFrame, table_dir: str) -> DataFrame:
 
 def _periods_in_force(table: KeyedTable, starts: DataFrame) -> DataFrame:
     """The stored periods that reach up to each branch's ``start_ts``, each posing as one long snapshot."""
+    reaches_start = "valid_to IS NULL OR valid_to >= start_ts"
     return (
-        table.read()
+        table.read(wanted=table.entries().join(starts, "branch_cd").where(reaches_start).select(*table.key))
         .join(starts, "branch_cd")
-        .where("valid_from < start_ts AND (valid_to IS NULL OR valid_to >= start_ts)")
+        .where(reaches_start)
+        .where("valid_from < start_ts")
         .select(*PRODUCT, F.col("valid_from").alias("snapshot_ts"), F.col("start_ts").alias("next_ts"), *QUANTITIES)
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.folders import Folder
 from tallyhouse.functions.csv_text import BYTE_ORDER_MARK, csv_field
+from tallyhouse.functions.text import or_empty
 from tallyhouse.sinks.named_files import PART_BYTES, publish_text
 from tallyhouse.sources.file_tree import relative_path, whole_file_path
 
@@ -44,7 +45,7 @@ def publish_csv(
     part_bytes: int = PART_BYTES,
 ) -> None:
     """Save the columns in ``headers`` to the file that each row's ``file_name`` names; see ``publish_text``."""
-    fields = [csv_field(F.col(name).cast("string")) for name in headers]
+    fields = [(csv_field if name in TEXT_COLUMNS else or_empty)(F.col(name).cast("string")) for name in headers]
     lines = rows.withColumn("text", F.concat(F.concat_ws(",", *fields), F.lit("\n")))
     publish_text(lines, root, order, BYTE_ORDER_MARK + ",".join(headers.values()) + "\n", owned, part_bytes)
 

@@ -19,7 +19,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -77,18 +77,25 @@ class KeyedTable:
         """Rewrite the current content as one run, so that reading no longer has to weigh many."""
         self._add_run(self.read(), self.entries() if self.key else None, replaces_all=True)
 
-    def read(self) -> DataFrame:
-        """The current rows. The result stays the same when the table is written to later."""
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The current rows. The result stays the same when the table is written to later.
+
+        ``wanted`` names entries by some of their columns. Runs that hold none of those are then left out unopened.
+        """
         runs = _runs_in_force(self.spark, self.path)
         if len(runs) < 2:
             return self._scan("rows", runs).drop("run")
         entries = self._judged_entries(runs)
-        live = entries.groupBy("run").agg(F.max("is_current").alias("some"), F.min("is_current").alias("whole"))
-        is_whole = dict(live.where("some").select("run", "whole").collect())  # One row per run.
-        rows = self._scan("rows", sorted(is_whole))
-        if mixed := [run for run, whole in is_whole.items() if not whole]:
-            stale = entries.where(F.col("run").isin(mixed) & ~F.col("is_current"))
-            rows = rows.join(stale, [rows[name].eqNullSafe(stale[name]) for name in (*self.key, "run")], "left_anti")
+        needed, stale = entries.where("is_current"), entries.where("NOT is_current")
+        if wanted is not None:
+            needed = needed.join(wanted, _equal_in(needed, wanted, wanted.columns), "left_semi")
+        # At most two rows per run.
+        found = needed.union(stale).select("run", "is_current").distinct().collect()
+        live = {run for run, is_current in found if is_current}
+        rows = self._scan("rows", sorted(live))
+        if mixed := [run for run, is_current in found if run in live and not is_current]:
+            replaced = stale.where(F.col("run").isin(mixed))
+            rows = rows.join(replaced, _equal_in(rows, replaced, [*self.key, "run"]), "left_anti")
         return rows.drop("run")
 
     def entries(self) -> DataFrame:
@@ -147,6 +154,10 @@ class KeyedTable:
         return cast_to(reader.parquet(*[f"{self.path}/{part}/run={run}" for run in runs]), schema)
 
 
+def _equal_in(left: DataFrame, right: DataFrame, names: Sequence[str]) -> list[Column]:
+    return [left[name].eqNullSafe(right[name]) for name in names]
+
+
 def _runs_in_force(spark: SparkSession, path: str) -> list[int]:
     markers = Folder(spark, f"{path}/complete").names()
     first = max(_numbers([name for name in markers if name.endswith(_REPLACES_ALL)]), default=0)

@@ -103,10 +103,16 @@ def drift(spark: SparkSession, path: str) -> KeyedTable:
     )
 
 
-def open_mismatches(spark: SparkSession, path: str) -> KeyedTable:
-    """The products that mismatch now. The entries say up to which snapshot each branch's list reaches."""
-    schema = "branch_cd bigint, prod_cd string, gap_qty double, since_ts timestamp_ntz, snapshot_count bigint"
-    return KeyedTable(spark, path, schema, key=["branch_cd"], notes="listed_ts timestamp_ntz")
+def mismatch_lists(spark: SparkSession, path: str) -> KeyedTable:
+    """For every snapshot, the products that mismatch in it and since when. A branch's newest list is the live one."""
+    return KeyedTable(
+        spark,
+        path,
+        "branch_cd bigint, snapshot_ts timestamp_ntz, prod_cd string, gap_qty double, since_ts timestamp_ntz, "
+        "snapshot_count bigint, snapshot_month string",
+        key=["branch_cd", "snapshot_ts"],
+        partition_by=["snapshot_month"],
+    )
 
 
 def weekly_accuracy(spark: SparkSession, path: str) -> KeyedTable:

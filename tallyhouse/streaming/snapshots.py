@@ -4,20 +4,23 @@ No row is ever too late, so there are no watermarks. A product's absence from a
 presence, which per-product state would never see; the state of these streams is therefore the stored history.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.analytics.mismatches import open_mismatches
+from tallyhouse.analytics.mismatches import chain_spells
 from tallyhouse.analytics.trends import weekly_accuracy
 from tallyhouse.functions.accuracy import export_accuracy, gap
 from tallyhouse.functions.times import month_key
 from tallyhouse.jobs.history_tables import store_drift
-from tallyhouse.operators.series import PRODUCT, product_totals
-from tallyhouse.operators.snapshots import QUANTITIES, SNAPSHOT, link_snapshots, pairs_touching, rows_of
+from tallyhouse.operators.series import product_totals
+from tallyhouse.operators.snapshots import QUANTITIES, SNAPSHOT, calendar_order, link_snapshots, pairs_touching, rows_of
 from tallyhouse.operators.timeline import Timeline
 from tallyhouse.plans.parallel import side_by_side
 from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.unions import stack
 from tallyhouse.sinks import stored_tables
 from tallyhouse.sinks.keyed_table import KeyedTable
 from tallyhouse.streaming.deliveries import start_stream
@@ -33,9 +36,16 @@ def drift_table(spark: SparkSession, state_dir: str) -> KeyedTable:
     return stored_tables.drift(spark, f"{state_dir}/drift")
 
 
-def open_mismatch_table(spark: SparkSession, state_dir: str) -> KeyedTable:
-    """The list that ``start_open_mismatches`` keeps."""
-    return stored_tables.open_mismatches(spark, f"{state_dir}/open_mismatches")
+def mismatch_table(spark: SparkSession, state_dir: str) -> KeyedTable:
+    """The list of every snapshot that ``start_open_mismatches`` keeps."""
+    return stored_tables.mismatch_lists(spark, f"{state_dir}/mismatches")
+
+
+def open_mismatches(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The products that mismatch now: each branch's newest list in ``mismatch_table``."""
+    lists = mismatch_table(spark, state_dir)
+    newest = lists.entries().groupBy("branch_cd").agg(F.max("snapshot_ts").alias("snapshot_ts"))
+    return _read_snapshots(lists, materialize(newest, "snapshots")).drop("snapshot_ts", "snapshot_month")
 
 
 def weekly_table(spark: SparkSession, state_dir: str) -> KeyedTable:
@@ -58,31 +68,26 @@ def start_drift(extracts: DataFrame, state_dir: str, interval: str | None = None
     def handle(rows: DataFrame, delivery_id: int) -> None:
         history = history_table(rows.sparkSession, state_dir)
         _store(history, rows, delivery_id)
-        affected = Timeline.chosen(history.read(), pairs_touching(_calendar(history, delivery_id), "is_touched"))
-        store_drift(affected, drift_table(rows.sparkSession, state_dir))
+        affected = pairs_touching(_calendar(history, delivery_id), "is_touched")
+        timeline = Timeline.chosen(history.read(wanted=affected.select(*SNAPSHOT)), affected)
+        store_drift(timeline, drift_table(rows.sparkSession, state_dir))
 
     return start_stream(_scored(extracts), handle, state_dir, interval)
 
 
 def start_open_mismatches(extracts: DataFrame, state_dir: str, interval: str | None = None) -> StreamingQuery:
-    """Keep ``open_mismatch_table`` up to date.
+    """Keep ``open_mismatches`` up to date.
 
-    Matching rows add nothing to a gap, so only the others are kept. New snapshots carry a branch's stored list
-    forward; only a branch that received late rows is read again in full.
+    A branch's lists are redone from the first snapshot that a delivery touched, starting from the stored list before
+    it. So the work depends on how late the rows are, not on how long the history is.
     """
 
     def handle(rows: DataFrame, delivery_id: int) -> None:
-        spark = rows.sparkSession
-        gaps, listed = stored_tables.delivered_gaps(spark, f"{state_dir}/gaps"), open_mismatch_table(spark, state_dir)
+        gaps = stored_tables.delivered_gaps(rows.sparkSession, f"{state_dir}/gaps")
+        # Matching rows add nothing to a gap.
         _store(gaps, rows, delivery_id, kept="gap_qty != 0")
-        due = _due_snapshots(_calendar(gaps, delivery_id), listed.entries())
-        due, all_gaps, so_far = side_by_side(spark, lambda: materialize(due, "calendar"), gaps.read, listed.read)
-        fresh = product_totals(rows_of(all_gaps, due), gap_qty=F.sum("gap_qty"), snapshot_count=F.lit(1))
-        spells = fresh.where("gap_qty != 0").join(due.select(*SNAPSHOT, "next_ts"), SNAPSHOT)
-        listed.replace(
-            open_mismatches(spells.unionByName(_carried_spells(so_far, due))),
-            entries=due.where("next_ts IS NULL").withColumnRenamed("snapshot_ts", "listed_ts"),
-        )
+        due = _calendar(gaps, delivery_id).withColumn("is_due", F.bool_or("is_touched").over(calendar_order()))
+        _redo_lists(mismatch_table(rows.sparkSession, state_dir), gaps, materialize(due, "calendar"))
 
     return start_stream(extracts.select(*SNAPSHOT, "prod_cd", gap().alias("gap_qty")), handle, state_dir, interval)
 
@@ -109,20 +114,25 @@ def _calendar(table: KeyedTable, delivery_id: int) -> DataFrame:
     return link_snapshots(table.entries().groupBy(*SNAPSHOT).agg(is_touched.alias("is_touched")))
 
 
-def _due_snapshots(calendar: DataFrame, listed: DataFrame) -> DataFrame:
-    """The snapshots after each branch's stored list, or all of them if the delivery reached back into the list."""
-    is_late = F.col("is_touched") & (F.col("snapshot_ts") <= F.col("listed_ts"))
-    list_holds = ~F.bool_or(is_late).over(Window.partitionBy("branch_cd"))
-    return (
-        calendar.join(listed, "branch_cd", "left")
-        .withColumn("resumes_after", F.when(list_holds, F.col("listed_ts")))
-        .where("resumes_after IS NULL OR snapshot_ts > resumes_after")
-        .drop("listed_ts", "is_touched")
-    )
+def _read_snapshots(table: KeyedTable, snapshots: DataFrame) -> DataFrame:
+    return rows_of(table.read(wanted=snapshots.select(*SNAPSHOT)), snapshots)
 
 
-def _carried_spells(listed: DataFrame, due: DataFrame) -> DataFrame:
-    """The stored mismatches of the branches whose list still holds, each lasting up to the first snapshot due."""
-    return listed.join(due.where("previous_ts = resumes_after"), "branch_cd").selectExpr(
-        *PRODUCT, "gap_qty", "snapshot_count", "since_ts AS snapshot_ts", "snapshot_ts AS next_ts"
+def _redo_lists(lists: KeyedTable, gaps: KeyedTable, calendar: DataFrame) -> None:
+    due = calendar.where("is_due")
+    last_sound = calendar.withColumn("precedes_due", F.lead("is_due").over(calendar_order())).where(
+        "precedes_due AND NOT is_due"
+    )
+    due_gaps, carried = side_by_side(
+        lists.spark, partial(_read_snapshots, gaps, due), partial(_read_snapshots, lists, last_sound)
+    )
+    fresh = product_totals(due_gaps, gap_qty=F.sum("gap_qty"), snapshot_count=F.lit(1)).where("gap_qty != 0")
+    # A carried mismatch poses as one long spell.
+    spells = (
+        stack(fresh, carried)
+        .join(calendar, SNAPSHOT)
+        .withColumn("snapshot_ts", F.coalesce("since_ts", "snapshot_ts"))
+        .drop("since_ts")
     )
+    listed = chain_spells(spells).where("is_due").withColumn("snapshot_month", month_key(F.col("snapshot_ts")))
+    lists.replace(listed, entries=due)

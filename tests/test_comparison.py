@@ -91,6 +91,7 @@ def test_crowded_products_give_the_same_patterns(timelines, messy_dir, name):
 
 
 def test_billions_of_combinations_are_counted_without_being_formed(spark):
-    rows = [stock(1, "BOX", 4, 4)] * 60_000 + [stock(2, "BOX", 4, 2)] * 50_000 + [stock(2, "A", 1, 1)]
-    summary = drift.summarize(compare_history(history(spark, *rows)), PAIR)
-    assert tuples(summary, "total", "decreased", "avg_change") == [(3_000_000_001, 3_000_000_000, 50.0)]
+    box = history(spark, stock(1, "BOX", 4, 4), stock(2, "BOX", 4, 2))
+    boxes = expand_copies(box.withColumn(COPIES, F.lit(60_000)))
+    summary = drift.summarize(compare_history(boxes.union(history(spark, stock(2, "A", 1, 1)))), PAIR)
+    assert tuples(summary, "total", "decreased", "avg_change") == [(3_600_000_001, 3_600_000_000, 50.0)]

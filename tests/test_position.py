@@ -2,8 +2,10 @@
 
 import pytest
 
+from tallyhouse.jobs.audits import audit_excluded_stock
 from tallyhouse.operators.position import POSITION_COLUMNS, stock_position
 from tallyhouse.settings import SiteRules
+from tallyhouse.sinks import stored_tables
 from tallyhouse.sources.sql_file import SUPPLIED_EXTRACT, run_extract
 from tallyhouse.sources.tables import SourceTables
 from tests.support.compare import assert_same_rows, tuples
@@ -54,6 +56,21 @@ def test_the_supplied_sql_gives_the_same_position(spark, messy_dir, company, bra
     assert_same_rows(run_extract(SUPPLIED_EXTRACT.read_text("utf-8"), tables, company, branch, rules), expected)
 
 
+def test_the_audit_stores_each_left_out_row_with_its_reason(spark, tmp_path):
+    audit_excluded_stock(sources(spark, brand_lang=[]), str(tmp_path))
+    strays = {"waiting_moves": [(0, "P1", 5), (9, "P1", 32), (0, "p1", 64), (0, None, 128)]}
+    audit_excluded_stock(sources(spark, **CASES["excluded stock"][0], **strays), str(tmp_path))
+    assert sorted(tuples(stored_tables.excluded_stock(spark, str(tmp_path)).read(), "qty", "reason")) == [
+        (2, "flagged"),
+        (4, "trouble_warehouse"),
+        (8, "trouble_warehouse"),
+        (16, "adjustment_zone"),
+        (32, "unknown_branch"),
+        (64, "unlisted_product"),
+        (128, "unlisted_product"),
+    ]
+
+
 def test_sql_variables_are_values_and_never_text(spark):
     sql = "SELECT :company AS prod_cd, '{x}' AS prod_nm, 1 AS cms_total_qty, 1 AS wms_total_qty, 0 AS waiting_qty;"
     extract = run_extract(sql, sources(spark), "x' OR '1'='1", 7)

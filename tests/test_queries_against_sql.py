@@ -1,5 +1,8 @@
 """Every query that has a SQL statement returns what DuckDB gives for it, column types included."""
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tallyhouse.queries import drift, files, insights, positions
@@ -14,6 +17,14 @@ QUERIES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def started(request, spark, data_dir) -> Iterator[dict[Callable, Future]]:
+    """The selected queries, run several at a time. That is quicker, and shows that they can share a session."""
+    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(query, spark, data_dir) for query in dict.fromkeys(selected)}
+
+
 @pytest.mark.parametrize("query", QUERIES)
-def test_query_matches_its_statement(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), statement(query.__name__), data_dir)
+def test_query_matches_its_statement(started, data_dir, query):
+    assert_matches_sql(started[query].result(), statement(query.__name__), data_dir)

@@ -41,6 +41,12 @@ def test_a_write_replaces_or_clears_its_keys_and_leaves_the_others(spark, table)
     assert_same_rows(earlier, [("a", 1), ("a", 1), ("b", 2), (None, 3)])
 
 
+def test_only_the_runs_with_wanted_entries_are_read(spark, table):
+    table.replace(frame(spark, ROWS, [("a", 4)]))
+    assert_same_rows(table.read(wanted=frame(spark, "owner string", [("a",)])), [("a", 4)])
+    assert_same_rows(table.read(wanted=frame(spark, "owner string", [(None,)])), [("b", 2), (None, 3)])
+
+
 def test_a_failed_write_changes_nothing_and_blocks_nothing(spark, table):
     rows = frame(spark, ROWS, [("a", 5)])
     with pytest.raises(JOB_FAILURES):

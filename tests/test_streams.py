@@ -57,7 +57,7 @@ def test_drift(spark, messy_dir, replay_history):
 
 
 def test_open_mismatches(spark, messy_dir, replay_history):
-    stored = snapshots.open_mismatch_table(spark, replay_history(snapshots.start_open_mismatches)).read()
+    stored = snapshots.open_mismatches(spark, replay_history(snapshots.start_open_mismatches))
     assert_matches_sql(stored, statement("open_mismatches"), messy_dir)
 
 
@@ -73,10 +73,37 @@ def test_a_late_row_clears_its_two_pairs_and_touches_no_other(spark, tmp_path):
     assert sorted(tuples(spark.read.parquet(f"{state}/drift/entries/run=2"), "snapshot_ts")) == [(day(2),), (day(3),)]
 
 
-def test_a_late_snapshot_without_gaps_breaks_a_run(spark, tmp_path):
-    on_time, late = [stock(number, "A", 5, number) for number in (1, 3, 4)], [stock(2, "A", 5, 5)]
+def test_late_rows_break_or_lengthen_a_run_without_redoing_earlier_lists(spark, tmp_path):
+    on_time = [stock(number, "broken", 9, number) for number in (1, 2, 4, 5)]
+    on_time += [stock(number, "lengthened", 9, number) for number in (1, 2, 5)]
+    late = [stock(3, "lengthened", 9, 3), stock(4, "lengthened", 9, 4)]
     state = deliver(spark, snapshots.start_open_mismatches, tmp_path, "stock_history", on_time, late)
-    assert tuples(snapshots.open_mismatch_table(spark, state).read()) == [(0, "A", -1.0, day(3), 2)]
+    expected = [(0, "broken", -4.0, day(4), 2), (0, "lengthened", -4.0, day(1), 5)]
+    assert_same_rows(snapshots.open_mismatches(spark, state), expected)
+    redone = spark.read.parquet(f"{state}/mismatches/entries/run=2")
+    assert_same_rows(redone, [(0, day(number)) for number in (3, 4, 5)])
+
+
+def test_a_snapshot_without_gaps_empties_the_list(spark, tmp_path):
+    deliveries = [stock(1, "A", 5, 1)], [stock(2, "A", 5, 5)]
+    state = deliver(spark, snapshots.start_open_mismatches, tmp_path, "stock_history", *deliveries)
+    assert snapshots.open_mismatches(spark, state).isEmpty()
+
+
+def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    arrivals = read_inbox(spark, f"{tmp_path}/inbox", "stock_history", max_files=1)
+    running = snapshots.start_history(arrivals, f"{tmp_path}/state", interval="200 milliseconds")
+    try:
+        for number in (1, 2):
+            write_table(tmp_path / "upload", "stock_history", [stock(number, "A", 1, 1)])
+            (tmp_path / "upload").rename(tmp_path / "inbox" / f"{number}.parquet")
+            # The first wait may end with a look at the inbox that had begun before the file was there.
+            running.processAllAvailable()
+            running.processAllAvailable()
+            assert snapshots.history_table(spark, f"{tmp_path}/state").read().count() == number
+    finally:
+        running.stop()
 
 
 def test_chat_alerts(spark, messy_dir, tmp_path):
