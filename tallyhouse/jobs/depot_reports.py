@@ -12,7 +12,7 @@ from tallyhouse.operators.drift import changed_rows
 from tallyhouse.operators.file_catalog import all_depots, is_searched_on, latest_files
 from tallyhouse.operators.snapshot_files import file_verdicts, inspect_snapshots, load_records
 from tallyhouse.operators.snapshots import link_snapshots
-from tallyhouse.operators.timeline import Timeline, crowded_products
+from tallyhouse.operators.timeline import Timeline
 from tallyhouse.plans.parallel import side_by_side
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.settings import NO_CHANNELS, Channels, ReportSettings
@@ -53,7 +53,7 @@ def replay_depot_drift(spark: SparkSession, history_dir: str) -> DataFrame:
     history = stored_tables.depot_snapshots(spark, history_dir)
     # The entries also list the snapshots without any product.
     rows, calendar = history.read(), materialize(link_snapshots(history.entries(), "depot"), "calendar")
-    comparison = compare_scored(Timeline(rows, calendar, crowded_products(rows, "depot"), "depot"))
+    comparison = compare_scored(Timeline.of(rows, calendar, "depot"))
     return changed_rows(comparison).select("depot", "snapshot_ts", "previous_ts", *CHANGE_REPORT_HEADERS)
 
 
@@ -85,5 +85,4 @@ def _timeline(inspected: DataFrame, pairs: DataFrame) -> Timeline:
         "depot", f"{YESTERDAY} AS recency", "snapshot_ts AS next_ts", "previous_ts AS snapshot_ts"
     )
     calendar = today.unionByName(yesterday, allowMissingColumns=True).withColumn("snapshot_no", -F.col("recency"))
-    rows = load_records(inspected, "depot", "recency")
-    return Timeline(rows, calendar, crowded_products(rows, "depot", "recency"), "depot", "recency")
+    return Timeline.of(load_records(inspected, "depot", "recency"), calendar, "depot", snapshot_id="recency")

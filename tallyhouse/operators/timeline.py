@@ -4,7 +4,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 
-from tallyhouse.operators.snapshots import full_calendar, rows_of
+from tallyhouse.operators.snapshots import SNAPSHOT, full_calendar, rows_of
 from tallyhouse.plans.copies import hot_keys
 from tallyhouse.plans.parallel import side_by_side
 from tallyhouse.plans.scratch import materialize
@@ -28,13 +28,20 @@ class Timeline:
     owner: str = "branch_cd"
     snapshot_id: str = "snapshot_ts"
 
+    @classmethod
+    def of(
+        cls, rows: DataFrame, calendar: DataFrame, owner: str = "branch_cd", snapshot_id: str = "snapshot_ts"
+    ) -> "Timeline":
+        """Rows whose calendar is already stored."""
+        return cls(rows, calendar, _crowded_products(rows, owner, snapshot_id), owner, snapshot_id)
+
     @classmethod
     def whole(cls, history: DataFrame) -> "Timeline":
         """All snapshots of a history."""
         calendar, crowded = side_by_side(
             history.sparkSession,
             lambda: materialize(full_calendar(history), "calendar"),
-            lambda: crowded_products(history),
+            lambda: _crowded_products(history, *SNAPSHOT),
         )
         return cls(history, calendar, crowded)
 
@@ -42,8 +49,7 @@ class Timeline:
     def chosen(cls, history: DataFrame, calendar: DataFrame) -> "Timeline":
         """Only the snapshots in ``calendar``."""
         calendar = materialize(calendar, "calendar")
-        rows = rows_of(history, calendar)
-        return cls(rows, calendar, crowded_products(rows))
+        return cls.of(rows_of(history, calendar), calendar)
 
     @property
     def pairs(self) -> DataFrame:
@@ -63,7 +69,7 @@ class Timeline:
         return rows.join(self.calendar, [self.owner, self.snapshot_id])
 
 
-def crowded_products(rows: DataFrame, owner: str = "branch_cd", snapshot_id: str = "snapshot_ts") -> DataFrame | None:
+def _crowded_products(rows: DataFrame, owner: str, snapshot_id: str) -> DataFrame | None:
     """The stored list of each owner's products that have hundreds of rows in a snapshot; ``None`` if it is empty."""
     crowded = hot_keys(rows, [owner, snapshot_id, "prod_cd"])
     return None if crowded.isEmpty() else materialize(crowded.select(owner, "prod_cd").distinct(), "crowded")

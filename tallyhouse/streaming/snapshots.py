@@ -68,8 +68,8 @@ def start_drift(extracts: DataFrame, state_dir: str, interval: str | None = None
     def handle(rows: DataFrame, delivery_id: int) -> None:
         history = history_table(rows.sparkSession, state_dir)
         _store(history, rows, delivery_id)
-        affected = pairs_touching(_calendar(history, delivery_id), "is_touched")
-        timeline = Timeline.chosen(history.read(wanted=affected.select(*SNAPSHOT)), affected)
+        affected = materialize(pairs_touching(_calendar(history, delivery_id), "is_touched"), "calendar")
+        timeline = Timeline.of(_read_snapshots(history, affected), affected)
         store_drift(timeline, drift_table(rows.sparkSession, state_dir))
 
     return start_stream(_scored(extracts), handle, state_dir, interval)
@@ -86,8 +86,8 @@ def start_open_mismatches(extracts: DataFrame, state_dir: str, interval: str | N
         gaps = stored_tables.delivered_gaps(rows.sparkSession, f"{state_dir}/gaps")
         # Matching rows add nothing to a gap.
         _store(gaps, rows, delivery_id, kept="gap_qty != 0")
-        due = _calendar(gaps, delivery_id).withColumn("is_due", F.bool_or("is_touched").over(calendar_order()))
-        _redo_lists(mismatch_table(rows.sparkSession, state_dir), gaps, materialize(due, "calendar"))
+        calendar = _calendar(gaps, delivery_id).withColumn("is_due", F.bool_or("is_touched").over(calendar_order()))
+        _redo_lists(mismatch_table(rows.sparkSession, state_dir), gaps, materialize(calendar, "calendar"))
 
     return start_stream(extracts.select(*SNAPSHOT, "prod_cd", gap().alias("gap_qty")), handle, state_dir, interval)
 
@@ -119,10 +119,9 @@ def _read_snapshots(table: KeyedTable, snapshots: DataFrame) -> DataFrame:
 
 
 def _redo_lists(lists: KeyedTable, gaps: KeyedTable, calendar: DataFrame) -> None:
-    due = calendar.where("is_due")
-    last_sound = calendar.withColumn("precedes_due", F.lead("is_due").over(calendar_order())).where(
-        "precedes_due AND NOT is_due"
-    )
+    """Replace the list of every snapshot that ``is_due`` in the stored calendar."""
+    calendar = calendar.withColumn("next_is_due", F.lead("is_due").over(calendar_order()))
+    due, last_sound = calendar.where("is_due"), calendar.where("next_is_due AND NOT is_due")
     due_gaps, carried = side_by_side(
         lists.spark, partial(_read_snapshots, gaps, due), partial(_read_snapshots, lists, last_sound)
     )

@@ -29,7 +29,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[4]", settings)
+    # Four cores, and a second attempt for a task that fails.
+    session = build_session("local[4, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     with scratch_scope(session):
         yield session

@@ -3,6 +3,7 @@
 import pyarrow as pa
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -94,6 +95,21 @@ def test_a_failed_run_publishes_nothing(spark, tmp_path):
     assert published(tmp_path) == {}
 
 
+def test_tasks_that_die_halfway_neither_lose_nor_double_rows(spark, tmp_path):
+    def die_once(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError
+
+    numbers = spark.range(100_000, numPartitions=2).mapInArrow(die_once, "id bigint")
+    publish_text(numbers.selectExpr("'all' AS file_name", "id || ' ' AS text"), f"{tmp_path}/files", part_bytes=20_000)
+    assert b"".join(published(tmp_path / "files").values()).split() == [b"%d" % number for number in range(100_000)]
+    table = KeyedTable(spark, f"{tmp_path}/table", "id bigint")
+    table.replace(numbers)
+    assert tuple(table.read().selectExpr("count(*)", "count(DISTINCT id)").first()) == (100_000, 100_000)
+
+
 def test_names_cannot_lead_out_of_the_folder(spark, tmp_path):
     publish_text(frame(spark, TEXTS, [("../up", 0, "1"), ("/top", 0, "2")]), f"{tmp_path}/inner")
     assert published(tmp_path) == {"inner/%/top": b"2", "inner/%../up": b"1"}
