@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.accuracy import or_zero
 from tallyhouse.operators import position
-from tallyhouse.operators.position import POSITION_KEY
+from tallyhouse.operators.position import LOCATION_KEY, POSITION_KEY
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.unions import stack
 from tallyhouse.settings import DEFAULT_RULES, SiteRules
 from tallyhouse.sources.tables import SourceTables
 
 COUNTED = "counted"
-_LOCATION = ["site_cd", "loc_barcode"]
 
 
 def judge_places(sources: SourceTables, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
@@ -28,9 +27,9 @@ def judge_places(sources: SourceTables, rules: SiteRules = DEFAULT_RULES) -> Dat
         .when(~F.col("trbl_yn").eqNullSafe(0), "flagged")
     )
 
+    locations = _known(position.counted_locations(sources.location_type, rules), *LOCATION_KEY)
     # Spark can split a join on a very full location only if no aggregation shares that join's shuffle.
-    locations = materialize(_known(position.counted_locations(sources.location_type, rules), *_LOCATION), "locations")
-    located = sources.location_detail.join(locations, _LOCATION, "left")
+    located = sources.location_detail.join(materialize(locations, "locations"), LOCATION_KEY, "left")
     located_reason = F.when(position.in_adjustment_zone(rules), "adjustment_zone").when(is_unknown, "unknown_location")
 
     branches = _known(links, "branch_cd")

@@ -67,14 +67,20 @@ def _pick_from_shortlist(lots: DataFrame, picks: int, shortlist_length: int) ->
     """The picks that are certain, at least one per branch. ``saw_all`` says that there was no runner-up."""
 
     def pick(locations: pd.DataFrame, overlaps: pd.DataFrame) -> pd.DataFrame:
+        """``overlaps`` counts the products that lie in each combination of two or more ``slots``."""
+        # In walking order, the first of several equal gains is the one that wins the tie.
         locations = locations.sort_values("slot", ignore_index=True)
-        shared = overlaps.explode("slots").astype({"slots": int})
         gains, taken = locations["new_products"].to_numpy(copy=True), {}
-        while len(taken) < picks and gains[best := gains.argmax()] > 0 and locations["is_listed"][best]:
+        # One row per combination and slot. The rows of a combination share their index.
+        unseen = overlaps.explode("slots").astype({"slots": int})
+        while len(taken) < picks:
+            best = gains.argmax()
+            if gains[best] == 0 or not locations["is_listed"][best]:
+                break
             taken[best] = gains[best]
-            now_seen = shared.index.isin(shared.index[shared["slots"] == best])
-            np.subtract.at(gains, shared["slots"].to_numpy()[now_seen], shared["count"].to_numpy()[now_seen])
-            gains[best], shared = 0, shared[~now_seen]
+            now_seen = unseen.loc[unseen.index[unseen["slots"] == best]]
+            np.subtract.at(gains, now_seen["slots"].to_numpy(), now_seen["count"].to_numpy())
+            gains[best], unseen = 0, unseen.drop(now_seen.index)
         picked = locations.loc[list(taken), LOCATION]
         return picked.assign(new_products=list(taken.values()), saw_all=locations["is_listed"].all())
 

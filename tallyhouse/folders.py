@@ -1,20 +1,24 @@
-"""Folders on whichever file system Spark is configured for."""
+"""Folders on whichever file system Spark is configured for. No other module calls into the JVM directly."""
 
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Hadoop's names for the file systems that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The bytes in a file, given its percent-encoded address as ``DataFrame.inputFiles`` states it."""
-    file = Folder(spark, unquote(uri))
-    return file._files.getFileStatus(file._path).getLen()
+def reads_less_than(rows: DataFrame, files: int, total_bytes: int) -> bool:
+    """Whether ``rows`` come from fewer than so many files that together are smaller than ``total_bytes``."""
+    # DataFrame.inputFiles would fetch all the names one by one, and there may be millions.
+    uris = rows._jdf.inputFiles()
+    if len(uris) >= files:
+        return False
+    inputs = [Folder(rows.sparkSession, unquote(uri)) for uri in uris]
+    return sum(file._files.getFileStatus(file._path).getLen() for file in inputs) < total_bytes
 
 
 class Folder:

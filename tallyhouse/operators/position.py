@@ -13,6 +13,8 @@ from tallyhouse.settings import DEFAULT_RULES, SiteRules
 from tallyhouse.sources.tables import SourceTables
 
 POSITION_KEY = ["comp_cd", "branch_cd", "prod_cd"]
+# The barcode comes first because Spark sorts fastest on a first column that tells rows apart.
+LOCATION_KEY = ["loc_barcode", "site_cd"]
 POSITION_COLUMNS = [
     *POSITION_KEY, "prod_nm", "brand_nm", "prod_use_yn",
     "cms_total_qty", "wms_total_qty", "agv1_qty", "agv4_qty", "loc_qty", "waiting_qty", "has_waiting_qty",
@@ -72,7 +74,7 @@ def counted_locations(location_type: DataFrame, rules: SiteRules = DEFAULT_RULES
         location_type.where(site.isin(rules.home_site, rules.overseas_site) & ~in_adjustment_zone(rules))
         .withColumn("branch_cd", branch)
         .where("branch_cd IS NOT NULL")
-        .groupBy("site_cd", "loc_barcode", "branch_cd")
+        .groupBy(*LOCATION_KEY, "branch_cd")
         .agg(F.count("*").alias("listings"))
     )
 
@@ -81,7 +83,7 @@ def located_lots(location_detail: DataFrame, location_type: DataFrame, rules: Si
     """The lots in counted locations. A location that is listed twice counts its stock twice."""
     return (
         location_detail.where("prod_cd IS NOT NULL")
-        .join(counted_locations(location_type, rules), ["site_cd", "loc_barcode"])
+        .join(counted_locations(location_type, rules), LOCATION_KEY)
         .select("branch_cd", "site_cd", "loc_barcode", "prod_cd", (F.col("qty") * F.col("listings")).alias("qty"))
     )
 

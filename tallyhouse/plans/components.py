@@ -53,6 +53,7 @@ def _leaders(edges: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
 
 def _label_small_graphs(edges: DataFrame, by: Sequence[str]) -> DataFrame:
     def label(key: tuple, graph: pd.DataFrame) -> pd.DataFrame:
+        """Hang each edge's higher root under its lower one and flatten the trees, until no edge joins two."""
         numbers, nodes = pd.factorize(pd.concat([graph["node"], graph["other"]]))
         ends, root = numbers.reshape(2, -1), np.arange(len(nodes))
         while (root[ends[0]] != root[ends[1]]).any():

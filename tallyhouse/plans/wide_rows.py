@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.folders import file_size
+from tallyhouse.folders import reads_less_than
 
 # The usual size of a Parquet row group, which is the least that a scan can hand to a task.
 ROW_GROUP_BYTES = 128 << 20
@@ -11,14 +11,10 @@ ROW_GROUP_BYTES = 128 << 20
 
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core some rows if their files are too few and too small to keep all busy; else do nothing."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if rows.isStreaming:
-        return rows
-    files = rows.inputFiles()
-    if len(files) >= cores or sum(file_size(spark, uri) for uri in files) >= cores * ROW_GROUP_BYTES:
-        return rows
-    return rows.repartition(cores)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if not rows.isStreaming and reads_less_than(rows, files=cores, total_bytes=cores * ROW_GROUP_BYTES):
+        return rows.repartition(cores)
+    return rows
 
 
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

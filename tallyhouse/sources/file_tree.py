@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,21 +65,20 @@ def _as_file_rows(files: DataFrame, root: Folder) -> DataFrame:
 
 def _empty_files(spark: SparkSession, root: Folder) -> DataFrame:
     """Spark's file sources skip files of zero bytes, yet such a file is a failed export that must be noticed."""
-    root_uri = root.arrow_uri
+    files, base = FileSystem.from_uri(root.arrow_uri)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = pyarrow.fs.FileSystem.from_uri(root_uri)
-        for name in (name for batch in batches for name in batch.column(0).to_pylist()):
-            top = files.get_file_info(f"{base}/{name}")
-            found = [top] if top.is_file else files.get_file_info(pyarrow.fs.FileSelector(top.path, recursive=True))
+        for top in files.get_file_info([path for batch in batches for path in batch["path"].to_pylist()]):
+            found = [top] if top.is_file else files.get_file_info(FileSelector(top.path, recursive=True))
             empty = [info for info in found if info.is_file and info.size == 0]
             paths = pa.array([info.path[len(base) + 1 :] for info in empty], pa.string())
             micros = pa.array([info.mtime_ns // 1000 for info in empty], pa.int64())
             yield pa.record_batch([paths, micros], names=["file_path", "micros"])
 
-    tops = pa.table({"name": pa.array([name for name in root.names() if name[0] not in "_."], pa.string())})
+    # Only the top level is listed here. The tasks share out what lies below it.
+    tops = [info.path for info in files.get_file_info(FileSelector(base)) if info.base_name[0] not in "_."]
     return (
-        spark.createDataFrame(tops)
+        spark.createDataFrame(pa.table({"path": pa.array(tops, pa.string())}))
         .mapInArrow(walk, "file_path string, micros bigint")
         .where(~F.col("file_path").rlike("/[_.]"))
         .select(

@@ -35,8 +35,7 @@ totals AS (
         CASE WHEN :company IN (:home_company, :overseas_company) THEN coalesce(sum(loc_qty), 0) END AS loc_qty,
         coalesce(sum(io_qty), 0) AS waiting_qty,
         if(count(io_qty) > 0, 1, 0) AS has_waiting_qty
-    FROM lots
-    WHERE branch_cd IN (SELECT branch_cd FROM links)
+    FROM lots JOIN (SELECT DISTINCT branch_cd FROM links) USING (branch_cd)
     GROUP BY branch_cd, prod_cd
 ),
 

@@ -87,9 +87,9 @@ def test_a_crowd_of_null_codes_matches_nothing_in_files_of_the_same_time(spark,
 
 
 def test_a_file_without_a_date_is_timed_by_its_modification(spark, tmp_path):
-    root = write_tree(tmp_path / "in", {"d/Stock_backup.csv": csv_bytes("A,,1,1,0,100")})
+    root = write_tree(tmp_path / "in", {"창고 a+b 100%/Stock_backup.csv": csv_bytes("A,,1,1,0,100")})
     # 2026-01-01 08:00:59 in the session's zone.
-    os.utime(f"{root}/d/Stock_backup.csv", (0, 1_767_272_459))
+    os.utime(f"{root}/창고 a+b 100%/Stock_backup.csv", (0, 1_767_272_459))
     loaded = archive.backfill_history(read_snapshot_tree(spark, root), f"{tmp_path}/history", f"{tmp_path}/quarantine")
     assert tuples(loaded, "snapshot_ts") == [(day(1),)]
 

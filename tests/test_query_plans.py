@@ -10,7 +10,8 @@ from tallyhouse.functions.times import month_key
 from tallyhouse.operators.comparison import compare_latest
 from tallyhouse.operators.documents import rich_text_spans
 from tallyhouse.queries import documents, drift, files, insights, positions
-from tallyhouse.sources.tables import read_history, read_table
+from tallyhouse.sources.sql_file import SUPPLIED_EXTRACT, run_extract
+from tallyhouse.sources.tables import SourceTables, read_history, read_table
 
 
 @pytest.fixture
@@ -68,6 +69,12 @@ def test_one_branch_of_the_position_is_filtered_at_the_scans(spark, sample_dir,
     assert not re.search("CartesianProduct|NestedLoop|Python", plan)
 
 
+@pytest.mark.parametrize(("company", "branch"), [("HQ", 0), ("OVERSEAS", None)])
+def test_the_supplied_sql_joins_on_keys_only(spark, sample_dir, plan_of, company, branch):
+    extract = run_extract(SUPPLIED_EXTRACT.read_text("utf-8"), SourceTables.read(spark, sample_dir), company, branch)
+    assert not re.search("CartesianProduct|NestedLoop", plan_of(extract))
+
+
 def test_a_history_laid_out_by_month_is_pruned(spark, sample_dir, tmp_path, plan_of):
     by_month = read_history(spark, sample_dir).withColumn("snapshot_month", month_key(F.col("snapshot_ts")))
     by_month.where("branch_cd = 0").write.partitionBy("snapshot_month").parquet(f"{tmp_path}/stock_history.parquet")
