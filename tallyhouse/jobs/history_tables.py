@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import month_key
 from tallyhouse.operators.comparison import compare
 from tallyhouse.operators.drift import changed_rows
-from tallyhouse.operators.series import PRODUCT
-from tallyhouse.operators.snapshots import QUANTITIES, SNAPSHOT, full_calendar, rows_of
-from tallyhouse.operators.stock_states import merge_actions, product_states, validity_periods
+from tallyhouse.operators.series import PRODUCT, by_product
+from tallyhouse.operators.snapshots import QUANTITIES, SNAPSHOT, rows_of
+from tallyhouse.operators.stock_states import merge_actions, product_states, state_series, validity_periods
 from tallyhouse.operators.timeline import Timeline
 from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.unions import stack
 from tallyhouse.sinks import stored_tables
 from tallyhouse.sinks.keyed_table import KeyedTable
 
@@ -54,14 +55,14 @@ def extend_stock_versions(snapshots: DataFrame, table_dir: str) -> DataFrame:
     arrival all since that one. Runs of periods that had ended by then are neither read nor rewritten.
     """
     table = stored_tables.stock_versions(snapshots.sparkSession, table_dir)
-    calendar = materialize(full_calendar(snapshots), "calendar")
-    states = product_states(snapshots).join(calendar.select(*SNAPSHOT, "next_ts"), SNAPSHOT)
+    timeline = Timeline.whole(snapshots)
+    calendar, series = timeline.calendar, state_series(timeline)
     if table.exists():
         starts = calendar.where("previous_ts IS NULL").select("branch_cd", F.col("snapshot_ts").alias("start_ts"))
         _require_unbroken(table, calendar, starts)
-        states = states.unionByName(_periods_in_force(table, starts))
+        series = by_product(stack(series, _periods_in_force(table, starts)))
     ends = calendar.select("branch_cd", F.explode(F.array("snapshot_ts", "next_ts")).alias("valid_to")).distinct()
-    table.replace(validity_periods(states), entries=ends)
+    table.replace(validity_periods(series), entries=ends)
     return table.read()
 
 

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.series import (
     PRODUCT,
-    by_product,
     in_next_snapshot,
     in_previous_snapshot,
     product_order,
+    product_series,
     product_totals,
 )
 from tallyhouse.operators.snapshots import QUANTITIES
+from tallyhouse.operators.timeline import Timeline
 
 
 def product_states(history: DataFrame) -> DataFrame:
@@ -19,6 +20,11 @@ def product_states(history: DataFrame) -> DataFrame:
     return product_totals(history, **{name: F.sum(name) for name in QUANTITIES})
 
 
+def state_series(timeline: Timeline) -> DataFrame:
+    """``product_states`` as a series; see ``operators.series``."""
+    return product_series(timeline, **{name: F.sum(name) for name in QUANTITIES})
+
+
 def merge_actions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """What turns the ``stored`` states into the ``incoming`` ones: insert, update, delete or keep, per product."""
     old, new = F.col("old"), F.col("new")
@@ -30,16 +36,15 @@ def merge_actions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def validity_periods(states: DataFrame) -> DataFrame:
+def validity_periods(series: DataFrame) -> DataFrame:
     """One row per unbroken run of snapshots with the same state. ``valid_to`` is the first snapshot after it.
 
-    Each row of ``states`` holds from its ``snapshot_ts`` up to its ``next_ts``.
+    Each state in ``series`` holds from its ``snapshot_ts`` up to its ``next_ts``.
     """
     state, taken = F.struct(*QUANTITIES), F.col("snapshot_ts")
     opens, closes = ~in_previous_snapshot(state).eqNullSafe(state), ~in_next_snapshot(state).eqNullSafe(state)
     return (
-        by_product(states)
-        .withColumns({"opens": opens, "closes": closes})
+        series.withColumns({"opens": opens, "closes": closes})
         .where("opens OR closes")
         .withColumn("valid_from", F.when(F.col("opens"), taken).otherwise(F.lag(taken).over(product_order())))
         .where("closes")
