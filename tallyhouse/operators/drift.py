@@ -68,7 +68,10 @@ def rank_changes(changes: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def summarize(comparison: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per pair: how many rows were compared and drifted, in which direction, and by how much (0 without drift)."""
+    """Per pair: how many rows were compared and drifted, in which direction, and by how much (0 without drift).
+
+    Beside the ``SUMMARY_MEASURES`` stands ``change_tenths``, the exact sum from which reports print their mean.
+    """
     copies, changed, change = copies_of(comparison), F.col("is_changed"), F.col("change")
     move = F.when(changed, F.col("change_abs"))
     totals = comparison.groupBy(*by).agg(
@@ -80,6 +83,9 @@ def summarize(comparison: DataFrame, by: Sequence[str]) -> DataFrame:
         F.sum(move * copies).alias("change_total"),
         F.sum(tenths(move) * copies).alias("change_tenths"),
     )
-    return totals.selectExpr("*", "increased + decreased AS changed").selectExpr(
-        "*", "changed / total * 100 AS changed_pct", "coalesce(try_divide(change_total, changed), 0) AS avg_change"
+    return (
+        totals.withColumn("changed", F.expr("increased + decreased"))
+        .withColumn("changed_pct", F.expr("changed / total * 100"))
+        .withColumn("avg_change", or_zero(F.try_divide("change_total", "changed")))
+        .select(*by, *SUMMARY_MEASURES, "change_tenths")
     )
