@@ -82,13 +82,17 @@ def in_format_of(mention: Column, kind: Column, entity: Column, surrogate: Colum
 
     def replace(character: Column, at: Column) -> Column:
         from_end = F.regexp_count(F.substr(mention, at + 1), F.lit(_SYMBOL))
-        # The first symbol also takes those by which the surrogate has grown.
+        # The first symbol also takes those by which the surrogate is longer.
         new = F.when(from_end == n_replaced, F.left(symbols, F.length(symbols) - from_end + 1))
         new = new.otherwise(F.substr(symbols, -from_end, F.lit(1)))
         stays = ~character.rlike(_SYMBOL) | (from_end > n_replaced)
-        return F.when(stays, character).when(character != F.lower(character), F.upper(new)).otherwise(new)
+        return F.when(stays, character).when(character != F.lower(character), F.initcap(new)).otherwise(new)
 
-    return F.when(kind == "ip", surrogate).otherwise(F.array_join(F.transform(F.split(mention, ""), replace), ""))
+    return (
+        F.when(kind == "ip", surrogate)
+        .when((kind == "name") & (F.length(surrogate) != F.length(entity)), F.initcap(surrogate))
+        .otherwise(F.array_join(F.transform(F.split(mention, ""), replace), ""))
+    )
 
 
 def _draw(seed: Column, at: Column, choices: Column) -> Column:

@@ -24,6 +24,8 @@ HARMLESS = [*ODD_ROWS, (800, "Version 1.2.3.4.5 of 2024-01-15 costs 1,234.50 at
 
 
 def shape(text):
+    """The classes of the characters. A given name is swapped for a listed one, whose length may differ."""
+    text = re.sub(rf"\b({'|'.join(name for names in GIVEN_NAMES for name in names)})\b", "_", text)
     return re.sub("[a-zа-я]", "a", re.sub("[A-ZА-Я]", "A", re.sub(r"\d", "0", text)))
 
 
@@ -61,7 +63,7 @@ def test_mentions_are_counted_and_harmless_rows_left_alone(replaced):
 
 
 def test_formats_stay_and_values_go(texts):
-    assert {doc_id: shape(text) for doc_id, text in texts.items()} == {key: shape(text) for key, text in PRIVATE.items()}
+    assert [shape(texts[doc_id]) for doc_id in PRIVATE] == [shape(text) for text in PRIVATE.values()]
     assert not re.search(r"(?i)doe7|555.?0143|10\.20\.133|9017|12-3456|Quill|Oakh|Выдум", " ".join(texts.values()))
     assert re.fullmatch(r"Write to \S+\.com, or \S+\.COM; not to \S+\.com\.", texts[1])
     assert re.fullmatch(r"\+1 .* or \+49 .*", texts[2])
