@@ -1,14 +1,15 @@
 """Arrow batches of bounded size, and NumPy views of the texts in them."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -20,10 +21,16 @@ def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: Str
 
     The steps need some twenty times a batch's size in memory, which Spark's default of 64 MB does not allow for.
     """
+
+    def run(batches: Batches) -> Batches:
+        yield from step(batches)
+        # The worker process outlives the task, and would sit on this memory while it is idle.
+        pa.default_memory_pool().release_unused()
+
     settings = rows.sparkSession.conf
     if settings.get(_BATCH_SETTING, None) is None:
         settings.set(_BATCH_SETTING, BATCH_BYTES)
-    return rows.mapInArrow(step, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def byte_view(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,6 +68,11 @@ def byte_set(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
+def hash_all(values: Sequence[bytes]) -> np.ndarray:
+    """A 64-bit hash of each value."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
+
+
 def scramble(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """Mix the bits of unsigned 64-bit numbers, one to one. The constants are those of SplitMix64."""
     mixed = values + np.uint64((seed + 1) * 0x9E3779B97F4A7C15 % 2**64)

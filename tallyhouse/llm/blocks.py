@@ -11,7 +11,6 @@ corpus, and even a key that is in every document reaches its shard only once per
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.llm.batches import BATCH_BYTES, Batches, byte_view, map_batches
+from tallyhouse.llm.batches import Batches, map_batches
 from tallyhouse.plans.scratch import SMALL_ROW_GROUPS, scratch_path
 
+# A task needs some thirty times a block's size in memory. Larger blocks shuffle less.
+BLOCK_BYTES = 8 << 20
+
 # A row number is its block's number followed by so many bits for its place in the block.
 PLACE_BITS = 15
 
@@ -38,7 +40,7 @@ class Blocks:
     count: int
 
     @classmethod
-    def store(cls, rows: DataFrame, block_bytes: int = BATCH_BYTES) -> "Blocks":
+    def store(cls, rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Blocks":
         """Write ``rows`` to the shared folder. A block has at most ``block_bytes`` of text, plus its last document."""
         spark = rows.sparkSession
         schema = StructType(list(rows.schema)).add("block", "long").add("row_no", "long")
@@ -112,11 +114,12 @@ def unpack(packets: pa.Table) -> pa.Table:
 
 
 def _cut_into_blocks(batches: Batches, block_bytes: int) -> Batches:
-    numbers = count(TaskContext.get().partitionId() << _BLOCKS_PER_TASK_BITS)
+    block, place, filled = TaskContext.get().partitionId() << _BLOCKS_PER_TASK_BITS, 0, 0
     for batch in batches:
-        _, bounds = byte_view(batch["text"])
-        pieces = bounds[:-1] // block_bytes + (np.arange(len(batch)) >> PLACE_BITS)
-        for start, end in pairwise([*np.flatnonzero(np.diff(pieces, prepend=-1)), len(batch)]):
-            row_no = (next(numbers) << PLACE_BITS) + np.arange(end - start)
-            block = batch.slice(start, end - start).append_column("block", pa.array(row_no >> PLACE_BITS))
-            yield block.append_column("row_no", pa.array(row_no))
+        row_numbers = np.empty(len(batch), np.int64)
+        for row, n_bytes in enumerate(pc.binary_length(batch["text"]).fill_null(0).to_pylist()):
+            if filled >= block_bytes or place == 1 << PLACE_BITS:
+                block, place, filled = block + 1, 0, 0
+            row_numbers[row] = (block << PLACE_BITS) + place
+            place, filled = place + 1, filled + n_bytes
+        yield batch.append_column("block", pa.array(row_numbers >> PLACE_BITS)).append_column("row_no", row_numbers)

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.llm.batches import BATCH_BYTES, Batches, binary_array, map_batches
-from tallyhouse.llm.blocks import Blocks, block_of
+from tallyhouse.llm.batches import Batches, binary_array, map_batches
+from tallyhouse.llm.blocks import BLOCK_BYTES, Blocks, block_of
 from tallyhouse.llm.corpus import id_order, ids_and_texts, unwrap, wrap
 from tallyhouse.llm.count_tree import CountTree, similar_enough
 from tallyhouse.llm.shingles import ShingleSets, profile_documents
@@ -41,7 +41,7 @@ class JoinSettings:
     percent: int = 80
     shingles_per_part: int = 500_000
     sets_per_part: int = 500
-    block_bytes: int = BATCH_BYTES
+    block_bytes: int = BLOCK_BYTES
 
     def __post_init__(self):
         if self.width < 1 or not 0 < self.percent <= 100:

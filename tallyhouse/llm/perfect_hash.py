@@ -5,9 +5,8 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-from tallyhouse.llm.batches import scramble
+from tallyhouse.llm.batches import hash_all, scramble
 
 
 class PerfectHash:
@@ -18,7 +17,7 @@ class PerfectHash:
     """
 
     def __init__(self, keys: Sequence[bytes]):
-        hashes = unplaced = _hashes(keys)
+        hashes = unplaced = hash_all(keys)
         if len(np.unique(hashes)) < len(keys):
             raise ValueError("The keys must be distinct")
         self._levels = []
@@ -32,7 +31,7 @@ class PerfectHash:
 
     def slots(self, values: Sequence[bytes]) -> np.ndarray:
         """The slot of each key. Anything else gets some slot too."""
-        hashes, slots, unplaced, before = _hashes(values), np.zeros(len(values), np.int64), np.arange(len(values)), 0
+        hashes, slots, unplaced, before = hash_all(values), np.zeros(len(values), np.int64), np.arange(len(values)), 0
         for level, bits in enumerate(self._levels):
             cells = _cells(hashes[unplaced], level, len(bits))
             placed = bits[cells]
@@ -47,9 +46,5 @@ class PerfectHash:
         return np.where(found.to_numpy(zero_copy_only=False), places, -1)
 
 
-def _hashes(values: Sequence[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
-
-
 def _cells(hashes: np.ndarray, level: int, width: int) -> np.ndarray:
     return (scramble(hashes, level) % np.uint64(width)).astype(np.int64)

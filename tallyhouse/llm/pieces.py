@@ -11,14 +11,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from tallyhouse.llm.batches import binary_array, byte_set, byte_view
+from tallyhouse.llm.batches import binary_array, byte_set, byte_view, hash_all
 
 # The pre-tokens of the GPT-2 family: contractions, and runs of letters, digits, other signs or white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 ID_LISTS = pa.list_(pa.int32())
 
+_PIECES_PER_CALL = 2_048
 _ALPHANUMERIC = byte_set((string.ascii_letters + string.digits).encode())
 
 
@@ -28,26 +30,40 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 
 class PieceCache:
-    """Encodes texts by way of a function that encodes pieces. It remembers the first ``capacity`` bytes of pieces."""
+    """Encodes texts by way of a function that encodes pieces, and remembers about ``capacity`` bytes of results.
 
-    def __init__(self, encode_pieces: Callable[[list[str]], pa.Array], capacity: int = 16 << 20):
+    A piece's hash leads to one slot, which names the last piece that was stored there. The cache is not emptied when
+    it is full, since the common pieces come early.
+    """
+
+    def __init__(self, encode_pieces: Callable[[list[str]], pa.Array], capacity: int = 40 << 20):
         self._encode_pieces, self._capacity = encode_pieces, capacity
-        self._pieces, self._ids = pa.array([], pa.large_binary()), pa.array([], ID_LISTS)
+        # No piece is empty, so the unused slots match nothing.
+        self._pieces, self._ids = pa.array([b""], pa.large_binary()), pa.array([[]], ID_LISTS)
+        self._slots = np.zeros(capacity // 8 + 1, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the texts."""
         data, text_bounds = byte_view(texts)
-        cuts, n_known = _safe_cuts(data, text_bounds), len(self._pieces)
-        coded = pa.concat_arrays([self._pieces, binary_array(data, cuts)]).dictionary_encode()
-        unknown = coded.dictionary[n_known:].cast(pa.large_string())
-        fresh = [self._encode_pieces(unknown[at : at + 8192].to_pylist()) for at in range(0, len(unknown), 8192)]
-        known = pa.concat_arrays([self._ids, *fresh])
-        ids = known.take(coded.indices[n_known:])
-
-        n_kept = np.searchsorted(byte_view(coded.dictionary)[1], self._capacity, "right") - 1
-        self._pieces, self._ids = coded.dictionary[:n_kept], known[:n_kept]
+        cuts = _safe_cuts(data, text_bounds)
+        coded = binary_array(data, cuts).dictionary_encode()
+        ids = self._look_up(coded.dictionary).take(coded.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)].astype(np.int64)
 
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        slots = hash_all(pieces.to_numpy(zero_copy_only=False)) % np.uint64(len(self._slots))
+        entries = self._slots[slots]
+        is_new = pc.not_equal(self._pieces.take(entries), pieces).to_numpy(zero_copy_only=False)
+        new = pieces.filter(is_new)
+        calls = (new[at : at + _PIECES_PER_CALL] for at in range(0, len(new), _PIECES_PER_CALL))
+        fresh = [self._encode_pieces(call.cast(pa.large_string()).to_pylist()) for call in calls]
+        known_then_new = pa.concat_arrays([self._ids.take(entries[~is_new]), *fresh])
+        if self._pieces.nbytes + self._ids.nbytes < self._capacity:
+            self._slots[slots[is_new]] = len(self._pieces) + np.arange(len(new))
+            self._pieces = pa.concat_arrays([self._pieces, new])
+            self._ids = pa.concat_arrays([self._ids, *fresh])
+        return known_then_new.take(np.where(is_new, len(pieces) - len(new) + is_new.cumsum(), (~is_new).cumsum()) - 1)
+
 
 def _safe_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Places where the pattern ends a match, and where it matches what lies before alike with or without the rest."""

@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import BATCH_BYTES, byte_view
-from tallyhouse.llm.blocks import Blocks, summarize
+from tallyhouse.llm.batches import byte_view
+from tallyhouse.llm.blocks import BLOCK_BYTES, Blocks, summarize
 from tallyhouse.llm.corpus import ids_and_texts
 from tallyhouse.llm.trigram_query import ANY_TEXT, AllOf, Query, trigram_query, trigrams_of
 from tallyhouse.plans.scratch import materialize
@@ -80,7 +80,7 @@ class TrigramIndex:
 
     @classmethod
     def build(
-        cls, docs: DataFrame, only: frozenset[bytes] | None = None, block_bytes: int = BATCH_BYTES
+        cls, docs: DataFrame, only: frozenset[bytes] | None = None, block_bytes: int = BLOCK_BYTES
     ) -> "TrigramIndex":
         """Index all trigrams, so that any rule can be searched for later, or ``only`` the given ones."""
         blocks = Blocks.store(ids_and_texts(docs), block_bytes)

@@ -16,8 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tallyhouse.llm.batches import BATCH_BYTES, binary_array, bounds_of, scramble
-from tallyhouse.llm.blocks import Blocks, address, matching, pack, summarize, unpack
+from tallyhouse.llm.batches import binary_array, bounds_of, scramble
+from tallyhouse.llm.blocks import BLOCK_BYTES, Blocks, address, matching, pack, summarize, unpack
 from tallyhouse.llm.corpus import ids_and_texts
 from tallyhouse.llm.words import Words, covered_ranges, sequence_hashes
 
@@ -48,7 +48,7 @@ class CountMin:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, width: int = 35, sketch: CountMin = CountMin(), block_bytes: int = BATCH_BYTES
+    docs: DataFrame, width: int = 35, sketch: CountMin = CountMin(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Remove every word in a window of ``width`` words whose word sequence also starts anywhere else.
 
