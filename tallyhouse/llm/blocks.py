@@ -57,7 +57,7 @@ class Blocks:
     def map(self, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply ``step`` to the ``block``, ``row_no`` and ``text`` of each block."""
         texts = self.rows.select("block", "row_no", "text")
-        return texts.groupBy("block").applyInArrow(lambda block: step(block), schema)
+        return texts.groupBy("block").applyInArrow(lambda block: step(_in_order(block)), schema)
 
     def map_with(
         self,
@@ -70,7 +70,7 @@ class Blocks:
         blocks = self.rows.select("block", "row_no", *columns).groupBy("block")
         # New names for the same columns, because the notes may derive from these very blocks.
         addressed = notes.select(*[F.col(name).alias(name) for name in notes.columns]).groupBy("block")
-        return blocks.cogroup(addressed).applyInArrow(lambda block, own_notes: step(block, own_notes), schema)
+        return blocks.cogroup(addressed).applyInArrow(lambda block, own: step(_in_order(block), own), schema)
 
 
 def block_of(row_no: str) -> Column:
@@ -113,6 +113,11 @@ def unpack(packets: pa.Table) -> pa.Table:
     return entries
 
 
+def _in_order(block: pa.Table) -> pa.Table:
+    """A task that is run again after a lost executor must give each row the same place as before."""
+    return block if (np.diff(block["row_no"].to_numpy()) > 0).all() else block.sort_by("row_no")
+
+
 def _cut_into_blocks(batches: Batches, block_bytes: int) -> Batches:
     block, place, filled = TaskContext.get().partitionId() << _BLOCKS_PER_TASK_BITS, 0, 0
     for batch in batches:

@@ -75,4 +75,5 @@ def entity_of(mention: Column, kind: Column) -> Column:
 def _person(given_names: Sequence[Sequence[str]]) -> str:
     """A pattern whose one group is a person's name without the titles."""
     given = "|".join(re.escape(name) for names in given_names for name in names) or "(?!)"
-    return rf"(?=\p{{Lu}})(?:(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}+|(?=(?:{given}) {_NAME}))({_NAME}(?: {_NAME}){{0,2}})"
+    titles = rf"(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}+"
+    return rf"(?=\p{{Lu}})(?:{titles}|(?=(?:{given}) {_NAME}))({_NAME}(?: {_NAME}){{0,2}})"

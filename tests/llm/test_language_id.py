@@ -68,7 +68,8 @@ def test_a_pruned_model_is_bounded_and_still_a_distribution(spark, model):
     assert sum(map(len, pruned.trees.values())) <= 150 < sum(map(len, model.trees.values()))
     for tree in (*pruned.trees.values(), *model.trees.values()):
         for context in (b" th", b"zzz", b"en "):
-            assert np.exp2(-tree.code_lengths((int.from_bytes(context) << 8) + np.arange(256))).sum() == pytest.approx(1)
+            every_byte = (int.from_bytes(context) << 8) + np.arange(256)
+            assert np.exp2(-tree.code_lengths(every_byte)).sum() == pytest.approx(1)
 
 
 def test_predictions(spark, model):

@@ -4,8 +4,6 @@ import hashlib
 import random
 import re
 
-import pytest
-
 from tallyhouse.llm import queries
 from tallyhouse.llm.secret_scan import BASE_RULES, FORMAT_RULES, Rule, TrigramIndex, find_secrets
 from tallyhouse.llm.trigram_query import ANY_TEXT, AllOf, AnyOf, trigram_query

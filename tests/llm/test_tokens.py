@@ -103,15 +103,15 @@ def test_files_hold_every_document_end_to_end_in_order(spark, tmp_path, name):
         write_token_files(corpus(spark, rows), str(tmp_path), tokenizer_file(name), end_id=2)
 
 
-@pytest.mark.parametrize(("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
-def test_the_layout_allows_selective_reads(spark, tmp_path, encoding, stored_as):
+@pytest.mark.parametrize(("encoding", "stored"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
+def test_the_layout_allows_selective_reads(spark, tmp_path, encoding, stored):
     rows, plain = [(doc_id, prose(doc_id, 100)) for doc_id in range(400)], by_tokenizers(queries.TOKENIZER_FILE)
     layout = Layout(encoding, docs_per_shard=80, row_group_bytes=16_000, page_bytes=2_000)
     write_token_files(corpus(spark, rows), str(tmp_path), tokenizer_file(queries.TOKENIZER_FILE), 2, layout)
     files = [pq.read_metadata(file) for file in tmp_path.glob("ids/*.parquet")]
     doc_ids, ids = files[0].row_group(0).column(1), files[0].row_group(0).column(4)
     assert len(files) == 5 and all(file.num_row_groups > 1 for file in files)
-    assert stored_as in ids.encodings and "DELTA_BINARY_PACKED" in doc_ids.encodings
+    assert stored in ids.encodings and "DELTA_BINARY_PACKED" in doc_ids.encodings
     assert doc_ids.has_column_index and ids.has_offset_index
 
     one_document = read_token_files(spark, str(tmp_path)).where("doc_id = 123")
