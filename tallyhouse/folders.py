@@ -1,7 +1,10 @@
 """Folders on whichever file system Spark is configured for. No other module calls into the JVM directly."""
 
+import posixpath
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from urllib.parse import unquote
 
@@ -10,6 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 # Hadoop's names for the file systems that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+_PARALLEL_RENAMES = 8
+
+
+def escape_glob(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
 
 def reads_less_than(rows: DataFrame, files: int, total_bytes: int) -> bool:
     """Whether ``rows`` come from fewer than so many files that together are smaller than ``total_bytes``."""
@@ -25,7 +35,8 @@ class Folder:
     """A folder addressed the way Spark addresses it, so a path without a scheme means the default file system."""
 
     def __init__(self, spark: SparkSession, location: str):
-        path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")(str(location))
+        self._spark, self._new_path = spark, getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        path = self._new_path(str(location))
         self._files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(path)
 
@@ -49,11 +60,36 @@ class Folder:
         """Whether there is a folder or a file at this address."""
         return self._files.exists(self._path)
 
+    @property
+    def name(self) -> str:
+        """The last segment of the address."""
+        return self._path.getName()
+
+    def below(self, path: str) -> "Folder":
+        """The folder at a relative path."""
+        return Folder(self._spark, f"{self.location}/{path}")
+
     def names(self) -> list[str]:
         """The names directly inside the folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+        return self._relative_paths(self._files.listStatus(self._path)) if self.exists() else []
+
+    def find(self, pattern: str) -> list[str]:
+        """The relative paths of the files and folders that match a glob pattern."""
+        found = self._files.globStatus(self._new_path(f"{escape_glob(self.location)}/{pattern}"))
+        return [] if found is None else self._relative_paths(found)
+
+    def move(self, new_paths: Mapping[str, str]) -> None:
+        """Rename files or folders, from and to relative paths. Nothing may be at the new ones."""
+        location = self.location
+
+        def rename(old: str, new: str) -> None:
+            if not self._files.rename(self._new_path(f"{location}/{old}"), self._new_path(f"{location}/{new}")):
+                raise OSError(f"{old} could not be renamed to {new} in {location}.")
+
+        for parent in {posixpath.dirname(new) for new in new_paths.values()}:
+            self._files.mkdirs(self._new_path(f"{location}/{parent}"))
+        with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+            list(pool.map(rename, new_paths.keys(), new_paths.values()))
 
     def add_file(self, name: str, text: str = "") -> None:
         """Create a small file in the folder. Fails if it is already there."""
@@ -65,6 +101,13 @@ class Folder:
         with closing(self._files.open(self._path.suffix(f"/{name}"))) as stream:
             return stream.readAllBytes().decode()
 
+    def _relative_paths(self, statuses: object) -> list[str]:
+        # Fetched as one text, "{address,address}", since a call into the JVM for each name is slow.
+        java = self._spark.sparkContext._jvm
+        paths = getattr(java, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listed = getattr(java, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return f",{listed[1:-1]}".split(f",{self.location.rstrip('/')}/")[1:]
+
     @classmethod
     @contextmanager
     def temporary(cls, spark: SparkSession, parent: str, prefix: str) -> Iterator["Folder"]:

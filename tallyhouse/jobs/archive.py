@@ -40,17 +40,20 @@ def validate_files(files: DataFrame, quarantine_dir: str) -> DataFrame:
 
 
 def clean_raw_files(files: DataFrame, output_dir: str, quarantine_dir: str) -> DataFrame:
-    """Save a copy of every UTF-8 CSV file without its all-empty records, and return what each copy holds."""
+    """Save a copy of every UTF-8 CSV file without its all-empty records, and return what each copy holds.
+
+    A file that can no longer be read loses the copy that an earlier run gave it.
+    """
     parsed = parse_csv(files.where(F.col("file_path").endswith(".csv")), retry_cp949=False)
-    output_path = F.regexp_replace("file_path", r"[^/]++\z", f"{PROCESSED_PREFIX}$0")
-    cleaned = materialize(drop_empty_records(parsed).withColumn("output_path", output_path), "cleaned")
-    copies = cleaned.where("status = 'ok'")
+    file_name = F.regexp_replace("file_path", r"[^/]++\z", f"{PROCESSED_PREFIX}$0")
+    cleaned = materialize(drop_empty_records(parsed).withColumn("file_name", file_name), "cleaned")
+    copies = cleaned.where("status = 'ok'").withColumn("text", F.concat(F.lit(BYTE_ORDER_MARK), "text"))
     side_by_side(
         files.sparkSession,
         lambda: quarantine_rejects(cleaned, quarantine_dir),
-        lambda: publish_text(copies.withColumnRenamed("output_path", "file_name"), output_dir, header=BYTE_ORDER_MARK),
+        lambda: publish_text(copies, output_dir, owned=cleaned.where("status != 'ok'")),
     )
-    return copies.select("file_path", "output_path", "rows_in", "rows_out", "filled_cells")
+    return copies.select("file_path", F.col("file_name").alias("output_path"), "rows_in", "rows_out", "filled_cells")
 
 
 def load_dated_snapshots(files: DataFrame, day: date, skipped_dir: str, template: str = DATED_NAME) -> DataFrame:
@@ -64,6 +67,14 @@ def load_dated_snapshots(files: DataFrame, day: date, skipped_dir: str, template
     return load_records(inspected, "depot")
 
 
+def store_dated_snapshots(files: DataFrame, day: date, output_dir: str, template: str = DATED_NAME) -> None:
+    """Put the day's snapshots into the table ``<output_dir>/days``, in place of what was loaded for that day before."""
+    spark = files.sparkSession
+    loaded = load_dated_snapshots(files, day, f"{output_dir}/skipped_depots", template).withColumn("day", F.lit(day))
+    table = stored_tables.dated_snapshots(spark, f"{output_dir}/days")
+    table.replace(loaded, entries=spark.range(1, numPartitions=1).select(F.lit(day).alias("day")))
+
+
 def admit_files(files: DataFrame, quarantine_dir: str, load: Callable[[DataFrame], None]) -> None:
     """Inspect and catalog the snapshot files among ``files`` once, quarantine the bad ones, and call ``load``."""
     inspected = materialize(catalog_files(inspect_snapshots(files.where(is_snapshot_name()))), "files")

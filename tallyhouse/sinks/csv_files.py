@@ -3,12 +3,10 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.folders import Folder
-from tallyhouse.functions.csv_text import BYTE_ORDER_MARK, csv_field
-from tallyhouse.functions.text import or_empty
-from tallyhouse.sinks.named_files import PART_BYTES, publish_text
+from tallyhouse.folders import Folder, escape_glob
+from tallyhouse.functions.csv_text import BYTE_ORDER_MARK
+from tallyhouse.sinks.named_files import ADDRESS, publish, with_address
 from tallyhouse.sources.file_tree import relative_path, whole_file_path
 
 # The columns of each kind of file, in order, with their headers.
@@ -35,6 +33,8 @@ CHANGE_REPORT_HEADERS = {
 }
 TEXT_COLUMNS = ("prod_cd", "prod_nm")
 
+_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+
 
 def publish_csv(
     rows: DataFrame,
@@ -42,12 +42,16 @@ def publish_csv(
     headers: Mapping[str, str],
     order: Sequence[Column | str] = (),
     owned: DataFrame | None = None,
-    part_bytes: int = PART_BYTES,
 ) -> None:
-    """Save the columns in ``headers`` to the file that each row's ``file_name`` names; see ``publish_text``."""
-    fields = [(csv_field if name in TEXT_COLUMNS else or_empty)(F.col(name).cast("string")) for name in headers]
-    lines = rows.withColumn("text", F.concat(F.concat_ws(",", *fields), F.lit("\n")))
-    publish_text(lines, root, order, BYTE_ORDER_MARK + ",".join(headers.values()) + "\n", owned, part_bytes)
+    """Save the columns in ``headers`` under each row's ``file_name``; see ``named_files.publish``.
+
+    The name is always that of a folder. Each part in it has the header, and the parts follow each other in ``order``.
+    """
+    addressed = with_address(rows).orderBy(*ADDRESS, *order) if order else with_address(rows)
+    first, *others = headers.values()
+    labelled = addressed.select(*ADDRESS, *headers).toDF(*ADDRESS, BYTE_ORDER_MARK + first, *others)
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    publish(labelled, root, owned, in_parts=True, format="csv", emptyValue="", **untrimmed, **_DIALECT)
 
 
 def read_published_csv(spark: SparkSession, root: str, headers: Mapping[str, str], below: str = "") -> DataFrame:
@@ -55,5 +59,5 @@ def read_published_csv(spark: SparkSession, root: str, headers: Mapping[str, str
     start = Folder(spark, f"{root}/{below}")
     schema = ", ".join(f"{name} {'string' if name in TEXT_COLUMNS else 'double'}" for name in headers)
     reader = spark.read.schema(schema).options(recursiveFileLookup=True, pathGlobFilter="*.csv", mode="FAILFAST")
-    rows = reader.csv([start.location] if start.exists() else [], header=True, multiLine=True, escape='"', lineSep="\n")
+    rows = reader.csv([escape_glob(start.location)] if start.exists() else [], multiLine=True, **_DIALECT)
     return rows.select(whole_file_path(relative_path(Folder(spark, root))).alias("file_name"), *headers)

@@ -1,158 +1,83 @@
-"""Text files with names that people choose, which Spark's own writers cannot give them.
+"""Giving the files that Spark writes the names that people choose.
 
-Tasks first write the text to a staging folder. Only when all of it is there does a second job give each file its
-name, so a run that fails on the way publishes nothing. A file that held the name before is kept under ``_replaced``.
+Spark's own writers put a run's files into a staging folder. Only when that job has been committed are they renamed,
+so a run that fails while writing publishes nothing. Whatever held a name before is kept under ``_replaced``.
 """
 
-import itertools
 import logging
 import posixpath
-import sys
-import uuid
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from operator import itemgetter
-
-import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
-from pyspark import TaskContext, cloudpickle
+import re
+from collections import defaultdict
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.folders import Folder
-from tallyhouse.plans.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# About half a million stock records, which a spreadsheet still opens.
-PART_BYTES = 32 << 20
-
-_PIECE = pa.schema([("file_name", pa.string()), ("position", pa.int64()), ("path", pa.string()), ("size", pa.int64())])
+# The columns that say which file a row belongs in.
+ADDRESS = ("in_folder", "under_name")
 
-# Tasks receive the code of this module with the job, so executors do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+_STAGED_FILE = re.compile(r"in_folder=([^/]*)/under_name=([^/]*)/part-([0-9]+)")
 
 
 def publish_text(
-    texts: DataFrame,
-    root: str,
-    order: Sequence[Column | str] = (),
-    header: str = "",
-    owned: DataFrame | None = None,
-    part_bytes: int = PART_BYTES,
+    texts: DataFrame, root: str, order: Sequence[Column | str] = (), owned: DataFrame | None = None
 ) -> None:
-    """Save the ``text`` of the rows as UTF-8 under their ``file_name``, a path below ``root``.
+    """Save the ``text`` of the rows in ``order`` as one UTF-8 file per ``file_name``; see ``publish``.
+
+    Each text is made to end in a line break. A file of any size is streamed out by one task.
+    """
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    text = F.col("text")
+    unterminated = F.when(text.endswith("\n"), F.left(text, F.length(text) - 1)).otherwise(text)
+    lines = with_address(texts).repartition(tasks, *ADDRESS).sortWithinPartitions(*ADDRESS, *order)
+    publish(lines.select(*ADDRESS, unterminated), root, owned, in_parts=False, format="text")
+
+
+def with_address(rows: DataFrame) -> DataFrame:
+    """Split ``file_name`` into the ``ADDRESS``. Names come from data, so steps out of the folder are made ordinary."""
+    path = F.regexp_replace(F.concat(F.lit("/"), "file_name"), r"/(?=\.{0,2}(?:/|\z))", "/%")
+    folder, name = F.regexp_extract(path, r"(?s)\A.*/", 0), F.substring_index(path, "/", -1)
+    return rows.withColumns(dict(zip(ADDRESS, (folder, name), strict=True)))
+
+
+def publish(rows: DataFrame, root: str, owned: DataFrame | None, in_parts: bool, **options: str | bool) -> None:
+    """Write rows that have an ``ADDRESS`` with these ``options``, and move the files to their names below ``root``.
 
-    A file's rows are joined in ``order``; without it, they are joined as they come and no text is shuffled. A file
-    of several rows and more than ``part_bytes`` becomes a folder of numbered parts, each starting with ``header``.
+    With ``in_parts``, each name is a folder of files ``part-N-of-M``, which any number of tasks may have written.
     ``owned`` lists the ``file_name`` values that this run answers for: those without rows are withdrawn.
     """
-    spark = texts.sparkSession
-    texts = texts.orderBy("file_name", *order) if order else texts.sortWithinPartitions("file_name")
-    with Folder.temporary(spark, root, "_staging") as staging:
-        publisher = Publisher(staging.arrow_uri, header.encode(), part_bytes)
-        encoded = texts.select("file_name", F.col("text").cast("binary"))
-        staged = encoded.mapInArrow(publisher.stage, "file_name string, position bigint, path string, size bigint")
-        pieces = materialize(staged, "pieces")
+    target = Folder(rows.sparkSession, root)
+    with Folder.temporary(rows.sparkSession, root, "_staging") as staging:
+        rows.write.save(staging.location, mode="append", partitionBy=ADDRESS, maxRecordsPerFile=0, **options)
+        staged = _staged_parts(staging)
+        names = set(staged)
         if owned is not None:
-            pieces = pieces.unionByName(owned.select("file_name"), allowMissingColumns=True)
-        piece = F.when(F.col("path").isNotNull(), F.struct("position", "path", "size"))
-        installed = (
-            pieces.repartition(spark.sparkContext.defaultParallelism, "file_name")
-            .groupBy("file_name")
-            .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
-            .mapInArrow(publisher.install, "file_name string")
-            .count()
-        )
-    log.info("Published %d files under %s.", installed, root)
-
-
-@dataclass(frozen=True)
-class Publisher:
-    """The two steps that run in tasks. Either can be repeated after a lost executor."""
-
-    staging_uri: str
-    header: bytes
-    part_bytes: int
-
-    def stage(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Write a partition's text in pieces under random names, and list the pieces."""
-        files, staging = FileSystem.from_uri(self.staging_uri)
-        partition, _ = _task_numbers()
-        positions = itertools.count(partition << 32)
-        rows = itertools.chain.from_iterable(map(_rows, batches))
-        for file_name, group in itertools.groupby(rows, itemgetter(0)):
-            for body in self._bodies(text for _, text in group):
-                path = self._write(files, staging, body)
-                yield pa.record_batch([[file_name], [next(positions)], [path], [len(body)]], schema=_PIECE)
-
-    def install(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Give each staged file its name, withdraw the files that have no pieces, and list the former."""
-        files, staging = FileSystem.from_uri(self.staging_uri)
-        root, run = staging.rsplit("/_staging-", 1)
-        _, attempt = _task_numbers()
-        for batch in batches:
-            for row in batch.to_pylist():
-                name = _confined(row["file_name"])
-                ready = self._assemble(files, staging, name, row["pieces"]) if row["pieces"] else None
-                if ready and not _exists(files, ready):
-                    continue  # An earlier attempt of this task has installed it.
-                _move_if_present(files, f"{root}/{name}", f"{root}/_replaced/{run}-{attempt}/{name}")
-                if ready:
-                    _move_if_present(files, ready, f"{root}/{name}")
-            yield batch.filter(batch["pieces"].value_lengths().cast(pa.bool_())).select(["file_name"])
-
-    def _bodies(self, texts: Iterator[bytes]) -> Iterator[bytes]:
-        body = bytearray()
-        for text in texts:
-            if body and len(body) + len(text) > self.part_bytes:
-                yield bytes(body)
-                body.clear()
-            body += text
-        yield bytes(body)
-
-    def _write(self, files: FileSystem, staging: str, body: bytes) -> str:
-        path = f"{staging}/{uuid.uuid4().hex}"
-        with files.open_output_stream(path) as sink:
-            sink.write(self.header + body)
-        return path
-
-    def _read_body(self, files: FileSystem, path: str) -> bytes:
-        with files.open_input_stream(path) as source:
-            return source.readall()[len(self.header) :]
-
-    def _assemble(self, files: FileSystem, staging: str, name: str, pieces: list[dict]) -> str:
-        """Turn the pieces into one staged file or, if they are too large for that, one staged folder."""
-        paths = [piece["path"] for piece in pieces]
-        if len(paths) == 1:
-            return paths[0]
-        if sum(piece["size"] for piece in pieces) <= self.part_bytes:
-            return self._write(files, staging, b"".join(self._read_body(files, path) for path in paths))
-        folder, extension = f"{paths[0]}-parts", posixpath.splitext(name)[1]
-        for part_no, path in enumerate(paths, 1):
-            _move_if_present(files, path, f"{folder}/part-{part_no:06d}-of-{len(paths):06d}{extension}")
-        return folder
-
-
-def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
-    return zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns), strict=True)
-
-
-def _task_numbers() -> tuple[int, int]:
-    task = TaskContext.get()
-    return task.partitionId(), task.attemptNumber()
-
-
-def _confined(file_name: str) -> str:
-    """Names come from data, so segments that would lead out of the folder are made ordinary."""
-    return "/".join(f"%{segment}" if segment in ("", ".", "..") else segment for segment in file_name.split("/"))
-
-
-def _exists(files: FileSystem, path: str) -> bool:
-    return files.get_file_info(path).type != FileType.NotFound
-
-
-def _move_if_present(files: FileSystem, source: str, target: str) -> None:
-    if _exists(files, source):
-        files.create_dir(posixpath.dirname(target))
-        files.move(source, target)
+            names.update("".join(row)[1:] for row in with_address(owned).select(*ADDRESS).toLocalIterator(True))
+
+        for folder in {posixpath.dirname(name) for name in names}:
+            present = {posixpath.join(folder, name) for name in target.below(folder).names()}
+            target.move({name: f"_replaced/{staging.name.removeprefix('_')}/{name}" for name in present & names})
+        if in_parts:
+            staging.move({part: numbered for parts in staged.values() for part, numbered in _number(parts).items()})
+        ready = {name: posixpath.dirname(parts[0]) if in_parts else parts[0] for name, parts in staged.items()}
+        target.move({f"{staging.name}/{path}": name for name, path in ready.items()})
+    log.info("Published %d files under %s.", len(staged), root)
+
+
+def _staged_parts(staging: Folder) -> dict[str, list[str]]:
+    """For each name, the files that Spark has written for it, in the order of their tasks."""
+    parts = defaultdict(list)
+    for found in sorted(map(_STAGED_FILE.match, staging.find("*/*/part-*")), key=lambda found: int(found[3])):
+        parts[unquote(found[1] + found[2])[1:]].append(found.string)
+    return parts
+
+
+def _number(parts: list[str]) -> dict[str, str]:
+    """Names from which a reader can tell whether it has all the parts."""
+    folder, extension = posixpath.dirname(parts[0]), posixpath.splitext(parts[0])[1]
+    return {part: f"{folder}/part-{no:06d}-of-{len(parts):06d}{extension}" for no, part in enumerate(parts, 1)}

@@ -35,7 +35,7 @@ def delivered_snapshots(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def delivered_gaps(spark: SparkSession, path: str) -> KeyedTable:
-    """The mismatching rows of arriving extracts, with the same entries as ``delivered_snapshots``."""
+    """The gaps in arriving extracts, with the same entries as ``delivered_snapshots``."""
     return KeyedTable(
         spark,
         path,
@@ -60,6 +60,11 @@ def depot_snapshots(spark: SparkSession, path: str) -> KeyedTable:
     )
 
 
+def dated_snapshots(spark: SparkSession, path: str) -> KeyedTable:
+    """The depots' snapshots that were loaded by their date, replaced per day."""
+    return KeyedTable(spark, path, f"day date, depot string, record_no bigint, {_SCORED_ROW}", key=["day"])
+
+
 def ingested_files(spark: SparkSession, path: str) -> KeyedTable:
     """The records of every landed file. The entries list all files, rejected ones too."""
     return KeyedTable(
@@ -103,6 +108,17 @@ def drift(spark: SparkSession, path: str) -> KeyedTable:
     )
 
 
+def restatements(spark: SparkSession, path: str) -> KeyedTable:
+    """The corrections owed for reports that were made too early, replaced per snapshot."""
+    return KeyedTable(
+        spark,
+        path,
+        "branch_cd bigint, snapshot_ts timestamp_ntz, prod_cd string, correction string, reported_change double, "
+        "final_change double",
+        key=["branch_cd", "snapshot_ts"],
+    )
+
+
 def mismatch_lists(spark: SparkSession, path: str) -> KeyedTable:
     """For every snapshot, the products that mismatch in it and since when. A branch's newest list is the live one."""
     return KeyedTable(
@@ -157,6 +173,24 @@ def chat_outbox(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, f"doc_id bigint, {_CHAT_ALERT}", key=["doc_id"], has_long_texts=True)
 
 
+def linked_chat_outbox(spark: SparkSession, path: str) -> KeyedTable:
+    """``chat_outbox`` with the address of the page that each alert links to."""
+    schema = "doc_id bigint, receiver string, page_url string, contents string, payload string"
+    return KeyedTable(spark, path, schema, key=["doc_id"], has_long_texts=True)
+
+
+def retry_outbox(spark: SparkSession, path: str) -> KeyedTable:
+    """The page requests that have to be sent again, in ``batch_no`` order and to ``page_id`` if there is one."""
+    return KeyedTable(
+        spark,
+        path,
+        "doc_id bigint, batch_no int, reason string, action string, page_id string, failed_count bigint, "
+        "payload string",
+        key=["doc_id"],
+        has_long_texts=True,
+    )
+
+
 def report_page_outbox(spark: SparkSession, path: str) -> KeyedTable:
     """``page_outbox`` for generated reports, whose id is their name."""
     return KeyedTable(spark, path, f"doc_id string, {_PAGE_REQUEST}", key=["doc_id"], has_long_texts=True)

@@ -22,6 +22,7 @@ ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 KOREAN_HEADER = "상품코드,상품명,CMS 재고,WMS 재고,대기 수량,일치율"
+ONLY_PART = "part-000001-of-000001.csv"
 
 
 def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
@@ -58,9 +59,11 @@ def stock(
     branch: int = 0,
     name: str | None = None,
     active: int | None = 1,
+    company: str = "HQ",
+    days_late: float = 0,
 ) -> tuple:
     """A row of ``stock_history`` in the snapshot of day ``number``."""
-    return branch, "HQ", day(number), code, name, "brand", active, book, warehouse, waiting, day(number)
+    return branch, company, day(number), code, name, "brand", active, book, warehouse, waiting, day(number + days_late)
 
 
 def _worked_pair() -> list[tuple]:
