@@ -10,11 +10,15 @@ none of the three for free, and needs a folder per key.
 
 A marker ``7.all`` says that the run replaces everything; the runs before it are then no longer read and may be
 archived. A table takes one writer at a time.
+
+Writers also copy the entries of every eight runs into one folder under ``folded``, those of eight such folders into one
+again, and so on. A reader therefore opens about twenty folders of entries after a thousand runs.
 """
 
 import json
 import logging
 import re
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
 from functools import cached_property, partial
@@ -33,6 +37,7 @@ log = logging.getLogger(__name__)
 Entries = DataFrame | Callable[[DataFrame], DataFrame] | None
 _REPLACES_ALL = ".all"
 _LAYOUT_FILE = "_layout.json"
+_FOLD = 8
 
 
 @dataclass(frozen=True)
@@ -132,13 +137,46 @@ class KeyedTable:
         self._folder(f"rows/run={run}").add_file(_LAYOUT_FILE, self._layout)
         self._folder("complete").add_file(f"{run}{_REPLACES_ALL if replaces_all else ''}")
         log.info("Completed run %d of %s.", run, self.path)
+        if self.key and run >= _FOLD:
+            self._fold_entries()
+
+    def _fold_entries(self) -> None:
+        stretches = self._stretches(_runs_in_force(self.spark, self.path))
+        while len(newest := [runs for runs in stretches if _level(runs) <= _level(stretches[-1])]) >= _FOLD:
+            runs = [run for stretch in stretches for run in stretch if run >= newest[0][0]]
+            # A new name for each attempt, which counts only once its marker exists.
+            name = f"{runs[0]}-{runs[-1]}-{uuid.uuid4().hex}"
+            self._scan_entries(runs).hint("rebalance").write.parquet(f"{self.path}/folded/{name}")
+            self._folder("folded/complete").add_file(name)
+            stretches = [*stretches[: stretches.index(newest[0])], runs]
+
+    def _folds(self) -> dict[tuple[int, int], str]:
+        """The folders of folded entries by their first and last run."""
+        return {tuple(map(int, name.split("-")[:2])): name for name in self._folder("folded/complete").names()}
+
+    def _stretches(self, runs: Sequence[int]) -> list[list[int]]:
+        """Cut the runs into the fewest stretches whose entries each lie in one folder."""
+        last_from = {first: last for first, last in sorted(self._folds()) if runs and last <= runs[-1]}
+        stretches, end = [], 0
+        for run in runs:
+            if run > end:
+                stretches.append([])
+                end = last_from.get(run, run)
+            stretches[-1].append(run)
+        return stretches
+
+    def _scan_entries(self, runs: Sequence[int]) -> DataFrame:
+        stretches, folds = self._stretches(runs), self._folds()
+        single = self._scan("entries", [stretch[0] for stretch in stretches if len(stretch) == 1])
+        paths = [f"{self.path}/folded/{folds[stretch[0], stretch[-1]]}" for stretch in stretches if len(stretch) > 1]
+        return single.union(self.spark.read.schema(single.schema).parquet(*paths)) if paths else single
 
     def _folder(self, below: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{below}")
 
     def _judged_entries(self, runs: Sequence[int]) -> DataFrame:
         is_newest = F.col("run") == F.max("run").over(Window.partitionBy(*self.key))
-        return self._scan("entries", runs).withColumn("is_current", is_newest if len(runs) > 1 else F.lit(True))
+        return self._scan_entries(runs).withColumn("is_current", is_newest if len(runs) > 1 else F.lit(True))
 
     def _write(self, rows: DataFrame, part: str, run: int, partition_by: Sequence[str] = ()) -> None:
         writer = cast_to(rows, self._types[part]).write.partitionBy(*partition_by)
@@ -158,6 +196,11 @@ def _equal_in(left: DataFrame, right: DataFrame, names: Sequence[str]) -> list[C
     return [left[name].eqNullSafe(right[name]) for name in names]
 
 
+def _level(runs: Sequence[int]) -> int:
+    """How often the entries of so many runs have been folded."""
+    return (len(runs).bit_length() - 1) // (_FOLD.bit_length() - 1)
+
+
 def _runs_in_force(spark: SparkSession, path: str) -> list[int]:
     markers = Folder(spark, f"{path}/complete").names()
     first = max(_numbers([name for name in markers if name.endswith(_REPLACES_ALL)]), default=0)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.notices import chat_alerts
+from tallyhouse.plans.unions import stack
 from tallyhouse.sinks import stored_tables
 from tallyhouse.sinks.keyed_table import KeyedTable
 from tallyhouse.streaming.deliveries import start_stream
@@ -18,13 +19,15 @@ def alert_table(spark: SparkSession, state_dir: str) -> KeyedTable:
 def start_chat_alerts(docs: DataFrame, state_dir: str, interval: str | None = None) -> StreamingQuery:
     """Keep each distinct alert once in ``alert_table``, counting how often its report was handed in.
 
-    A copy may come any time later, so the state is never expired; use the RocksDB state store for a large archive.
+    A copy may come any time later, so the state is never expired. It holds a hash and two numbers per alert; the texts
+    pass by it, and meet their totals within the delivery.
     """
     outbox = alert_table(docs.sparkSession, state_dir)
-    alerts = (
-        chat_alerts(docs)
-        .groupBy("receiver", "payload")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copy_count"))
-        .withColumn("alert_id", F.sha2("payload", 256))
-    )
-    return start_stream(alerts, lambda changed, _: outbox.replace(changed), state_dir, interval)
+    alerts = chat_alerts(docs).withColumn("alert_id", F.sha2("payload", 256))
+    totals = alerts.groupBy("alert_id").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copy_count"))
+
+    def handle(delivery: DataFrame, _: int) -> None:
+        known = [F.first(name, ignorenulls=True).alias(name) for name in delivery.drop("alert_id").columns]
+        outbox.replace(delivery.groupBy("alert_id").agg(*known))
+
+    return start_stream(stack(totals, alerts.select("alert_id", "receiver", "payload")), handle, state_dir, interval)

@@ -84,8 +84,9 @@ def start_open_mismatches(extracts: DataFrame, state_dir: str, interval: str | N
 
     def handle(rows: DataFrame, delivery_id: int) -> None:
         gaps = stored_tables.delivered_gaps(rows.sparkSession, f"{state_dir}/gaps")
-        # Matching rows add nothing to a gap.
-        _store(gaps, rows, delivery_id, kept="gap_qty != 0")
+        # Matching rows add nothing to a gap. They shrink to one without a code, which shows that the snapshot exists.
+        mismatching = rows.withColumn("prod_cd", F.when(F.col("gap_qty") != 0, F.col("prod_cd")))
+        _store(gaps, product_totals(mismatching, gap_qty=F.sum("gap_qty")), delivery_id)
         calendar = _calendar(gaps, delivery_id).withColumn("is_due", F.bool_or("is_touched").over(calendar_order()))
         _redo_lists(mismatch_table(rows.sparkSession, state_dir), gaps, materialize(calendar, "calendar"))
 
@@ -102,10 +103,10 @@ def _scored(extracts: DataFrame) -> DataFrame:
     return extracts.select(*SNAPSHOT, "prod_cd", "prod_nm", *QUANTITIES, export_accuracy().alias("accuracy"))
 
 
-def _store(table: KeyedTable, rows: DataFrame, delivery_id: int, kept: str = "true") -> None:
+def _store(table: KeyedTable, rows: DataFrame, delivery_id: int) -> None:
     """Store a delivery in place of any earlier attempt at it, and note every snapshot that it touched."""
     rows = rows.withColumns({"snapshot_month": month_key(F.col("snapshot_ts")), "delivery_id": F.lit(delivery_id)})
-    table.replace(rows.where(kept), entries=rows.select("delivery_id", *SNAPSHOT).distinct())
+    table.replace(rows, entries=lambda stored: stored.select("delivery_id", *SNAPSHOT).distinct())
 
 
 def _calendar(table: KeyedTable, delivery_id: int) -> DataFrame:

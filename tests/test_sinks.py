@@ -1,18 +1,21 @@
 """Stored tables and named files: reruns, failures, and tasks that run twice."""
 
-import pyarrow as pa
+import posixpath
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyhouse.sinks import named_files
+from tallyhouse.operators.snapshot_files import inspect_snapshots, load_records
+from tallyhouse.sinks import keyed_table
 from tallyhouse.sinks.csv_files import SNAPSHOT_HEADERS, publish_csv, read_published_csv
 from tallyhouse.sinks.keyed_table import KeyedTable
 from tallyhouse.sinks.named_files import publish_text
-from tests.support.compare import assert_same_rows
-from tests.support.messy import NAMES
+from tallyhouse.sources.file_tree import read_snapshot_tree
+from tests.support.compare import assert_same_rows, tuples
+from tests.support.messy import CODES, NAMES
 from tests.support.tables import KOREAN_HEADER, frame, published
 
 ROWS = "owner string, value bigint"
@@ -71,10 +74,26 @@ def test_compaction_keeps_the_content_in_one_run(spark, table):
     assert all("/run=3/" in file for file in table.read().inputFiles() + table.entries().inputFiles())
 
 
+def test_after_many_writes_a_reader_opens_few_folders_of_entries(spark, table, monkeypatch):
+    # Folding in pairs takes as many levels in 8 runs as the usual setting does in 512.
+    monkeypatch.setattr(keyed_table, "_FOLD", 2)
+    for value in range(2, 11):
+        table.replace(spark.sql(f"SELECT 'owner {value % 3}' AS owner, {value} AS value"))
+    assert len({posixpath.dirname(file) for file in table.entries().inputFiles()}) == 2
+    assert_same_rows(table.read().where("value > 2"), [(None, 3), ("owner 2", 8), ("owner 0", 9), ("owner 1", 10)])
+    assert_same_rows(table.read(wanted=frame(spark, "owner string", [("owner 2",)])), [("owner 2", 8)])
+
+
+def test_a_text_of_any_size_is_one_file(spark, tmp_path):
+    texts = spark.range(40).selectExpr("id", "'r.md' AS file_name", r"repeat('x', 1048575) || '\n' AS text")
+    publish_text(texts, str(tmp_path), ["id"])
+    assert {name: len(content) for name, content in published(tmp_path).items()} == {"r.md": 40 << 20}
+
+
 def test_rows_are_joined_in_order_into_named_files(spark, tmp_path, small_partitions):
     rows = [(name, place, f"{place},") for place in reversed(range(50)) for name in ("a b/100%.md", "한글.md")]
-    publish_text(frame(spark, TEXTS, rows), f"{tmp_path}/out put", order=["place"], header=">")
-    text = (">" + "".join(f"{place}," for place in range(50))).encode()
+    publish_text(frame(spark, TEXTS, rows), f"{tmp_path}/out put", order=["place"])
+    text = "".join(f"{place},\n" for place in range(50)).encode()
     assert published(tmp_path / "out put") == {"a b/100%.md": text, "한글.md": text}
 
 
@@ -82,8 +101,8 @@ def test_a_rerun_replaces_and_withdraws_only_its_own_files(spark, tmp_path):
     publish_text(frame(spark, TEXTS, [(name, 0, "old") for name in "abc"]), str(tmp_path))
     owned = frame(spark, "file_name string", [("a",), ("b",)])
     publish_text(frame(spark, TEXTS, [("a", 0, "new")]), str(tmp_path), owned=owned)
-    assert published(tmp_path) == {"a": b"new", "c": b"old"}
-    assert list(published(tmp_path / "_replaced").values()) == [b"old", b"old"]
+    assert published(tmp_path) == {"a": b"new\n", "c": b"old\n"}
+    assert list(published(tmp_path / "_replaced").values()) == [b"old\n", b"old\n"]
 
 
 def test_a_failed_run_publishes_nothing(spark, tmp_path):
@@ -103,8 +122,8 @@ def test_tasks_that_die_halfway_neither_lose_nor_double_rows(spark, tmp_path):
                 raise ConnectionError
 
     numbers = spark.range(100_000, numPartitions=2).mapInArrow(die_once, "id bigint")
-    publish_text(numbers.selectExpr("'all' AS file_name", "id || ' ' AS text"), f"{tmp_path}/files", part_bytes=20_000)
-    assert b"".join(published(tmp_path / "files").values()).split() == [b"%d" % number for number in range(100_000)]
+    publish_text(numbers.selectExpr("id", "'all' AS file_name", "string(id) AS text"), f"{tmp_path}/files", ["id"])
+    assert published(tmp_path / "files")["all"].split() == [b"%d" % number for number in range(100_000)]
     table = KeyedTable(spark, f"{tmp_path}/table", "id bigint")
     table.replace(numbers)
     assert tuple(table.read().selectExpr("count(*)", "count(DISTINCT id)").first()) == (100_000, 100_000)
@@ -112,33 +131,19 @@ def test_tasks_that_die_halfway_neither_lose_nor_double_rows(spark, tmp_path):
 
 def test_names_cannot_lead_out_of_the_folder(spark, tmp_path):
     publish_text(frame(spark, TEXTS, [("../up", 0, "1"), ("/top", 0, "2")]), f"{tmp_path}/inner")
-    assert published(tmp_path) == {"inner/%/top": b"2", "inner/%../up": b"1"}
-
-
-@pytest.mark.parametrize("part_bytes", [1, 100])
-def test_both_task_steps_can_run_twice(tmp_path, monkeypatch, part_bytes):
-    staging = tmp_path / "_staging-run"
-    staging.mkdir()
-    publisher = named_files.Publisher(staging.as_uri(), b"", part_bytes)
-
-    def run_task(step, partition, attempt, rows):
-        monkeypatch.setattr(named_files, "_task_numbers", lambda: (partition, attempt))
-        return [row for batch in step([pa.RecordBatch.from_pylist(rows)]) for row in batch.to_pylist()]
-
-    for attempt in (0, 1):
-        pieces = run_task(publisher.stage, 0, attempt, [{"file_name": "a.txt", "text": b"one"}])
-    pieces += run_task(publisher.stage, 1, 0, [{"file_name": "a.txt", "text": b"two"}])
-    for attempt in (0, 1):
-        run_task(publisher.install, 0, attempt, [{"file_name": "a.txt", "pieces": pieces}])
-        assert b"".join(published(tmp_path).values()) == b"onetwo"
+    assert published(tmp_path) == {"inner/%/top": b"2\n", "inner/%../up": b"1\n"}
 
 
-def test_a_large_csv_becomes_parts_that_read_back_unchanged(spark, tmp_path):
-    rows = [(f"{no:03}", name, 0.1 + 0.2, None, -1e21, 99.9) for no, name in enumerate(NAMES)]
-    named = frame(spark, SNAPSHOT_ROWS, rows).withColumn("file_name", F.lit("big.csv"))
-    publish_csv(named, str(tmp_path), SNAPSHOT_HEADERS, part_bytes=200)
+@pytest.mark.parametrize("tasks", [1, 3])
+def test_a_csv_of_any_size_is_a_folder_of_parts_that_read_back_unchanged(spark, tmp_path, tasks):
+    codes = [code for code in CODES if code not in ("", "NA")]
+    rows = [(code, name, 0.1 + 0.2, None, -1e21, 99.9) for code, name in zip(codes, NAMES)]
+    named = frame(spark, SNAPSHOT_ROWS, rows).withColumn("file_name", F.lit("[a].csv"))
+    publish_csv(named.repartition(tasks), str(tmp_path), SNAPSHOT_HEADERS)
     parts = published(tmp_path)
-    assert list(parts) == [f"big.csv/part-{no + 1:06}-of-{len(parts):06}.csv" for no in range(len(parts))]
+    assert list(parts) == [f"[a].csv/part-{no + 1:06}-of-{tasks:06}.csv" for no in range(tasks)]
     assert all(content.startswith(f"{KOREAN_HEADER}\n".encode("utf-8-sig")) for content in parts.values())
-    expected = [("big.csv", code, name or None, *numbers) for code, name, *numbers in rows]
-    assert_same_rows(read_published_csv(spark, str(tmp_path), SNAPSHOT_HEADERS), expected)
+    expected = [("[a].csv", code, name or None, *numbers) for code, name, *numbers in rows]
+    assert_same_rows(read_published_csv(spark, str(tmp_path), SNAPSHOT_HEADERS, "[a].csv"), expected)
+    loaded = load_records(inspect_snapshots(read_snapshot_tree(spark, str(tmp_path))))
+    assert {name for (name,) in tuples(loaded, "prod_nm")} == set(NAMES) - {"", "NA"}
