@@ -74,10 +74,14 @@ def catalog_files(files: DataFrame) -> DataFrame:
     )
 
 
+def searched_months(run_date: date) -> tuple[str, str]:
+    """The folder names of the run's month and of the month before."""
+    return f"{run_date:%Y-%m}", f"{run_date - timedelta(days=run_date.day):%Y-%m}"
+
+
 def is_searched_on(run_date: date) -> Column:
-    """Whether a file lies in the folder of the run's month, of the month before, or directly in its depot."""
-    last_month = run_date - timedelta(days=run_date.day)
-    return folder().isin(f"{run_date:%Y-%m}", f"{last_month:%Y-%m}", "")
+    """Whether a file lies in the folder of one of the ``searched_months``, or directly in its depot."""
+    return folder().isin(*searched_months(run_date), "")
 
 
 def latest_files(files: DataFrame, run_date: date, count: int = 2) -> DataFrame:

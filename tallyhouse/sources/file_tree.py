@@ -1,17 +1,19 @@
 """Folder trees of files, read into the columns of the ``snapshot_files`` table."""
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.folders import Folder
+from tallyhouse.folders import Folder, escape_glob
 from tallyhouse.functions.text import swap, without_prefix
 from tallyhouse.plans.scratch import materialize
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_HIDDEN = "(^|/)[_.]"
 _PART_OF_CSV = r"(?<=\.csv)/part-([0-9]+)-of-([0-9]+)\.csv\z"
 
 
@@ -26,25 +28,45 @@ def whole_file_path(file_path: Column) -> Column:
     return F.regexp_replace(file_path, _PART_OF_CSV, "")
 
 
-def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below ``root``, except names that start with ``_`` or ``.``. Times are in the session's zone."""
+def read_file_tree(spark: SparkSession, root: str, within: Sequence[str] = ("*",)) -> DataFrame:
+    """The files below ``root``, except names that start with ``_`` or ``.``. Times are in the session's zone.
+
+    Only the files and folders that match one of the glob patterns ``within`` are listed and read.
+    """
     folder = Folder(spark, root)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    return _as_file_rows(files, folder).unionByName(materialize(_empty_files(spark, folder), "empty-files"))
+    tops = _visible_matches(folder, within)
+    reader = spark.read.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
+    files = reader.load([escape_glob(f"{folder.location}/{top}") for top in tops])
+    return _as_file_rows(files, folder).unionByName(materialize(_empty_files(spark, folder, tops), "empty-files"))
 
 
-def read_snapshot_tree(spark: SparkSession, root: str) -> DataFrame:
-    """``read_file_tree`` for the snapshot loaders, which load the parts of a large snapshot as one file.
+def read_snapshot_tree(spark: SparkSession, root: str, within: Sequence[str] = ("*",)) -> DataFrame:
+    """``read_file_tree`` for the snapshot loaders, which load the parts of a snapshot as one file.
 
     The parts share a ``file_path``, and every row has a ``part_no`` from 1 and a ``part_count``.
     """
-    return _group_parts(read_file_tree(spark, root))
+    return _group_parts(read_file_tree(spark, root, within))
 
 
 def stream_snapshot_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The files that land below ``root``, as a stream. Spark passes over files of zero bytes."""
+    """The files and parts that land below ``root``, as a stream. It lacks the ``empty_snapshot_files``."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
-    return _group_parts(_as_file_rows(reader.load(root), Folder(spark, root)))
+    return _group_parts(_as_file_rows(reader.load(escape_glob(root)), Folder(spark, root)))
+
+
+def empty_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of ``read_snapshot_tree`` that have no bytes."""
+    folder = Folder(spark, root)
+    return _group_parts(_empty_files(spark, folder, _visible_matches(folder, ["*"])))
+
+
+def top_folders(spark: SparkSession, root: str) -> DataFrame:
+    """The ``name`` of everything directly below ``root`` that is not hidden."""
+    return spark.createDataFrame(pa.table({"name": pa.array(_visible_matches(Folder(spark, root), ["*"]), "string")}))
+
+
+def _visible_matches(root: Folder, patterns: Sequence[str]) -> list[str]:
+    return sorted({path for pattern in patterns for path in root.find(pattern) if not re.search(_HIDDEN, path)})
 
 
 def _group_parts(files: DataFrame) -> DataFrame:
@@ -63,7 +85,7 @@ def _as_file_rows(files: DataFrame, root: Folder) -> DataFrame:
     )
 
 
-def _empty_files(spark: SparkSession, root: Folder) -> DataFrame:
+def _empty_files(spark: SparkSession, root: Folder, tops: Sequence[str]) -> DataFrame:
     """Spark's file sources skip files of zero bytes, yet such a file is a failed export that must be noticed."""
     files, base = FileSystem.from_uri(root.arrow_uri)
 
@@ -75,12 +97,10 @@ def _empty_files(spark: SparkSession, root: Folder) -> DataFrame:
             micros = pa.array([info.mtime_ns // 1000 for info in empty], pa.int64())
             yield pa.record_batch([paths, micros], names=["file_path", "micros"])
 
-    # Only the top level is listed here. The tasks share out what lies below it.
-    tops = [info.path for info in files.get_file_info(FileSelector(base)) if info.base_name[0] not in "_."]
     return (
-        spark.createDataFrame(pa.table({"path": pa.array(tops, pa.string())}))
+        spark.createDataFrame(pa.table({"path": pa.array([f"{base}/{top}" for top in tops], pa.string())}))
         .mapInArrow(walk, "file_path string, micros bigint")
-        .where(~F.col("file_path").rlike("/[_.]"))
+        .where(~F.col("file_path").rlike(_HIDDEN))
         .select(
             "file_path",
             F.timestamp_micros("micros").cast("timestamp_ntz").alias("modified_at"),

@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.folders import escape_glob
 from tallyhouse.functions.accuracy import analysis_physical
 from tallyhouse.jobs.archive import admit_files
+from tallyhouse.operators.file_catalog import is_snapshot_name
 from tallyhouse.operators.snapshot_files import file_verdicts, load_records
 from tallyhouse.sinks import stored_tables
 from tallyhouse.sinks.keyed_table import KeyedTable
+from tallyhouse.sources.file_tree import empty_snapshot_files, read_snapshot_tree, stream_snapshot_tree
 from tallyhouse.streaming.deliveries import start_stream
 
 
@@ -18,16 +21,31 @@ def record_table(spark: SparkSession, state_dir: str) -> KeyedTable:
 
 
 def start_file_ingest(files: DataFrame, state_dir: str, interval: str | None = None) -> StreamingQuery:
-    """Load each good file into ``record_table`` once, and list the others in ``<state_dir>/quarantine``."""
-    records = record_table(files.sparkSession, state_dir)
+    """Load each good file into ``record_table`` once, and list the others in ``<state_dir>/quarantine``.
 
-    def load(inspected: DataFrame) -> None:
-        records.replace(load_records(inspected, "file_path", "snapshot_month"), entries=file_verdicts(inspected))
+    ``files`` is a stream of whole files, with the columns of ``snapshot_files``.
+    """
+    if "part_no" in files.columns:
+        raise ValueError("The parts of a file may arrive apart; use start_folder_ingest for a folder tree.")
+    return start_stream(files, lambda landed, _: _ingest(landed, state_dir), state_dir, interval)
+
+
+def start_folder_ingest(spark: SparkSession, root: str, state_dir: str, interval: str | None = None) -> StreamingQuery:
+    """``start_file_ingest`` for the files that land in a folder tree.
+
+    The stream only says which files are new. They are then read as a batch job would read them, with all parts that
+    have landed by now, so it does not matter how the parts are spread over deliveries.
+    """
 
     def handle(landed: DataFrame, _: int) -> None:
-        admit_files(landed, f"{state_dir}/quarantine", load)
+        session = landed.sparkSession
+        judged = record_table(session, state_dir).entries().where("status != 'incomplete'")
+        empty = empty_snapshot_files(session, root).join(judged, "file_path", "left_anti")
+        touched = landed.union(empty.select("file_path")).where(is_snapshot_name()).distinct().toLocalIterator()
+        if paths := [escape_glob(row.file_path) for row in touched]:
+            _ingest(read_snapshot_tree(session, root, within=paths), state_dir)
 
-    return start_stream(files, handle, state_dir, interval)
+    return start_stream(stream_snapshot_tree(spark, root).select("file_path"), handle, state_dir, interval)
 
 
 def ingest_summary(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -40,3 +58,11 @@ def ingest_summary(spark: SparkSession, state_dir: str) -> DataFrame:
         F.avg("accuracy").alias("mean_accuracy"),
     )
     return records.entries().join(totals, "file_path", "left").fillna(0, ["row_count"])
+
+
+def _ingest(files: DataFrame, state_dir: str) -> None:
+    def load(inspected: DataFrame) -> None:
+        records = load_records(inspected, "file_path", "snapshot_month")
+        record_table(files.sparkSession, state_dir).replace(records, entries=file_verdicts(inspected))
+
+    admit_files(files, f"{state_dir}/quarantine", load)

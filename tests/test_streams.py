@@ -8,7 +8,6 @@ import pytest
 from tallyhouse.operators.file_catalog import is_snapshot_name
 from tallyhouse.queries.sql import statement, with_definitions
 from tallyhouse.sinks import stored_tables
-from tallyhouse.sources.file_tree import stream_snapshot_tree
 from tallyhouse.sources.tables import read_table
 from tallyhouse.streaming import alerts, files, snapshots
 from tallyhouse.streaming.deliveries import read_inbox
@@ -114,6 +113,9 @@ def test_chat_alerts(spark, messy_dir, tmp_path):
     assert max(copies.values()) > 1
     expected = [(*first[payload], payload, count) for payload, count in copies.items()]
     assert_same_rows(alerts.alert_table(spark, state).read().drop("alert_id"), expected)
+    kept = spark.read.format("statestore").load(f"{state}/checkpoint").select("key.*", "value.*")
+    assert [kind for _, kind in kept.dtypes] == ["string", "bigint", "bigint"]
+    assert {len(row[0]) for row in kept.collect()} == {64}
 
 
 def test_file_ingest(spark, messy_dir, tmp_path):
@@ -128,6 +130,25 @@ def test_file_ingest(spark, messy_dir, tmp_path):
 def test_files_that_land_in_a_folder_tree_are_loaded_once(spark, tmp_path):
     for number in (1, 2):
         root = write_tree(tmp_path / "in", {f"d/2026-01/Stock_2026-01-0{number}.csv": csv_bytes(f"A,,{number},0,0,0")})
-        files.start_file_ingest(stream_snapshot_tree(spark, root), f"{tmp_path}/state").awaitTermination()
+        files.start_folder_ingest(spark, root, f"{tmp_path}/state").awaitTermination()
     summary = files.ingest_summary(spark, f"{tmp_path}/state")
     assert sorted(tuples(summary, "depot", "row_count", "cms_qty")) == [("d", 1, 1.0), ("d", 1, 2.0)]
+
+
+def ingest_folder(spark, folder: Path, *deliveries: dict[str, bytes]) -> list[tuple]:
+    for delivery in deliveries:
+        files.start_folder_ingest(spark, write_tree(folder / "in", delivery), f"{folder}/state").awaitTermination()
+    return sorted(tuples(files.ingest_summary(spark, f"{folder}/state"), "file_path", "status", "row_count"))
+
+
+@pytest.mark.parametrize("cut", [[(1, 2)], [(1,), (2,)], [(2,), (1,)]])
+def test_every_cut_of_a_snapshots_parts_gives_the_same_rows(spark, tmp_path, cut):
+    deliveries = [{f"d/Stock.csv/part-{no}-of-2.csv": csv_bytes(f"P{no},,1,1,0,100") for no in part} for part in cut]
+    assert ingest_folder(spark, tmp_path, *deliveries) == [("d/Stock.csv", "ok", 2)]
+    assert stored_tables.quarantine(spark, f"{tmp_path}/state/quarantine").read().isEmpty()
+
+
+def test_a_file_of_zero_bytes_is_quarantined(spark, tmp_path):
+    assert ingest_folder(spark, tmp_path, {"d/Stock[1].csv": b""}) == [("d/Stock[1].csv", "empty", 0)]
+    rejected = stored_tables.quarantine(spark, f"{tmp_path}/state/quarantine").read()
+    assert tuples(rejected, "file_path", "status") == [("d/Stock[1].csv", "empty")]
