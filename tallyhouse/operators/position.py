@@ -99,7 +99,12 @@ def robot_quantities(robot_stock: DataFrame) -> DataFrame:
     robots = robot_stock.where("prod_cd IS NOT NULL")
     flows = robots.where("feed_cd = 'FLOW'").selectExpr("prod_cd", "in_qty - out_qty AS agv1_qty")
     balances = robots.where("feed_cd = 'BALANCE'").selectExpr("prod_cd", "base_qty AS agv4_qty")
-    return flows.join(balances, "prod_cd", "full_outer").fillna(0, ["agv1_qty", "agv4_qty"])
+    # Adaptive execution splits a hot key of an inner or anti join among tasks, but not one of a full outer join.
+    return stack(
+        flows.join(balances, "prod_cd"),
+        flows.join(balances, "prod_cd", "left_anti"),
+        balances.join(flows, "prod_cd", "left_anti"),
+    ).fillna(0, ["agv1_qty", "agv4_qty"])
 
 
 def waiting_stock(waiting_moves: DataFrame) -> DataFrame:

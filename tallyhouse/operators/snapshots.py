@@ -50,7 +50,9 @@ def full_calendar(history: DataFrame) -> DataFrame:
 
 def latest_calendar(history: DataFrame) -> DataFrame:
     """The calendar of each branch's two newest snapshots, however far apart they are."""
-    return link_snapshots(_by_recency(history).where("recency <= 2").drop("recency"))
+    newest_first = Window.partitionBy("branch_cd").orderBy(F.desc("snapshot_ts"))
+    snapshots = history.select(*SNAPSHOT).distinct().withColumn("recency", F.row_number().over(newest_first))
+    return link_snapshots(snapshots.where("recency <= 2").drop("recency"))
 
 
 def calendar_as_of(history: DataFrame, *cutoffs: datetime) -> DataFrame:
@@ -101,11 +103,7 @@ def rows_of(history: DataFrame, snapshots: DataFrame) -> DataFrame:
     return history.join(snapshots.select(*SNAPSHOT), SNAPSHOT, "left_semi")
 
 
-def newest_rows(history: DataFrame, skip: int = 0) -> DataFrame:
-    """The rows of each branch's newest snapshot, or of the one ``skip`` places before it."""
-    return rows_of(history, materialize(_by_recency(history).where(F.col("recency") == skip + 1), "snapshots"))
-
-
-def _by_recency(history: DataFrame) -> DataFrame:
-    newest_first = Window.partitionBy("branch_cd").orderBy(F.desc("snapshot_ts"))
-    return history.select(*SNAPSHOT).distinct().withColumn("recency", F.row_number().over(newest_first))
+def newest_rows(history: DataFrame) -> DataFrame:
+    """The rows of each branch's newest snapshot."""
+    newest = history.groupBy("branch_cd").agg(F.max("snapshot_ts").alias("snapshot_ts"))
+    return rows_of(history, materialize(newest, "snapshots"))

@@ -3,20 +3,20 @@
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.operators.snapshots import SNAPSHOT, full_calendar, rows_of
-from tallyhouse.plans.copies import hot_keys
-from tallyhouse.plans.parallel import side_by_side
-from tallyhouse.plans.scratch import materialize
+from tallyhouse.operators.snapshots import QUANTITIES, SNAPSHOT, link_snapshots, rows_of
+from tallyhouse.plans.copies import groups_and_hot_keys, hot_keys
+from tallyhouse.plans.scratch import materialize, materialize_and_measure
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """The input of comparisons and product series. Building one runs two small jobs; it can then be reused.
+    """The input of comparisons and product series. Building one reads the rows' keys; it can then be reused.
 
     Attributes:
         rows: The rows of the snapshots.
-        calendar: Their stored calendar; see ``operators.snapshots``.
+        calendar: Their calendar, which is cheap to read again; see ``operators.snapshots``.
         crowded: The stored list of products that are repeated too often in a snapshot for one task, if there are any.
         owner: The column that says whose snapshots they are.
         snapshot_id: The column that tells an owner's snapshots apart, in the rows and in the calendar.
@@ -37,19 +37,19 @@ class Timeline:
 
     @classmethod
     def whole(cls, history: DataFrame) -> "Timeline":
-        """All snapshots of a history."""
-        calendar, crowded = side_by_side(
-            history.sparkSession,
-            lambda: materialize(full_calendar(history), "calendar"),
-            lambda: _crowded_products(history, *SNAPSHOT),
+        """All snapshots of a history. One pass over its key columns finds both them and the crowded products."""
+        listing, found = materialize_and_measure(
+            groups_and_hot_keys(history, SNAPSHOT, "prod_cd"), "snapshots", crowded=F.count_if("is_hot")
         )
-        return cls(history, calendar, crowded)
+        crowded = _store_products(listing.where("is_hot"), "branch_cd") if found["crowded"] else None
+        return cls(history, link_snapshots(listing.where("NOT is_hot").select(*SNAPSHOT)), crowded)
 
     @classmethod
     def chosen(cls, history: DataFrame, calendar: DataFrame) -> "Timeline":
-        """Only the snapshots in ``calendar``."""
+        """Only the snapshots in ``calendar``. Their rows are stored, so that the history is not searched again."""
         calendar = materialize(calendar, "calendar")
-        return cls.of(rows_of(history, calendar), calendar)
+        rows = rows_of(history, calendar).select(*SNAPSHOT, "prod_cd", "prod_nm", *QUANTITIES)
+        return cls.of(materialize(rows, "chosen-rows"), calendar)
 
     @property
     def pairs(self) -> DataFrame:
@@ -72,4 +72,8 @@ class Timeline:
 def _crowded_products(rows: DataFrame, owner: str, snapshot_id: str) -> DataFrame | None:
     """The stored list of each owner's products that have hundreds of rows in a snapshot; ``None`` if it is empty."""
     crowded = hot_keys(rows, [owner, snapshot_id, "prod_cd"])
-    return None if crowded.isEmpty() else materialize(crowded.select(owner, "prod_cd").distinct(), "crowded")
+    return None if crowded.isEmpty() else _store_products(crowded, owner)
+
+
+def _store_products(crowded: DataFrame, owner: str) -> DataFrame:
+    return materialize(crowded.select(owner, "prod_cd").distinct(), "crowded")

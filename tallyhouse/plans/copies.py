@@ -25,6 +25,14 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return hits.where(F.col("count") >= PROBE_HITS).drop("count")
 
 
+def groups_and_hot_keys(rows: DataFrame, group: Sequence[str], member: str) -> DataFrame:
+    """Every group once, and in further rows that are marked ``is_hot`` its members that ``hot_keys`` would list."""
+    probed = F.when(F.rand(seed=0) < PROBE_SHARE, F.struct(member)).alias("probed")
+    hits = rows.select(*group, probed).groupBy(*group, "probed").count()
+    listed = F.explode(F.array(F.lit(None), F.when(F.col("count") >= PROBE_HITS, F.col("probed")))).alias("hot")
+    return hits.select(*group, listed).select(*group, "hot.*", F.isnotnull("hot").alias("is_hot")).distinct()
+
+
 def copies_of(rows: DataFrame) -> Column:
     """How many rows each row of ``rows`` stands for."""
     return F.col(COPIES) if COPIES in rows.columns else F.lit(1).cast("bigint")

@@ -22,6 +22,7 @@ def add_preceding_totals(
     weights: Mapping[str, Column],
     share_ties: bool = False,
     rows_per_task: int = ROWS_PER_TASK,
+    largest_group: int | None = None,
 ) -> DataFrame:
     """Add one column per weight: its sum over the rows that come earlier in the group. Weight 1 gives rank - 1.
 
@@ -30,10 +31,12 @@ def add_preceding_totals(
     first. The ``by`` columns must not be null.
 
     Once a group exceeds ``rows_per_task``, the rows are cut into ranges of the sort order. Each range is summed up
-    on its own and then shifted by the totals of the ranges before it.
+    on its own and then shifted by the totals of the ranges before it. Passing a bound on the ``largest_group``
+    saves the job that finds out whether any does.
     """
     rows, names = stored.withColumns(dict(weights)), list(weights)
-    if every_group_fits(stored, by, rows_per_task):
+    fits = every_group_fits(stored, by, rows_per_task) if largest_group is None else largest_group <= rows_per_task
+    if fits:
         return _sum_within(rows, by, order, names, share_ties)
 
     # Range bounds are sampled, so the slice numbers are written down before two plans rely on them.

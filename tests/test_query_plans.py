@@ -12,6 +12,7 @@ from tallyhouse.operators.documents import rich_text_spans
 from tallyhouse.queries import documents, drift, files, insights, positions
 from tallyhouse.sources.sql_file import SUPPLIED_EXTRACT, run_extract
 from tallyhouse.sources.tables import SourceTables, read_history, read_table
+from tests.support.effort import executed_plans, jobs_so_far
 
 
 @pytest.fixture
@@ -50,6 +51,27 @@ def test_history_rows_are_shuffled_once(spark, sample_dir, plan_of, query):
     assert not re.search("SortMergeJoin|SinglePartition|CartesianProduct|NestedLoop|Python", plan)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [drift.snapshot_comparison, drift.drift_summary, drift.current_stock_merge, positions.daily_reconciliation_job],
+)
+def test_the_history_is_scanned_once_for_its_keys_and_once_for_its_rows(spark, sample_dir, query):
+    with executed_plans(spark) as plans:
+        query(spark, sample_dir).write.format("noop").save(mode="append")
+    assert len(re.findall(r"FileScan .*stock_history\.parquet", "\n".join(plans))) == 2
+
+
+@pytest.mark.parametrize(("query", "most"), [(positions.daily_reconciliation_job, 65), (files.drift_report_job, 40)])
+def test_the_daily_jobs_run_few_spark_jobs(spark, sample_dir, query, most):
+    before = jobs_so_far(spark)
+    query(spark, sample_dir).write.format("noop").save(mode="append")
+    assert jobs_so_far(spark) - before <= most
+
+
+def test_no_full_outer_join_keeps_a_hot_product_in_one_task(spark, sample_dir, plan_of):
+    assert "FullOuter" not in plan_of(positions.stock_position(spark, sample_dir))
+
+
 def test_a_summary_reads_no_names(spark, sample_dir, plan_of):
     assert not columns_read(plan_of(drift.drift_summary(spark, sample_dir))) & {"prod_nm", "brand_nm", "arrived_at"}
 
@@ -75,11 +97,12 @@ def test_the_supplied_sql_joins_on_keys_only(spark, sample_dir, plan_of, company
     assert not re.search("CartesianProduct|NestedLoop", plan_of(extract))
 
 
-def test_a_history_laid_out_by_month_is_pruned(spark, sample_dir, tmp_path, plan_of):
+def test_a_history_laid_out_by_month_is_pruned(spark, sample_dir, tmp_path):
     by_month = read_history(spark, sample_dir).withColumn("snapshot_month", month_key(F.col("snapshot_ts")))
     by_month.where("branch_cd = 0").write.partitionBy("snapshot_month").parquet(f"{tmp_path}/stock_history.parquet")
-    plan = plan_of(compare_latest(read_history(spark, str(tmp_path))))
-    assert re.search(r"PartitionFilters: .*snapshot_month#\d+ = 2026-01", plan)
+    with executed_plans(spark) as plans:
+        compare_latest(read_history(spark, str(tmp_path)))
+    assert re.search(r"PartitionFilters: .*snapshot_month#\d+ = 2026-01", "".join(plans))
 
 
 def test_documents_stay_in_the_jvm(spark, sample_dir, plan_of):
