@@ -2,6 +2,7 @@
 
 import functools
 import sys
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,10 +21,15 @@ _BLOCK = rf"(?md)^(?:{_TABLE}|{_FILLED_LINE})"
 _FILLED_CELL = rf"(?U)[^|{SPACES}](?:[^|]*[^|{SPACES}])?"
 _ENCLOSED_CELL = rf"(?U)\|[{SPACES}]*+((?:[^|]*[^|{SPACES}])?+)[{SPACES}]*+(?=\|)"
 
-_LINK = r"\[([^\]]++)\]\(([^)]++)\)"
+# A line holds no line end, so some can stand in for brackets whose role is known; see ``_mark_brackets``.
+_OPENS_NOTHING, _OPENS_UNSTARRED, _CLOSES_UNSTARRED, _CLOSES_STARRED = "\x0c\x1c\x1d\x1e"
+_SHORT_LINE_BYTES = 500
+
+_LINK_REST = r"([^\]]++)\]\(([^)]++)\)"
+_LINK = rf"\[{_LINK_REST}"
 _STARRED = rf"\*\*(?:{_LINK}|[^*]++)\*\*"
-_MARKUP = f"{_STARRED}|{_LINK}"
-_PLAIN = rf"(?:[^*\[]++|(?!{_MARKUP})[*\[])++"
+_MARKUP = rf"{_STARRED}|[\[{_OPENS_UNSTARRED}]{_LINK_REST}"
+_PLAIN = rf"(?:[^*\[{_OPENS_UNSTARRED}]++|(?!{_MARKUP})[*\[{_OPENS_UNSTARRED}])++"
 
 
 def unify_line_ends(text: Column) -> Column:
@@ -104,12 +110,46 @@ def _span(content: Column, url: Column, bold: Column) -> Column:
 
 
 def rich_spans(text: Column) -> Column:
-    """A text as spans of ``content``, ``url`` and ``bold``: links, bold links, bold text and what lies between."""
-    tokens = F.regexp_extract_all(text, F.lit(f"{_MARKUP}|{_PLAIN}"), 0)
+    """A line as spans of ``content``, ``url`` and ``bold``: links, bold links, bold text and what lies between."""
+
+    def tokens_of(line: Column) -> Column:
+        return F.regexp_extract_all(line, F.lit(f"{_MARKUP}|{_PLAIN}"), 0)
+
+    def unmark(token: Column) -> Column:
+        return F.translate(token, _OPENS_NOTHING + _OPENS_UNSTARRED, "[[")
+
+    is_short = F.octet_length(text) <= _SHORT_LINE_BYTES
+    tokens = F.when(is_short, tokens_of(text)).otherwise(F.transform(tokens_of(_mark_brackets(text)), unmark))
     may_have_markup = text.contains("**") | text.contains("](")
     return F.when(may_have_markup, F.transform(tokens, _token_span)).otherwise(F.array(plain_span(text)))
 
 
+def _mark_brackets(line: Column) -> Column:
+    """Replace each ``[`` that opens no link, or none with ``**`` after it, in two linear passes.
+
+    Otherwise each of many such brackets would search for the same distant ``]`` or ``)`` in vain.
+    """
+
+    def mark_closers(up_to_parenthesis: Column) -> Column:
+        closer = F.when(up_to_parenthesis.endswith(")**"), _CLOSES_STARRED)
+        closer = closer.when(up_to_parenthesis.endswith(")"), _CLOSES_UNSTARRED).otherwise("]")
+        return F.regexp_replace(up_to_parenthesis, F.lit(r"\](?=\([^)])"), closer)
+
+    def mark_openers(up_to_closer: Column) -> Column:
+        unstarred = F.translate(up_to_closer, f"[{_CLOSES_UNSTARRED}", f"{_OPENS_UNSTARRED}]")
+        return (
+            F.when(up_to_closer.endswith(_CLOSES_STARRED), swap(up_to_closer, _CLOSES_STARRED, "]"))
+            .when(up_to_closer.endswith(_CLOSES_UNSTARRED), unstarred)
+            .otherwise(swap(up_to_closer, "[", _OPENS_NOTHING))
+        )
+
+    def rewrite(text: Column, stretch: str, mark: Callable[[Column], Column]) -> Column:
+        return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(stretch), 0), mark), "")
+
+    closed = rewrite(line, r"[^)]*+(?:\)(?:\*\*)?+)?+", mark_closers)
+    return rewrite(closed, rf"(?s)[^\]{_CLOSES_STARRED}{_CLOSES_UNSTARRED}]*+.?+", mark_openers)
+
+
 def _token_span(token: Column) -> Column:
     link = _span(F.regexp_extract(token, _LINK, 1), F.regexp_extract(token, _LINK, 2), token.startswith("*"))
     bold = _span(F.btrim(token, F.lit("*")), F.lit(None).cast("string"), F.lit(True))

@@ -1,14 +1,17 @@
 """The patterns for Markdown and CSV, held against plain Python on made-up texts that consist of little but markup."""
 
+import time
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.chat import chat_digest
+from tallyhouse.functions.markdown import rich_spans
 from tallyhouse.operators.csv_files import csv_cells, parse_csv
 from tallyhouse.operators.documents import block_json
 from tests.support import plain_csv, plain_markdown
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, tuples
 from tests.support.tables import frame
 
 SPAN_PIECES = ["*", "**", "**", "[", "[", "]", "(", ")", ")", "](", "](", "a", " "]
@@ -31,6 +34,28 @@ def test_blocks_cells_and_spans(spark):
     assert_same_rows(block_json(frame(spark, "doc_id bigint, markdown string", docs)).drop("source"), expected)
 
 
+def spans_of(spark, lines: list[str]) -> list[tuple]:
+    found = frame(spark, "line string", [(line,) for line in lines]).select("line", rich_spans(F.col("line")))
+    return [(line, [tuple(span.values()) for span in spans]) for line, spans in tuples(found.toDF("line", "spans"))]
+
+
+def test_spans_of_long_lines(spark):
+    short = random_texts(SPAN_PIECES)
+    lines = [text + "." * 500 for text in short[:1_500]] + ["".join(short[at : at + 60]) for at in range(0, 5_000, 20)]
+    assert dict(spans_of(spark, lines)) == {line: plain_markdown.spans(line) for line in lines}
+
+
+@pytest.mark.parametrize(
+    ("piece", "end", "span_count"),
+    [("[", "**b**", 2), ("[a](", "", 1), ("[", "]x](u)", 1), ("**[a**", "](u)", 200_001)],
+)
+def test_brackets_that_lead_nowhere_take_linear_time(spark, piece, end, span_count):
+    started = time.perf_counter()
+    [(_, spans)] = spans_of(spark, [piece * 200_000 + end])
+    assert len(spans) == span_count
+    assert time.perf_counter() - started < 30
+
+
 def test_digests(spark):
     texts = random_texts(LINE_PIECES)
     digests = frame(spark, "text string", [(text,) for text in texts]).withColumn("digest", chat_digest(F.col("text")))
