@@ -1,4 +1,8 @@
-"""Postings that would close gaps, proposed for someone to approve. Unknown warehouse stock never leads to one."""
+"""Postings that would close gaps, proposed for someone to approve.
+
+Unknown warehouse stock never leads to one. It is unknown where it is null, and throughout a snapshot that shows none
+for any product: such a branch counts no locations, and its whole book stock would look like a shortage.
+"""
 
 from datetime import timedelta
 
@@ -7,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.accuracy import gap
 from tallyhouse.functions.times import elapsed
-from tallyhouse.operators.series import PRODUCT, add_run_start, product_series, product_totals
-from tallyhouse.operators.snapshots import newest_rows
+from tallyhouse.operators.series import PRODUCT, add_run_start, product_series
+from tallyhouse.operators.snapshots import SNAPSHOT, newest_rows
 from tallyhouse.operators.timeline import Timeline
+from tallyhouse.plans.scratch import materialize
 
 
 def propose_adjustments(history: DataFrame, min_days: int = 7) -> DataFrame:
@@ -21,41 +26,59 @@ def propose_adjustments(history: DataFrame, min_days: int = 7) -> DataFrame:
     series = product_series(
         Timeline.whole(history), book_qty=F.sum("cms_qty"), adjustment_qty=F.sum(gap()), is_at_rest=is_at_rest
     )
+    measured = materialize(history.where("wms_qty != 0").select(*SNAPSHOT).distinct(), "measured")
+    gaps = series.where("is_at_rest AND adjustment_qty != 0").join(measured, SNAPSHOT)
     standing_days = elapsed(F.col("run_start"), F.col("snapshot_ts"), timedelta(days=1))
     return (
-        add_run_start(series.where("is_at_rest AND adjustment_qty != 0"), F.col("adjustment_qty"))
+        add_run_start(gaps, F.col("adjustment_qty"))
         .where(F.col("next_ts").isNull() & (standing_days >= min_days))
         .select(*PRODUCT, "book_qty", "adjustment_qty", F.col("run_start").alias("since_ts"))
     )
 
 
-def propose_transfers(history: DataFrame) -> DataFrame:
-    """Book transfers ``from_branch``, where a product is short now, ``to_branch``, where it is over.
+def propose_transfers(history: DataFrame, max_age: timedelta = timedelta(days=7)) -> DataFrame:
+    """Book transfers within a company ``from_branch``, where a product is short now, ``to_branch``, where it is over.
+
+    A branch whose newest snapshot is more than ``max_age`` older than its company's takes no part.
 
     A product's shortages are laid end to end, largest first, and so are its surpluses. Each stretch in which one of
     either kind lie side by side is a transfer. That gives fewer transfers than gaps, without trying any pairs.
     """
-    size, is_short = F.abs("gap_qty"), F.col("gap_qty") < 0
-    largest_first = Window.partitionBy("prod_cd", is_short).orderBy(size.desc(), "branch_cd")
-    backwards = Window.partitionBy("prod_cd").orderBy(F.desc("ends_at"), "branch_cd")
+    stock, size, is_short = ["comp_cd", "prod_cd"], F.abs("gap_qty"), F.col("gap_qty") < 0
+    largest_first = Window.partitionBy(*stock, is_short).orderBy(size.desc(), "branch_cd")
+    backwards = Window.partitionBy(*stock).orderBy(F.desc("ends_at"), "branch_cd")
 
-    def branch_at_this_point(is_kind: Column) -> Column:
-        return F.last(F.when(is_kind, F.col("branch_cd")), ignorenulls=True).over(backwards)
+    def at_this_point(is_kind: Column, name: str) -> Column:
+        return F.last(F.when(is_kind, F.col(name)), ignorenulls=True).over(backwards)
 
     return (
-        product_totals(newest_rows(history), gap_qty=F.sum(gap()), is_known=_is_known())
-        .where("is_known AND gap_qty != 0")
-        .repartition("prod_cd")
+        _current_gaps(history, max_age)
+        .repartition(*stock)
         .withColumn("ends_at", F.sum(size).over(largest_first))
         .select(
-            "prod_cd",
-            branch_at_this_point(is_short).alias("from_branch"),
-            branch_at_this_point(~is_short).alias("to_branch"),
+            *stock,
+            at_this_point(is_short, "branch_cd").alias("from_branch"),
+            at_this_point(~is_short, "branch_cd").alias("to_branch"),
             (F.col("ends_at") - F.lead("ends_at", default=0).over(backwards)).alias("transfer_qty"),
+            at_this_point(is_short, "snapshot_ts").alias("from_snapshot_ts"),
+            at_this_point(~is_short, "snapshot_ts").alias("to_snapshot_ts"),
         )
         .where("transfer_qty > 0 AND from_branch IS NOT NULL AND to_branch IS NOT NULL")
     )
 
 
+def _current_gaps(history: DataFrame, max_age: timedelta) -> DataFrame:
+    """The known gaps in the newest snapshots that are recent and have measured their warehouse stock."""
+    totals = newest_rows(history).groupBy("comp_cd", *SNAPSHOT, "prod_cd").agg(
+        F.sum(gap()).alias("gap_qty"), _is_known().alias("is_known"), F.expr("bool_or(wms_qty != 0) AS is_stocked")
+    )
+    totals = materialize(totals, "gaps")
+    snapshots = totals.groupBy("comp_cd", *SNAPSHOT).agg(F.bool_or("is_stocked").alias("is_stocked"))
+    is_recent = F.col("snapshot_ts") >= F.max("snapshot_ts").over(Window.partitionBy("comp_cd")) - F.lit(max_age)
+    is_usable = is_recent & F.bool_or("is_stocked").over(Window.partitionBy("branch_cd"))
+    usable = snapshots.withColumn("is_usable", is_usable).where("is_usable")
+    return totals.where("is_known AND gap_qty != 0").join(usable, ["comp_cd", "branch_cd"], "left_semi")
+
+
 def _is_known() -> Column:
     return F.bool_and(F.col("wms_qty").isNotNull())

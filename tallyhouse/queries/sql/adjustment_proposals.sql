@@ -1,9 +1,9 @@
--- uses: product_grid
+-- uses: product_grid, measured_history
 WITH judged AS (
     SELECT *, if(is_known AND waiting_qty = 0, nullif(gap_qty, 0), NULL) AS adjustment_qty
     FROM product_grid
     LEFT JOIN (
-        SELECT branch_cd, snapshot_ts, prod_cd, count(wms_qty) = count(*) AS is_known FROM stock_history GROUP BY ALL
+        SELECT branch_cd, snapshot_ts, prod_cd, bool_and(is_measured) AS is_known FROM measured_history GROUP BY ALL
     ) USING (branch_cd, snapshot_ts, prod_cd)
 )
 SELECT
