@@ -1,53 +1,80 @@
 """The likely cause of each drifted product.
 
 Nobody records true causes, but they show in hindsight: a faulty figure snaps back, a late posting is caught up by the
-other side, a counted difference stays. Rules label past drift by what followed it. The model then counts, for each
-pattern of signs that were known on the day, how often each label followed, so that today's drift gets a cause today.
-Its confidence is agreement with the rules, not with a verified record.
+other side, a counted difference stays. Rules label drift by what followed it.
+
+Where the label is plain on the day, as for a gap that narrows, the rule is the answer and nothing is predicted. For the
+rest, the model counts how often each label followed each pattern of signs before a cutoff, and is checked on the days
+after it. Its figures are agreement with the rules, not with a verified record.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.accuracy import FULL_MATCH
+from tallyhouse.functions.times import local_time
+from tallyhouse.operators.comparison import compare
 from tallyhouse.operators.series import add_sort_key, product_order
 from tallyhouse.operators.snapshots import PAIR, SNAPSHOT
+from tallyhouse.operators.timeline import Timeline
 from tallyhouse.plans.scratch import materialize
 
 CAUSES = ("unposted_movement", "stock_count", "sync_error", "return_or_cancellation")
 UNPOSTED, COUNT, SYNC, RETURN = CAUSES
 
 
-def likely_causes(comparison: DataFrame) -> DataFrame:
-    """One row per snapshot and drifted product with its ``gap_move``, likely ``cause`` and ``confidence``."""
+def likely_causes(history: DataFrame, cutoff: datetime) -> DataFrame:
+    """One row per snapshot and drifted product with its ``gap_move`` and likely ``cause``.
+
+    The ``basis`` is ``rule`` or ``forecast``. A forecast has the ``confidence`` that the cases settled before
+    ``cutoff`` give it, and its pattern's ``held_out_agreement`` on the cases that ``is_held_out`` marks, those from
+    ``cutoff`` on. ``hindsight_cause`` is null until the next snapshot has settled it.
+    """
+    timeline, step = Timeline.whole(history), F.col("step")
     pattern = sum(sign.eqNullSafe(True).cast("int") * 2**bit for bit, sign in enumerate(_signs().values()))
+    is_open = _depends_on_sequel(step)
     cases = materialize(
-        _steps(comparison)
-        .where("step.is_changed")
-        .select(
+        timeline.dated(_steps(compare(timeline)).where("step.is_changed")).select(
             *SNAPSHOT,
             "prod_cd",
-            F.col("step.gap_move"),
-            pattern.alias("pattern"),
-            _cause_in_hindsight().alias("label"),
-            (F.col("after").isNotNull() | ~_widens(F.col("step"))).alias("is_settled"),
+            step["gap_move"].alias("gap_move"),
+            F.when(is_open, pattern).otherwise(-1).alias("pattern"),
+            _cause(sequel=F.when(F.lit(False), step)).alias("presumed_cause"),
+            F.when(~is_open | F.isnotnull("next_ts"), _cause(sequel=F.col("after"))).alias("hindsight_cause"),
+            (F.col("next_ts") < local_time(cutoff)).eqNullSafe(True).alias("is_training"),
+            (F.col("snapshot_ts") >= local_time(cutoff)).alias("is_held_out"),
         ),
         "cases",
     )
-    verdicts = materialize(_cause_per_pattern(cases), "verdicts")
-    return cases.join(verdicts, "pattern").select(*SNAPSHOT, "prod_cd", "gap_move", "cause", "confidence")
+    forecasts = materialize(_forecast_per_pattern(cases.where("pattern >= 0")), "forecasts")
+    return cases.join(forecasts, "pattern", "left").select(
+        *SNAPSHOT,
+        "prod_cd",
+        "gap_move",
+        F.coalesce("forecast", "presumed_cause").alias("cause"),
+        F.when(F.col("pattern") >= 0, "forecast").otherwise("rule").alias("basis"),
+        "confidence",
+        "held_out_agreement",
+        "is_held_out",
+        "hindsight_cause",
+    )
 
 
-def _cause_per_pattern(cases: DataFrame) -> DataFrame:
-    """The commonest label among a pattern's settled cases. Those that still await their sequel only break ties."""
-    counts = cases.groupBy("pattern", "label").agg(
-        F.count_if("is_settled").alias("settled"), F.count("*").alias("seen")
+def _forecast_per_pattern(cases: DataFrame) -> DataFrame:
+    """The commonest label of each pattern that occurred in training."""
+    counts = cases.where("hindsight_cause IS NOT NULL").groupBy("pattern", "hindsight_cause").agg(
+        F.count_if("is_training").alias("earlier"), F.count_if("is_held_out").alias("later")
     )
-    # One imagined case per cause keeps a rare pattern from looking certain.
-    return counts.groupBy("pattern").agg(
-        F.max_by("label", F.struct("settled", "seen", "label")).alias("cause"),
-        ((F.max("settled") + 1) / (F.sum("settled") + len(CAUSES))).alias("confidence"),
+    best = F.max(F.struct("earlier", "hindsight_cause", "later"))
+    forecasts = counts.groupBy("pattern").agg(
+        F.when(best["earlier"] > 0, best["hindsight_cause"]).alias("forecast"),
+        # One imagined case per cause keeps a rare pattern from looking certain.
+        ((best["earlier"] + 1) / (F.sum("earlier") + len(CAUSES))).alias("confidence"),
+        F.try_divide(best["later"], F.sum("later")).alias("held_out_agreement"),
     )
+    return forecasts.where("forecast IS NOT NULL")
 
 
 def _steps(comparison: DataFrame) -> DataFrame:
@@ -75,11 +102,11 @@ def _steps(comparison: DataFrame) -> DataFrame:
     )
 
 
-def _cause_in_hindsight() -> Column:
+def _cause(sequel: Column) -> Column:
     """A step that narrows the gap by undoing the one before shares its cause; any other narrowing is a count."""
-    before, step, after = F.col("before"), F.col("step"), F.col("after")
+    before, step = F.col("before"), F.col("step")
     return (
-        F.when(_widens(step), _cause_of_widening(step, after))
+        F.when(_widens(step), _cause_of_widening(step, sequel))
         .when(_undoes(before, step), _cause_of_widening(before, step))
         .otherwise(COUNT)
     )
@@ -94,23 +121,22 @@ def _cause_of_widening(step: Column, sequel: Column) -> Column:
     )
 
 
+def _depends_on_sequel(step: Column) -> Column:
+    return _widens(step) & (_is_jump(step) | ~(_adds_physical_alone(step) | (step["physical_diff"] == 0)))
+
+
 def _signs() -> dict[str, Column]:
-    """What is known on the day about the step that opened the gap: this one, or the one that it undoes."""
-    before, step = F.col("before"), F.col("step")
-    is_undoing = ~_widens(step) & _undoes(before, step)
-    opening = F.when(_widens(step), step).when(is_undoing, before)
+    """What is known on the day about a step that widens the gap."""
+    step = F.col("step")
     return {
-        "widens": _widens(step),
-        "is_undoing": is_undoing,
-        "has_snapped_back": is_undoing & _is_jump(before) & _snaps_back(before, step),
-        "is_jump": _is_jump(opening),
-        "is_shortage": opening["gap_move"] < 0,
-        "adds_physical_alone": _adds_physical_alone(opening),
-        "book_moved_alone": opening["physical_diff"] == 0,
-        "book_rose": opening["cms_diff"] > 0,
-        "warehouse_vanished": opening["has_no_warehouse"] & (opening["physical_diff"] < 0),
-        "entered_list": ~opening["listed_yesterday"],
-        "left_list": ~step["listed_today"],
+        "is_jump": _is_jump(step),
+        "is_shortage": step["gap_move"] < 0,
+        "adds_physical_alone": _adds_physical_alone(step),
+        "book_moved_alone": step["physical_diff"] == 0,
+        "book_rose": step["cms_diff"] > 0,
+        "warehouse_vanished": step["has_no_warehouse"] & (step["physical_diff"] < 0),
+        "follows_match": step["gap"] == step["gap_move"],
+        "entered_list": ~step["listed_yesterday"],
     }
 
 

@@ -1,97 +1,82 @@
 """Splitting accuracy into a level per branch and an effect per product, by ridge regression.
 
 Given the branch levels, each product's best effect has a closed form. Substituting it leaves one linear equation per
-branch, which conjugate gradients solve with one pass over the products per step. Only the levels leave the cluster.
+branch, which conjugate gradients solve with one pass over the cells per step. The vectors are columns of a table of
+branches; in the variant of Chronopoulos and Gear (1989), a step takes just one look at their dot products.
 """
 
-from collections.abc import Callable
-
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.accuracy import export_accuracy
 from tallyhouse.operators.series import PRODUCT
-from tallyhouse.plans.scratch import materialize
-
-MAX_BRANCHES = 100_000
+from tallyhouse.plans.scratch import materialize, materialize_and_measure
 
 
 def branch_and_product_effects(history: DataFrame, penalty: float = 50.0, tolerance: float = 1e-3) -> DataFrame:
     """Minimise the squared residuals plus ``penalty`` times the squared product effects, to within ``tolerance``."""
-    cells = materialize(
-        history.groupBy(*PRODUCT).agg(F.count("*").alias("rows"), F.sum(export_accuracy()).alias("total")), "cells"
+    rows, damping = F.col("rows"), F.col("damping")
+    cells = history.groupBy(*PRODUCT).agg(F.count("*").alias("rows"), F.sum(export_accuracy()).alias("total"))
+    per_product = {"damping": 1 / (_product_sum(rows) + penalty), "product_total": _product_sum(F.col("total"))}
+    cells = materialize(cells.withColumns(per_product), "cells")
+    equations = cells.groupBy("branch_cd").agg(
+        F.sum(rows).alias("row_count"),
+        F.sum(F.col("total") - rows * damping * F.col("product_total")).alias("residual"),
+        # The system is diagonally dominant by this margin, so residuals below it bound the error of every level.
+        (F.sum(rows * damping * penalty) * tolerance).alias("allowed_residual"),
     )
-    branches = cells.groupBy("branch_cd").agg(F.sum("rows").alias("row_count"))
-    codes = sorted(row.branch_cd for row in branches.take(MAX_BRANCHES + 1))
-    if len(codes) > MAX_BRANCHES:
-        raise ValueError(f"The model has one parameter per branch and supports up to {MAX_BRANCHES} of them.")
-    slot = (F.array_position(_constants(codes, "bigint"), F.col("branch_cd")) - 1).cast("int")
-    branches = materialize(branches.withColumn("slot", slot), "branches")
-    products = materialize(
-        cells.join(branches.drop("row_count"), "branch_cd")
+    branches = _solve(equations, cells)
+    products = (
+        cells.join(branches, "branch_cd")
         .groupBy("prod_cd")
-        .agg(
-            F.collect_list(F.struct("slot", "rows", "total")).alias("cells"),
-            F.sum("rows").alias("row_count"),
-            F.sum("total").alias("product_total"),
-            (1 / (F.sum("rows") + penalty)).alias("damping"),
-        ),
-        "products",
-    )
-    levels = _solve_levels(products, penalty, tolerance) if codes else np.zeros(0)
-    effect = (F.col("product_total") - _weighted_levels(levels)) * F.col("damping")
-    return _factor(branches, "branch", "branch_cd", _constants(levels.tolist(), "double")[F.col("slot")]).union(
-        _factor(products, "product", "prod_cd", effect)
-    )
-
-
-def _solve_levels(products: DataFrame, penalty: float, tolerance: float) -> np.ndarray:
-    rows, damping = F.col("rows"), F.col("damping")
-    sizes, target, margins = _sum_per_branch(
-        products, rows, F.col("total") - rows * damping * F.col("product_total"), rows * damping * penalty
+        .agg(F.sum(rows).alias("row_count"), F.sum((F.col("total") - rows * F.col("level")) * damping).alias("level"))
     )
-
-    def multiply(levels: np.ndarray) -> np.ndarray:
-        levelled = products.withColumn("level", _weighted_levels(levels))
-        (absorbed,) = _sum_per_branch(levelled, rows * damping * F.col("level"))
-        return sizes * levels - absorbed
-
-    # The system is diagonally dominant by these margins, so residuals below them bound the error of every level.
-    return _conjugate_gradients(multiply, target, scale=sizes, allowed_residual=tolerance * margins)
-
-
-def _conjugate_gradients(
-    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scale: np.ndarray, allowed_residual: np.ndarray
-) -> np.ndarray:
-    solution, residual = np.zeros_like(target), target
-    direction = residual / scale
-    for _ in range(2 * len(target) + 10):
-        if np.all(np.abs(residual) <= allowed_residual):
-            return solution
-        image, energy = multiply(direction), residual @ (residual / scale)
-        step = energy / (direction @ image)
-        solution, residual = solution + step * direction, residual - step * image
-        direction = residual / scale + residual @ (residual / scale) / energy * direction
+    return _factor(branches, "branch", "branch_cd").union(_factor(products, "product", "prod_cd"))
+
+
+def _solve(equations: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add each branch's ``level``."""
+    origin = equations.withColumns(dict.fromkeys(["level", "direction", "direction_image"], F.lit(0.0)))
+    branches, found = materialize_and_measure(origin, "levels", count=F.count("*"))
+    scaled, step, energy = F.col("residual") / F.col("row_count"), 1.0, float("inf")
+    for _ in range(2 * found["count"] + 10):
+        branches, found = materialize_and_measure(
+            _add_image(branches.withColumn("scaled", scaled), cells),
+            "levels",
+            energy=F.sum(F.col("scaled") * F.col("residual")),
+            curvature=F.sum(F.col("scaled") * F.col("image")),
+            unsettled=F.count_if(F.abs("residual") > F.col("allowed_residual")),
+        )
+        if not found["unsettled"]:
+            return branches
+        turn, energy = found["energy"] / energy, found["energy"]
+        step = energy / (found["curvature"] - turn * energy / step)
+        direction = F.col("scaled") + turn * F.col("direction")
+        direction_image = F.col("image") + turn * F.col("direction_image")
+        branches = branches.withColumns(
+            {
+                "direction": direction,
+                "direction_image": direction_image,
+                "level": F.col("level") + step * direction,
+                "residual": F.col("residual") - step * direction_image,
+            }
+        )
     raise ArithmeticError("The branch levels did not converge; the tolerance is too tight for floating point.")
 
 
-def _sum_per_branch(products: DataFrame, *values: Column) -> np.ndarray:
-    sums = products.select("*", F.inline("cells")).groupBy("slot").agg(*[F.sum(value) for value in values])
-    return np.array(sorted(sums.collect()), dtype=float).T[1:]
-
-
-def _weighted_levels(levels: np.ndarray) -> Column:
-    """The sum of the branch levels over a product's rows."""
-    by_slot = _constants(levels.tolist(), "double")
-    return F.aggregate("cells", F.lit(0.0), lambda total, cell: total + cell["rows"] * by_slot[cell["slot"]])
+def _add_image(branches: DataFrame, cells: DataFrame) -> DataFrame:
+    """Multiply the column ``scaled`` by the matrix of the equations."""
+    absorbed = F.col("rows") * F.col("damping") * _product_sum(F.col("rows") * F.col("scaled"))
+    state = branches.drop("image")
+    terms = cells.join(state, "branch_cd").withColumn("term", F.col("rows") * F.col("scaled") - absorbed)
+    return state.join(terms.groupBy("branch_cd").agg(F.sum("term").alias("image")), "branch_cd")
 
 
-def _constants(values: list, kind: str) -> Column:
-    """One array literal, rather than an expression per element."""
-    return F.from_json(F.lit(repr(values)), f"array<{kind}>")
+def _product_sum(value: Column) -> Column:
+    """A product has at most one cell per branch."""
+    return F.sum(value).over(Window.partitionBy("prod_cd"))
 
 
-def _factor(rows: DataFrame, factor: str, code: str, effect: Column) -> DataFrame:
+def _factor(rows: DataFrame, factor: str, code: str) -> DataFrame:
     labels = F.lit(factor).alias("factor"), F.col(code).cast("string").alias("factor_cd")
-    return rows.select(*labels, "row_count", effect.alias("effect"))
+    return rows.select(*labels, "row_count", F.col("level").alias("effect"))

@@ -21,7 +21,7 @@ def fit_probability(training: DataFrame, label: str, features: Sequence[str]) ->
     """The probability that ``label`` is 1. With nothing to learn from, it is one half.
 
     Every case counts, but those with the same coarse features are pooled into one weighted example. So the cases are
-    read once, and the optimiser's many passes go over far fewer rows.
+    read once, and the optimiser's many passes go over far fewer rows. The probability uses the exact features.
     """
     coarse = [F.expr(f"rint(double({name}) * {STEPS_PER_UNIT})") for name in features]
     pooled = materialize(training.groupBy(label, *coarse).count().toDF("label", *features, "weight"), "examples")
@@ -29,5 +29,6 @@ def fit_probability(training: DataFrame, label: str, features: Sequence[str]) ->
         return F.lit(0.5)
     learner = LogisticRegression(family="binomial", weightCol="weight", regParam=PENALTY, tol=TOLERANCE)
     model = learner.fit(pooled.withColumn("features", array_to_vector(F.array(*features))))
-    terms = (feature * weight for feature, weight in zip(coarse, model.coefficients.toArray().tolist(), strict=True))
+    weights = (model.coefficients.toArray() * STEPS_PER_UNIT).tolist()
+    terms = (F.col(name).cast("double") * weight for name, weight in zip(features, weights, strict=True))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -90,7 +90,7 @@ def adjustment_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transfer_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Book transfers that would offset a product's shortages at some branches against its surpluses at others."""
+    """Book transfers that would offset a product's shortages against its surpluses within the same company."""
     return corrections.propose_transfers(read_history(spark, data_dir))
 
 
@@ -140,5 +140,5 @@ def mismatch_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drift_root_cause_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likely cause of every drifted product."""
-    return causes.likely_causes(compare_history(read_history(spark, data_dir)))
+    """The likely cause of every drifted product, learned from earlier months and checked on this one."""
+    return causes.likely_causes(read_history(spark, data_dir), MONTH_START)

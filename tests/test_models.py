@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import local_time
-from tallyhouse.models import causes, next_snapshot, outflow, profiles
-from tallyhouse.operators.comparison import compare_history
+from tallyhouse.models import causes, effects, next_snapshot, outflow, profiles
+from tallyhouse.models.logistic import fit_probability
 from tallyhouse.queries import insights
 from tallyhouse.queries.parameters import MONTH_START
 from tallyhouse.queries.sql import statement
@@ -91,6 +91,13 @@ def test_effects_solve_the_ridge_problem(spark, data_dir):
     assert [row[3] for row in found] == pytest.approx(exact, abs=0.002)
 
 
+def test_effects_have_no_limit_on_branches(spark):
+    quantities = "4D AS cms_qty", "double(1 + id % 4) AS wms_qty", "0D AS waiting_qty"
+    rows = spark.range(100_001).selectExpr("id AS branch_cd", "string(id) AS prod_cd", *quantities)
+    levels = effects.branch_and_product_effects(rows).where("factor = 'branch'")
+    assert levels.where("abs(effect - 25 * (1 + int(factor_cd) % 4)) < 0.001").count() == 100_001
+
+
 def test_profile_clusters(spark, data_dir):
     clustered = insights.mismatch_profile_clusters(spark, data_dir)
     assert_matches_sql(clustered.drop("cluster_no"), statement("mismatch_profiles"), data_dir)
@@ -111,7 +118,24 @@ def test_every_drifted_product_gets_one_cause(spark, data_dir):
     explained = insights.drift_root_cause_model(spark, data_dir)
     drifted = connect(data_dir).sql(statement("drift_history")).select("branch_cd, snapshot_ts, prod_cd").distinct()
     assert_same_rows(explained.select("branch_cd", "snapshot_ts", "prod_cd"), drifted.fetchall())
-    assert all(cause in causes.CAUSES and 0 < share < 1 for cause, share in tuples(explained, "cause", "confidence"))
+    assert {cause for (cause,) in tuples(explained, "cause")} <= set(causes.CAUSES)
+    assert explained.where("basis = 'rule' AND (confidence IS NOT NULL OR cause != hindsight_cause)").isEmpty()
+
+
+def test_forecast_causes_hold_up_on_later_days(spark, sample_dir):
+    explained = insights.drift_root_cause_model(spark, sample_dir)
+    later = as_pandas(explained.where("basis = 'forecast' AND is_held_out")).dropna()
+    agreement = (later.cause == later.hindsight_cause).mean()
+    assert agreement == pytest.approx(later.held_out_agreement.mean())
+    assert agreement == pytest.approx(later.confidence.mean(), abs=0.1)
+    assert agreement > later.hindsight_cause.value_counts(normalize=True).max()
+
+
+def test_causes_do_not_depend_on_later_rows(spark, messy_dir):
+    rows, is_early = read_history(spark, messy_dir), F.col("snapshot_ts") <= local_time(day(2))
+    with_future, without = (causes.likely_causes(known, MONTH_START) for known in (rows, rows.where(is_early)))
+    in_hindsight = ["held_out_agreement", "hindsight_cause"]
+    assert_same_rows(with_future.where(is_early).drop(*in_hindsight), without.drop(*in_hindsight))
 
 
 def test_causes_learned_from_earlier_cases_are_recognised_on_the_newest_day(spark):
@@ -127,6 +151,14 @@ def test_causes_learned_from_earlier_cases_are_recognised_on_the_newest_day(spar
         for code in (f"{cause} {no}" for no in range(6)):
             rows += [stock(1, code, 100, 100), stock(2, code, *event), stock(3, code, *sequel), stock(4, code, *sequel)]
         rows += [*(stock(number, cause, 100, 100) for number in (1, 2, 3)), stock(4, cause, *event)]
-    explained = causes.likely_causes(compare_history(history(spark, *rows)))
-    newest = explained.where(F.col("snapshot_ts") == local_time(day(4)))
-    assert_same_rows(newest.select("prod_cd", "cause", "confidence"), [(cause, cause, 0.7) for cause in stories])
+    newest = causes.likely_causes(history(spark, *rows), day(4)).where("is_held_out")
+    # A small move of the book alone, or of added stock, needs no sequel to be told.
+    confidence = {causes.UNPOSTED: None, causes.COUNT: 0.7, causes.SYNC: 0.7, causes.RETURN: None}
+    expected = [(cause, cause, confidence[cause]) for cause in stories]
+    assert_same_rows(newest.select("prod_cd", "cause", "confidence"), expected)
+
+
+def test_probabilities_tell_close_features_apart(spark):
+    cases = spark.range(100).selectExpr("id / 100 AS share", "int(id % 10 < id div 10) AS label")
+    chances = [chance for _, chance in sorted(tuples(cases, "share", fit_probability(cases, "label", ["share"])))]
+    assert chances == sorted(set(chances))
