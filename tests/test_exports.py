@@ -2,6 +2,7 @@
 
 import logging
 import uuid
+from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -10,12 +11,15 @@ from pyspark.errors import PySparkException
 from tallyhouse.jobs import exports
 from tallyhouse.operators.position import stock_position
 from tallyhouse.sinks import stored_tables
-from tallyhouse.sources.database import Database, read_query, read_source_tables
+from tallyhouse.sinks.keyed_table import KeyedTable
+from tallyhouse.sources.database import LOOKUP_TABLES, Database, read_query, read_source_tables
 from tallyhouse.sources.sql_file import SUPPLIED_EXTRACT
 from tallyhouse.sources.tables import read_table
 from tests.support.compare import assert_same_rows, tuples
-from tests.support.tables import KOREAN_HEADER, day, frame, history, published, sources, stock
+from tests.support.effort import executed_plans
+from tests.support.tables import KOREAN_HEADER, ONLY_PART, day, frame, history, published, source_rows, sources, stock
 
+NEW_YEAR = f"2026-01/Stock_2026-01-01_0800.csv/{ONLY_PART}"
 LOTS = [*[(None, "001", 1.0)] * 2, (-5, "a ", None), *[(no, "A", 2.5) for no in range(20)], (999, None, 0.0)]
 
 
@@ -39,8 +43,8 @@ def test_a_rerun_replaces_only_the_snapshot_of_its_minute(spark, tmp_path):
     saved = exports.export_branch(sources(spark, waiting_moves=[]), "HQ", 0, day(1), str(tmp_path))
     assert tuples(saved) == [("2026-01/Stock_2026-01-01_0800.csv", "P1", "상품", 100, 95, 0, 95)]
     assert published(tmp_path) == {
-        "2025-12/Stock_2025-12-31_0800.csv": snapshot_file("P1,상품,100.0,95.0,5.0,100.0"),
-        "2026-01/Stock_2026-01-01_0800.csv": snapshot_file("P1,상품,100.0,95.0,0.0,95.0"),
+        f"2025-12/Stock_2025-12-31_0800.csv/{ONLY_PART}": snapshot_file("P1,상품,100.0,95.0,5.0,100.0"),
+        NEW_YEAR: snapshot_file("P1,상품,100.0,95.0,0.0,95.0"),
     }
 
 
@@ -67,7 +71,7 @@ def test_exporting_all_branches_again_replaces_that_run_only(spark, tmp_path):
 
 def test_the_sql_export_saves_a_snapshot_per_branch(spark, tmp_path):
     exports.export_from_sql_file(sources(spark), SUPPLIED_EXTRACT, "HQ", None, day(1), str(tmp_path))
-    assert published(tmp_path) == {"0/2026-01/Stock_2026-01-01_0800.csv": snapshot_file("P1,상품,100.0,95.0,5.0,100.0")}
+    assert published(tmp_path) == {f"0/{NEW_YEAR}": snapshot_file("P1,상품,100.0,95.0,5.0,100.0")}
 
 
 def test_a_missing_sql_file_falls_back_to_the_active_stock(spark, tmp_path):
@@ -92,7 +96,7 @@ def test_a_split_query_fetches_every_row_once(spark, database):
 
 def test_only_a_good_extract_replaces_the_staged_one(spark, database, tmp_path, caplog):
     def stage(query: str):
-        return exports.stage_extract(spark, database, query, str(tmp_path))
+        return exports.stage_extract(spark, database, query, str(tmp_path), connections=1)
 
     caplog.set_level(logging.DEBUG, "tallyhouse")
     stage("SELECT * FROM lots")
@@ -112,16 +116,37 @@ def test_the_database_may_compute_the_position_itself(spark, database, tmp_path)
         " 0 AS waiting_qty FROM lots WHERE lot_no = 3"
     )
     exports.export_from_database(spark, database, query, day(1), str(tmp_path))
-    assert published(tmp_path) == {"2026-01/Stock_2026-01-01_0800.csv": snapshot_file("3,A,10.0,2.5,0.0,25.0")}
+    assert published(tmp_path) == {NEW_YEAR: snapshot_file("3,A,10.0,2.5,0.0,25.0")}
 
 
 def test_source_tables_can_come_from_the_database(spark, database):
-    no_moves = {"waiting_moves": {"query": "SELECT * FROM waiting_moves WHERE 1 = 0"}}
+    no_moves = {table: {"connections": 1} for table in source_rows() if table not in LOOKUP_TABLES}
+    no_moves["waiting_moves"]["query"] = "SELECT * FROM waiting_moves WHERE 1 = 0"
     fetched, expected = read_source_tables(spark, database, no_moves), sources(spark, waiting_moves=[])
     assert [rows.dtypes for rows in vars(fetched).values()] == [rows.dtypes for rows in vars(expected).values()]
     assert_same_rows(stock_position(fetched), stock_position(expected))
 
 
+def test_a_growing_table_goes_through_one_connection_only_on_request(spark, database):
+    with pytest.raises(ValueError, match="connections = 1.*product_master"):
+        read_source_tables(spark, database, {})
+
+
+def test_an_extract_is_fetched_once(spark, database, tmp_path):
+    with executed_plans(spark) as plans:
+        split = {"split_column": "lot_no", "bounds": (3, 9)}
+        exports.stage_extract(spark, database, "SELECT * FROM lots", str(tmp_path), **split)
+    assert sum("JDBCRelation" in plan for plan in plans) == 1
+    assert_same_rows(KeyedTable.open(spark, str(tmp_path)).read(), LOTS)
+
+
+def test_a_database_gets_thirty_seconds_to_connect_and_to_answer():
+    session = Mock()
+    Database.at("mysql", "db.example", "stock").reader(session, "SELECT 1")
+    options = session.read.format().options.call_args.kwargs
+    assert (options["queryTimeout"], options["connectTimeout"]) == (30, 30_000)
+
+
 def test_database_addresses():
     assert Database.at("mssql", "db.example", "stock").url == "jdbc:sqlserver://db.example:1433;databaseName=stock"
     assert Database.at("mysql", "db.example", "stock", port=1).url == "jdbc:mysql://db.example:1/stock"
