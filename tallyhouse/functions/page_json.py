@@ -28,6 +28,12 @@ def database_page_blocks(sources: Column) -> Column:
     return F.transform(_classified(sources), _database_page_block)
 
 
+def body_rows_json(table: Column) -> Column:
+    """The row objects of a table's lines below the header, as JSON with commas between them but no brackets."""
+    body = F.filter(markdown.table_rows(table), lambda _, index: index > 0)
+    return F.btrim(compact_json(F.transform(body, _table_row)), F.lit("[]"))
+
+
 def _classified(sources: Column) -> Column:
     typed = F.transform(sources, lambda source: json_object(source=source, kind=markdown.block_type(source)))
     return F.transform(

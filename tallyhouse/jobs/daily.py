@@ -40,12 +40,14 @@ def run_daily(
     settings: ReportSettings | None = None,
     channels: Channels = NO_CHANNELS,
     rules: SiteRules = DEFAULT_RULES,
+    page_urls: DataFrame | None = None,
 ) -> DataFrame | None:
     """Run one or both stages, and return the drift summary per branch if a report was made.
 
     Snapshots are kept in ``<work_dir>/history``; ``earlier_history`` supplies those from before that table began. In
     mode ``both`` an export that is already complete is not repeated, so a restarted run resumes at the report. Mode
     ``report`` covers the newest complete export up to ``run_time``, so it can be scheduled some time after it.
+    Alerts link to the pages in ``page_urls``; see ``DriftReports.queue_alerts``.
     """
     mode, settings = Mode(mode), settings or ReportSettings(run_time)
     history = stored_tables.exported_snapshots(spark, f"{work_dir}/history")
@@ -63,7 +65,7 @@ def run_daily(
 
     timeline = _timeline(history, earlier_history, run_time)
     drift_reports = DriftReports.build(compare(timeline), timeline.pairs, "branch_cd", settings)
-    drift_reports.deliver(work_dir, channels)
+    drift_reports.deliver(work_dir, channels, page_urls)
     return drift_reports.summary.select(*PAIR, *SUMMARY_MEASURES)
 
 

@@ -9,32 +9,56 @@ from tallyhouse.jobs.archive import record_skipped_depots
 from tallyhouse.jobs.reporting import DriftReports
 from tallyhouse.operators.comparison import compare_scored
 from tallyhouse.operators.drift import changed_rows
-from tallyhouse.operators.file_catalog import all_depots, is_searched_on, latest_files
+from tallyhouse.operators.file_catalog import all_depots, is_searched_on, latest_files, searched_months
 from tallyhouse.operators.snapshot_files import file_verdicts, inspect_snapshots, load_records
 from tallyhouse.operators.snapshots import link_snapshots
 from tallyhouse.operators.timeline import Timeline
 from tallyhouse.plans.parallel import side_by_side
 from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.unions import stack
 from tallyhouse.settings import NO_CHANNELS, Channels, ReportSettings
 from tallyhouse.sinks import stored_tables
 from tallyhouse.sinks.csv_files import CHANGE_REPORT_HEADERS
+from tallyhouse.sources.file_tree import read_snapshot_tree, top_folders
 
 # The recency of the two files of a pair.
 TODAY, YESTERDAY = 1, 2
 
 
+def report_depot_folders(
+    spark: SparkSession,
+    root: str,
+    run_date: date,
+    output_dir: str,
+    settings: ReportSettings,
+    channels: Channels = NO_CHANNELS,
+    page_urls: DataFrame | None = None,
+) -> DataFrame:
+    """``run_depot_reports`` on a tree with one folder per depot. The folders of other months are not even listed."""
+    files = read_snapshot_tree(spark, root, within=[f"*/{name}" for name in (*searched_months(run_date), "Stock*.csv")])
+    depots = top_folders(spark, root).toDF("depot")
+    return run_depot_reports(files, run_date, output_dir, settings, channels, page_urls, depots)
+
+
 def run_depot_reports(
-    files: DataFrame, run_date: date, output_dir: str, settings: ReportSettings, channels: Channels = NO_CHANNELS
+    files: DataFrame,
+    run_date: date,
+    output_dir: str,
+    settings: ReportSettings,
+    channels: Channels = NO_CHANNELS,
+    page_urls: DataFrame | None = None,
+    depots: DataFrame | None = None,
 ) -> DataFrame:
     """Compare each depot's two newest files, save the reports, queue the notices and return the changed products.
 
-    ``files`` is the ``snapshot_files`` table or a folder read by ``read_snapshot_tree``. A depot with fewer than two
-    files, or with a bad one among the two, is recorded in ``<output_dir>/skipped_depots``: an older file would give
-    a report on the wrong days.
+    ``files`` is the ``snapshot_files`` table or a folder read by ``read_snapshot_tree``. One of the ``depots``, by
+    default those with any file, that has fewer than two, or a bad one among the two, is recorded in
+    ``<output_dir>/skipped_depots``: an older file would give a report on the wrong days.
     """
-    latest = materialize(latest_files(files, run_date), "latest-files")
-    inspected = materialize(inspect_snapshots(files.where(is_searched_on(run_date)).join(latest, "file_path")), "files")
-    depots = materialize(_judge_depots(all_depots(files), file_verdicts(inspected)), "depots")
+    latest = files.where(is_searched_on(run_date)).join(latest_files(files, run_date), "file_path")
+    inspected = materialize(inspect_snapshots(latest), "files")
+    depots = _judge_depots(all_depots(files) if depots is None else depots, file_verdicts(inspected))
+    depots = materialize(depots, "depots")
     pairs = depots.where("reason IS NULL").drop("reason")
     timeline, _ = side_by_side(
         files.sparkSession,
@@ -42,7 +66,7 @@ def run_depot_reports(
         lambda: record_skipped_depots(depots, run_date, f"{output_dir}/skipped_depots"),
     )
     drift_reports = DriftReports.build(compare_scored(timeline), pairs, "depot", settings)
-    drift_reports.deliver(output_dir, channels)
+    drift_reports.deliver(output_dir, channels, page_urls)
     return changed_rows(drift_reports.changes).select(
         "depot", F.col("snapshot_ts").cast("date").alias("report_date"), *CHANGE_REPORT_HEADERS
     )
@@ -63,7 +87,7 @@ def _judge_depots(depots: DataFrame, verdicts: DataFrame) -> DataFrame:
     def of(recency: int, name: str) -> Column:
         return F.max(F.when(F.col("recency") == recency, F.col(name)))
 
-    found = verdicts.groupBy("depot").agg(
+    found = stack(depots, verdicts).groupBy("depot").agg(
         of(TODAY, "snapshot_ts").alias("snapshot_ts"),
         of(YESTERDAY, "snapshot_ts").alias("previous_ts"),
         of(TODAY, "label").alias("label"),
@@ -75,7 +99,7 @@ def _judge_depots(depots: DataFrame, verdicts: DataFrame) -> DataFrame:
         .when(F.col("today") != "ok", F.concat(F.lit("today_"), "today"))
         .when(F.col("yesterday") != "ok", F.concat(F.lit("yesterday_"), "yesterday"))
     )
-    return depots.join(found, "depot", "left").withColumn("reason", reason).drop("today", "yesterday")
+    return found.withColumn("reason", reason).drop("today", "yesterday")
 
 
 def _timeline(inspected: DataFrame, pairs: DataFrame) -> Timeline:

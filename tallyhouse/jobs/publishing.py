@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.notices import chat_alerts, database_page_requests, page_requests
+from tallyhouse.operators.notices import block_batches, chat_alerts, database_page_requests, page_requests
+from tallyhouse.operators.receipts import REQUEST, created_pages, outstanding_requests, with_page_urls
+from tallyhouse.plans.scratch import materialize
 from tallyhouse.sinks import stored_tables
 
 
@@ -24,6 +26,26 @@ def queue_chat_alerts(docs: DataFrame, outbox_dir: str, enabled: bool = True) ->
     return outbox.read()
 
 
+def queue_linked_alerts(docs: DataFrame, receipts: DataFrame, outbox_dir: str, enabled: bool = True) -> DataFrame:
+    """``queue_chat_alerts`` with links to the pages that the receipts name. Without a page, an alert has no link."""
+    outbox = stored_tables.linked_chat_outbox(docs.sparkSession, outbox_dir)
+    if enabled:
+        outbox.replace(chat_alerts(with_page_urls(docs, created_pages(receipts))), entries=docs)
+    return outbox.read()
+
+
+def queue_page_retries(docs: DataFrame, receipts: DataFrame, parent_page_id: str, outbox_dir: str) -> DataFrame:
+    """Queue again what it takes to complete each document's page, and withdraw what is no longer needed.
+
+    Only the documents with outstanding requests are rendered. Returns the outbox.
+    """
+    outstanding = materialize(outstanding_requests(block_batches(docs), receipts), "outstanding")
+    requests = page_requests(docs.join(outstanding, "doc_id", "left_semi"), parent_page_id)
+    outbox = stored_tables.retry_outbox(docs.sparkSession, outbox_dir)
+    outbox.replace(requests.join(outstanding, REQUEST), entries=docs)
+    return outbox.read()
+
+
 def _queue_requests(docs: DataFrame, requests: DataFrame, outbox_dir: str) -> DataFrame:
     outbox = stored_tables.page_outbox(docs.sparkSession, outbox_dir)
     outbox.replace(requests, entries=docs)

@@ -11,16 +11,19 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.accuracy import or_zero
+from tallyhouse.functions.page_json import body_rows_json
 from tallyhouse.functions.text import fill, or_empty
 from tallyhouse.functions.times import day_key, exact_stamp, minute_stamp
 from tallyhouse.operators import reports
 from tallyhouse.operators.comparison import compare
 from tallyhouse.operators.drift import SUMMARY_MEASURES, changed_rows, store_changes, store_changes_with_summary
 from tallyhouse.operators.notices import chat_alerts, page_requests
+from tallyhouse.operators.receipts import with_page_urls
 from tallyhouse.operators.snapshots import SNAPSHOT, latest_calendar
 from tallyhouse.operators.timeline import Timeline
 from tallyhouse.plans.parallel import side_by_side
-from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.scratch import materialize_and_measure
 from tallyhouse.settings import Channels, ReportSettings
 from tallyhouse.sinks import stored_tables
 from tallyhouse.sinks.csv_files import CHANGE_REPORT_HEADERS, publish_csv, read_published_csv
@@ -36,32 +39,31 @@ class DriftReports:
         settings: How the reports are worded.
         changes: The drifted rows of all pairs.
         summary: One row per pair with its measures and its ``overview``.
-        sheets: The text of the reports; see ``operators.reports``.
+        bundles: The lines of the reports' tables; see ``operators.reports``.
     """
 
     owner: str
     settings: ReportSettings
     changes: DataFrame
     summary: DataFrame
-    sheets: DataFrame
+    bundles: DataFrame
 
     @classmethod
     def build(cls, comparison: DataFrame, pairs: DataFrame, owner: str, settings: ReportSettings) -> "DriftReports":
         """Run the comparison once and word a report for every row of ``pairs``, even one with no products."""
         by = [owner, "snapshot_ts"]
         changes, measures = store_changes_with_summary(comparison, by)
+        overviews = reports.report_overviews(pairs.join(measures, by, "left").fillna(0, SUMMARY_MEASURES), settings)
+        summary, sizes = materialize_and_measure(overviews, "summary", most_changes=or_zero(F.max("changed")))
+        bundles = reports.bundle_lines(reports.report_lines(changes, by, settings, **sizes), by, settings)
+        return cls(owner, settings, changes, summary, bundles)
 
-        def store_summary() -> DataFrame:
-            measured = pairs.join(measures, by, "left").fillna(0, SUMMARY_MEASURES)
-            return materialize(reports.report_overviews(measured, settings), "summary")
+    @property
+    def sheets(self) -> DataFrame:
+        """The text of the reports."""
+        return reports.report_sheets(self.summary, self.bundles, [self.owner, "snapshot_ts"])
 
-        def store_lines() -> DataFrame:
-            return materialize(reports.bundle_lines(reports.report_lines(changes, by, settings), by, settings), "lines")
-
-        summary, bundles = side_by_side(comparison.sparkSession, store_summary, store_lines)
-        return cls(owner, settings, changes, summary, reports.report_sheets(summary, bundles, by))
-
-    def deliver(self, output_dir: str, channels: Channels) -> None:
+    def deliver(self, output_dir: str, channels: Channels, page_urls: DataFrame | None = None) -> None:
         """Save both kinds of report and queue the notices. If one of the four fails, the others are still made."""
         report_dir = f"{output_dir}/reports"
         steps = [
@@ -72,37 +74,54 @@ class DriftReports:
             steps.append(partial(self.queue_pages, channels.parent_page_id, f"{output_dir}/page_outbox"))
         if channels.chat:
             outbox_dir = f"{output_dir}/chat_outbox"
-            steps.append(partial(self.queue_alerts, channels.receiver, channels.report_url, outbox_dir))
+            steps.append(partial(self.queue_alerts, channels.receiver, channels.report_url, outbox_dir, page_urls))
         side_by_side(self.summary.sparkSession, *steps)
 
     def save_markdown(self, report_dir: str) -> None:
-        """Save every report, with or without changes."""
+        """Save every report, with or without changes, as one file."""
         files = {"file_name": fill("{name}.md", name=self._name()), "text": F.concat("body", "closing")}
         publish_text(self.sheets.withColumns(files), report_dir, order=["line_no"])
 
     def queue_pages(self, parent_page_id: str, outbox_dir: str) -> None:
-        """Queue a page for each report with changes. A very long report continues in further requests."""
-        title = fill(reports.PAGE_TITLE, prefix=self.settings.title_prefix, day=day_key(F.col("snapshot_ts")))
-        parts = reports.page_parts(self.sheets.where("line_count > 0"), [self.owner, "snapshot_ts"], self.settings)
-        docs = parts.withColumns({"doc_id": self._name(), "doc_title": title})
-        stored_tables.report_page_outbox(docs.sparkSession, outbox_dir).replace(
-            page_requests(docs, parent_page_id, first_batch=F.col("part_no")),
-            entries=self.summary.withColumn("doc_id", self._name()),
-        )
+        """Queue one request for each report with changes. A table is one block, however many lines it has.
 
-    def queue_alerts(self, receiver: str, report_url: str, outbox_dir: str) -> None:
-        """Queue an alert for each report with changes. The digest ends with the overview, so it needs no more."""
-        link = fill("{url}/{name}.md", url=report_url.rstrip("/"), name=self._name()) if report_url else F.lit("")
+        The tables' rows are rendered bundle by bundle, and only then put into the request for the report's outline.
+        """
+        title = fill(reports.PAGE_TITLE, prefix=self.settings.title_prefix, day=day_key(F.col("snapshot_ts")))
+        named = self.summary.withColumns({"doc_id": self._name(), "doc_title": title})
+        outlines = named.where("changed > 0").withColumn("markdown", reports.report_outline())
+
+        rendered = self.bundles.withColumn("rows", body_rows_json(F.concat(F.lit(reports.TABLE_HEAD), "lines")))
+        in_order = "listagg(if(direction = '{0}', rows, NULL), ',') WITHIN GROUP (ORDER BY first_rank) AS {0}"
+        joined = [F.expr(in_order.format(direction)) for direction in reports.DIRECTIONS]
+        tables = rendered.groupBy(self._name().alias("doc_id")).agg(*joined)
+        # The rows are far larger than their estimate, so they must not be broadcast.
+        requests = page_requests(outlines, parent_page_id).join(tables.hint("merge"), "doc_id")
+        for direction in reversed(reports.DIRECTIONS):
+            stand_in = body_rows_json(F.lit(reports.TABLE_HEAD + reports.stand_in_line(direction)))
+            requests = requests.withColumn("payload", F.replace("payload", stand_in, or_empty(direction)))
+        stored_tables.report_page_outbox(named.sparkSession, outbox_dir).replace(requests, entries=named)
+
+    def queue_alerts(self, receiver: str, report_url: str, outbox_dir: str, page_urls: DataFrame | None = None) -> None:
+        """Queue an alert for each report with changes. The digest ends with the overview, so it needs no more.
+
+        ``page_urls`` may give one ``page_url`` per ``doc_id``. A report that has none is linked to under
+        ``report_url``, or else announced without a link.
+        """
         docs = self.summary.select(
             self._name().alias("doc_id"),
             F.col("previous_ts").cast("date").alias("date_from"),
             F.col("snapshot_ts").cast("date").alias("date_to"),
             F.col("changed").alias("flagged_count"),
             F.lit(receiver).alias("receiver"),
-            link.alias("page_url"),
+            F.lit(None).cast("string").alias("page_url"),
             F.col("overview").alias("markdown"),
         )
-        stored_tables.report_chat_outbox(docs.sparkSession, outbox_dir).replace(chat_alerts(docs), entries=docs)
+        linked = docs if page_urls is None else with_page_urls(docs, page_urls)
+        if report_url:
+            saved_at = fill("{url}/{doc_id}.md", url=report_url.rstrip("/"))
+            linked = linked.withColumn("page_url", F.coalesce("page_url", saved_at))
+        stored_tables.report_chat_outbox(docs.sparkSession, outbox_dir).replace(chat_alerts(linked), entries=docs)
 
     def _name(self) -> Column:
         return fill("{owner}/report_{stamp}", owner=F.col(self.owner), stamp=exact_stamp(F.col("snapshot_ts")))

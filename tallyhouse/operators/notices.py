@@ -16,12 +16,12 @@ BLOCKS_PER_REQUEST = 100
 CHAT_MESSAGE_TYPE = "daily-stock-report"
 
 
-def page_requests(docs: DataFrame, parent_page_id: str, first_batch: Column | int = 0) -> DataFrame:
+def page_requests(docs: DataFrame, parent_page_id: str) -> DataFrame:
     """The ordered requests that create each document's page under a parent page; see ``block_batches``."""
     if not parent_page_id.strip():
         raise ValueError("A parent page id is required.")
     properties = json_object(title=_title())
-    return _requests(block_batches(docs, first_batch), json_object(page_id=parent_page_id), properties, page_blocks)
+    return _requests(block_batches(docs), json_object(page_id=parent_page_id), properties, page_blocks)
 
 
 def database_page_requests(docs: DataFrame, database_id: str) -> DataFrame:
@@ -33,19 +33,12 @@ def database_page_requests(docs: DataFrame, database_id: str) -> DataFrame:
     return _requests(block_batches(docs), json_object(database_id=database_id), properties, database_page_blocks)
 
 
-def block_batches(docs: DataFrame, first_batch: Column | int = 0) -> DataFrame:
-    """Cut each document into numbered batches of block ``sources``. Even an empty document has a first batch.
-
-    A document may come in several rows if ``first_batch`` says where the numbering of each starts.
-    """
+def block_batches(docs: DataFrame) -> DataFrame:
+    """Cut each document into numbered batches of block ``sources``. Even an empty document has a first batch."""
     cut = compute_once(spread(docs), "blocks", split_blocks(or_empty("markdown")))
     starts = F.sequence(F.lit(1), F.greatest(F.size("blocks"), F.lit(1)), F.lit(BLOCKS_PER_REQUEST))
     batches = F.transform(starts, lambda start: F.slice("blocks", start, BLOCKS_PER_REQUEST))
-    return (
-        cut.select("*", F.posexplode(batches).alias("batch_no", "sources"))
-        .withColumn("batch_no", (F.col("batch_no") + first_batch).cast("int"))
-        .drop("markdown", "blocks")
-    )
+    return cut.select("*", F.posexplode(batches).alias("batch_no", "sources")).drop("markdown", "blocks")
 
 
 def chat_alerts(docs: DataFrame) -> DataFrame:
@@ -59,7 +52,7 @@ def chat_alerts(docs: DataFrame) -> DataFrame:
         contents=F.col("contents"),
     )
     worded = compute_once(spread(due), "contents", with_page_link(chat_digest(F.col("markdown")), F.col("page_url")))
-    return worded.select("doc_id", "receiver", "contents", compact_json(F.array(message)).alias("payload"))
+    return worded.select("doc_id", "receiver", "page_url", "contents", compact_json(F.array(message)).alias("payload"))
 
 
 def _title() -> Column:

@@ -6,7 +6,7 @@ bounded stretch of its text each, which sinks write out without ever putting a w
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.accuracy import mean_score, or_zero
@@ -69,6 +69,7 @@ CLOSING = (
     "4. 다음 리포트에서 일치율이 돌아왔는지 봅니다.\n"
 )
 
+DIRECTIONS = ("increase", "decrease")
 LINE_ORDER = ["prod_cd", "accuracy_today", "cms_qty_today", "cms_diff", "physical_today", "physical_diff"]
 
 
@@ -84,13 +85,19 @@ def report_overviews(summary: DataFrame, settings: ReportSettings) -> DataFrame:
     return summary.withColumn("overview", overview)
 
 
-def report_lines(changes: DataFrame, by: Sequence[str], settings: ReportSettings) -> DataFrame:
-    """Number each pair's stored changes per direction, largest move first, and word each as a table ``line``."""
+def report_lines(
+    changes: DataFrame, by: Sequence[str], settings: ReportSettings, most_changes: int | None = None
+) -> DataFrame:
+    """Number each pair's stored changes per direction, largest move first, and word each as a table ``line``.
+
+    If it is known that no pair has more than ``most_changes``, they need not be counted.
+    """
     numbered = add_preceding_totals(
         changes.withColumn("direction", direction()),
         by=[*by, "direction"],
         order=[-F.col("change_abs"), *LINE_ORDER],
         weights={"rank_no": copies_of(changes)},
+        largest_group=most_changes,
     )
     ranked = expand_copies(numbered.withColumn("rank_no", F.col("rank_no") + 1), count_up="rank_no")
     line = fill(TABLE_LINE, code=or_empty("prod_cd"), url=settings.product_url)
@@ -109,8 +116,7 @@ def bundle_lines(lines: DataFrame, by: Sequence[str], settings: ReportSettings)
 def report_sheets(overviews: DataFrame, bundles: DataFrame, by: Sequence[str]) -> DataFrame:
     """Every report as one or more sheets, in the order of ``line_no``, each with a ``line_count``.
 
-    The report is each sheet's ``body`` and ``closing`` in turn; only the last sheet has the latter. A sheet that
-    starts in the middle of a table can stand alone if its ``repeated_head`` is put in front.
+    The report is each sheet's ``body`` and ``closing`` in turn; only the last sheet has the latter.
     """
     rises, first_rank = F.col("direction") == "increase", F.col("first_rank")
     line_no = first_rank + F.when(rises, 0).otherwise(F.col("increased"))
@@ -127,7 +133,6 @@ def report_sheets(overviews: DataFrame, bundles: DataFrame, by: Sequence[str]) -
         *by,
         line_no.alias("line_no"),
         "line_count",
-        F.when(first_rank > 1, TABLE_HEAD).otherwise("").alias("repeated_head"),
         body.alias("body"),
         F.when(line_no + F.col("line_count") > F.col("changed"), CLOSING).otherwise("").alias("closing"),
     )
@@ -135,18 +140,24 @@ def report_sheets(overviews: DataFrame, bundles: DataFrame, by: Sequence[str]) -
         *by,
         F.lit(1).alias("line_no"),
         F.lit(0).alias("line_count"),
-        F.lit("").alias("repeated_head"),
         fill("{overview}" + ALL_CLEAR).alias("body"),
         F.lit(CLOSING).alias("closing"),
     )
     return with_lines.unionByName(all_clear)
 
 
-def page_parts(sheets: DataFrame, by: Sequence[str], settings: ReportSettings) -> DataFrame:
-    """Each report as self-contained pieces of ``markdown``, numbered by ``part_no`` from 0. Short sheets share one."""
-    part_no = F.floor((F.col("line_no") - 1) / settings.lines_per_sheet).alias("part_no")
-    markdown = F.expr("listagg(repeated_head || body || closing) WITHIN GROUP (ORDER BY line_no)")
-    return sheets.groupBy(*by, part_no).agg(markdown.alias("markdown"))
+def stand_in_line(direction_name: str) -> str:
+    """The one line that ``report_outline`` has in place of all those of a table."""
+    return f"| <every {direction_name}> |\n"
+
+
+def report_outline() -> Column:
+    """The report of a pair with changes, of bounded length because each table has only its ``stand_in_line``."""
+    tables = [
+        F.when(F.col(f"{name}d") > 0, fill(heading + TABLE_HEAD + stand_in_line(name) + "\n"))
+        for name, heading in zip(DIRECTIONS, (INCREASES_HEADING, DECREASES_HEADING), strict=True)
+    ]
+    return F.concat_ws("", "overview", F.lit(DETAILS_HEADING), *tables, F.lit(CLOSING))
 
 
 def report_bodies(sheets: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from tallyhouse.plans.scratch import scratch_path
 from tallyhouse.plans.wide_rows import spread
 from tallyhouse.queries import positions
 from tallyhouse.queries.parameters import CHANNELS, PAGE_DATABASE_ID
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.tables import read_table, read_tables
 
 _BLOCK = ["doc_id", "block_no"]
 _CELL = [*_BLOCK, "row_no", "column_no"]
@@ -67,6 +67,18 @@ def chat_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.queue_chat_alerts(_docs(spark, data_dir), scratch_path(spark, "chat-outbox"), CHANNELS.chat)
 
 
+def alert_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queue the chat alerts with links to the pages that the page service has created."""
+    docs, receipts = read_tables(spark, data_dir, "report_docs", "page_receipts")
+    return publishing.queue_linked_alerts(docs, receipts, scratch_path(spark, "chat-outbox"), CHANNELS.chat)
+
+
+def page_retry_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queue again the requests that missing and half-written pages still need."""
+    docs, receipts = read_tables(spark, data_dir, "report_docs", "page_receipts")
+    return publishing.queue_page_retries(docs, receipts, CHANNELS.parent_page_id, scratch_path(spark, "retry-outbox"))
+
+
 def reported_product_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that reports link to, with their current names."""
     return product_mentions(_docs(spark, data_dir), positions.product_dimension(spark, data_dir))

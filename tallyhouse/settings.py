@@ -24,7 +24,7 @@ class SiteRules:
 class ReportSettings:
     """How reports are worded. The time is explicit so that a rerun gives the same text.
 
-    ``lines_per_sheet`` bounds how many table lines are held in one value, and so in one table of a page.
+    ``lines_per_sheet`` bounds how many table lines are held in one value. It changes no output.
     """
 
     generated_at: datetime
@@ -42,7 +42,7 @@ class ReportSettings:
 class Channels:
     """Which notices a report run queues, and for whom.
 
-    If the report folder is served at ``report_url``, each alert links to its report there.
+    If the report folder is served at ``report_url``, an alert without a known page links to its report there.
     """
 
     pages: bool = False

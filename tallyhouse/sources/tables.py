@@ -28,6 +28,10 @@ SCHEMAS = {
         "doc_id bigint, doc_title string, date_from date, date_to date, flagged_count int, receiver string, "
         "page_url string, markdown string"
     ),
+    "page_receipts": (
+        "receipt_id bigint, doc_id bigint, batch_no int, received_at timestamp_ntz, succeeded boolean, "
+        "page_id string, page_url string"
+    ),
 }
 
 

@@ -51,6 +51,7 @@ def write_messy_tables(folder: Path, seed: int) -> str:
         "stock_history": _history(random),
         "snapshot_files": _files(random),
         "report_docs": _reports(random),
+        "page_receipts": _receipts(random),
     }
     for name, rows in tables.items():
         write_table(folder / f"{name}.parquet", name, rows)
@@ -147,3 +148,16 @@ def _reports(random: Random) -> list[tuple]:
     pools = NAMES, days, days, [None, -1, 0, 3, 3, 3], receivers, [None, "", "https://p.example"]
     reports = [(*map(random.choice, pools), text) for text in texts]
     return [(doc_id, *report) for doc_id, report in enumerate(reports + random.choices(reports, k=30))]
+
+
+def _receipts(random: Random) -> list[tuple]:
+    times = [datetime(2026, 1, 9, hour) for hour in (8, 9)]
+    pools = (
+        [None, *range(190), *[4, 5] * 10],
+        [None, 0, 0, 0, 1, 2],
+        times,
+        [None, False, True, True],
+        [None, "", "a", "a", "b"],
+        [None, "", "https://p.example/a", 'https://p.example/"쪽"\\ '],
+    )
+    return [(receipt_id, *map(random.choice, pools)) for receipt_id in random.sample(range(1_000), 500)]

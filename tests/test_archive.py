@@ -5,7 +5,7 @@ from datetime import date
 from pathlib import Path
 
 from tallyhouse.jobs import archive
-from tallyhouse.jobs.depot_reports import run_depot_reports
+from tallyhouse.jobs.depot_reports import report_depot_folders, run_depot_reports
 from tallyhouse.operators.csv_files import csv_cells
 from tallyhouse.operators.snapshot_files import file_verdicts, inspect_snapshots, load_records
 from tallyhouse.queries.parameters import REPORT_SETTINGS
@@ -14,7 +14,7 @@ from tallyhouse.sources.file_tree import read_file_tree, read_snapshot_tree
 from tallyhouse.sources.tables import read_table
 from tests.support import plain_csv
 from tests.support.compare import assert_same_rows, tuples
-from tests.support.tables import csv_bytes, day, frame, published, read_records, write_tree
+from tests.support.tables import ONLY_PART, csv_bytes, day, frame, published, read_records, write_tree
 
 BROKEN = csv_bytes('A,"cut off')
 
@@ -66,17 +66,21 @@ def test_depot_reports_from_a_folder_tree(spark, tmp_path):
         "new/2026-01/Stock_2026-01-09_0800.csv": short,
         "new/Stock_2026-01-08_0800.csv": match,
     }
-    files = read_snapshot_tree(spark, write_tree(tmp_path / "in", tree))
-    changes = run_depot_reports(files, date(2026, 1, 10), str(tmp_path), REPORT_SETTINGS)
+    root = write_tree(tmp_path / "in", tree | {"closed/2024-01/Stock_2024-01-09_0800.csv": match})
+    # Listing the old month would go round in circles.
+    (tmp_path / "in/closed/2024-01/again").symlink_to(tmp_path / "in/closed")
+    changes = report_depot_folders(spark, root, date(2026, 1, 10), str(tmp_path), REPORT_SETTINGS)
     assert tuples(changes, "depot", "report_date", "prod_nm", "change") == [("moved", date(2026, 1, 9), "똠방", -75.0)]
 
     saved = {name: content.decode() for name, content in published(tmp_path / "reports").items()}
     assert len(saved) == 3
     assert "| 총 상품 수 | 0개 |" in saved["empty/report_2026-01-09_0800.md"]
     assert "**기준일:** 2026-01-09 (시간 미상)" in saved["moved/report_2026-01-09_0000.md"]
-    assert saved["moved/report_2026-01-09_0000.csv"].endswith("\nA,똠방,100.0,25.0,-75.0,4.0,4.0,4.0,1.0,0.0,0.0\n")
+    table = saved[f"moved/report_2026-01-09_0000.csv/{ONLY_PART}"]
+    assert table.endswith("\nA,똠방,100.0,25.0,-75.0,4.0,4.0,4.0,1.0,0.0,0.0\n")
     skipped = stored_tables.skipped_depots(spark, f"{tmp_path}/skipped_depots").read()
-    assert dict(tuples(skipped, "depot", "reason")) == {"failed": "today_empty", "new": "fewer_than_two_files"}
+    too_few = dict.fromkeys(["new", "closed"], "fewer_than_two_files")
+    assert dict(tuples(skipped, "depot", "reason")) == {"failed": "today_empty", **too_few}
 
 
 def test_a_crowd_of_null_codes_matches_nothing_in_files_of_the_same_time(spark, tmp_path):
@@ -147,3 +151,10 @@ def test_cleaned_copies_hold_the_filled_records(spark, messy_dir, tmp_path):
         assert (copy.header, copy.records) == (originals[path].header, list(filter(any, originals[path].records)))
     unreadable = [(path, file.status) for path, file in originals.items() if file.status != "ok"]
     assert quarantined(spark, tmp_path / "bad") == sorted(unreadable)
+
+
+def test_a_file_that_has_become_unreadable_loses_its_cleaned_copy(spark, tmp_path):
+    for content, names in ((csv_bytes(), ["d/processed_a.csv", "d/processed_b.csv"]), (BROKEN, ["d/processed_b.csv"])):
+        files = file_table(spark, ("d/a.csv", day(1), content), ("d/b.csv", day(1), csv_bytes()))
+        archive.clean_raw_files(files, f"{tmp_path}/out", f"{tmp_path}/bad")
+        assert list(published(tmp_path / "out")) == names

@@ -9,6 +9,7 @@ from tallyhouse.jobs import publishing
 from tallyhouse.jobs.daily import Mode, run_daily
 from tallyhouse.jobs.reporting import DriftReports, export_change_reports, save_history_reports, stamped_name
 from tallyhouse.operators.comparison import compare
+from tallyhouse.operators.notices import page_requests
 from tallyhouse.operators.reports import CLOSING
 from tallyhouse.operators.timeline import Timeline
 from tallyhouse.queries.parameters import REPORT_SETTINGS
@@ -18,7 +19,7 @@ from tallyhouse.sinks import stored_tables
 from tallyhouse.sources.tables import read_history
 from tests.support import plain_markdown
 from tests.support.compare import connect, tuples
-from tests.support.tables import WORKED_PAIR, day, frame, history, published, sources, stock
+from tests.support.tables import ONLY_PART, WORKED_PAIR, day, frame, history, published, sources, stock
 
 # The addresses are made up for the tests.
 CHANNELS = Channels(True, "parent", True, "team@ops.example", report_url="https://stock.example/reports/")
@@ -30,9 +31,10 @@ def outboxes(spark, folder) -> tuple[list[tuple], list[tuple]]:
     return sorted(tuples(pages, "doc_id", "batch_no", "payload")), tuples(alerts, "doc_id", "payload")
 
 
-def deliver(spark, folder, rows, settings=REPORT_SETTINGS, channels=CHANNELS) -> None:
+def deliver(spark, folder, rows, settings=REPORT_SETTINGS, channels=CHANNELS, page_urls=None) -> None:
     timeline = Timeline.whole(history(spark, *rows))
-    DriftReports.build(compare(timeline), timeline.pairs, "branch_cd", settings).deliver(str(folder), channels)
+    built = DriftReports.build(compare(timeline), timeline.pairs, "branch_cd", settings)
+    built.deliver(str(folder), channels, page_urls)
 
 
 def report_doc(doc_id: int, markdown: str, flagged: int = 1) -> tuple:
@@ -45,7 +47,7 @@ def test_file_page_and_alert_show_the_same_report_until_a_rerun_finds_no_drift(s
     markdown = saved["0/report_2026-01-02_0800.md"].decode()
     assert markdown.startswith("# [TEST] 📊")
     assert "| 1 | **[P007](https://stock.example/item?code=P007)** | 100.0% | 6.2% | -93.8% | 16 | +16 |" in markdown
-    codes = [line.split(",")[0] for line in saved["0/report_2026-01-02_0800.csv"].decode().splitlines()]
+    codes = [line.split(",")[0] for line in saved[f"0/report_2026-01-02_0800.csv/{ONLY_PART}"].decode().splitlines()]
     assert codes == ["\ufeff상품코드", "P007", "P006", "P002", "P003", "P009"]
 
     [(_, _, request)], [(_, alert)] = outboxes(spark, tmp_path)
@@ -61,15 +63,23 @@ def test_file_page_and_alert_show_the_same_report_until_a_rerun_finds_no_drift(s
     assert outboxes(spark, tmp_path) == ([], [])
 
 
-def test_a_long_report_continues_in_further_page_requests(spark, tmp_path):
-    rows = [stock(1, f"up{no}", 2, 1) for no in range(4)] + [stock(2, f"down{no}", 2, 1) for no in range(7)]
-    deliver(spark, tmp_path, rows, ReportSettings(day(2), lines_per_sheet=3))
-    requests, _ = outboxes(spark, tmp_path)
-    assert [batch_no for _, batch_no, _ in requests] == [0, 1, 2, 3]
-    blocks = [block for _, _, payload in requests for block in json.loads(payload)["children"]]
-    tables = [block["table"]["children"] for block in blocks if block["type"] == "table"]
-    ranks = [" ".join(row["table_row"]["cells"][0][0]["text"]["content"] for row in table) for table in tables[1:]]
-    assert ranks == ["No 1 2 3", "No 4", "No 1 2 3", "No 4 5 6", "No 7"]
+@pytest.mark.parametrize(("rises", "falls"), [(1_001, 0), (0, 3), (4, 2_500)])
+def test_a_report_of_any_length_queues_the_requests_of_its_saved_markdown(spark, tmp_path, rises, falls):
+    rows = [stock(1, f"up{no}", 2, 1) for no in range(rises)] + [stock(2, f'd"|{no}', 2, 1) for no in range(falls)]
+    deliver(spark, tmp_path, [*rows, stock(1, "still", 1, 1), stock(2, "still", 1, 1)])
+    markdown = (tmp_path / "reports/0/report_2026-01-02_0800.md").read_text(encoding="utf-8")
+    doc = "0/report_2026-01-02_0800", "재고 일치율 변동 분석 (2026-01-02)", markdown
+    expected = page_requests(frame(spark, "doc_id string, doc_title string, markdown string", [doc]), "parent")
+    assert outboxes(spark, tmp_path)[0] == tuples(expected, "doc_id", "batch_no", "payload")
+
+
+def test_an_alert_links_to_its_page_and_is_queued_without_one_too(spark, tmp_path):
+    rows = [stock(number, "A", 2, number, branch=branch) for number in (1, 2) for branch in (0, 1)]
+    pages = frame(spark, "doc_id string, page_url string", [("0/report_2026-01-02_0800", "https://pages.example/1")])
+    deliver(spark, tmp_path, rows, channels=Channels(chat=True, receiver=CHANNELS.receiver), page_urls=pages)
+    linked, bare = (json.loads(payload)[0]["contents"] for _, payload in sorted(outboxes(spark, tmp_path)[1]))
+    assert linked.endswith("\nhttps://pages.example/1")
+    assert "전체 리포트" not in bare
 
 
 def test_a_failed_page_request_stops_neither_alert_nor_files(spark, tmp_path):
@@ -89,7 +99,7 @@ def test_every_pair_gets_its_whole_report_however_short_the_sheets(spark, messy_
 def test_change_reports_can_be_given_a_name(spark, tmp_path):
     saved = export_change_reports(history(spark, *WORKED_PAIR), str(tmp_path), stamped_name("moves", day(2)))
     assert tuples(saved, "report_name") == [("moves_20260102_080000.csv",)] * 5
-    assert list(published(tmp_path)) == ["0/moves_20260102_080000.csv"]
+    assert list(published(tmp_path)) == [f"0/moves_20260102_080000.csv/{ONLY_PART}"]
 
 
 def test_a_restart_resumes_at_the_report_and_stores_nothing_twice(spark, tmp_path):
