@@ -4,7 +4,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace, RawTextHelpFormatter
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,20 +13,22 @@ from tallyhouse.config import SiteConfig
 from tallyhouse.jobs import archive, exports, history_tables, publishing, reporting
 from tallyhouse.jobs.audits import audit_excluded_stock
 from tallyhouse.jobs.daily import Mode, run_daily
-from tallyhouse.jobs.depot_reports import run_depot_reports
+from tallyhouse.jobs.depot_reports import report_depot_folders
+from tallyhouse.jobs.restatements import REPORT_DELAY, restate_reports
+from tallyhouse.operators.receipts import created_pages, with_page_urls
 from tallyhouse.operators.snapshots import newest_rows
 from tallyhouse.plans.scratch import scratch_scope
 from tallyhouse.queries import documents, drift, files, insights, positions
 from tallyhouse.session import build_session
 from tallyhouse.sinks.keyed_table import KeyedTable
-from tallyhouse.sources.database import read_source_tables
-from tallyhouse.sources.file_tree import read_file_tree, read_snapshot_tree, stream_snapshot_tree
+from tallyhouse.sources.database import DEFAULT_CONNECTIONS, read_source_tables
+from tallyhouse.sources.file_tree import read_file_tree, read_snapshot_tree
 from tallyhouse.sources.sql_file import SUPPLIED_EXTRACT
 from tallyhouse.sources.tables import SourceTables, conform
 from tallyhouse.streaming import snapshots
 from tallyhouse.streaming.alerts import start_chat_alerts
 from tallyhouse.streaming.deliveries import read_inbox
-from tallyhouse.streaming.files import start_file_ingest
+from tallyhouse.streaming.files import start_folder_ingest
 
 QUERIES = {
     name: function
@@ -44,18 +46,19 @@ STREAMS = {
     "open-mismatches": (snapshots.start_open_mismatches, "stock_history"),
     "weekly-accuracy": (snapshots.start_weekly_accuracy, "stock_history"),
     "chat-alerts": (start_chat_alerts, "report_docs"),
-    "files": (start_file_ingest, "snapshot_files"),
 }
+FOLDER_STREAM = "files"
 
 ARGUMENTS = {
     "query": {"choices": QUERIES, "metavar": "QUERY", "help": _QUERY_LIST},
     "table": {"help": "folder of a stored table"},
-    "stream": {"choices": STREAMS},
+    "stream": {"choices": [*STREAMS, FOLDER_STREAM]},
     "--config": {"type": Path, "help": "TOML file with the site's settings"},
     "--at": {"type": datetime.fromisoformat, "help": "local time of the run (default: this minute)"},
     "--tables": {"help": "folder of Parquet tables; without it, the configured database is read"},
     "--history": {"help": "Parquet table with the columns of stock_history"},
     "--docs": {"help": "Parquet table with the columns of report_docs"},
+    "--receipts": {"help": "Parquet table with the page service's answers, in the columns of page_receipts"},
     "--files": {"help": "folder tree of CSV files, with one folder per depot"},
     "--inbox": {"help": "folder in which Parquet deliveries, or the depots' CSV files, arrive"},
     "--output": {"help": "folder for the results"},
@@ -64,6 +67,8 @@ ARGUMENTS = {
     "--mode": {"type": Mode, "choices": list(Mode), "default": Mode.BOTH},
     "--sql-file": {"type": Path, "help": "file with one SELECT statement"},
     "--split-column": {"help": "number, date or time column by which to fetch in parallel"},
+    "--connections": {"type": int, "default": DEFAULT_CONNECTIONS, "help": "1 fetches without a split column"},
+    "--delay": {"type": float, "default": REPORT_DELAY / timedelta(minutes=1), "help": "minutes from export to report"},
     "--name": {"help": "file name to use instead of one made from the snapshot's time"},
     "--prefix": {"help": "name the reports by this prefix and the time of the run"},
     "--template": {"default": archive.DATED_NAME, "help": "file name with {date} in it (default: %(default)s)"},
@@ -85,13 +90,13 @@ def command(*required: str, optional: Sequence[str] = ()) -> Callable[[Command],
     return register
 
 
-@command("--output", optional=["--tables", "--mode", "--history", "--at"])
+@command("--output", optional=["--tables", "--mode", "--history", "--receipts", "--at"])
 def daily(spark: SparkSession, args: Namespace, site: SiteConfig) -> None:
     """Export all branches into the history table, report their drift, or both."""
     sources = None if args.mode is Mode.REPORT else _sources(spark, args, site)
     earlier = _history(spark, args) if args.history else None
-    settings = site.report_settings(args.at)
-    run_daily(spark, args.mode, args.at, args.output, sources, earlier, settings, site.channels, site.rules)
+    settings, pages = site.report_settings(args.at), _pages(spark, args)
+    run_daily(spark, args.mode, args.at, args.output, sources, earlier, settings, site.channels, site.rules, pages)
 
 
 @command("--company", "--branch", "--output", optional=["--tables", "--at"])
@@ -115,17 +120,18 @@ def export_database(spark: SparkSession, args: Namespace, site: SiteConfig) -> N
     exports.export_from_database(spark, database, _sql(args), args.at, args.output, args.split_column, args.name)
 
 
-@command("--sql-file", "--output", optional=["--split-column"])
+@command("--sql-file", "--output", optional=["--split-column", "--connections"])
 def extract(spark: SparkSession, args: Namespace, site: SiteConfig) -> None:
     """Copy the result of a query on the configured database into a staging table."""
-    exports.stage_extract(spark, site.require_database(), _sql(args), args.output, args.split_column)
+    split = {"split_column": args.split_column, "connections": args.connections}
+    exports.stage_extract(spark, site.require_database(), _sql(args), args.output, **split)
 
 
-@command("--files", "--output", optional=["--at"])
+@command("--files", "--output", optional=["--receipts", "--at"])
 def depot_reports(spark: SparkSession, args: Namespace, site: SiteConfig) -> None:
     """Report the drift between each depot's two newest CSV snapshots."""
-    tree = read_snapshot_tree(spark, args.files)
-    run_depot_reports(tree, args.at.date(), args.output, site.report_settings(args.at), site.channels)
+    settings, pages = site.report_settings(args.at), _pages(spark, args)
+    report_depot_folders(spark, args.files, args.at.date(), args.output, settings, site.channels, pages)
 
 
 @command("--files", "--output")
@@ -137,10 +143,8 @@ def backfill(spark: SparkSession, args: Namespace, _: SiteConfig) -> None:
 
 @command("--files", "--output", optional=["--template", "--at"])
 def load_day(spark: SparkSession, args: Namespace, _: SiteConfig) -> None:
-    """Load each depot's snapshot of the run's day, found by its name, into a Parquet table named after the day."""
-    tree, day = read_snapshot_tree(spark, args.files), args.at.date()
-    loaded = archive.load_dated_snapshots(tree, day, f"{args.output}/skipped_depots", args.template)
-    loaded.write.parquet(f"{args.output}/{day}")
+    """Load each depot's snapshot of the run's day, found by its name, into the stored table of days."""
+    archive.store_dated_snapshots(read_snapshot_tree(spark, args.files), args.at.date(), args.output, args.template)
 
 
 @command("--files", "--output")
@@ -171,30 +175,47 @@ def update_tables(spark: SparkSession, args: Namespace, _: SiteConfig) -> None:
     history_tables.extend_stock_versions(history, f"{args.output}/stock_versions")
 
 
+@command("--history", "--output", optional=["--delay"])
+def restate(spark: SparkSession, args: Namespace, _: SiteConfig) -> None:
+    """Store the corrections owed for reports that fell due before all their rows had arrived."""
+    restate_reports(_history(spark, args), args.output, timedelta(minutes=args.delay))
+
+
 @command("--output", optional=["--tables"])
 def audit_exclusions(spark: SparkSession, args: Namespace, site: SiteConfig) -> None:
     """Store the source rows that no position counts, and show their totals per reason."""
     audit_excluded_stock(_sources(spark, args, site), args.output, site.rules).orderBy("table_name", "reason").show()
 
 
-@command("--docs", "--output", optional=["--page-database"])
+@command("--docs", "--output", optional=["--page-database", "--receipts"])
 def publish(spark: SparkSession, args: Namespace, site: SiteConfig) -> None:
     """Queue page requests and chat alerts for Markdown reports, on the channels that are switched on."""
     docs, page_outbox = conform(spark.read.parquet(args.docs), "report_docs"), f"{args.output}/page_outbox"
-    publishing.queue_chat_alerts(docs, f"{args.output}/chat_outbox", site.channels.chat)
+    linked = with_page_urls(docs, _pages(spark, args)) if args.receipts else docs
+    publishing.queue_chat_alerts(linked, f"{args.output}/chat_outbox", site.channels.chat)
     if site.channels.pages and args.page_database:
         publishing.queue_database_pages(docs, args.page_database, page_outbox)
     elif site.channels.pages:
         publishing.queue_pages(docs, site.channels.parent_page_id, page_outbox)
 
 
+@command("--docs", "--receipts", "--output")
+def retry_pages(spark: SparkSession, args: Namespace, site: SiteConfig) -> None:
+    """Queue again the requests that missing and half-written pages still need."""
+    docs = conform(spark.read.parquet(args.docs), "report_docs")
+    receipts = conform(spark.read.parquet(args.receipts), "page_receipts")
+    publishing.queue_page_retries(docs, receipts, site.channels.parent_page_id, f"{args.output}/retry_outbox")
+
+
 @command("stream", "--inbox", "--output", optional=["--interval"])
 def stream(spark: SparkSession, args: Namespace, _: SiteConfig) -> None:
     """Work off what has arrived in an inbox since the last run."""
-    start, table = STREAMS[args.stream]
-    is_tree = table == "snapshot_files"
-    arrivals = stream_snapshot_tree(spark, args.inbox) if is_tree else read_inbox(spark, args.inbox, table)
-    start(arrivals, args.output, args.interval).awaitTermination()
+    if args.stream == FOLDER_STREAM:
+        running = start_folder_ingest(spark, args.inbox, args.output, args.interval)
+    else:
+        start, table = STREAMS[args.stream]
+        running = start(read_inbox(spark, args.inbox, table), args.output, args.interval)
+    running.awaitTermination()
 
 
 @command("query", "--tables", optional=["--output"])
@@ -253,6 +274,11 @@ def _history(spark: SparkSession, args: Namespace) -> DataFrame:
     return conform(spark.read.parquet(args.history), "stock_history")
 
 
+def _pages(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """The ids keep their type: generated reports are known by their name, and handed-in ones by a number."""
+    return created_pages(spark.read.parquet(args.receipts)) if args.receipts else None
+
+
 def _sql(args: Namespace) -> str:
     return args.sql_file.read_text(encoding="utf-8-sig")
 

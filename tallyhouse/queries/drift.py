@@ -7,12 +7,13 @@ from tallyhouse.functions.accuracy import analysis_accuracy
 from tallyhouse.functions.times import local_time
 from tallyhouse.jobs import history_tables, reporting
 from tallyhouse.jobs.exports import export_active_stock
+from tallyhouse.jobs.restatements import restate_reports
 from tallyhouse.operators import drift, reports, snapshots
 from tallyhouse.operators.comparison import SIDE_VALUES, compare, compare_history, compare_latest
 from tallyhouse.operators.snapshots import PAIR, SNAPSHOT
 from tallyhouse.operators.timeline import Timeline
 from tallyhouse.plans.copies import expand_copies
-from tallyhouse.plans.scratch import scratch_path
+from tallyhouse.plans.scratch import materialize, scratch_path
 from tallyhouse.queries.parameters import MONTH_START, PREVIOUS_MONTH_START, REPORT_SETTINGS
 from tallyhouse.sources.tables import read_history
 
@@ -85,6 +86,11 @@ def report_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.report_bodies(saved.sheets, SNAPSHOT)
 
 
+def report_restatement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the corrections owed for reports that fell due before all their rows had arrived."""
+    return restate_reports(read_history(spark, data_dir), scratch_path(spark, "restatements"))
+
+
 def change_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save each branch's newest drift as a CSV report and read it back."""
     return reporting.export_change_reports(read_history(spark, data_dir), scratch_path(spark, "reports"))
@@ -99,8 +105,11 @@ def active_stock_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_stock_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring a current-stock table from each branch's second-newest snapshot to its newest, listing the actions."""
     history, table_dir = read_history(spark, data_dir), scratch_path(spark, "current-stock")
-    history_tables.merge_current_stock(snapshots.newest_rows(history, skip=1), table_dir)
-    return history_tables.merge_current_stock(history, table_dir)
+    newest_two = materialize(snapshots.latest_calendar(history), "calendar")
+    recent = materialize(snapshots.rows_of(history, newest_two), "recent-rows")
+    older = recent.join(newest_two.where("next_ts IS NOT NULL"), SNAPSHOT, "left_semi")
+    history_tables.merge_current_stock(older, table_dir)
+    return history_tables.merge_current_stock(recent, table_dir)
 
 
 def stock_versions(spark: SparkSession, data_dir: str) -> DataFrame:

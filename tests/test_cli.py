@@ -1,6 +1,7 @@
 """The command line and the settings file."""
 
 import shlex
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -8,8 +9,9 @@ import pytest
 from tallyhouse import cli
 from tallyhouse.config import PASSWORD_VARIABLE, SiteConfig
 from tallyhouse.settings import DEFAULT_RULES
+from tallyhouse.sinks.keyed_table import KeyedTable
 from tests.support.compare import tuples
-from tests.support.tables import WORKED_PAIR, csv_bytes, published, source_rows, write_table, write_tree
+from tests.support.tables import ONLY_PART, WORKED_PAIR, csv_bytes, published, source_rows, write_table, write_tree
 
 EXAMPLE_SETTINGS = Path(__file__).parents[1] / "site.example.toml"
 
@@ -51,7 +53,8 @@ def test_an_export_follows_the_settings_file(run, tmp_path):
     (tmp_path / "site.toml").write_text("[rules]\nadjustment_zone = 'L1'")
     branch = "--company HQ --branch 0"
     run(f"export-branch --tables @tables {branch} --at 2026-02-03T04:05 --output @out --config @site.toml")
-    assert published(tmp_path / "out")["2026-02/Stock_2026-02-03_0405.csv"].endswith(b",100.0,35.0,5.0,40.0\n")
+    saved = published(tmp_path / "out")[f"2026-02/Stock_2026-02-03_0405.csv/{ONLY_PART}"]
+    assert saved.endswith(b",100.0,35.0,5.0,40.0\n")
 
 
 def test_a_daily_run_leaves_an_outbox_that_can_be_compacted_and_read(spark, run, tmp_path):
@@ -64,10 +67,12 @@ def test_a_daily_run_leaves_an_outbox_that_can_be_compacted_and_read(spark, run,
         run("read @nowhere")
 
 
-def test_a_day_is_loaded_by_its_file_name(spark, run, tmp_path):
-    write_tree(tmp_path / "in", {"d/Stock_2026-01-09.csv": csv_bytes("A,,1,1,0,100", "TOTAL,,1,1,0,100")})
-    run("load-day --files @in --at 2026-01-09 --output @out")
-    assert tuples(spark.read.parquet(f"{tmp_path}/out/2026-01-09"), "depot", "prod_cd") == [("d", "A")]
+def test_a_day_is_loaded_by_its_file_name_and_can_be_loaded_again(spark, run, tmp_path):
+    for code in "AB":
+        write_tree(tmp_path / "in", {"d/Stock_2026-01-09.csv": csv_bytes(f"{code},,1,1,0,100", "TOTAL,,1,1,0,100")})
+        run("load-day --files @in --at 2026-01-09 --output @out")
+        loaded = KeyedTable.open(spark, f"{tmp_path}/out/days").read()
+        assert tuples(loaded, "day", "depot", "prod_cd") == [(date(2026, 1, 9), "d", code)]
 
 
 def test_a_query_shows_its_rows(run, capsys):
