@@ -22,16 +22,18 @@ GIVEN_NAMES = (
 # Forms of address after which capitalised words are a name.
 TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sra".split()
 
-COUNTRY_CODE = r"^\+\d{1,3}(?=\D)|^\+\d"
-
+_CALLING_CODE = r"^\+\d{1,3}(?=\D)|^\+\d"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEXTET = r"\p{XDigit}{1,4}+"
+_IPV6 = rf"(?<!:)[23fF]\p{{XDigit}}{{3}}(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}})"
 _EMAIL = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"
 
-# Cards are known by their shape. One with a mistyped digit is hardly less private, so no check digit is demanded.
+# Numbers are known by their shape. One with a mistyped digit is hardly less private, so no check digit is demanded.
 _NUMBERS = {
     "card": r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}",
+    "iban": r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?(?![A-Za-z])",
     "national_id": r"\d{3}-\d\d-\d{4}",
-    "ip": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
+    "ip": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)|{_IPV6}",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?\d{3,4}[ .-]|\d{3}-\d{3,4}-|\d{3}\.\d{3}\.)\d{4}"
     r"|\+\d(?:[ -]?\d){7,14}(?!\.\d)",
 }
@@ -40,7 +42,7 @@ KINDS = ("email", *_NUMBERS, "name")
 
 _WORD_START = r"(?<![\p{L}\p{N}])"
 _NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+){0,2}+(?![\p{L}\p{N}])"
-_NUMBER = rf"(?=[\d+(])(?<![A-Za-z\d])(?:{'|'.join(_NUMBERS.values())})(?!\d)"
+_NUMBER = rf"(?=[\d+(A-Zf])(?<![A-Za-z\d])(?:{'|'.join(_NUMBERS.values())})(?!\d)"
 
 
 def has_mention(text: Column, given_names: Sequence[Sequence[str]]) -> Column:
@@ -67,9 +69,9 @@ def kind_of(mention: Column) -> Column:
 
 
 def entity_of(mention: Column, kind: Column) -> Column:
-    """What all spellings of a mention share: no letter case, and for a number neither separators nor country code."""
-    digits = F.regexp_replace(mention, rf"{COUNTRY_CODE}|\D", "")
-    return F.when(kind.isin("email", "ip", "name"), F.lower(mention)).otherwise(digits)
+    """What all spellings of a mention share: no letter case, and for a number neither separators nor calling code."""
+    bare_number = F.regexp_replace(mention, rf"{_CALLING_CODE}|\W", "")
+    return F.lower(F.when(kind.isin("email", "ip", "name"), mention).otherwise(bare_number))
 
 
 def _person(given_names: Sequence[Sequence[str]]) -> str:

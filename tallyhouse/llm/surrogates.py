@@ -58,7 +58,7 @@ def propose(kind: Column, entity: Column, seed: Column, attempt: Column) -> Colu
     """A stand-in for an entity: digits for digits, and vowels and consonants for their like in the same script.
 
     An address keeps its top-level domain, and a name an ending that shows its gender. A card keeps the digit of its
-    network and gets a valid check digit. The numbers of an IP address keep their lengths.
+    network and an IBAN its country, and both get valid check digits. The numbers of an IP address keep their lengths.
     """
     ending = (
         F.when(kind == "email", F.regexp_extract(entity, r"\.[^.]+$", 0))
@@ -69,14 +69,16 @@ def propose(kind: Column, entity: Column, seed: Column, attempt: Column) -> Colu
     drawn = _redraw(F.concat(growth, F.left(entity, F.length(entity) - F.length(ending))), seed)
     return (
         F.when(kind == "card", _with_check_digit(F.concat(F.left(entity, F.lit(1)), F.substr(drawn, F.lit(3)))))
-        .when((kind == "ip") & (attempt < ATTEMPTS_IN_SHAPE), _redraw_octets(entity, seed))
-        .when(kind == "ip", _documentation_address(seed))
+        .when(kind == "iban", _checked_iban(F.left(entity, F.lit(2)), F.substr(drawn, F.lit(5))))
+        .when((kind == "ip") & (attempt >= ATTEMPTS_IN_SHAPE), _documentation_address(seed))
+        .when((kind == "ip") & entity.contains(":"), _redraw_hextets(entity, seed))
+        .when(kind == "ip", _redraw_octets(entity, seed))
         .otherwise(F.concat(drawn, ending))
     )
 
 
 def in_format_of(mention: Column, kind: Column, entity: Column, surrogate: Column) -> Column:
-    """Write a surrogate with the separators, letter case and country code of one mention."""
+    """Write a surrogate with the separators, letter case and calling code of one mention."""
     symbols = F.regexp_replace(surrogate, _NO_SYMBOL, "")
     n_replaced = F.regexp_count(entity, F.lit(_SYMBOL))
 
@@ -119,6 +121,25 @@ def _with_check_digit(digits: Column) -> Column:
     return F.concat(digits, F.pmod(-total, F.lit(10)).cast("string"))
 
 
+def _checked_iban(country: Column, account: Column) -> Column:
+    """Put between them the two digits that make the whole leave 1 modulo 97, with letters counting from 10."""
+
+    def carry(remainder: Column, symbol: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(symbol, 36, 10)).cast("int") % 97
+
+    remainder = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), carry)
+    return F.concat(country, F.lpad((98 - remainder).cast("string"), 2, "0"), account)
+
+
+def _redraw_hextets(address: Column, seed: Column) -> Column:
+    """The first group stays, since it only tells the kind of network."""
+
+    def replace(character: Column, at: Column) -> Column:
+        return F.when((at < 4) | (character == ":"), character).otherwise(F.lower(F.hex(_draw(seed, at, F.lit(16)))))
+
+    return F.array_join(F.transform(F.split(address, ""), replace), "")
+
+
 def _redraw_octets(address: Column, seed: Column) -> Column:
     def replace(octet: Column, at: Column) -> Column:
         lowest, choices = (F.element_at(F.lit(values), F.length(octet)) for values in ([1, 10, 100], [9, 90, 155]))

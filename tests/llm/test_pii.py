@@ -91,6 +91,18 @@ def test_colliding_proposals_are_drawn_again(texts):
     assert len(set(texts[7].split()) - set(PRIVATE[7].split())) == 3_000
 
 
+def test_accounts_and_long_addresses_stay_valid(spark):
+    values = ["DE02 1234 5678 0000 0000 01", "DE02123456780000000001", "GB11TEST00000012345678", "2001:db8::8a2e:7334"]
+    result = replace_personal_data(corpus(spark, [(1, ", ".join(values))]), SECRET)
+    [(text, *counts)] = tuples(result, "text", "n_iban", "n_ip")
+    spaced, bare, british, address = text.split(", ")
+    assert counts == [3, 1] and not set(values) & set(text.split(", "))
+    assert spaced.replace(" ", "") == bare and [shape(spaced), shape(british)] == [shape(values[0]), shape(values[2])]
+    for iban, country in ((bare, "DE"), (british, "GB")):
+        assert iban[:2] == country and int("".join(str(int(symbol, 36)) for symbol in iban[4:] + iban[:4])) % 97 == 1
+    assert re.fullmatch("2001:[0-9a-f]{3}::[0-9a-f]{4}:[0-9a-f]{4}", address)
+
+
 def test_a_full_shape_grows(spark):
     entities = spark.createDataFrame([("name", vowel) for vowel in "aeiou"], "kind string, entity string")
     surrogates = {surrogate for (surrogate,) in tuples(assign_surrogates(entities, SECRET), "surrogate")}
