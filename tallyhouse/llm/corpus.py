@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.wide_rows import spread
 from tallyhouse.sources.tables import require_columns
 
+_CARRIED = "carried_"
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read ``<data_dir>/documents.parquet``, a file or a folder."""
@@ -42,19 +44,23 @@ def single_spaced(text: Column) -> Column:
     return F.regexp_replace(text, r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))", " ")
 
 
-def wrap(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the untouched ``text``, and all columns but the text in the struct ``rest``."""
-    rest = F.struct(*[F.col(_quoted(name)) for name in docs.columns if name.lower() != "text"])
-    return spread(docs.select(doc_id(), F.col("text").cast("string").alias("text"), rest.alias("rest")))
+def wrap(docs: DataFrame, *more: Column) -> DataFrame:
+    """``doc_id``, the untouched ``text`` and ``more``, followed by the ``carried`` columns: all but the text.
+
+    These are renamed by their place, so that they cannot clash with the columns that an operator adds.
+    """
+    renamed = [F.col(_quoted(name)).alias(alias) for name, alias in _aliases(docs).items() if alias != "text"]
+    return spread(docs.select(doc_id(), F.col("text").cast("string").alias("text"), *more, *renamed))
+
+
+def carried(wrapped: DataFrame) -> list[str]:
+    """The columns that ``unwrap`` needs beside the ``text``."""
+    return [name for name in wrapped.columns if name.startswith(_CARRIED)]
 
 
 def unwrap(wrapped: DataFrame, docs: DataFrame, **added: Column) -> DataFrame:
     """Give wrapped rows the columns of ``docs`` again. Those ``added`` come last, and replace any of the same name."""
-    restored = [
-        (F.col("text") if name.lower() == "text" else F.col("rest")[name]).alias(name)
-        for name in docs.columns
-        if name.lower() not in added
-    ]
+    restored = [F.col(alias).alias(name) for name, alias in _aliases(docs).items() if name.lower() not in added]
     return wrapped.select(*restored, *[value.alias(name) for name, value in added.items()])
 
 
@@ -63,5 +69,9 @@ def id_order(*tie_breakers: str) -> Column:
     return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *tie_breakers)
 
 
+def _aliases(docs: DataFrame) -> dict[str, str]:
+    return {name: "text" if name.lower() == "text" else f"{_CARRIED}{at}" for at, name in enumerate(docs.columns)}
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

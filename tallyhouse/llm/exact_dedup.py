@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import doc_text, id_order, ids_and_texts, single_spaced, unwrap, wrap
+from tallyhouse.llm.corpus import carried, doc_text, id_order, ids_and_texts, single_spaced, unwrap, wrap
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.wide_rows import compute_once
 
@@ -55,7 +55,7 @@ def drop_exact_copies(docs: DataFrame, fan_in: int = 16) -> DataFrame:
     """The rows that ``find_exact_copies`` keeps, unchanged. A tie in id and text is settled by a hash of the row."""
     kept = find_exact_copies(docs, fan_in).where("kept").select(_identity(F.col("digest")))
     rows = wrap(docs).select("*", _identity(sha256(single_spaced(doc_text()))))
-    ties = Window.partitionBy("identity").orderBy(F.xxhash64("text", F.col("rest").cast("string")))
+    ties = Window.partitionBy("identity").orderBy(F.xxhash64("text", F.struct(*carried(rows)).cast("string")))
     untied = rows.withColumn("place", F.row_number().over(ties)).where("place = 1")
     return unwrap(untied.join(kept, "identity", "left_semi"), docs)
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.llm.batches import Batches, binary_array, map_batches
 from tallyhouse.llm.blocks import BLOCK_BYTES, Blocks, block_of
-from tallyhouse.llm.corpus import id_order, ids_and_texts, unwrap, wrap
+from tallyhouse.llm.corpus import carried, id_order, ids_and_texts, unwrap, wrap
 from tallyhouse.llm.count_tree import CountTree, similar_enough
 from tallyhouse.llm.shingles import ShingleSets, profile_documents
 from tallyhouse.plans.components import connected_components
@@ -60,13 +60,14 @@ def find_near_copies(docs: DataFrame, settings: JoinSettings = JoinSettings()) -
 
 def drop_near_copies(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """The rows that ``find_near_copies`` keeps, unchanged."""
+    blocks = Blocks.store(wrap(docs), settings.block_bytes)
+    columns = ["text", *carried(blocks.rows)]
 
     def keep(block: pa.Table, dropped: pa.Table) -> pa.Table:
-        return block.filter(pc.invert(pc.is_in(block["row_no"], dropped["row_no"]))).select(["text", "rest"])
+        return block.filter(pc.invert(pc.is_in(block["row_no"], dropped["row_no"]))).select(columns)
 
-    blocks = Blocks.store(wrap(docs), settings.block_bytes)
     dropped = _components(blocks, settings).where("NOT kept").select(block_of("row_no"), "row_no")
-    return unwrap(blocks.map_with(dropped, keep, blocks.rows.select("text", "rest").schema, ["text", "rest"]), docs)
+    return unwrap(blocks.map_with(dropped, keep, blocks.rows.select(*columns).schema, columns), docs)
 
 
 def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> tuple[DataFrame, DataFrame]:

@@ -59,7 +59,7 @@ def mix_sources(docs: DataFrame, mixture: Mixture, annotate: bool = False) -> Da
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rates = repetition_rates(docs, mixture)
-    rated = wrap(docs).join(rates, F.col("rest.source").cast("string").eqNullSafe(F.col("source")))
+    rated = wrap(docs, F.col("source").cast("string").alias("origin")).join(rates, F.expr("origin <=> source"))
     drawn = compute_once(rated, "draw", F.xxhash64(F.lit(mixture.seed), "doc_id", "text"))
     counted = compute_once(drawn, "copies", poisson_quantile(_uniform(F.col("draw")), F.col("rate")))
 

@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import doc_text, unwrap, wrap
+from tallyhouse.llm.corpus import carried, doc_text, unwrap, wrap
 from tallyhouse.llm.entities import GIVEN_NAMES, KINDS, entity_of, has_mention, kind_of, mention_pattern
 from tallyhouse.llm.surrogates import in_format_of, keyed_seed, propose, swap_given_name
 from tallyhouse.plans.scratch import materialize
@@ -30,7 +30,7 @@ def replace_personal_data(
     rows, is_private = wrap(docs), has_mention(doc_text(), given_names)
     private = compute_once(rows.where(is_private), "pattern", mention_pattern(F.col("text"), given_names)).select(
         F.monotonically_increasing_id().alias("row_no"),
-        "rest",
+        *carried(rows),
         F.regexp_extract_all("text", F.col("pattern"), 0).alias("mentions"),
         F.split("text", F.col("pattern")).alias("gaps"),
     )
@@ -41,8 +41,8 @@ def replace_personal_data(
     text = F.array_join(F.zip_with("gaps", "found.replacement", lambda gap, new: F.concat_ws("", gap, new)), "")
     rewritten = private.join(replaced.groupBy("row_no").agg(in_order), "row_no")
 
-    untouched = rows.where(~is_private).select("rest", "text", F.array().cast("array<string>").alias("kinds"))
-    result = untouched.union(rewritten.select("rest", text, "found.kind"))
+    untouched = rows.where(~is_private).select(*carried(rows), "text", F.array().cast("array<string>").alias("kinds"))
+    result = untouched.union(rewritten.select(*carried(rows), text, "found.kind"))
     return unwrap(result, docs, **{f"n_{kind}": _occurrences(F.col("kinds"), kind) for kind in KINDS})
 
 

@@ -127,3 +127,17 @@ def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's quality measures and whether it is kept."""
     return assess_quality(read_documents(spark, sf_dir))
+
+
+QUERIES = (
+    exact_dedup,
+    pii_surrogates,
+    language_id,
+    bpe_round_trip,
+    source_mix,
+    jaccard_components,
+    token_files,
+    secret_scan,
+    substring_dedup,
+    quality_rules,
+)

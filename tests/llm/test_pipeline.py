@@ -4,25 +4,18 @@ import hashlib
 import re
 
 import pytest
+from pyspark import TaskContext
 
 import corpus_pipeline
 from tallyhouse.llm import queries
+from tallyhouse.llm.__main__ import main
+from tallyhouse.llm.blocks import Blocks
 from tallyhouse.plans.scratch import materialize
 from tests.llm.corpora import ODD_ROWS, corpus, edited, prose
 from tests.support.compare import assert_same_rows, tuples
 
 BUILT_IN_ONLY = [queries.exact_dedup, queries.pii_surrogates, queries.source_mix]
-QUERIES = [
-    *BUILT_IN_ONLY,
-    queries.language_id,
-    queries.bpe_round_trip,
-    queries.jaccard_components,
-    queries.token_files,
-    queries.secret_scan,
-    queries.substring_dedup,
-    queries.quality_rules,
-    corpus_pipeline.run,
-]
+QUERIES = [*queries.QUERIES, corpus_pipeline.run]
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
@@ -53,6 +46,34 @@ def test_an_empty_table_gives_an_empty_result(spark, tmp_path, query):
     assert tuples(result) == []
 
 
+@pytest.mark.parametrize("query", QUERIES)
+def test_rows_of_nothing_but_nulls_are_empty_documents(spark, tmp_path, query):
+    corpus(spark, [(None,) * 4] * 3, "lang", "source").write.parquet(str(tmp_path / "documents.parquet"))
+    # A mixture is a share of the text, and there is none.
+    n_rows = 0 if query in (queries.source_mix, corpus_pipeline.run) else 3
+    assert [row[0] for row in tuples(query(spark, str(tmp_path)))] == [None] * n_rows
+
+
+def test_tasks_that_die_while_blocks_are_stored_neither_lose_nor_double_a_document(spark):
+    def die_once(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError
+
+    rows = [(doc_id, prose(doc_id, 30)) for doc_id in range(200)]
+    docs = corpus(spark, rows).select("doc_id", "text").mapInArrow(die_once, "doc_id long, text string")
+    stored = tuples(Blocks.store(docs, block_bytes=2_000).rows, "doc_id", "text", "row_no")
+    assert_same_rows([row[:2] for row in stored], rows)
+    assert len({row_no for *_, row_no in stored}) == len(rows)
+
+
+def test_the_command_line_saves_a_result(spark, tmp_path):
+    corpus(spark, [(1, "short")]).write.parquet(str(tmp_path / "documents.parquet"))
+    main(["quality_rules", "--tables", str(tmp_path), "--output", str(tmp_path / "out")])
+    assert tuples(spark.read.parquet(str(tmp_path / "out")), "doc_id", "reason") == [(1, "too_short")]
+
+
 @pytest.mark.parametrize("query", BUILT_IN_ONLY)
 def test_no_python_runs_on_the_executors(spark, sample_dir, query):
     plan = query(spark, sample_dir)._jdf.queryExecution().executedPlan().toString()
