@@ -20,6 +20,8 @@ from tallyhouse.llm.pieces import ID_LISTS, SPLIT_PATTERN, PieceCache
 
 ID_TYPE = np.dtype("<u4")
 
+_ENCODED = "doc_id long, n_tokens long, ids binary"
+
 
 class Vocabulary:
     """The tokens in the order of their ranks, which are also their ids."""
@@ -45,16 +47,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A null or empty text has no tokens. There are no special tokens; their spelling is ordinary text.
     """
-
-    def encode_batches(batches: Batches) -> Batches:
-        ranks = {token: rank for rank, token in enumerate(vocabulary.tokens.to_numpy(zero_copy_only=False))}
-        cache = PieceCache(lambda pieces: _encode_pieces(pieces, vocabulary.index, ranks))
-        for batch in batches:
-            ids, bounds = cache.encode(batch["text"])
-            packed = binary_array(ids.astype(ID_TYPE), bounds * ID_TYPE.itemsize).cast(pa.binary())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), "ids": packed})
-
-    return map_batches(ids_and_texts(docs), encode_batches, "doc_id long, n_tokens long, ids binary")
+    return map_batches(ids_and_texts(docs), lambda batches: _encode(batches, vocabulary), _ENCODED)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -62,18 +55,17 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     The result is binary, because a slice of a text's ids may end within a character.
     """
-    tokens = vocabulary.tokens
+    schema = "doc_id long, ids binary, decoded binary"
+    return map_batches(encoded.select(doc_id(), "ids"), lambda batches: _decode(batches, vocabulary), schema)
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The columns of ``encode`` and the bytes ``decoded`` from the ids, in one Python worker instead of two."""
 
-    def decode_batches(batches: Batches) -> Batches:
-        for batch in batches:
-            ids, bounds = byte_view(batch["ids"])
-            if (bounds % ID_TYPE.itemsize).any():
-                raise ValueError("ids must hold whole 32-bit integers")
-            data, token_bounds = byte_view(tokens.take(ids.view(ID_TYPE)))
-            decoded = binary_array(data, token_bounds[bounds // ID_TYPE.itemsize])
-            yield batch.append_column("decoded", decoded.cast(pa.binary()))
+    def there_and_back(batches: Batches) -> Batches:
+        return _decode(_encode(batches, vocabulary), vocabulary)
 
-    return map_batches(encoded.select(doc_id(), "ids"), decode_batches, "doc_id long, ids binary, decoded binary")
+    return map_batches(ids_and_texts(docs), there_and_back, f"{_ENCODED}, decoded binary")
 
 
 def merge_bytes(pre_token: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -96,6 +88,25 @@ def merge_bytes(pre_token: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[pre_token[start : ends[start]]] for start in range(size) if ends[start]]
 
 
+def _encode(batches: Batches, vocabulary: Vocabulary) -> Batches:
+    ranks = {token: rank for rank, token in enumerate(vocabulary.tokens.to_numpy(zero_copy_only=False))}
+    cache = PieceCache(lambda pieces: _encode_pieces(pieces, vocabulary.index, ranks))
+    for batch in batches:
+        ids, bounds = cache.encode(batch["text"])
+        packed = binary_array(ids.astype(ID_TYPE), bounds * ID_TYPE.itemsize).cast(pa.binary())
+        yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), "ids": packed})
+
+
+def _decode(batches: Batches, vocabulary: Vocabulary) -> Batches:
+    for batch in batches:
+        ids, bounds = byte_view(batch["ids"])
+        if (bounds % ID_TYPE.itemsize).any():
+            raise ValueError("ids must hold whole 32-bit integers")
+        data, token_bounds = byte_view(vocabulary.tokens.take(ids.view(ID_TYPE)))
+        decoded = binary_array(data, token_bounds[bounds // ID_TYPE.itemsize])
+        yield batch.append_column("decoded", decoded.cast(pa.binary()))
+
+
 def _encode_pieces(pieces: list[str], index: PerfectHash, ranks: dict[bytes, int]) -> pa.Array:
     matches = list(map(regex.compile(SPLIT_PATTERN).findall, pieces))
     pre_tokens = [match.encode() for own_matches in matches for match in own_matches]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Batches, map_batches, runs
-from tallyhouse.llm.bpe import ID_TYPE, Vocabulary, decode, encode
+from tallyhouse.llm.bpe import ID_TYPE, Vocabulary, round_trip
 from tallyhouse.llm.corpus import read_documents, single_spaced
 from tallyhouse.llm.entities import KINDS
 from tallyhouse.llm.exact_dedup import find_exact_copies
@@ -64,10 +64,9 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def encode_with_digests(docs: DataFrame) -> DataFrame:
     """The columns of ``bpe_round_trip`` for any documents, and their token ``ids``."""
-    vocabulary = Vocabulary.read(tokenizer_file(RANKS_FILE))
-    return decode(encode(docs, vocabulary), vocabulary).select(
+    return round_trip(docs, Vocabulary.read(tokenizer_file(RANKS_FILE))).select(
         "doc_id",
-        F.floor(F.length("ids") / ID_TYPE.itemsize).alias("n_tokens"),
+        "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
