@@ -18,11 +18,6 @@ from tallyhouse.llm.batches import bounds_of, runs
 from tallyhouse.llm.blocks import PLACE_BITS, Blocks, address, pack, summarize, unpack
 from tallyhouse.llm.words import Words, sequence_hashes
 
-# Any order gives the same links. Counting only the shingles that hash below this, and putting the others behind
-# them, halves the shuffle and still leaves a choice of rare ones for nearly every prefix.
-_COUNTED_BELOW = np.uint64(1 << 63)
-_COUNT_BITS = 44
-
 _PROFILE = "row_no long, doc_id long, n_shingles long, set_key binary, seats array<struct<cell: long, reach: long>>"
 
 
@@ -57,16 +52,15 @@ def profile_documents(blocks: Blocks, width: int, percent: int) -> DataFrame:
     shards = blocks.count
 
     def count_in_block(block: pa.Table) -> pa.Table:
-        entries = _eligible(block, ShingleSets.of(block["text"], width), percent, shards)
+        entries = _entries(block, ShingleSets.of(block["text"], width), shards)
         counted = summarize(entries, ["block", "shard", "probe"], place=("place", "min"), count=("place", "count"))
         return pack(counted.set_column(4, "count", counted["count"].cast("int32")))
 
     def profile(block: pa.Table, shared: pa.Table) -> pa.Table:
         sets = ShingleSets.of(block["text"], width)
-        sizes = np.diff(sets.bounds)
         keys = [xxhash.xxh3_128_digest(hashes) for hashes in runs(sets.hashes, sets.bounds)]
-        seats = _seats(_eligible(block, sets, percent, shards), unpack(shared), sizes, percent)
-        own = {"n_shingles": sizes, "set_key": pa.array(keys, pa.binary()), "seats": seats}
+        seats = _seats(_entries(block, sets, shards), unpack(shared), sets.bounds, percent)
+        own = {"n_shingles": np.diff(sets.bounds), "set_key": pa.array(keys, pa.binary()), "seats": seats}
         return pa.table({"row_no": block["row_no"], "doc_id": block["doc_id"], **own})
 
     probes = "block long, shard int, probe array<int>"
@@ -75,19 +69,10 @@ def profile_documents(blocks: Blocks, width: int, percent: int) -> DataFrame:
     return blocks.map_with(shared, profile, _PROFILE)
 
 
-def _prefix_lengths(sizes: np.ndarray, percent: int) -> np.ndarray:
-    return sizes - (percent * sizes + 99) // 100 + 1
-
-
-def _eligible(block: pa.Table, sets: ShingleSets, percent: int, shards: int) -> pa.Table:
-    """The shingles that may be in a prefix, each with its document's ``place`` and its ``position`` there by hash."""
-    sizes = np.diff(sets.bounds)
-    places = np.repeat(np.arange(len(sizes), dtype=np.int16), sizes)
-    positions = np.arange(len(places)) - sets.bounds[places]
-    counted = sets.hashes < _COUNTED_BELOW
-    chosen = np.flatnonzero(counted | (positions < _prefix_lengths(sizes, percent)[places]))
-    own = {"place": places[chosen], "position": positions[chosen], "counted": counted[chosen]}
-    return pa.table({**address(block, sets.hashes[chosen], shards), **own, "entry": np.arange(len(chosen))})
+def _entries(block: pa.Table, sets: ShingleSets, shards: int) -> pa.Table:
+    """The address of every shingle, and the ``place`` of its document in the block."""
+    places = np.repeat(np.arange(len(block), dtype=np.int16), np.diff(sets.bounds))
+    return pa.table({**address(block, sets.hashes, shards), "place": places})
 
 
 def _find_shared(packets: pa.Table) -> pa.Table:
@@ -101,20 +86,19 @@ def _find_shared(packets: pa.Table) -> pa.Table:
     return pack(answers.sort_by("cell"))
 
 
-def _seats(eligible: pa.Table, shared: pa.Table, sizes: np.ndarray, percent: int) -> pa.Array:
+def _seats(entries: pa.Table, shared: pa.Table, bounds: np.ndarray, percent: int) -> pa.Array:
+    """A document's unique shingles come first in the order, so the ``shared`` ones are counted back from its end."""
     keys = ["shard", "probe"]
-    found = eligible.select([*keys, "entry"]).join(shared, keys, join_type="inner", use_threads=False)
-    totals, cells = np.ones(len(eligible), np.int64), np.zeros(len(eligible), np.int64)
-    totals[found["entry"].to_numpy()] = found["total"].to_numpy()
-    cells[found["entry"].to_numpy()] = found["cell"].to_numpy()
-
-    # Sorting within each document leaves places and positions as they are, and gives them other shingles.
-    places, positions = eligible["place"].to_numpy().astype(np.int64), eligible["position"].to_numpy()
-    rarity = np.where(eligible["counted"].to_numpy(), totals, (1 << _COUNT_BITS) - 1)
-    order = np.argsort((places << _COUNT_BITS) + rarity, kind="stable")
-    seated = (positions < _prefix_lengths(sizes, percent)[places]) & (totals[order] > 1)
-    offers = pa.table({"place": places, "cell": cells[order], "reach": sizes[places] - positions}).filter(seated)
+    found = entries.select([*keys, "place"]).join(shared, keys, join_type="inner", use_threads=False)
+    # Shingles of one count and cell follow each other in the order, and only where they begin matters.
+    order = ["place", "total", "cell"]
+    stretches = summarize(found, order, length=("probe", "count")).sort_by([(name, "ascending") for name in order])
+    places, starts = stretches["place"].to_numpy(), bounds_of(stretches["length"].to_numpy())
+    reach = starts[np.searchsorted(places, places, "right")] - starts[:-1]
+    in_prefix = 100 * reach >= percent * np.diff(bounds)[places]
+
+    offers = stretches.append_column("reach", pa.array(reach)).filter(in_prefix)
     seats = summarize(offers, ["place", "cell"], reach=("reach", "max")).sort_by("place")
-    bounds = np.searchsorted(seats["place"].to_numpy(), np.arange(len(sizes) + 1))
     fields = [seats[name].combine_chunks() for name in ("cell", "reach")]
-    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, ["cell", "reach"]))
+    first_seats = np.searchsorted(seats["place"].to_numpy(), np.arange(len(bounds)))
+    return pa.ListArray.from_arrays(first_seats, pa.StructArray.from_arrays(fields, ["cell", "reach"]))
