@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.folders import Folder
+from tallyhouse.functions.text import swap
 
 log = logging.getLogger(__name__)
 
@@ -39,8 +40,11 @@ def publish_text(
 
 
 def with_address(rows: DataFrame) -> DataFrame:
-    """Split ``file_name`` into the ``ADDRESS``. Names come from data, so steps out of the folder are made ordinary."""
-    path = F.regexp_replace(F.concat(F.lit("/"), "file_name"), r"/(?=\.{0,2}(?:/|\z))", "/%")
+    """Split ``file_name`` into the ``ADDRESS``.
+
+    Names come from data. Steps out of the folder are made ordinary, and colons, which Hadoop refuses, are escaped.
+    """
+    path = F.regexp_replace(F.concat(F.lit("/"), swap(F.col("file_name"), ":", "%3A")), r"/(?=\.{0,2}(?:/|\z))", "/%")
     folder, name = F.regexp_extract(path, r"(?s)\A.*/", 0), F.substring_index(path, "/", -1)
     return rows.withColumns(dict(zip(ADDRESS, (folder, name), strict=True)))
 

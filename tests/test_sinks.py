@@ -130,8 +130,8 @@ def test_tasks_that_die_halfway_neither_lose_nor_double_rows(spark, tmp_path):
 
 
 def test_names_cannot_lead_out_of_the_folder(spark, tmp_path):
-    publish_text(frame(spark, TEXTS, [("../up", 0, "1"), ("/top", 0, "2")]), f"{tmp_path}/inner")
-    assert published(tmp_path) == {"inner/%/top": b"2\n", "inner/%../up": b"1\n"}
+    publish_text(frame(spark, TEXTS, [("../up", 0, "1"), ("/8:00", 0, "2")]), f"{tmp_path}/inner")
+    assert published(tmp_path) == {"inner/%/8%3A00": b"2\n", "inner/%../up": b"1\n"}
 
 
 @pytest.mark.parametrize("tasks", [1, 3])
