@@ -6,7 +6,6 @@ read without any token. ``<path>/shards`` says where each shard starts. It is wr
 files can be read.
 """
 
-import json
 import math
 from dataclasses import dataclass
 from pathlib import Path
@@ -16,11 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tallyhouse.llm.batches import Batches, map_batches
 from tallyhouse.llm.corpus import doc_id, doc_text
-from tallyhouse.llm.pieces import ID_LISTS, PieceCache
+from tallyhouse.llm.text_encoder import TextEncoder
 
 # Beyond this the shards grow instead, which keeps their list small enough to broadcast.
 MAX_SHARDS = 500_000
@@ -63,26 +61,12 @@ def write_token_files(
     A null or empty text has the end id alone. The spelling of a special token is ordinary text, so no document can
     smuggle one in. Null ids come first, and rows with one id are ordered by a hash of their text.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    by_pieces = _splits_by_pattern(json.loads(definition))
+    encoder = TextEncoder.read(tokenizer_path)
 
     def encode(batches: Batches) -> Batches:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        def encode_all(texts: list[str]) -> pa.Array:
-            encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            return pa.array([encoding.ids for encoding in encodings], ID_LISTS)
-
-        cache, written = PieceCache(encode_all), 0
+        encode_texts, written = encoder.load(), 0
         for batch in batches:
-            if by_pieces:
-                ids, bounds = cache.encode(batch["text"])
-            else:
-                lists = encode_all(batch["text"].to_pylist())
-                ids, bounds = lists.values.to_numpy(), lists.offsets.to_numpy()
+            ids, bounds = encode_texts(batch["text"])
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
             places = {"offset": written + bounds[:-1], "n_tokens": np.diff(bounds)}
             lists = pa.ListArray.from_arrays(bounds, ids)
@@ -146,15 +130,3 @@ def _describe_shards(stored: DataFrame) -> DataFrame:
 def _place(stored: DataFrame, shards: DataFrame) -> DataFrame:
     rows = stored.join(F.broadcast(shards.select("shard", "start")), "shard")
     return rows.select("doc_id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "ids")
-
-
-def _splits_by_pattern(definition: dict) -> bool:
-    """Whether the tokenizer does nothing to a text but split it as ``pieces`` assumes."""
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and all(token["special"] for token in definition.get("added_tokens", []))
-    )

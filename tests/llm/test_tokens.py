@@ -15,6 +15,7 @@ from tallyhouse.llm import queries
 from tallyhouse.llm.bpe import Vocabulary, decode, encode, merge_bytes
 from tallyhouse.llm.perfect_hash import PerfectHash
 from tallyhouse.llm.pieces import ID_LISTS, SPLIT_PATTERN, PieceCache, tokenizer_file
+from tallyhouse.llm.text_encoder import TextEncoder
 from tallyhouse.llm.token_files import Layout, read_token_files, read_token_range, write_token_files
 from tests.llm.corpora import ODD_ROWS, corpus, prose, sample_rows
 from tests.support.compare import assert_same_rows, tuples
@@ -88,6 +89,13 @@ def test_round_trip_query(spark, sample_dir, vocabulary):
     assert_same_rows(queries.bpe_round_trip(spark, sample_dir), expected)
 
 
+def test_stringing_pieces_together_changes_no_token():
+    encoder, texts = TextEncoder.read(tokenizer_file(queries.TOKENIZER_FILE)), jumbled(20_000)
+    assert encoder.is_byte_level
+    ids, bounds = encoder.load()(pa.array(texts))
+    assert pa.ListArray.from_arrays(bounds, ids).to_pylist() == list(map(by_tokenizers(queries.TOKENIZER_FILE), texts))
+
+
 @pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_files_hold_every_document_end_to_end_in_order(spark, tmp_path, name):
     rows, plain = [*ODD_ROWS, *enumerate(jumbled(800))], by_tokenizers(name)
