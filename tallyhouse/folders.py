@@ -86,9 +86,9 @@ class Folder:
             if not self._files.rename(self._new_path(f"{location}/{old}"), self._new_path(f"{location}/{new}")):
                 raise OSError(f"{old} could not be renamed to {new} in {location}.")
 
-        for parent in {posixpath.dirname(new) for new in new_paths.values()}:
-            self._files.mkdirs(self._new_path(f"{location}/{parent}"))
+        parents = {posixpath.dirname(f"{location}/{new}") for new in new_paths.values()}
         with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+            list(pool.map(self._files.mkdirs, map(self._new_path, parents)))
             list(pool.map(rename, new_paths.keys(), new_paths.values()))
 
     def add_file(self, name: str, text: str = "") -> None:

@@ -24,6 +24,7 @@ from tallyhouse.operators.snapshots import SNAPSHOT, latest_calendar
 from tallyhouse.operators.timeline import Timeline
 from tallyhouse.plans.parallel import side_by_side
 from tallyhouse.plans.scratch import materialize_and_measure
+from tallyhouse.plans.wide_rows import compute_once, spread
 from tallyhouse.settings import Channels, ReportSettings
 from tallyhouse.sinks import stored_tables
 from tallyhouse.sinks.csv_files import CHANGE_REPORT_HEADERS, publish_csv, read_published_csv
@@ -90,16 +91,10 @@ class DriftReports:
         title = fill(reports.PAGE_TITLE, prefix=self.settings.title_prefix, day=day_key(F.col("snapshot_ts")))
         named = self.summary.withColumns({"doc_id": self._name(), "doc_title": title})
         outlines = named.where("changed > 0").withColumn("markdown", reports.report_outline())
-
-        rendered = self.bundles.withColumn("rows", body_rows_json(F.concat(F.lit(reports.TABLE_HEAD), "lines")))
-        in_order = "listagg(if(direction = '{0}', rows, NULL), ',') WITHIN GROUP (ORDER BY first_rank) AS {0}"
-        joined = [F.expr(in_order.format(direction)) for direction in reports.DIRECTIONS]
-        tables = rendered.groupBy(self._name().alias("doc_id")).agg(*joined)
         # The rows are far larger than their estimate, so they must not be broadcast.
-        requests = page_requests(outlines, parent_page_id).join(tables.hint("merge"), "doc_id")
-        for direction in reversed(reports.DIRECTIONS):
-            stand_in = body_rows_json(F.lit(reports.TABLE_HEAD + reports.stand_in_line(direction)))
-            requests = requests.withColumn("payload", F.replace("payload", stand_in, or_empty(direction)))
+        requests = page_requests(outlines, parent_page_id).join(self._rendered_tables().hint("merge"), "doc_id")
+        filled = F.aggregate("tables", "payload", lambda payload, table: F.replace(payload, table.stand_in, table.rows))
+        requests = requests.withColumn("payload", filled)
         stored_tables.report_page_outbox(named.sparkSession, outbox_dir).replace(requests, entries=named)
 
     def queue_alerts(self, receiver: str, report_url: str, outbox_dir: str, page_urls: DataFrame | None = None) -> None:
@@ -123,6 +118,16 @@ class DriftReports:
             linked = linked.withColumn("page_url", F.coalesce("page_url", saved_at))
         stored_tables.report_chat_outbox(docs.sparkSession, outbox_dir).replace(chat_alerts(linked), entries=docs)
 
+    def _rendered_tables(self) -> DataFrame:
+        """For each report its ``tables``, each with the JSON of its ``rows`` and of their ``stand_in``."""
+        sources = F.array(fill(reports.TABLE_HEAD + "{lines}"), fill(reports.TABLE_HEAD + reports.STAND_IN_LINE))
+        rendered = compute_once(spread(self.bundles), "json", F.transform(sources, body_rows_json))
+        rows = F.expr("listagg(json[0], ',') WITHIN GROUP (ORDER BY first_rank) AS rows")
+        table = F.struct(rows, F.expr("first(json[1]) AS stand_in")).alias("table")
+        by_report = rendered.select(self._name().alias("doc_id"), "direction", "first_rank", "json")
+        tables = by_report.repartition("doc_id").groupBy("doc_id", "direction").agg(table)
+        return tables.groupBy("doc_id").agg(F.collect_list("table").alias("tables"))
+
     def _name(self) -> Column:
         return fill("{owner}/report_{stamp}", owner=F.col(self.owner), stamp=exact_stamp(F.col("snapshot_ts")))
 

@@ -69,7 +69,7 @@ CLOSING = (
     "4. 다음 리포트에서 일치율이 돌아왔는지 봅니다.\n"
 )
 
-DIRECTIONS = ("increase", "decrease")
+STAND_IN_LINE = "| <every {direction}> |\n"
 LINE_ORDER = ["prod_cd", "accuracy_today", "cms_qty_today", "cms_diff", "physical_today", "physical_diff"]
 
 
@@ -146,16 +146,11 @@ def report_sheets(overviews: DataFrame, bundles: DataFrame, by: Sequence[str]) -
     return with_lines.unionByName(all_clear)
 
 
-def stand_in_line(direction_name: str) -> str:
-    """The one line that ``report_outline`` has in place of all those of a table."""
-    return f"| <every {direction_name}> |\n"
-
-
 def report_outline() -> Column:
-    """The report of a pair with changes, of bounded length because each table has only its ``stand_in_line``."""
+    """The report of a pair with changes, of bounded length because each table has only its ``STAND_IN_LINE``."""
     tables = [
-        F.when(F.col(f"{name}d") > 0, fill(heading + TABLE_HEAD + stand_in_line(name) + "\n"))
-        for name, heading in zip(DIRECTIONS, (INCREASES_HEADING, DECREASES_HEADING), strict=True)
+        F.when(F.col(f"{name}d") > 0, fill(heading + TABLE_HEAD + STAND_IN_LINE + "\n", direction=name))
+        for name, heading in (("increase", INCREASES_HEADING), ("decrease", DECREASES_HEADING))
     ]
     return F.concat_ws("", "overview", F.lit(DETAILS_HEADING), *tables, F.lit(CLOSING))
 

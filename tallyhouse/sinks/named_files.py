@@ -19,10 +19,14 @@ from tallyhouse.functions.text import swap
 
 log = logging.getLogger(__name__)
 
-# The columns that say which file a row belongs in.
-ADDRESS = ("in_folder", "under_name")
+# The columns that say which file a row belongs in. Each becomes a folder's name, which a whole path may not fit.
+ADDRESS = ("path_head", "path_tail")
 
-_STAGED_FILE = re.compile(r"in_folder=([^/]*)/under_name=([^/]*)/part-([0-9]+)")
+_TAIL_LENGTH = 60
+_STAGED_FILE = re.compile(r"path_head=([^/]*)/path_tail=([^/]*)/part-([0-9]+)")
+
+# On a local disk Hadoop would put a checksum beside each file, and refuse the file once a person has edited it.
+_NO_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 
 
 def publish_text(
@@ -45,8 +49,8 @@ def with_address(rows: DataFrame) -> DataFrame:
     Names come from data. Steps out of the folder are made ordinary, and colons, which Hadoop refuses, are escaped.
     """
     path = F.regexp_replace(F.concat(F.lit("/"), swap(F.col("file_name"), ":", "%3A")), r"/(?=\.{0,2}(?:/|\z))", "/%")
-    folder, name = F.regexp_extract(path, r"(?s)\A.*/", 0), F.substring_index(path, "/", -1)
-    return rows.withColumns(dict(zip(ADDRESS, (folder, name), strict=True)))
+    cut = F.greatest(F.length(path) - _TAIL_LENGTH, F.lit(1))
+    return rows.withColumns(dict(zip(ADDRESS, (F.left(path, cut), F.substr(path, cut + 1)), strict=True)))
 
 
 def publish(rows: DataFrame, root: str, owned: DataFrame | None, in_parts: bool, **options: str | bool) -> None:
@@ -57,7 +61,8 @@ def publish(rows: DataFrame, root: str, owned: DataFrame | None, in_parts: bool,
     """
     target = Folder(rows.sparkSession, root)
     with Folder.temporary(rows.sparkSession, root, "_staging") as staging:
-        rows.write.save(staging.location, mode="append", partitionBy=ADDRESS, maxRecordsPerFile=0, **options)
+        writer = rows.write.options(maxRecordsPerFile=0, **_NO_CHECKSUMS)
+        writer.save(staging.location, mode="append", partitionBy=ADDRESS, **options)
         staged = _staged_parts(staging)
         names = set(staged)
         if owned is not None:
