@@ -2,8 +2,14 @@
 
 Text that compresses better than the band repeats itself. Text that compresses worse is noise or encoded data. The
 test is applied to the whole document and to fixed chunks of it, which finds junk that good text around it would hide.
+
+The bands have to be wide enough for every language, and words stuffed with signs can hide in that width. So a text is
+also held against its own bare words: punctuation makes prose a little harder to compress, whereas padding makes it
+much easier.
 """
 
+import string
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,17 +36,22 @@ PROSE_BANDS = (
     (65_536, 0.12, 0.63),
 )
 
+# Bytes of text, and the lowest ratio that prose of this length may have, as a share of the ratio of its bare words.
+# One underlined heading weighs much in a short text.
+PADDING_LIMITS = ((128, 0.75), (256, 0.85), (512, 0.92), (1_024, 0.95))
+
 _SYMBOLS = byte_set(b"#*$%&|<>")
+_PUNCTUATION = string.punctuation.encode()
 
 _REPORT = (
     "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "base_failed boolean, kept boolean, reason string, ratio double, outlying_share double"
+    "base_failed boolean, kept boolean, reason string, ratio double, outlying_share double, relative_ratio double"
 )
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits. Between two lengths of ``bands`` they are interpolated; beyond the table the nearest holds."""
+    """The limits. Between two lengths of a table they are interpolated; beyond the table the nearest holds."""
 
     min_words: int = 20
     repeat_window: int = 8
@@ -49,12 +60,7 @@ class QualityRules:
     level: int = 3
     chunk_bytes: int = 2_048
     max_outlying_share: float = 0.25
-
-    def band(self, n_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The lowest and highest ratio allowed at each length."""
-        lengths, lowest, highest = np.array(self.bands).T
-        scale = np.log(np.maximum(n_bytes, 1))
-        return np.interp(scale, np.log(lengths), lowest), np.interp(scale, np.log(lengths), highest)
+    padding_limits: tuple[tuple[int, float], ...] = PADDING_LIMITS
 
 
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -64,7 +70,9 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     lines with a word that equal an earlier line, and ``n_repeat_words`` the words in windows that the text has more
     than once. ``base_failed`` means too few words, as in a null or empty text, or too many repeated ones. ``ratio``
     is the compressed size over the plain size, and 0 for an empty text; ``outlying_share`` is the share of bytes in
-    chunks outside their band. ``reason`` names the first rule that rejects the document. A value on a limit passes.
+    chunks outside their band. ``relative_ratio`` is the ratio of the words over that of the words without ASCII
+    punctuation, both single-spaced, and 0 if that leaves nothing. ``reason`` names the first rule that rejects the
+    document. A value on a limit passes.
     """
 
     def assess(batches: Batches) -> Batches:
@@ -89,20 +97,22 @@ def _assess(texts: pa.Array, rules: QualityRules) -> dict[str, np.ndarray | pa.A
     words = Words(texts)
     plain = [text.tobytes() for text in runs(words.data, words.text_bounds)]
     n_repeat_words = _count_repeated_words(words, rules.repeat_window)
-    ratio, outlying_share = _compress(plain, rules)
-    lowest, highest = rules.band(np.diff(words.text_bounds))
+    sizes, ratio = np.diff(words.text_bounds), _ratios(plain, rules.level)
+    outlying_share, relative_ratio = _outlying_shares(plain, sizes, rules), _relative_ratios(plain, rules.level)
+    lowest, highest = _limits_at(sizes, rules.bands)
+    [lowest_relative] = _limits_at(sizes, rules.padding_limits)
     failures = {
         "too_short": words.counts < rules.min_words,
         "repeated_words": 100 * n_repeat_words > rules.max_repeat_percent * words.counts,
         "repetitive": ratio < lowest,
         "incompressible": ratio > highest,
         "outlying_chunks": outlying_share > rules.max_outlying_share,
+        "padded": relative_ratio < lowest_relative,
     }
     reason = np.select(list(failures.values()), list(failures), "")
     return {
         "n_words": words.counts,
-        "word_chars": np.diff(words.text_bounds)
-        - count_between(~words.in_word | (words.data & 0xC0 == 0x80), words.text_bounds),
+        "word_chars": sizes - count_between(~words.in_word | (words.data & 0xC0 == 0x80), words.text_bounds),
         "n_symbols": count_between(_SYMBOLS[words.data], words.text_bounds),
         "n_dup_lines": np.array([_count_repeated_lines(text) for text in plain], np.int64),
         "n_repeat_words": n_repeat_words,
@@ -111,6 +121,7 @@ def _assess(texts: pa.Array, rules: QualityRules) -> dict[str, np.ndarray | pa.A
         "reason": pa.array(reason, pa.string(), mask=reason == ""),
         "ratio": ratio,
         "outlying_share": outlying_share,
+        "relative_ratio": relative_ratio,
     }
 
 
@@ -131,18 +142,28 @@ def _count_repeated_words(words: Words, width: int) -> np.ndarray:
     return np.bincount(owners, ends - starts, len(words.counts)).astype(np.int64)
 
 
-def _compress(plain: list[bytes], rules: QualityRules) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's ratio, and the share of its bytes that lie in chunks outside their band."""
-    compressor = zstandard.ZstdCompressor(level=rules.level, write_content_size=False)
+def _limits_at(n_bytes: np.ndarray, table: Sequence[Sequence[float]]) -> list[np.ndarray]:
+    """Each column of limits at these lengths. The table's first column holds its own lengths."""
+    lengths, *columns = np.array(table).T
+    return [np.interp(np.log(np.maximum(n_bytes, 1)), np.log(lengths), limits) for limits in columns]
+
 
-    def measure(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        ratios = [len(compressor.compress(piece)) / len(piece) if piece else 0.0 for piece in pieces]
-        return np.array([len(piece) for piece in pieces], np.int64), np.array(ratios)
+def _ratios(texts: Iterable[bytes], level: int) -> np.ndarray:
+    compressor = zstandard.ZstdCompressor(level=level, write_content_size=False)
+    return np.array([len(compressor.compress(text)) / len(text) if text else 0.0 for text in texts])
 
+
+def _outlying_shares(plain: list[bytes], sizes: np.ndarray, rules: QualityRules) -> np.ndarray:
     step = rules.chunk_bytes
-    sizes, ratios = measure(plain)
-    chunk_sizes, chunk_ratios = measure([text[at : at + step] for text in plain for at in range(0, len(text), step)])
-    lowest, highest = rules.band(chunk_sizes)
-    outlying_sizes = chunk_sizes * ((chunk_ratios < lowest) | (chunk_ratios > highest))
+    chunks = [text[at : at + step] for text in plain for at in range(0, len(text), step)]
+    chunk_sizes, ratios = np.array([len(chunk) for chunk in chunks], np.int64), _ratios(chunks, rules.level)
+    lowest, highest = _limits_at(chunk_sizes, rules.bands)
+    outlying_sizes = chunk_sizes * ((ratios < lowest) | (ratios > highest))
     owners = np.repeat(np.arange(len(plain)), -(-sizes // step))
-    return ratios, np.bincount(owners, outlying_sizes, len(plain)) / np.maximum(sizes, 1)
+    return np.bincount(owners, outlying_sizes, len(plain)) / np.maximum(sizes, 1)
+
+
+def _relative_ratios(plain: list[bytes], level: int) -> np.ndarray:
+    whole = _ratios((b" ".join(text.split()) for text in plain), level)
+    bare = _ratios((b" ".join(text.translate(None, _PUNCTUATION).split()) for text in plain), level)
+    return np.divide(whole, bare, out=np.zeros(len(plain)), where=bare > 0)

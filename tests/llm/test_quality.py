@@ -51,6 +51,7 @@ def test_each_rule_rejects_its_kind_of_junk(spark):
         "repetitive": " ".join(f"Buy cheap {'discounted' * 5} watches now {number}" for number in range(200)),
         "incompressible": noise(100),
         "outlying_chunks": f"{prose(3, 1_500)} {noise(200)}",
+        "padded": prose(4, 300).replace(" ", " | "),
     }
     verdicts = assess_quality(corpus(spark, enumerate(texts.values())))
     expected = [(doc_id, reason, reason is None) for doc_id, reason in enumerate(texts)]
@@ -62,13 +63,27 @@ def test_prose_of_any_length_is_kept(spark):
     assert assess_quality(corpus(spark, rows)).where("NOT kept").isEmpty()
 
 
+def test_punctuation_and_layout_are_not_padding(spark):
+    sentences = [f"{prose(seed, 4 + seed % 5)}, {prose(seed + 100, 3 + seed % 7)}." for seed in range(40)]
+    cyrillic = " ".join(sentences).translate(str.maketrans("acdehiklmnorstuv", "ацдехиклмнорстув"))
+    texts = [" ".join(sentences), "\r\n\r\n        ".join(sentences), "\n- ".join(sentences), cyrillic]
+    assert tuples(assess_quality(corpus(spark, enumerate(texts))), "reason") == [(None,)] * len(texts)
+
+
+def test_a_text_of_nothing_but_signs_is_padding(spark):
+    signs = prose(1, 100).translate(str.maketrans("acdehiklmnorstuvé", "!#$%&*+-./:;<=>?@"))
+    assert tuples(assess_quality(corpus(spark, [(1, signs)])), "reason", "relative_ratio") == [("padded", 0.0)]
+
+
 def test_dropping_leaves_the_kept_rows_unchanged(spark):
     docs = corpus(spark, ROWS)
     assert_same_rows(drop_low_quality(docs), [row for row in tuples(docs) if not plain_measures(*row[:2])[-1]])
 
 
-def test_query_matches_brute_force_and_keeps_what_is_labelled_good(spark, sample_dir):
+def test_query_matches_brute_force_and_the_labels(spark, sample_dir):
     rows = tuples(queries.quality_rules(spark, sample_dir), *COLUMNS, "kept")
     assert_same_rows([row[:-1] for row in rows], [plain_measures(*row) for row in sample_rows(sample_dir)])
-    good = {label["doc_id"] for label in pq.read_table(f"{sample_dir}/labels.parquet").to_pylist() if label["quality"]}
-    assert all(kept != base_failed for doc_id, *_, base_failed, kept in rows if doc_id in good)
+    quality = {row["doc_id"]: row["quality"] for row in pq.read_table(f"{sample_dir}/labels.parquet").to_pylist()}
+    assert all(kept != base_failed for doc_id, *_, base_failed, kept in rows if quality.get(doc_id) == 1)
+    bad_ones_kept = [kept for doc_id, *_, kept in rows if quality.get(doc_id) == 0]
+    assert sum(bad_ones_kept) < 0.15 * len(bad_ones_kept)
