@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyhouse.llm.batches import binary_array, byte_set, byte_view, hash_all
+from tallyhouse.llm.batches import binary_array, byte_set, byte_view, scramble
 
 # The pre-tokens of the GPT-2 family: contractions, and runs of letters, digits, other signs or white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -37,9 +37,9 @@ class PieceCache:
     """
 
     def __init__(self, encode_pieces: Callable[[list[str]], pa.Array], capacity: int = 40 << 20):
-        self._encode_pieces, self._capacity = encode_pieces, capacity
+        self._encode_pieces, self._room = encode_pieces, capacity
+        self._pieces, self._ids = _Shelf(np.dtype(np.uint8), capacity), _Shelf(np.dtype(np.int32), capacity)
         # No piece is empty, so the unused slots match nothing.
-        self._pieces, self._ids = pa.array([b""], pa.large_binary()), pa.array([[]], ID_LISTS)
         self._slots = np.zeros(capacity // 8 + 1, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -51,18 +51,53 @@ class PieceCache:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)].astype(np.int64)
 
     def _look_up(self, pieces: pa.Array) -> pa.Array:
-        slots = hash_all(pieces.to_numpy(zero_copy_only=False)) % np.uint64(len(self._slots))
+        slots = _hash_ends(pieces) % np.uint64(len(self._slots))
         entries = self._slots[slots]
-        is_new = pc.not_equal(self._pieces.take(entries), pieces).to_numpy(zero_copy_only=False)
+        stored = binary_array(self._pieces.values, self._pieces.bounds).take(entries)
+        is_new = pc.not_equal(stored, pieces).to_numpy(zero_copy_only=False)
         new = pieces.filter(is_new)
         calls = (new[at : at + _PIECES_PER_CALL] for at in range(0, len(new), _PIECES_PER_CALL))
         fresh = [self._encode_pieces(call.cast(pa.large_string()).to_pylist()) for call in calls]
-        known_then_new = pa.concat_arrays([self._ids.take(entries[~is_new]), *fresh])
-        if self._pieces.nbytes + self._ids.nbytes < self._capacity:
-            self._slots[slots[is_new]] = len(self._pieces) + np.arange(len(new))
-            self._pieces = pa.concat_arrays([self._pieces, new])
-            self._ids = pa.concat_arrays([self._ids, *fresh])
-        return known_then_new.take(np.where(is_new, len(pieces) - len(new) + is_new.cumsum(), (~is_new).cumsum()) - 1)
+        known = pa.LargeListArray.from_arrays(self._ids.bounds, self._ids.values).take(entries[~is_new])
+        known_then_new = pa.concat_arrays([known.cast(ID_LISTS), *fresh])
+        self._remember(slots[is_new], new, known_then_new[len(known) :])
+        return known_then_new.take(np.where(is_new, len(known) + is_new.cumsum(), (~is_new).cumsum()) - 1)
+
+    def _remember(self, slots: np.ndarray, pieces: pa.Array, ids: pa.Array) -> None:
+        data, bounds = byte_view(pieces)
+        tokens = ids.flatten().to_numpy()
+        needed = data.nbytes + tokens.nbytes + 2 * bounds.nbytes
+        if needed <= self._room:
+            self._room -= needed
+            self._slots[slots] = self._pieces.add(data, bounds)
+            self._ids.add(tokens, ids.offsets.to_numpy())
+
+
+class _Shelf:
+    """Runs of values end to end, of which the first is empty. Its room is reserved once, so adding moves nothing."""
+
+    def __init__(self, kind: np.dtype, n_bytes: int):
+        self.values = np.empty(n_bytes // kind.itemsize, kind)
+        self._all_bounds = np.zeros(n_bytes // 8 + 2, np.int64)
+        self.bounds = self._all_bounds[:2]
+
+    def add(self, values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Append the runs that ``bounds`` cuts the values into, and return their numbers."""
+        first, filled = len(self.bounds) - 1, self.bounds[-1]
+        self.values[filled : filled + len(values)] = values
+        self.bounds = self._all_bounds[: first + len(bounds)]
+        self.bounds[first:] = bounds - bounds[0] + filled
+        return np.arange(first, len(self.bounds) - 1)
+
+
+def _hash_ends(pieces: pa.Array) -> np.ndarray:
+    """A hash of each piece's length and of up to eight bytes at either end, which for most pieces is all of them."""
+    data, bounds = byte_view(pieces)
+    eight_bytes = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=1)
+    lengths = np.diff(bounds)
+    taken = np.minimum(lengths, 8)
+    head, tail = (eight_bytes[at] << (64 - 8 * taken).astype(np.uint64) for at in (bounds[:-1], bounds[1:] - taken))
+    return scramble(scramble(head + lengths.astype(np.uint64)) ^ tail)
 
 
 def _safe_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:

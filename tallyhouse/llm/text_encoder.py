@@ -1,6 +1,7 @@
 """Encoding batches of texts with a tokenizer of the tokenizers library."""
 
 import json
+import os
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
@@ -33,6 +34,8 @@ class TextEncoder:
 
         Nothing is added or cut off, and the spelling of a special token is ordinary text.
         """
+        # A task has one core, but the library would start a thread for each core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
