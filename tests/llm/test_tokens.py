@@ -71,6 +71,15 @@ def test_cutting_and_caching_change_no_token(vocabulary, capacity):
         assert pa.ListArray.from_arrays(bounds, ids).to_pylist() == list(map(plain, texts))
 
 
+def test_pieces_that_share_a_slot_keep_their_own_tokens(vocabulary):
+    plain = by_tiktoken(vocabulary)
+    cache = PieceCache(lambda pieces: pa.array(map(plain, pieces), ID_LISTS))
+    same_ends = [f"beginning{middle}conclusion" for middle in ("one", "two", "six")]
+    for texts in (same_ends, same_ends[::-1], same_ends[:1]):
+        ids, bounds = cache.encode(pa.array(texts))
+        assert pa.ListArray.from_arrays(bounds, ids).to_pylist() == list(map(plain, texts))
+
+
 @pytest.mark.parametrize("name", [queries.RANKS_FILE, "byte_bpe_multi_50k.tiktoken"])
 def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, name):
     vocabulary = Vocabulary.read(tokenizer_file(name))
