@@ -56,6 +56,11 @@ class Folder:
         """The location without scheme and host."""
         return self._path.toUri().getPath()
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether the folder is on a local or network disk, where ``absolute_path`` reaches it without Hadoop."""
+        return self._path.toUri().getScheme() == "file"
+
     def exists(self) -> bool:
         """Whether there is a folder or a file at this address."""
         return self._files.exists(self._path)

@@ -1,7 +1,7 @@
 """Giving the files that Spark writes the names that people choose.
 
-Spark's own writers put a run's files into a staging folder. Only when that job has been committed are they renamed,
-so a run that fails while writing publishes nothing. Whatever held a name before is kept under ``_replaced``.
+One job puts a run's files into a staging folder. Only when that job has been committed are they renamed, so a run
+that fails while writing publishes nothing. Whatever held a name before is kept under ``_replaced``.
 """
 
 import logging
@@ -15,13 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.folders import Folder
-from tallyhouse.functions.text import swap
+from tallyhouse.functions.text import or_empty, swap
+from tallyhouse.plans.scratch import materialize_and_measure
+from tallyhouse.sinks import mounted_files
 
 log = logging.getLogger(__name__)
 
 # The columns that say which file a row belongs in. Each becomes a folder's name, which a whole path may not fit.
 ADDRESS = ("path_head", "path_tail")
 
+_STAGING = "_staging"
 _TAIL_LENGTH = 60
 _STAGED_FILE = re.compile(r"path_head=([^/]*)/path_tail=([^/]*)/part-([0-9]+)")
 
@@ -36,11 +39,21 @@ def publish_text(
 
     Each text is made to end in a line break. A file of any size is streamed out by one task.
     """
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark, target = texts.sparkSession, Folder(texts.sparkSession, root)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     text = F.col("text")
     unterminated = F.when(text.endswith("\n"), F.left(text, F.length(text) - 1)).otherwise(text)
     lines = with_address(texts).repartition(tasks, *ADDRESS).sortWithinPartitions(*ADDRESS, *order)
-    publish(lines.select(*ADDRESS, unterminated), root, owned, in_parts=False, format="text")
+    if not target.is_mounted:
+        publish(lines.select(*ADDRESS, unterminated), root, owned, in_parts=False, format="text")
+        return
+    contents = lines.select(_name(), F.concat(or_empty(unterminated), F.lit("\n")).cast("binary").alias("content"))
+    with Folder.temporary(spark, root, _STAGING) as staging:
+        is_new = _holds_only_staging(target)
+        written = mounted_files.stage_contents(contents, staging)
+        staged, found = materialize_and_measure(written, "staged-files", files=F.count("*"))
+        _rename_in_tasks(staged, owned, target, staging, is_new)
+    log.info("Published %d files under %s.", found["files"], root)
 
 
 def with_address(rows: DataFrame) -> DataFrame:
@@ -48,7 +61,8 @@ def with_address(rows: DataFrame) -> DataFrame:
 
     Names come from data. Steps out of the folder are made ordinary, and colons, which Hadoop refuses, are escaped.
     """
-    path = F.regexp_replace(F.concat(F.lit("/"), swap(F.col("file_name"), ":", "%3A")), r"/(?=\.{0,2}(?:/|\z))", "/%")
+    escaped = swap(or_empty("file_name"), ":", "%3A")
+    path = F.regexp_replace(F.concat(F.lit("/"), escaped), r"/(?=\.{0,2}(?:/|\z))", "/%")
     cut = F.greatest(F.length(path) - _TAIL_LENGTH, F.lit(1))
     return rows.withColumns(dict(zip(ADDRESS, (F.left(path, cut), F.substr(path, cut + 1)), strict=True)))
 
@@ -59,25 +73,54 @@ def publish(rows: DataFrame, root: str, owned: DataFrame | None, in_parts: bool,
     With ``in_parts``, each name is a folder of files ``part-N-of-M``, which any number of tasks may have written.
     ``owned`` lists the ``file_name`` values that this run answers for: those without rows are withdrawn.
     """
-    target = Folder(rows.sparkSession, root)
-    with Folder.temporary(rows.sparkSession, root, "_staging") as staging:
+    spark, target = rows.sparkSession, Folder(rows.sparkSession, root)
+    with Folder.temporary(spark, root, _STAGING) as staging:
         writer = rows.write.options(maxRecordsPerFile=0, **_NO_CHECKSUMS)
         writer.save(staging.location, mode="append", partitionBy=ADDRESS, **options)
         staged = _staged_parts(staging)
-        names = set(staged)
-        if owned is not None:
-            names.update("".join(row)[1:] for row in with_address(owned).select(*ADDRESS).toLocalIterator(True))
-
-        for folder in {posixpath.dirname(name) for name in names}:
-            present = {posixpath.join(folder, name) for name in target.below(folder).names()}
-            target.move({name: f"_replaced/{staging.name.removeprefix('_')}/{name}" for name in present & names})
-        if in_parts:
-            staging.move({part: numbered for parts in staged.values() for part, numbered in _number(parts).items()})
-        ready = {name: posixpath.dirname(parts[0]) if in_parts else parts[0] for name, parts in staged.items()}
-        target.move({f"{staging.name}/{path}": name for name, path in ready.items()})
+        _rename_through_hadoop(staged, owned, target, staging, in_parts)
     log.info("Published %d files under %s.", len(staged), root)
 
 
+def _rename_in_tasks(staged: DataFrame, owned: DataFrame | None, target: Folder, staging: Folder, is_new: bool) -> None:
+    if not is_new:
+        names = staged.select("name")
+        if owned is not None:
+            names = names.union(with_address(owned).select(_name()))
+        mounted_files.set_aside(names, target, target.below(_replaced_by(staging)))
+    mounted_files.put_in_place(staged, target)
+
+
+def _rename_through_hadoop(
+    staged: dict[str, list[str]], owned: DataFrame | None, target: Folder, staging: Folder, in_parts: bool
+) -> None:
+    """Python tasks lack Hadoop's connectors and credentials, so the session itself renames on other file systems."""
+    names, kept = set(staged), _replaced_by(staging)
+    if owned is not None:
+        names.update(name for (name,) in with_address(owned).select(_name()).toLocalIterator(True))
+
+    for folder in {posixpath.dirname(name) for name in names}:
+        present = {posixpath.join(folder, name) for name in target.below(folder).names()}
+        target.move({name: f"{kept}/{name}" for name in present & names})
+    if in_parts:
+        staging.move({part: numbered for parts in staged.values() for part, numbered in _number(parts).items()})
+    ready = {name: posixpath.dirname(parts[0]) if in_parts else parts[0] for name, parts in staged.items()}
+    target.move({f"{staging.name}/{path}": name for name, path in ready.items()})
+
+
+def _name() -> Column:
+    """The relative path that an ``ADDRESS`` stands for."""
+    return F.substr(F.concat(*ADDRESS), F.lit(2)).alias("name")
+
+
+def _holds_only_staging(target: Folder) -> bool:
+    return all(name.startswith(f"{_STAGING}-") for name in target.names())
+
+
+def _replaced_by(staging: Folder) -> str:
+    return f"_replaced/{staging.name.removeprefix('_')}"
+
+
 def _staged_parts(staging: Folder) -> dict[str, list[str]]:
     """For each name, the files that Spark has written for it, in the order of their tasks."""
     parts = defaultdict(list)
