@@ -10,7 +10,7 @@ from tallyhouse.operators.series import PRODUCT, by_product
 from tallyhouse.operators.snapshots import QUANTITIES, SNAPSHOT, rows_of
 from tallyhouse.operators.stock_states import merge_actions, product_states, state_series, validity_periods
 from tallyhouse.operators.timeline import Timeline
-from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.scratch import materialize, materialize_and_measure
 from tallyhouse.plans.unions import stack
 from tallyhouse.sinks import stored_tables
 from tallyhouse.sinks.keyed_table import KeyedTable
@@ -60,7 +60,8 @@ def extend_stock_versions(snapshots: DataFrame, table_dir: str) -> DataFrame:
     if table.exists():
         starts = calendar.where("previous_ts IS NULL").select("branch_cd", F.col("snapshot_ts").alias("start_ts"))
         _require_unbroken(table, calendar, starts)
-        series = by_product(stack(series, _periods_in_force(table, starts)))
+        in_force, found = materialize_and_measure(_periods_in_force(table, starts), "periods", size=F.count("*"))
+        series = by_product(stack(series, in_force), timeline.row_count + found["size"])
     ends = calendar.select("branch_cd", F.explode(F.array("snapshot_ts", "next_ts")).alias("valid_to")).distinct()
     table.replace(validity_periods(series), entries=ends)
     return table.read()

@@ -1,17 +1,24 @@
 """A product's course through the snapshots of its branch.
 
 Rows are totalled per snapshot before any window runs, so a window partition never holds more rows than the branch has
-snapshots, however often a code is repeated.
+snapshots, however often a code is repeated. A longer history is dealt to more tasks, not to larger ones.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.snapshots import SNAPSHOT
 from tallyhouse.operators.timeline import Timeline
+from tallyhouse.plans.unions import stack
 
 PRODUCT = ["branch_cd", "prod_cd"]
 
+# A task holds its rows several times over, to total, sort and group them. Spark would size it by their compressed
+# bytes, which are a small fraction of that, and would never use more tasks than the session has shuffle partitions.
+ROWS_PER_TASK = 500_000
+
 
 def product_totals(history: DataFrame, **measures: Column) -> DataFrame:
     """One row per snapshot and product with the given aggregates."""
@@ -22,16 +29,27 @@ def product_series(timeline: Timeline, **measures: Column) -> DataFrame:
     """``product_totals`` with the calendar's columns, partitioned by product and ready for ``product_order``.
 
     Totalling before the shuffle gains nothing while codes are rarely repeated, and costs a second shuffle. So it is
-    done only if the timeline has crowded products.
+    done only for the timeline's crowded products.
     """
-    if timeline.crowded is None:
-        return timeline.dated(add_sort_key(product_totals(timeline.rows.repartition(*PRODUCT), **measures)))
-    return timeline.dated(by_product(product_totals(timeline.rows, **measures)))
-
-
-def by_product(totals: DataFrame) -> DataFrame:
-    """Make a table that has at most one row per snapshot and product ready for ``product_order``."""
-    return add_sort_key(totals.repartition(*PRODUCT))
+    rows, crowded, row_count = timeline.rows, timeline.crowded, timeline.row_count
+    if crowded is None:
+        totals = product_totals(_deal_products(rows, row_count), **measures)
+    else:
+        is_crowded = [rows[name].eqNullSafe(crowded[name]) for name in PRODUCT]
+        totals = stack(
+            product_totals(_deal_products(rows.join(crowded, is_crowded, "left_anti"), row_count), **measures),
+            product_totals(rows.join(crowded, is_crowded, "left_semi"), **measures),
+        )
+    # Spark leaves this shuffle out if the totals are still in place, as they are when the calendar is broadcast.
+    return by_product(timeline.dated(totals), row_count)
+
+
+def by_product(totals: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Make a table that has at most one row per snapshot and product ready for ``product_order``.
+
+    Given a bound on its ``row_count``, no task gets much more than ``ROWS_PER_TASK`` rows.
+    """
+    return add_sort_key(_deal_products(totals, row_count))
 
 
 def add_sort_key(series: DataFrame) -> DataFrame:
@@ -71,3 +89,11 @@ def add_run_start(series: DataFrame, state: Column | None = None) -> DataFrame:
     state = F.lit(True) if state is None else state
     starts = F.when(~in_previous_snapshot(state).eqNullSafe(state), F.col("snapshot_ts"))
     return series.withColumn("run_start", starts).withColumn("run_start", F.max("run_start").over(product_so_far()))
+
+
+def _deal_products(rows: DataFrame, row_count: int | None) -> DataFrame:
+    """Partition by product, into as many tasks for every core as the rows need."""
+    if row_count is None:
+        return rows.repartition(*PRODUCT)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores * max(math.ceil(row_count / (cores * ROWS_PER_TASK)), 1), *PRODUCT)

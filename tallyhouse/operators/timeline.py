@@ -20,6 +20,7 @@ class Timeline:
         crowded: The stored list of products that are repeated too often in a snapshot for one task, if there are any.
         owner: The column that says whose snapshots they are.
         snapshot_id: The column that tells an owner's snapshots apart, in the rows and in the calendar.
+        row_count: How many rows there are at most, if they have been counted.
     """
 
     rows: DataFrame
@@ -27,6 +28,7 @@ class Timeline:
     crowded: DataFrame | None
     owner: str = "branch_cd"
     snapshot_id: str = "snapshot_ts"
+    row_count: int | None = None
 
     @classmethod
     def of(
@@ -37,12 +39,16 @@ class Timeline:
 
     @classmethod
     def whole(cls, history: DataFrame) -> "Timeline":
-        """All snapshots of a history. One pass over its key columns finds both them and the crowded products."""
+        """All snapshots of a history. One pass over its key columns finds them, its size and the crowded products."""
         listing, found = materialize_and_measure(
-            groups_and_hot_keys(history, SNAPSHOT, "prod_cd"), "snapshots", crowded=F.count_if("is_hot")
+            groups_and_hot_keys(history, SNAPSHOT, "prod_cd"),
+            "snapshots",
+            crowded=F.count_if("is_hot"),
+            size=F.sum("row_count"),
         )
         crowded = _store_products(listing.where("is_hot"), "branch_cd") if found["crowded"] else None
-        return cls(history, link_snapshots(listing.where("NOT is_hot").select(*SNAPSHOT)), crowded)
+        calendar = link_snapshots(listing.where("NOT is_hot").select(*SNAPSHOT))
+        return cls(history, calendar, crowded, row_count=found["size"] or 0)
 
     @classmethod
     def chosen(cls, history: DataFrame, calendar: DataFrame) -> "Timeline":

@@ -26,11 +26,19 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def groups_and_hot_keys(rows: DataFrame, group: Sequence[str], member: str) -> DataFrame:
-    """Every group once, and in further rows that are marked ``is_hot`` its members that ``hot_keys`` would list."""
+    """Every group once, and in further rows that are marked ``is_hot`` its members that ``hot_keys`` would list.
+
+    ``row_count`` is the group's exact size in its own row, and 0 in the further ones.
+    """
     probed = F.when(F.rand(seed=0) < PROBE_SHARE, F.struct(member)).alias("probed")
     hits = rows.select(*group, probed).groupBy(*group, "probed").count()
-    listed = F.explode(F.array(F.lit(None), F.when(F.col("count") >= PROBE_HITS, F.col("probed")))).alias("hot")
-    return hits.select(*group, listed).select(*group, "hot.*", F.isnotnull("hot").alias("is_hot")).distinct()
+    listed = F.posexplode(F.array(F.lit(None), F.when(F.col("count") >= PROBE_HITS, F.col("probed"))))
+    return (
+        hits.select(*group, "count", listed.alias("place", "hot"))
+        .select(*group, "count", "place", "hot.*", F.isnotnull("hot").alias("is_hot"))
+        .groupBy(*group, member, "is_hot")
+        .agg(F.expr("sum(if(place = 0, count, 0)) AS row_count"))
+    )
 
 
 def copies_of(rows: DataFrame) -> Column:
