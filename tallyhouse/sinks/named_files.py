@@ -11,7 +11,8 @@ from collections import defaultdict
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.folders import Folder
@@ -75,10 +76,14 @@ def publish(rows: DataFrame, root: str, owned: DataFrame | None, in_parts: bool,
     """
     spark, target = rows.sparkSession, Folder(rows.sparkSession, root)
     with Folder.temporary(spark, root, _STAGING) as staging:
+        is_new = _holds_only_staging(target)
         writer = rows.write.options(maxRecordsPerFile=0, **_NO_CHECKSUMS)
         writer.save(staging.location, mode="append", partitionBy=ADDRESS, **options)
         staged = _staged_parts(staging)
-        _rename_through_hadoop(staged, owned, target, staging, in_parts)
+        if target.is_mounted and in_parts:
+            _rename_in_tasks(_staged_folders(spark, staged, staging), owned, target, staging, is_new)
+        else:
+            _rename_through_hadoop(staged, owned, target, staging, in_parts)
     log.info("Published %d files under %s.", len(staged), root)
 
 
@@ -121,6 +126,18 @@ def _replaced_by(staging: Folder) -> str:
     return f"_replaced/{staging.name.removeprefix('_')}"
 
 
+def _staged_folders(spark: SparkSession, staged: dict[str, list[str]], staging: Folder) -> DataFrame:
+    """Folders of parts as a table of staged files; see ``mounted_files``."""
+    root = staging.absolute_path
+    folders = [[f"{root}/{part}" for part in parts] for parts in staged.values()]
+    columns = {
+        "name": pa.array(list(staged), pa.string()),
+        "path": pa.array([posixpath.dirname(parts[0]) for parts in folders], pa.string()),
+        "parts": pa.array([_number(parts) for parts in folders], pa.map_(pa.string(), pa.string())),
+    }
+    return spark.createDataFrame(pa.table(columns))
+
+
 def _staged_parts(staging: Folder) -> dict[str, list[str]]:
     """For each name, the files that Spark has written for it, in the order of their tasks."""
     parts = defaultdict(list)

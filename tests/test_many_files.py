@@ -7,9 +7,11 @@ from py4j.protocol import Py4JJavaError
 
 from tallyhouse.folders import Folder
 from tallyhouse.jobs.archive import clean_raw_files
+from tallyhouse.jobs.depot_reports import run_depot_reports
+from tallyhouse.queries.parameters import REPORT_SETTINGS, RUN_DATE
 from tallyhouse.sinks.mounted_files import put_in_place
 from tallyhouse.sinks.named_files import publish_text
-from tests.support.tables import day, frame, published
+from tests.support.tables import ONLY_PART, day, frame, published
 
 DEPOTS = [f"depot {no}" for no in range(20)]
 
@@ -33,6 +35,22 @@ def test_tasks_publish_and_replace_cleaned_copies(spark, tmp_path, handled_by_se
     assert not [path for path in handled_by_session if path.startswith("depot")]
 
 
+def test_tasks_publish_and_withdraw_depot_reports(spark, tmp_path, handled_by_session):
+    def report(*counted: int) -> set[str]:
+        files = [
+            (f"{depot}/Stock_2026-01-0{no}_0800.csv", day(no), b"prod_cd,cms_qty,wms_qty\nA,4,%d\n" % quantity)
+            for depot in DEPOTS
+            for no, quantity in enumerate(counted, 1)
+        ]
+        run_depot_reports(frame(spark, "snapshot_files", files), RUN_DATE, str(tmp_path), REPORT_SETTINGS)
+        return set(published(tmp_path / "reports"))
+
+    with_drift, without = report(4, 2), report(4, 4)
+    assert sorted(name.split("/")[0] for name in without if name.endswith(".md")) == sorted(DEPOTS)
+    assert sorted(name.split("/")[::2] for name in with_drift - without) == sorted([d, ONLY_PART] for d in DEPOTS)
+    assert not [path for path in handled_by_session if path.startswith("depot")]
+
+
 def test_renaming_goes_on_where_it_stopped_and_notices_a_lost_file(spark, tmp_path):
     staging = tmp_path / "_staging"
     staging.mkdir()
