@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.jobs.history_tables import extend_stock_versions
 from tallyhouse.operators import series
 from tallyhouse.operators.timeline import Timeline
-from tallyhouse.queries import drift
+from tallyhouse.queries import drift, insights
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.effort import executed_plans
 from tests.support.tables import frame, history, stock, write_table
@@ -25,6 +25,7 @@ def tasks_per_product_shuffle(plans: list[str]) -> set[int]:
     "query",
     [
         drift.stock_versions,
+        insights.stock_outflow_forecast,
     ],
 )
 def test_a_long_history_is_dealt_to_enough_tasks(spark, tmp_path, monkeypatch, query):
