@@ -27,6 +27,7 @@ def tasks_per_product_shuffle(plans: list[str]) -> set[int]:
         drift.stock_versions,
         insights.stock_outflow_forecast,
         insights.monthly_stock_statement,
+        insights.mismatch_recovery_model,
     ],
 )
 def test_a_long_history_is_dealt_to_enough_tasks(spark, tmp_path, monkeypatch, query):
