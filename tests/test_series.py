@@ -30,6 +30,7 @@ def tasks_per_product_shuffle(plans: list[str]) -> set[int]:
         insights.mismatch_recovery_model,
         insights.gap_outliers,
         insights.abc_accuracy,
+        insights.accuracy_band_transitions,
     ],
 )
 def test_a_long_history_is_dealt_to_enough_tasks(spark, tmp_path, monkeypatch, query):
