@@ -32,6 +32,7 @@ def tasks_per_product_shuffle(plans: list[str]) -> set[int]:
         insights.abc_accuracy,
         insights.accuracy_band_transitions,
         insights.mismatch_episodes,
+        insights.assortment_churn,
     ],
 )
 def test_a_long_history_is_dealt_to_enough_tasks(spark, tmp_path, monkeypatch, query):
