@@ -4,21 +4,16 @@ Rows are totalled per snapshot before any window runs, so a window partition nev
 snapshots, however often a code is repeated. A longer history is dealt to more tasks, not to larger ones.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.snapshots import SNAPSHOT
 from tallyhouse.operators.timeline import Timeline
+from tallyhouse.plans.tasks import ROWS_PER_TASK, tasks_for
 from tallyhouse.plans.unions import stack
 
 PRODUCT = ["branch_cd", "prod_cd"]
 
-# A task holds its rows several times over, to total, sort and group them. Spark would size it by their compressed
-# bytes, which are a small fraction of that, and would never use more tasks than the session has shuffle partitions.
-ROWS_PER_TASK = 500_000
-
 
 def product_totals(history: DataFrame, **measures: Column) -> DataFrame:
     """One row per snapshot and product with the given aggregates."""
@@ -95,5 +90,4 @@ def _deal_products(rows: DataFrame, row_count: int | None) -> DataFrame:
     """Partition by product, into as many tasks for every core as the rows need."""
     if row_count is None:
         return rows.repartition(*PRODUCT)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores * max(math.ceil(row_count / (cores * ROWS_PER_TASK)), 1), *PRODUCT)
+    return rows.repartition(tasks_for(rows.sparkSession, row_count, ROWS_PER_TASK), *PRODUCT)

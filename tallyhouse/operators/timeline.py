@@ -1,5 +1,6 @@
 """Snapshot rows together with what is needed to follow every product through them in a single shuffle."""
 
+import math
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,13 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.snapshots import QUANTITIES, SNAPSHOT, link_snapshots, rows_of
 from tallyhouse.plans.copies import groups_and_hot_keys, hot_keys
 from tallyhouse.plans.scratch import materialize, materialize_and_measure
+from tallyhouse.plans.tasks import ROWS_PER_TASK, tasks_for
+
+# A calendar of this many snapshots takes some tens of megabytes. Sending it to every executor saves two shuffles of
+# the whole history.
+MAX_BROADCAST_SNAPSHOTS = 200_000
+# Hashing fills tasks evenly only if each of them gets several keys.
+KEYS_PER_TASK = 10
 
 
 @dataclass(frozen=True)
@@ -21,6 +29,8 @@ class Timeline:
         owner: The column that says whose snapshots they are.
         snapshot_id: The column that tells an owner's snapshots apart, in the rows and in the calendar.
         row_count: How many rows there are at most, if they have been counted.
+        snapshot_count: How many snapshots there are, if the rows have been counted.
+        largest_snapshot: How many rows one snapshot has at most, if they have been counted.
     """
 
     rows: DataFrame
@@ -29,6 +39,8 @@ class Timeline:
     owner: str = "branch_cd"
     snapshot_id: str = "snapshot_ts"
     row_count: int | None = None
+    snapshot_count: int | None = None
+    largest_snapshot: int | None = None
 
     @classmethod
     def of(
@@ -44,11 +56,13 @@ class Timeline:
             groups_and_hot_keys(history, SNAPSHOT, "prod_cd"),
             "snapshots",
             crowded=F.count_if("is_hot"),
-            size=F.sum("row_count"),
+            row_count=F.sum("row_count"),
+            snapshot_count=F.count_if(~F.col("is_hot")),
+            largest_snapshot=F.max("row_count"),
         )
-        crowded = _store_products(listing.where("is_hot"), "branch_cd") if found["crowded"] else None
+        crowded = _store_products(listing.where("is_hot"), "branch_cd") if found.pop("crowded") else None
         calendar = link_snapshots(listing.where("NOT is_hot").select(*SNAPSHOT))
-        return cls(history, calendar, crowded, row_count=found["size"] or 0)
+        return cls(history, calendar, crowded, **{name: size or 0 for name, size in found.items()})
 
     @classmethod
     def chosen(cls, history: DataFrame, calendar: DataFrame) -> "Timeline":
@@ -71,8 +85,28 @@ class Timeline:
         return replace(self, calendar=self.calendar.withColumns(columns))
 
     def dated(self, rows: DataFrame) -> DataFrame:
-        """Add the calendar's columns to rows that derive from this timeline's."""
-        return rows.join(self.calendar, [self.owner, self.snapshot_id])
+        """Add the calendar's columns to product rows that derive from this timeline's.
+
+        If those have been counted, the tasks of the join stay the same size however long the history is.
+        """
+        key = [self.owner, self.snapshot_id]
+        if self.snapshot_count is None:
+            return rows.join(self.calendar, key)
+        if self.snapshot_count <= MAX_BROADCAST_SNAPSHOTS:
+            return rows.join(F.broadcast(self.calendar), key)
+        return self._join_in_parts(rows, key)
+
+    def _join_in_parts(self, rows: DataFrame, key: list[str]) -> DataFrame:
+        """Cut the snapshots into parts by product, each with its own calendar row, and join without sorting."""
+        parts, part_key = math.ceil(self.largest_snapshot * KEYS_PER_TASK / ROWS_PER_TASK), [*key, "_part"]
+        tasks = tasks_for(rows.sparkSession, max(self.row_count, self.snapshot_count * parts), ROWS_PER_TASK)
+        rows = rows.withColumn("_part", F.pmod(F.xxhash64("prod_cd"), F.lit(parts)).cast("int"))
+        calendar = self.calendar.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        return (
+            rows.repartition(tasks, *part_key)
+            .join(calendar.repartition(tasks, *part_key).hint("shuffle_hash"), part_key)
+            .drop("_part")
+        )
 
 
 def _crowded_products(rows: DataFrame, owner: str, snapshot_id: str) -> DataFrame | None:
