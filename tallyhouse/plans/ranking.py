@@ -2,12 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.scratch import materialize
-
-ROWS_PER_TASK = 500_000
+from tallyhouse.plans.tasks import ROWS_PER_TASK, tasks_for
 
 
 def every_group_fits(stored: DataFrame, by: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> bool:
@@ -31,25 +30,40 @@ def add_preceding_totals(
     first. The ``by`` columns must not be null.
 
     Once a group exceeds ``rows_per_task``, the rows are cut into ranges of the sort order. Each range is summed up
-    on its own and then shifted by the totals of the ranges before it. Passing a bound on the ``largest_group``
-    saves the job that finds out whether any does.
+    on its own and then shifted by the totals of the ranges before it. The job that finds out whether any does also
+    sets the number of tasks. Passing a bound on the ``largest_group`` that fits a task saves that job, and leaves the
+    number to Spark.
     """
     rows, names = stored.withColumns(dict(weights)), list(weights)
-    fits = every_group_fits(stored, by, rows_per_task) if largest_group is None else largest_group <= rows_per_task
-    if fits:
+    if largest_group is not None and largest_group <= rows_per_task:
         return _sum_within(rows, by, order, names, share_ties)
+    row_count, largest_group = _measure_groups(stored, by)
+    tasks = tasks_for(stored.sparkSession, row_count, rows_per_task)
+    if largest_group <= rows_per_task:
+        dealt = rows.repartition(tasks, *by) if row_count > rows_per_task else rows
+        return _sum_within(dealt, by, order, names, share_ties)
 
     # Range bounds are sampled, so the slice numbers are written down before two plans rely on them.
-    sliced = materialize(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()), "slices")
+    ranges = rows.repartitionByRange(tasks, *by, *order)
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()), "slices")
     scope = [*by, "_slice"]
     return (
-        _sum_within(sliced, scope, order, names, share_ties)
+        _sum_within(sliced.repartition(tasks, *scope), scope, order, names, share_ties)
         .join(materialize(_slice_offsets(sliced, by, names), "offsets"), scope)
         .withColumns({name: F.col(name) + F.col("_offsets")[name] for name in names})
         .select(*rows.columns)
     )
 
 
+def _measure_groups(stored: DataFrame, by: Sequence[str]) -> tuple[int, int]:
+    """The number of rows in all groups together, and in the largest."""
+    observation = Observation()
+    measures = F.sum("count").alias("total"), F.max("count").alias("largest")
+    stored.groupBy(*by).count().observe(observation, *measures).write.format("noop").save(mode="append")
+    found = observation.get
+    return found["total"] or 0, found["largest"] or 0
+
+
 def _sum_within(
     rows: DataFrame, scope: Sequence[str], order: Sequence[Column | str], weights: Sequence[str], share_ties: bool
 ) -> DataFrame:

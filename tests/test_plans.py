@@ -30,6 +30,20 @@ def test_preceding_totals(spark, small_partitions, rows_per_task, share_ties):
     assert_same_rows(found, [(*row, sum(w for o, s, w in rows if o == row[0] and s > row[1])) for row in rows])
 
 
+@pytest.mark.parametrize("groups", [1, 400])
+def test_more_rows_to_rank_make_more_tasks(spark, groups):
+    table = spark.range(2000).withColumn("owner", F.col("id") % groups)
+    found = add_preceding_totals(table, ["owner"], ["id"], {"ahead": F.lit(1)}, rows_per_task=100)
+    tasks = found.select("id", "ahead").rdd.map(tuple).glom().collect()
+    assert sorted(itertools.chain(*tasks)) == [(no, no // groups) for no in range(2000)]
+    assert len(tasks) == 20
+
+
+def test_preceding_totals_of_no_rows(spark):
+    table = materialize(frame(spark, "owner string, score bigint", []), "scores")
+    assert tuples(add_preceding_totals(table, ["owner"], ["score"], {"ahead": F.lit(1)})) == []
+
+
 @pytest.mark.parametrize("edges_per_task", [15, 10_000])
 def test_components_of_a_chain_a_hub_and_a_random_graph(spark, edges_per_task):
     random = Random(5)
