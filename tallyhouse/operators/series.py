@@ -24,13 +24,16 @@ def product_series(timeline: Timeline, **measures: Column) -> DataFrame:
     """``product_totals`` with the calendar's columns, partitioned by product and ready for ``product_order``.
 
     Totalling before the shuffle gains nothing while codes are rarely repeated, and costs a second shuffle. So it is
-    done only for the timeline's crowded products.
+    done only for the timeline's most repeated keys, or else its crowded products. All other rows are totalled after
+    the shuffle, where a repeated row takes time but no memory.
     """
     rows, crowded, row_count = timeline.rows, timeline.crowded, timeline.row_count
     if crowded is None:
         totals = product_totals(_deal_products(rows, row_count), **measures)
     else:
-        is_crowded = [rows[name].eqNullSafe(crowded[name]) for name in PRODUCT]
+        if timeline.most_repeated is not None:
+            crowded = F.broadcast(timeline.most_repeated)
+        is_crowded = [rows[name].eqNullSafe(crowded[name]) for name in crowded.columns]
         totals = stack(
             product_totals(_deal_products(rows.join(crowded, is_crowded, "left_anti"), row_count), **measures),
             product_totals(rows.join(crowded, is_crowded, "left_semi"), **measures),

@@ -14,6 +14,8 @@ from tallyhouse.plans.tasks import ROWS_PER_TASK, tasks_for
 # A calendar of this many snapshots takes some tens of megabytes. Sending it to every executor saves two shuffles of
 # the whole history.
 MAX_BROADCAST_SNAPSHOTS = 200_000
+# This many keys take some megabytes on every executor, and any key beyond them has too few rows to hold up a task.
+MAX_BROADCAST_REPEATS = 100_000
 # Hashing fills tasks evenly only if each of them gets several keys.
 KEYS_PER_TASK = 10
 
@@ -31,6 +33,8 @@ class Timeline:
         row_count: How many rows there are at most, if they have been counted.
         snapshot_count: How many snapshots there are, if the rows have been counted.
         largest_snapshot: How many rows one snapshot has at most, if they have been counted.
+        most_repeated: The snapshots and codes of crowded products with the most rows, few enough to broadcast, if the
+            rows have been counted.
     """
 
     rows: DataFrame
@@ -41,6 +45,7 @@ class Timeline:
     row_count: int | None = None
     snapshot_count: int | None = None
     largest_snapshot: int | None = None
+    most_repeated: DataFrame | None = None
 
     @classmethod
     def of(
@@ -61,8 +66,10 @@ class Timeline:
             largest_snapshot=F.max("row_count"),
         )
         crowded = _store_products(listing.where("is_hot"), "branch_cd") if found.pop("crowded") else None
+        most_repeated = None if crowded is None else _most_repeated(listing.where("is_hot"))
         calendar = link_snapshots(listing.where("NOT is_hot").select(*SNAPSHOT))
-        return cls(history, calendar, crowded, **{name: size or 0 for name, size in found.items()})
+        sizes = {name: size or 0 for name, size in found.items()}
+        return cls(history, calendar, crowded, most_repeated=most_repeated, **sizes)
 
     @classmethod
     def chosen(cls, history: DataFrame, calendar: DataFrame) -> "Timeline":
@@ -115,5 +122,11 @@ def _crowded_products(rows: DataFrame, owner: str, snapshot_id: str) -> DataFram
     return None if crowded.isEmpty() else _store_products(crowded, owner)
 
 
+def _most_repeated(hot: DataFrame) -> DataFrame:
+    """The key breaks ties, so that every use of the list sees the same rows."""
+    key = [*SNAPSHOT, "prod_cd"]
+    return hot.orderBy(F.desc("hits"), *key).limit(MAX_BROADCAST_REPEATS).select(*key)
+
+
 def _store_products(crowded: DataFrame, owner: str) -> DataFrame:
     return materialize(crowded.select(owner, "prod_cd").distinct(), "crowded")

@@ -28,7 +28,8 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def groups_and_hot_keys(rows: DataFrame, group: Sequence[str], member: str) -> DataFrame:
     """Every group once, and in further rows that are marked ``is_hot`` its members that ``hot_keys`` would list.
 
-    ``row_count`` is the group's exact size in its own row, and 0 in the further ones.
+    ``row_count`` is the group's exact size in its own row, and 0 in the further ones. In those, ``hits`` says how many
+    of the member's rows the probe met.
     """
     probed = F.when(F.rand(seed=0) < PROBE_SHARE, F.struct(member)).alias("probed")
     hits = rows.select(*group, probed).groupBy(*group, "probed").count()
@@ -37,7 +38,7 @@ def groups_and_hot_keys(rows: DataFrame, group: Sequence[str], member: str) -> D
         hits.select(*group, "count", listed.alias("place", "hot"))
         .select(*group, "count", "place", "hot.*", F.isnotnull("hot").alias("is_hot"))
         .groupBy(*group, member, "is_hot")
-        .agg(F.expr("sum(if(place = 0, count, 0)) AS row_count"))
+        .agg(F.expr("sum(if(place = 0, count, 0)) AS row_count"), F.expr("sum(if(is_hot, count, 0)) AS hits"))
     )
 
 
